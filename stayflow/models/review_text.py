@@ -97,11 +97,13 @@ def review_topics(spark: SparkSession, data_dir: str, topic_count: int = TOPIC_C
     ).fit(counts)
     leading = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
     labels = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in leading]
+    # A review without any term of the vocabulary gets all zeros and says nothing about its listing.
+    share = F.coalesce(F.avg(F.nullifzero("share")), F.lit(1 / topic_count))
     return (
         model.transform(counts)
         .select("listing_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share"))
         .groupBy("listing_id", "topic_no")
-        .agg(F.count("*").alias("review_count"), F.avg("share").alias("topic_share"))
+        .agg(F.count("*").alias("review_count"), share.alias("topic_share"))
         .withColumn("topic_terms", F.get(F.lit(labels), "topic_no"))
         .select(*TOPIC_MIX.names)
     )

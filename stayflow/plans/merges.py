@@ -4,21 +4,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS, PAYMENTS
+from stayflow.functions.dates import delivered_on
 from stayflow.operators.latest import greatest_row
 from stayflow.operators.rules import finite
 from stayflow.operators.transforms import normalize_payments
 from stayflow.plans.load import quarantine_rows
-from stayflow.schemas import DATE
+from stayflow.schemas import BIGINT, DATE, columns
 from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.versions import KeyedTable
+from stayflow.sinks.versions import KeyedTable, Versions
 from stayflow.sinks.warehouse import replace_table
 from stayflow.sources.feed_files import read_feed_files
 from stayflow.sources.landing import find_daily_files
+from stayflow.sources.literals import literal_rows
 from stayflow.sources.tables import Tables
 from stayflow.storage import join
 from stayflow.targets import Targets
 
-RECENT_DAYS = 30
+RECENT_DELIVERIES = 30
+MERGED_DELIVERIES = columns(feed_date=DATE, rows_read=BIGINT)
 
 
 def current_bookings_table(spark: SparkSession, targets: Targets) -> KeyedTable:
@@ -55,17 +58,17 @@ def _keep_later_booking(pairs: DataFrame) -> DataFrame:
 def bookings_upsert(spark: SparkSession, data_dir: str, targets: Targets | None = None) -> DataFrame:
     """Bring the table with one current row per booking up to date with the delivered history, and return it.
 
-    A first run stores the history up to ``RECENT_DAYS`` before its end. Every run then merges the deliveries
-    from that many days before the newest stored one, which also picks up a day's file that came late.
+    Only the deliveries that are new, or whose size has changed, since the last run are read. A backlog is stored
+    first and the ``RECENT_DELIVERIES`` are merged into it, so a failure on fresh data keeps the bulk of the work.
     """
+    targets = targets or Targets.trial(spark)
     deliveries = Tables(spark, data_dir).delivered(BOOKINGS)
-    table = current_bookings_table(spark, targets or Targets.trial(spark))
-    known = table.read() if table.exists() else deliveries
-    settled_until = known.agg(F.date_sub(F.max("feed_date"), RECENT_DAYS)).first()[0]
-    is_settled = F.col("feed_date") <= settled_until if settled_until else F.lit(False)
-    if not table.exists():
-        merge_bookings(table, deliveries.where(is_settled))
-    merge_bookings(table, deliveries.where(~is_settled))
+    table = current_bookings_table(spark, targets)
+    log = Versions(spark, join(targets.state, "merged_booking_deliveries"), MERGED_DELIVERIES)
+    due = sorted(set(deliveries.groupBy("feed_date").count().collect()) - set(log.all().collect()))
+    for batch in filter(None, (due[:-RECENT_DELIVERIES], due[-RECENT_DELIVERIES:])):
+        merge_bookings(table, deliveries.where(delivered_on(day for day, _ in batch)))
+        log.commit(log.next_number(), literal_rows(spark, batch, MERGED_DELIVERIES))
     return table.read()
 
 

@@ -8,7 +8,14 @@ from importlib.resources import files
 
 
 def sql_spec(package: str, name: str) -> str:
-    """The statement ``name`` of ``package``, complete with the shared relations that it may use."""
-    shared = files("stayflow.sources").joinpath("sql", "shared_relations.sql").read_text("utf-8")
-    statement = files(package).joinpath("sql", f"{name}.sql").read_text("utf-8")
-    return f"{shared}SELECT * FROM (\n{statement})"
+    """The statement ``name`` of ``package``, ready to run over views named after the stored tables."""
+    return with_shared_relations(_read(package, name))
+
+
+def with_shared_relations(statement: str) -> str:
+    """Put definitions such as ``current_bookings`` and ``current_listings`` in front of a statement."""
+    return f"{_read('stayflow.sources', 'shared_relations')}SELECT * FROM (\n{statement})"
+
+
+def _read(package: str, name: str) -> str:
+    return (files(package) / "sql" / f"{name}.sql").read_text("utf-8")

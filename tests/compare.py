@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from stayflow.feeds import FEEDS
 from stayflow.schemas import DIMENSIONS
+from stayflow.sql_specs import with_shared_relations
 
 TABLE_NAMES = [*(table.name for table in (*FEEDS, *DIMENSIONS)), "landing_records"]
 
@@ -24,6 +25,11 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.execute(statement).to_arrow_table()
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The sorted rows of a DuckDB statement that may use the shared relations."""
+    return rows_of(run_sql(with_shared_relations(statement), data_dir))
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     """Sorted plain tuples; timestamps carry their zone."""
     if isinstance(result, DataFrame):
