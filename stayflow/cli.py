@@ -4,156 +4,28 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stayflow.feeds import BOOKINGS, FEEDS, PAYMENTS, Feed
-from stayflow.plans import backfill, daily, dimensions, merges, replay
-from stayflow.quality.landing import check_headers, malformed_records
+from stayflow.commands import COMMANDS
+from stayflow.config import TARGET_SETTINGS, Config, read_config
+from stayflow.feeds import FEEDS
 from stayflow.queries import QUERIES
-from stayflow.schemas import CALENDAR_DAYS, LISTINGS
 from stayflow.session import build_session
-from stayflow.sources.lines import read_folder_records
-from stayflow.sources.tables import Tables
-from stayflow.storage import join
-from stayflow.streaming.city_totals import update_city_totals
-from stayflow.streaming.landing import ingest_landing
-from stayflow.streaming.matching import PaymentMatcher
-from stayflow.streaming.payments import forward_new_payments
-from stayflow.streaming.ratings import update_listing_ratings
-from stayflow.targets import Targets
-
-
-def load(spark: SparkSession, feed: Feed, source: str, days: list[date] | None, targets: Targets) -> DataFrame:
-    """Load one feed's daily files into the quarantine and the warehouse."""
-    return daily.load_feed(spark, feed, source, targets, days)
-
-
-def run(spark: SparkSession, landing: str, feeds: list[Feed], days: list[date] | None, targets: Targets) -> DataFrame:
-    """Load, archive and retire the landed files of all feeds."""
-    return daily.run_feeds(spark, landing, targets, feeds, days)
-
-
-def ingest(spark: SparkSession, landing: str, feeds: list[Feed], targets: Targets) -> None:
-    """Load, archive and retire each newly landed file exactly once."""
-    ingest_landing(spark, landing, targets, feeds)
-
-
-def archive(spark: SparkSession, landing: str, feeds: list[Feed], targets: Targets) -> None:
-    """Archive and retire the landed files without loading them."""
-    daily.archive_landing(spark, landing, targets, feeds)
-
-
-def rebuild(spark: SparkSession, feed: Feed, targets: Targets) -> DataFrame:
-    """Rebuild a feed's fact table from the archive."""
-    return replay.replay_archive(spark, feed, targets)
-
-
-def load_history(
-    spark: SparkSession, feed: Feed, data_dir: str, days: list[date] | None, rerun: bool, targets: Targets
-) -> DataFrame:
-    """Load the unfinished dates of a feed's stored history."""
-    rows = Tables(spark, data_dir).delivered(feed)
-    backfill.backfill(rows, feed, days or backfill.delivery_days(rows), targets, rerun)
-    return backfill.holdings(spark, feed, targets)
-
-
-def merge_payments(spark: SparkSession, source: str, data_dir: str, targets: Targets) -> DataFrame:
-    """Merge landed payment files into the current payments, which start from the stored history."""
-    if not merges.current_payments_table(spark, targets).exists():
-        merges.store_current_payments(Tables(spark, data_dir).delivered(PAYMENTS), targets)
-    return merges.merge_landed_payments(spark, source, targets)
-
-
-def declare_dimensions(spark: SparkSession, targets: Targets) -> DataFrame:
-    """Declare external tables over the warehouse's dimension folders and profile their columns."""
-    return dimensions.describe_dimension_tables(spark, targets)
-
-
-def extend_calendar(spark: SparkSession, data_dir: str, targets: Targets) -> DataFrame:
-    """Add the dates that the bookings span to the calendar dimension."""
-    bookings = Tables(spark, data_dir).delivered(BOOKINGS)
-    return dimensions.fill_calendar_gaps(bookings, join(targets.dimensions, CALENDAR_DAYS.name))
-
-
-def headers(spark: SparkSession, landing: str) -> DataFrame:
-    """Check the header of every file in the landing folder."""
-    return check_headers(read_folder_records(spark, landing))
-
-
-def malformed(spark: SparkSession, landing: str) -> DataFrame:
-    """List the landed records that a load would pad, cut or turn into nulls."""
-    return malformed_records(read_folder_records(spark, landing))
-
-
-def stream_cities(spark: SparkSession, bookings: str, data_dir: str, targets: Targets) -> DataFrame:
-    """Add newly delivered bookings to the daily totals per city."""
-    return update_city_totals(spark, bookings, Tables(spark, data_dir).dimension(LISTINGS, "city_id"), targets)
-
-
-def stream_payments(spark: SparkSession, payments: str, targets: Targets) -> DataFrame:
-    """Pass on the newly delivered payments that were never seen before."""
-    return forward_new_payments(spark, payments, targets)
-
-
-def stream_matches(spark: SparkSession, bookings: str, payments: str, end_waits: bool, targets: Targets) -> DataFrame:
-    """Match newly delivered bookings and payments."""
-    matcher = PaymentMatcher(spark, targets)
-    matcher.update(bookings, payments)
-    if end_waits:
-        matcher.end_waits()
-    return matcher.read()
-
-
-def stream_ratings(spark: SparkSession, reviews: str, targets: Targets) -> DataFrame:
-    """Apply newly delivered reviews to the listing ratings."""
-    return update_listing_ratings(spark, reviews, targets)
-
-
-def query(spark: SparkSession, name: str, data_dir: str, targets: Targets | None = None) -> DataFrame:
-    """Run a load, audit, report or model on a data folder. Without --root, nothing that it stores is kept."""
-    function = QUERIES[name]
-    stores = "targets" in inspect.signature(function).parameters
-    return function(spark, data_dir, targets) if stores else function(spark, data_dir)
-
-
-COMMANDS = (
-    load,
-    run,
-    ingest,
-    archive,
-    rebuild,
-    load_history,
-    merge_payments,
-    declare_dimensions,
-    extend_calendar,
-    headers,
-    malformed,
-    stream_cities,
-    stream_payments,
-    stream_matches,
-    stream_ratings,
-    query,
-)
-
-
-def _feed(name: str) -> Feed:
-    for feed in FEEDS:
-        if feed.name == name:
-            return feed
-    raise argparse.ArgumentTypeError(f"choose from {', '.join(feed.name for feed in FEEDS)}")
 
+ROWS_SHOWN = 50
 
 # How a command's parameter of each name is given on the command line.
 ARGUMENTS = {
-    "feed": ("feed", {"type": _feed, "help": "bookings, payments or reviews"}),
+    "feed": ("feed", {"help": "bookings, payments or reviews"}),
     "source": ("source", {"help": "a landing folder, or one daily file"}),
     "landing": ("landing", {"help": "the landing folder"}),
     "data_dir": ("data_dir", {"help": "the folder of stored tables, each named NAME.parquet"}),
-    "name": ("name", {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"}),
-    "feeds": ("--feeds", {"type": _feed, "nargs": "+", "default": FEEDS, "help": "default: all three"}),
+    "name": ("name", {"choices": QUERIES, "metavar": "name", "help": "see 'stayflow queries'"}),
+    "statement": ("statement", {"help": "for example: SELECT count(*) FROM Booking JOIN Listings USING (listingId)"}),
+    "feeds": ("--feeds", {"nargs": "+", "help": "default: all that are configured"}),
     "days": ("--days", {"type": date.fromisoformat, "nargs": "+", "help": "YYYY-MM-DD; default: all"}),
     "rerun": ("--rerun", {"action": "store_true", "help": "load finished dates again"}),
     "end_waits": ("--end-waits", {"action": "store_true", "help": "report waiting bookings as unpaid"}),
@@ -161,40 +33,55 @@ ARGUMENTS = {
 }
 
 
-def _add_command(subparsers, command: Callable) -> None:
-    summary = inspect.getdoc(command)
-    parser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
-    parser.set_defaults(command=command)
-    for name, parameter in inspect.signature(command).parameters.items():
-        if name in ARGUMENTS:
-            flag, options = ARGUMENTS[name]
-            parser.add_argument(flag, **options)
-        elif name == "targets":
-            group = parser.add_argument_group("targets", "Each folder defaults to one of its name in --root.")
-            group.add_argument("--root", required=parameter.default is parameter.empty)
-            for field in fields(Targets):
-                group.add_argument(f"--{field.name}")
-    if inspect.signature(command).return_annotation is DataFrame:
-        parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     parser = argparse.ArgumentParser(prog="stayflow", description="Load, check and report on rental feeds.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
         _add_command(subparsers, command)
     given = vars(parser.parse_args(argv))
-
-    chosen = {field.name: given[field.name] for field in fields(Targets) if given.get(field.name)}
-    if chosen and not given["root"]:
-        parser.error("targets need --root")
-    given["targets"] = replace(Targets.under(given["root"]), **chosen) if given.get("root") else None
+    try:
+        config = read_config(given["config"]) if given.get("config") else Config()
+        arguments = _arguments(given, config)
+    except (OSError, ValueError) as error:
+        parser.error(str(error))
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("stayflow").setLevel(logging.INFO)
-    given["spark"] = spark or build_session()
-    result = given["command"](**{name: given[name] for name in inspect.signature(given["command"]).parameters})
+    if "spark" in arguments:
+        arguments["spark"] = spark or build_session(settings=config.spark_settings)
+    result = given["command"](**arguments)
     if given.get("output"):
         result.write.parquet(given["output"])
     elif result is not None:
-        result.show(truncate=60)
+        result.show(ROWS_SHOWN, truncate=60)
+
+
+def _add_command(subparsers, command: Callable) -> None:
+    summary, signature = inspect.getdoc(command), inspect.signature(command)
+    parser = subparsers.add_parser(command.__name__.replace("_", "-"), help=summary, description=summary)
+    parser.set_defaults(command=command)
+    for flag, options in (ARGUMENTS[name] for name in signature.parameters if name in ARGUMENTS):
+        parser.add_argument(flag, **options)
+    if "spark" in signature.parameters:
+        parser.add_argument("--config", help="a TOML file with targets, feeds and Spark settings")
+    if signature.return_annotation is DataFrame:
+        parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+    if "targets" in signature.parameters:
+        group = parser.add_argument_group("targets", "These go before --config. Folders default to ROOT/NAME.")
+        for name in TARGET_SETTINGS:
+            group.add_argument(f"--{name}")
+
+
+def _arguments(given: dict[str, Any], config: Config) -> dict[str, Any]:
+    """The command's arguments, with feed names and folders turned into the configured feeds and targets."""
+    parameters = inspect.signature(given["command"]).parameters
+    arguments = {name: given.get(name) for name in parameters}
+    if "feed" in parameters:
+        arguments["feed"] = config.feed(given["feed"])
+    if "feeds" in parameters:
+        arguments["feeds"] = [config.feed(name) for name in given["feeds"] or ()] or config.feeds
+    if "targets" in parameters:
+        arguments["targets"] = config.targets(**{name: given[name] for name in TARGET_SETTINGS if given[name]})
+        if arguments["targets"] is None and parameters["targets"].default is inspect.Parameter.empty:
+            raise ValueError("say where to write, with --root or in --config")
+    return arguments

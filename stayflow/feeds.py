@@ -59,10 +59,16 @@ class Feed:
         """Valid and fit for arithmetic: the rules let NaN and infinite money through."""
         return self.is_valid() & is_finite(self.money) if self.money else self.is_valid()
 
-    def current(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Each id's latest usable row, with any ``aggregates`` over all its usable rows."""
-        latest = greatest_row(rows.where(self.is_usable()), [self.key], self.precedence, **aggregates)
-        return latest.select(*self.row_schema.names, *aggregates)
+    def current(self, rows: DataFrame, *columns: str, **aggregates: Column) -> DataFrame:
+        """Each id's latest usable row, with any ``aggregates`` over all its usable rows.
+
+        If only some ``columns`` are wanted, those that rank behind them all cannot change the result. They are
+        then neither read nor shuffled, which matters most for the review text.
+        """
+        shown = columns or self.row_schema.names
+        last_rank = max((rank for rank, name in enumerate(self.precedence) if name in shown), default=0)
+        latest = greatest_row(rows.where(self.is_usable()), [self.key], self.precedence[: last_rank + 1], **aggregates)
+        return latest.select(*shown, *aggregates)
 
 
 BOOKINGS = Feed(

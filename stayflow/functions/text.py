@@ -12,3 +12,8 @@ def lower_case(text: Column | str) -> Column:
 def terms(text: Column | str) -> Column:
     """Every maximal run of letters in the lower-cased text, in order and with repeats."""
     return F.regexp_extract_all(lower_case(F.coalesce(text, F.lit(""))), F.lit(r"\p{L}+"), 0)
+
+
+def plain_form(text: Column | str) -> Column:
+    """What is left of a name or id when its case and outer spaces do not count."""
+    return lower_case(F.trim(text))

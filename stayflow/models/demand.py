@@ -24,8 +24,9 @@ SHARE_DECAY = 0.95
 def city_demand_forecast(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
     """Forecast each city's daily bookings for four weeks from ``first_day``, next to what really came."""
     tables = Tables(spark, data_dir)
+    bookings = tables.current(BOOKINGS, "listing_id", "booking_date")
     daily = materialize(
-        lookup(tables.current(BOOKINGS), tables.dimension(LISTINGS, "city_id").dropna(), "listing_id", how="inner")
+        lookup(bookings, tables.dimension(LISTINGS, "city_id").dropna(), "listing_id", how="inner")
         .groupBy("city_id", stays.booking_day().alias("day"))
         .agg(F.count("*").alias("bookings"))
     )

@@ -19,7 +19,7 @@ MIN_TOP_RATINGS = 3
 
 
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing's rating after taking out how harsh or generous its reviewers are.
+    """Each listing's rating after taking out how harshly or generously its guests rate.
 
     A rating is modelled as the overall mean plus the listing's effect plus the guest's bias. Effects and biases
     are fitted in turn, each drawn towards zero as if it had ``PRIOR_REVIEWS`` more reviews at the mean.

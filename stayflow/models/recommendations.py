@@ -39,7 +39,7 @@ def listing_recommendations(
     """For every guest who booked before ``train_before``, the ``count`` best listings that are new to them."""
     visits = materialize(
         Tables(spark, data_dir)
-        .current(BOOKINGS)
+        .current(BOOKINGS, "guest_id", "listing_id", "booking_date")
         .where(stays.booking_day() < train_before)
         .groupBy("guest_id", "listing_id")
         .agg(F.min("booking_date").alias("first_booked"))

@@ -18,9 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     Spark broadcasts ``table`` if it measures small enough. Otherwise adaptive execution splits a hot key over
     many tasks, but only when both sides come straight from a shuffle and nothing downstream leans on the
     join's partitioning. A table that was just grouped by its key, or a grouping by that key after the join,
-    silently turns this off. Joining on the keys packed in a struct gives the join a partitioning of its own,
-    so the split always applies.
+    silently turns this off. A null-safe join has a partitioning of its own, so the split always applies.
     """
-    packed = F.struct(*keys)
-    table = table.withColumn("lookup_key", packed).drop(*keys)
-    return rows.withColumn("lookup_key", packed).join(table, "lookup_key", how).drop("lookup_key")
+    renamed = {key: f"lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -1,7 +1,6 @@
 """Loading many feed dates so that a stopped run can simply be started again."""
 
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,38 +11,16 @@ from stayflow.functions.dates import delivered_on
 from stayflow.functions.numbers import is_finite
 from stayflow.operators.combine import stack
 from stayflow.plans.load import load_rows
-from stayflow.schemas import BIGINT, DATE, STRING, columns
+from stayflow.sinks.ledger import Ledger
 from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.versions import Versions
-from stayflow.sinks.warehouse import FeedTable, Sink
-from stayflow.sources.literals import literal_rows
+from stayflow.sinks.warehouse import DailyTable, daily_table
 from stayflow.storage import join
 from stayflow.targets import Targets
 
-STARTED, FINISHED = "started", "finished"
-LEDGER_ENTRIES = columns(entry_no=BIGINT, feed_date=DATE, status=STRING)
 
-
-@dataclass(frozen=True)
-class Ledger:
-    """Which dates of a feed were started and finished. A date's last entry counts."""
-
-    spark: SparkSession
-    targets: Targets
-    feed: Feed
-
-    @property
-    def _entries(self) -> Versions:
-        return Versions(self.spark, join(self.targets.state, "ledger", self.feed.name), LEDGER_ENTRIES)
-
-    def record(self, days: Collection[date], status: str) -> None:
-        number = self._entries.next_number()
-        entries = literal_rows(self.spark, [(number, day, status) for day in days], LEDGER_ENTRIES)
-        self._entries.commit(number, entries)
-
-    def finished_days(self) -> set[date]:
-        last = self._entries.all().groupBy("feed_date").agg(F.max_by("status", "entry_no").alias("status"))
-        return {row.feed_date for row in last.where(F.col("status") == FINISHED).collect()}
+def backfill_ledger(spark: SparkSession, targets: Targets, feed: Feed) -> Ledger:
+    """The dates whose quarantine and warehouse rows are both written, with how many rows each delivered."""
+    return Ledger(spark, join(targets.state, "backfill", feed.name))
 
 
 def delivery_days(rows: DataFrame) -> list[date]:
@@ -57,7 +34,7 @@ def backfill(
     days: Collection[date],
     targets: Targets,
     rerun: bool = False,
-    table: Sink | None = None,
+    table: DailyTable | None = None,
 ) -> list[date]:
     """Load those of ``days`` that are not finished yet, or all of them with ``rerun``, and return them.
 
@@ -66,21 +43,21 @@ def backfill(
     warehouse table and must replace days in the same way.
     """
     spark = rows.sparkSession
-    ledger = Ledger(spark, targets, feed)
-    due = sorted(set(days) if rerun else set(days) - ledger.finished_days())
+    ledger = backfill_ledger(spark, targets, feed)
+    due = sorted(set(days) if rerun else set(days) - ledger.finished().keys())
     if due:
-        ledger.record(due, STARTED)
+        ledger.reopen(due)
         quarantine = Quarantine(spark, targets.quarantine, feed)
-        table = table or FeedTable(spark, targets.warehouse, feed)
-        load_rows(rows.where(delivered_on(due)), feed.rules, quarantine, table, due)
-        ledger.record(due, FINISHED)
+        table = table or daily_table(spark, targets, feed)
+        counts = load_rows(rows.where(delivered_on(due)), feed.rules, quarantine, table, due)
+        ledger.finish({day: count.rows_read for day, count in counts.items()})
     return due
 
 
 def holdings(spark: SparkSession, feed: Feed, targets: Targets) -> DataFrame:
     """What the targets hold per ``feed_date``: the rows of each and, for a feed with money, its finite sum."""
     quarantined = Quarantine(spark, targets.quarantine, feed).read().select("feed_date")
-    loaded = FeedTable(spark, targets.warehouse, feed).read().withColumn("is_loaded", F.lit(True))
+    loaded = daily_table(spark, targets, feed).read().withColumn("is_loaded", F.lit(True))
     totals = [
         F.count_if(F.isnull("is_loaded")).alias("quarantined_rows"),
         F.count("is_loaded").alias("loaded_rows"),

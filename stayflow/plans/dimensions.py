@@ -1,15 +1,17 @@
-"""Upkeep of the dimension folders."""
+"""The dimension folders: querying them beside the facts, and keeping them up to date."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.feeds import BOOKINGS, REVIEWS
+from stayflow.catalog import create_database
+from stayflow.feeds import BOOKINGS, FEEDS, REVIEWS
 from stayflow.functions.dates import days_between, utc_date
 from stayflow.operators.combine import stack
 from stayflow.operators.profile import profile_cells, to_cells
 from stayflow.schemas import BIGINT, CALENDAR_DAYS, LISTINGS, STRING, columns
 from stayflow.scratch import materialize
 from stayflow.sinks.csv_files import append_dimension_rows, replace_dimension
+from stayflow.sinks.warehouse import FactTable
 from stayflow.sources.dimensions import declare_dimension_tables, read_dimension_folder
 from stayflow.sources.literals import literal_rows
 from stayflow.sources.tables import Tables
@@ -17,6 +19,19 @@ from stayflow.storage import Storage
 from stayflow.targets import Targets
 
 
+def query_warehouse(spark: SparkSession, targets: Targets, statement: str) -> DataFrame:
+    """Run Spark SQL on the three fact and seven dimension tables, declaring those that the catalog lacks."""
+    declare_dimension_tables(spark, targets)
+    for feed in FEEDS:
+        spark.catalog.refreshTable(FactTable(spark, targets.warehouse, feed, targets.database).name)
+    earlier = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(create_database(spark, targets.warehouse, targets.database))
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.setCurrentDatabase(earlier)
+
+
 def describe_dimension_tables(spark: SparkSession, targets: Targets) -> DataFrame:
     """Declare the external tables over the dimension folders and report what a query sees in each column.
 

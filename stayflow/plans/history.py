@@ -7,22 +7,22 @@ empty scratch folders.
 from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.feeds import BOOKINGS, PAYMENTS, REVIEWS, Feed
-from stayflow.operators.gate import accepted
-from stayflow.plans.load import load_rows
-from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.warehouse import AppendTarget, FactTable
+from stayflow.operators.gate import accepted, rejected
+from stayflow.sinks.quarantine import AppendQuarantine
+from stayflow.sinks.warehouse import FactTable, facts_folder
 from stayflow.sources.tables import Tables
 from stayflow.storage import join
 from stayflow.targets import Targets
 
 
 def append_valid(rows: DataFrame, feed: Feed, targets: Targets | None = None) -> DataFrame:
-    """Append the distinct valid rows, exactly as delivered, to the table ``FEED_valid``."""
+    """Quarantine the invalid rows, and append the distinct valid ones as delivered to the table ``FEED_valid``."""
     spark = rows.sparkSession
     targets = targets or Targets.trial(spark)
-    folder = join(targets.warehouse, f"{feed.name}_valid")
-    load_rows(rows, feed.rules, Quarantine(spark, targets.quarantine, feed), AppendTarget(folder))
-    return spark.read.schema(feed.row_schema).parquet(folder)
+    name = f"{feed.name}_valid"
+    AppendQuarantine(spark, targets.quarantine, feed, name).append(rejected(rows, feed.rules))
+    accepted(rows, feed.rules).write.mode("append").parquet(join(targets.warehouse, name))
+    return spark.read.schema(feed.row_schema).parquet(join(targets.warehouse, name))
 
 
 def load_facts(rows: DataFrame, feed: Feed, targets: Targets | None = None) -> DataFrame:
@@ -30,10 +30,15 @@ def load_facts(rows: DataFrame, feed: Feed, targets: Targets | None = None) -> D
     spark = rows.sparkSession
     targets = targets or Targets.trial(spark)
     table = FactTable(spark, targets.warehouse, feed, targets.database)
-    load_rows(rows, feed.fact_rules, Quarantine(spark, targets.quarantine, feed), table)
+    fact_quarantine(spark, targets, feed).append(rejected(rows, feed.fact_rules))
+    table.append(accepted(rows, feed.fact_rules))
     return table.read()
 
 
+def fact_quarantine(spark: SparkSession, targets: Targets, feed: Feed) -> AppendQuarantine:
+    return AppendQuarantine(spark, facts_folder(targets.quarantine), feed, feed.fact.table)
+
+
 def preview(rows: DataFrame, feed: Feed) -> DataFrame:
     """The transformed rows that a load would write, without writing anything."""
     return feed.transform(accepted(rows, feed.rules))

@@ -1,4 +1,4 @@
-"""The step that all loads share: rejected rows to the quarantine, then accepted rows to a table."""
+"""The step that all day-by-day loads share: rejected rows to the quarantine, then accepted rows to a table."""
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from stayflow.operators.gate import accepted, delivery_counts, rejected
 from stayflow.operators.rules import Rule
-from stayflow.sinks.warehouse import Sink
+from stayflow.sinks.quarantine import Quarantine
+from stayflow.sinks.warehouse import DailyTable
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class DeliveryCounts:
 
 
 def quarantine_rows(
-    rows: DataFrame, rules: Sequence[Rule], quarantine: Sink, days: Iterable[date] = ()
+    rows: DataFrame, rules: Sequence[Rule], quarantine: Quarantine, days: Iterable[date] = ()
 ) -> dict[date, DeliveryCounts]:
     """Replace the quarantine of every day in ``rows``, and of the ``days`` that may have come empty."""
     counts = dict.fromkeys(days, DeliveryCounts())
@@ -35,7 +36,7 @@ def quarantine_rows(
 
 
 def load_rows(
-    rows: DataFrame, rules: Sequence[Rule], quarantine: Sink, table: Sink, days: Iterable[date] = ()
+    rows: DataFrame, rules: Sequence[Rule], quarantine: Quarantine, table: DailyTable, days: Iterable[date] = ()
 ) -> dict[date, DeliveryCounts]:
     """Gate ``rows`` and write both sides. If either write fails, so does the load.
 

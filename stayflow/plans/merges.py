@@ -9,28 +9,29 @@ from stayflow.operators.latest import greatest_row
 from stayflow.operators.rules import finite
 from stayflow.operators.transforms import normalize_payments
 from stayflow.plans.load import quarantine_rows
-from stayflow.schemas import BIGINT, DATE, columns
+from stayflow.schemas import DATE
+from stayflow.sinks.ledger import Ledger
 from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.versions import KeyedTable, Versions
+from stayflow.sinks.versions import KeyedTable
 from stayflow.sinks.warehouse import replace_table
 from stayflow.sources.feed_files import read_feed_files
 from stayflow.sources.landing import find_daily_files
-from stayflow.sources.literals import literal_rows
 from stayflow.sources.tables import Tables
 from stayflow.storage import join
 from stayflow.targets import Targets
 
+CURRENT_BOOKINGS = "current_bookings"
+CURRENT_PAYMENTS = "current_payments"
 RECENT_DELIVERIES = 30
-MERGED_DELIVERIES = columns(feed_date=DATE, rows_read=BIGINT)
 
 
 def current_bookings_table(spark: SparkSession, targets: Targets) -> KeyedTable:
     schema = BOOKINGS.row_schema.add("first_feed_date", DATE)
-    return KeyedTable(spark, join(targets.warehouse, "current_bookings"), schema, BOOKINGS.key)
+    return KeyedTable(spark, join(targets.warehouse, CURRENT_BOOKINGS), schema, BOOKINGS.key)
 
 
 def current_payments_table(spark: SparkSession, targets: Targets) -> KeyedTable:
-    return KeyedTable(spark, join(targets.warehouse, "current_payments"), PAYMENTS.row_schema, PAYMENTS.key)
+    return KeyedTable(spark, join(targets.warehouse, CURRENT_PAYMENTS), PAYMENTS.row_schema, PAYMENTS.key)
 
 
 def merge_bookings(table: KeyedTable, deliveries: DataFrame) -> None:
@@ -64,11 +65,13 @@ def bookings_upsert(spark: SparkSession, data_dir: str, targets: Targets | None
     targets = targets or Targets.trial(spark)
     deliveries = Tables(spark, data_dir).delivered(BOOKINGS)
     table = current_bookings_table(spark, targets)
-    log = Versions(spark, join(targets.state, "merged_booking_deliveries"), MERGED_DELIVERIES)
-    due = sorted(set(deliveries.groupBy("feed_date").count().collect()) - set(log.all().collect()))
-    for batch in filter(None, (due[:-RECENT_DELIVERIES], due[-RECENT_DELIVERIES:])):
-        merge_bookings(table, deliveries.where(delivered_on(day for day, _ in batch)))
-        log.commit(log.next_number(), literal_rows(spark, batch, MERGED_DELIVERIES))
+    ledger = Ledger(spark, join(targets.state, CURRENT_BOOKINGS))
+    sizes = dict(deliveries.groupBy("feed_date").count().collect())
+    due = ledger.outdated(sizes)
+    for days in (due[:-RECENT_DELIVERIES], due[-RECENT_DELIVERIES:]):
+        if days:
+            merge_bookings(table, deliveries.where(delivered_on(days)))
+            ledger.finish({day: sizes[day] for day in days})
     return table.read()
 
 
@@ -89,7 +92,7 @@ def merge_landed_payments(spark: SparkSession, source: str, targets: Targets) ->
     rows = read_feed_files(spark, PAYMENTS, files).persist()
     try:
         rules = (*PAYMENTS.rules, finite("not_finite", PAYMENTS.money))
-        quarantine = Quarantine(spark, targets.quarantine, PAYMENTS)
+        quarantine = Quarantine(spark, targets.quarantine, PAYMENTS, CURRENT_PAYMENTS)
         quarantine_rows(rows, rules, quarantine, [file.feed_date for file in files])
         changes = table.merge(normalize_payments(PAYMENTS.current(rows)), _take_incoming_payment)
     finally:

@@ -1,12 +1,13 @@
 """Problems that show only when bookings are seen together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS
 from stayflow.functions import stays
 from stayflow.functions.dates import utc_date
 from stayflow.operators.combine import lookup
+from stayflow.operators.hot_groups import HOT_GROUP_ROWS, by_group_size, hot_keys
 from stayflow.operators.running import percentiles, running_totals
 from stayflow.sources.tables import Tables
 
@@ -36,16 +37,32 @@ def late_booking_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_bookings(spark: SparkSession, data_dir: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
     """Current bookings whose stay collides with others of the same listing, and with exactly how many.
 
     No pairs are formed. A stay overlaps those that begin before it ends, less those that are over by the time
     it begins, less itself; both numbers are running counts along the listing's time line. Stays that only
-    touch do not overlap, and stays of no length are left out.
+    touch do not overlap, and stays of no length are left out. A listing with over ``hot_rows`` rows is spread
+    over many tasks.
     """
-    shown = ["booking_id", "listing_id", "check_in_time", "check_out_time"]
-    bookings = Tables(spark, data_dir).current(BOOKINGS).select(*shown)
+    tables = Tables(spark, data_dir)
+    bookings = tables.current(BOOKINGS, "booking_id", "listing_id", "check_in_time", "check_out_time")
     bookings = bookings.where(F.col("check_in_time") < F.col("check_out_time"))
+    resorts = hot_keys(tables.delivered(BOOKINGS), "listing_id", hot_rows)
+    return by_group_size(bookings, resorts, _count_overlaps, _count_overlaps_by_day).where(F.col("overlap_count") > 0)
+
+
+def _count_overlaps(bookings: DataFrame) -> DataFrame:
+    """Walk each listing's time line in one window. At the same instant, stays end before others begin."""
+    moves = bookings.select("*", F.posexplode(F.array("check_out_time", "check_in_time")).alias("starts", "at"))
+    so_far = Window.partitionBy("listing_id").orderBy("at", "starts").rowsBetween(Window.unboundedPreceding, 0)
+    begun, over = F.sum("starts").over(so_far), F.sum(1 - F.col("starts")).over(so_far)
+    terms = moves.withColumn("term", F.when(F.col("starts") == 1, -over).otherwise(begun))
+    return terms.groupBy(*bookings.columns).agg((F.sum("term") - 1).alias("overlap_count"))
+
+
+def _count_overlaps_by_day(bookings: DataFrame) -> DataFrame:
+    """Count the stays per instant, walk each day of the time line on its own, and look the counts up."""
     moments = (
         bookings.select("listing_id", F.posexplode(F.array("check_in_time", "check_out_time")).alias("end", "at"))
         .groupBy("listing_id", "at")
@@ -56,24 +73,43 @@ def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
         "at",
         F.struct("starts_before", (F.col("ends_before") + F.col("ends")).alias("ends_so_far")).alias("counts"),
     )
+    counted = bookings
     for end in ("check_in", "check_out"):
         at_end = time_line.toDF("listing_id", f"{end}_time", f"at_{end}")
-        bookings = lookup(bookings, at_end, "listing_id", f"{end}_time", how="inner")
+        counted = lookup(counted, at_end, "listing_id", f"{end}_time", how="inner")
     overlaps = F.col("at_check_out.starts_before") - F.col("at_check_in.ends_so_far") - 1
-    return bookings.select(*shown, overlaps.alias("overlap_count")).where(F.col("overlap_count") > 0)
+    return counted.select(*bookings.columns, overlaps.alias("overlap_count"))
 
 
-def booking_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current bookings priced far from their listing's median night, such as amounts sent in cents."""
+def booking_price_outliers(spark: SparkSession, data_dir: str, hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """Current bookings priced far from their listing's median night, such as amounts sent in cents.
+
+    The median is exact. A listing with over ``hot_rows`` rows is spread over many tasks.
+    """
+    tables = Tables(spark, data_dir)
     priced = (
-        Tables(spark, data_dir)
-        .current(BOOKINGS)
+        tables.current(BOOKINGS)
         .where(stays.nights() > 0)
         .select("booking_id", "listing_id", stays.nightly_price().alias("nightly_price"))
     )
-    medians = percentiles(priced, ["listing_id"], "nightly_price", median_nightly_price=0.5)
-    medians = medians.where(F.col("value_count") >= MIN_BOOKINGS_FOR_MEDIAN).drop("value_count")
+    resorts = hot_keys(tables.delivered(BOOKINGS), "listing_id", hot_rows)
     price, median = F.col("nightly_price"), F.col("median_nightly_price")
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(price < median / OUTLIER_FACTOR, "low")
-    judged = lookup(priced, medians, "listing_id", how="inner").withColumn("direction", direction)
-    return judged.where(F.isnotnull("direction"))
+    return (
+        by_group_size(priced, resorts, _add_medians, _add_medians_by_price_band)
+        .withColumn("direction", direction)
+        .where((F.col("value_count") >= MIN_BOOKINGS_FOR_MEDIAN) & F.isnotnull("direction"))
+        .drop("value_count")
+    )
+
+
+def _add_medians(priced: DataFrame) -> DataFrame:
+    listing = Window.partitionBy("listing_id")
+    return priced.withColumns(
+        {"value_count": F.count("*").over(listing), "median_nightly_price": F.median("nightly_price").over(listing)}
+    )
+
+
+def _add_medians_by_price_band(priced: DataFrame) -> DataFrame:
+    medians = percentiles(priced, ["listing_id"], "nightly_price", median_nightly_price=0.5)
+    return lookup(priced, medians, "listing_id", how="inner")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS, PAYMENTS
 from stayflow.functions.numbers import to_cents
-from stayflow.functions.text import lower_case
+from stayflow.functions.text import plain_form
 from stayflow.operators.combine import lookup
 from stayflow.schemas import GUESTS, LISTINGS
 from stayflow.sources.tables import Tables
@@ -17,14 +17,12 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     Equal instalments are not reported, since they leave the booking no more than paid.
     """
     tables = Tables(spark, data_dir)
-    charges = (
-        tables.current(PAYMENTS)
-        .groupBy("booking_id", "amount")
-        .agg(F.count("*").alias("charge_count"), F.max("feed_date").alias("last_feed_date"))
+    payments = tables.current(PAYMENTS, "booking_id", "amount", "feed_date")
+    charges = payments.groupBy("booking_id", "amount").agg(
+        F.count("*").alias("charge_count"), F.max("feed_date").alias("last_feed_date")
     )
     overpaid = (
-        tables.current(PAYMENTS)
-        .groupBy("booking_id")
+        payments.groupBy("booking_id")
         .agg(F.sum("amount").alias("paid"))
         .join(tables.current(BOOKINGS), "booking_id")
         .select("booking_id", to_cents(F.col("paid") - F.col("price")).alias("overpaid_amount"))
@@ -42,7 +40,7 @@ def duplicate_guest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     accounts = (
         Tables(spark, data_dir)
         .dimension(GUESTS, "email", "joined_on")
-        .withColumn("email", lower_case(F.trim("email")))
+        .withColumn("email", plain_form("email"))
         .where(F.col("email") != "")
     )
     seniority = F.struct(F.isnull("joined_on"), "joined_on", "guest_id")

@@ -1,12 +1,10 @@
-"""How the deliveries fare at the gate, by day, by rule and by column."""
+"""How the deliveries fare at the gate, by day and by rule, and what slips through it."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.feeds import Feed
-from stayflow.functions.dates import month_start
 from stayflow.operators.gate import delivery_counts
-from stayflow.operators.profile import profile_cells, to_cells
 from stayflow.operators.rules import Rule, breaks_any, failure_reasons, finite, in_order, required, tidy
 from stayflow.sources.tables import Tables
 
@@ -112,12 +110,3 @@ def gate_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raised = Tables(spark, data_dir).for_each_feed(warn)
     return raised.groupBy("feed", "record_id", "warning").agg(F.count("*").alias("row_count"))
-
-
-def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values and numeric range of every feed column by month, to make drift visible."""
-
-    def cells(_: Feed, rows: DataFrame) -> DataFrame:
-        return to_cells(rows.withColumn("feed_month", month_start("feed_date")).drop("feed_date"), ["feed_month"])
-
-    return profile_cells(Tables(spark, data_dir).for_each_feed(cells), ["feed", "feed_month"]).drop("text_length")

@@ -1,14 +1,16 @@
-"""Audits of keys and references, of which the source and the warehouse enforce none."""
+"""Audits of primary and foreign keys, of which the source and the warehouse enforce none."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import groupby
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS, FEEDS, PAYMENTS, Feed
 from stayflow.functions.dates import utc_date
+from stayflow.functions.text import plain_form
 from stayflow.operators.combine import lookup, stack
 from stayflow.operators.gate import accepted
 from stayflow.schemas import DIMENSIONS, STRING, TIMESTAMP, Dimension, columns
@@ -17,7 +19,7 @@ from stayflow.sources.tables import Tables
 
 
 @dataclass(frozen=True)
-class Reference:
+class ForeignKey:
     """A column that points at the key of the ``parent`` table. A timestamp points with its UTC date."""
 
     child_table: str
@@ -25,16 +27,17 @@ class Reference:
     parent: str
 
 
-REFERENCES = (
-    Reference("bookings", "listing_id", "listings"),
-    Reference("bookings", "guest_id", "guests"),
-    Reference("bookings", "booking_date", "calendar_days"),
-    Reference("payments", "booking_id", "bookings"),
-    Reference("reviews", "listing_id", "listings"),
-    Reference("reviews", "guest_id", "guests"),
-    Reference("listings", "property_type_id", "property_types"),
-    Reference("listings", "city_id", "cities"),
-    Reference("listings", "country_id", "countries"),
+STAR_TABLES = {table.name: table for table in (*FEEDS, *DIMENSIONS)}
+FOREIGN_KEYS = (
+    ForeignKey("bookings", "listing_id", "listings"),
+    ForeignKey("bookings", "guest_id", "guests"),
+    ForeignKey("bookings", "booking_date", "calendar_days"),
+    ForeignKey("payments", "booking_id", "bookings"),
+    ForeignKey("reviews", "listing_id", "listings"),
+    ForeignKey("reviews", "guest_id", "guests"),
+    ForeignKey("listings", "property_type_id", "property_types"),
+    ForeignKey("listings", "city_id", "cities"),
+    ForeignKey("listings", "country_id", "countries"),
 )
 
 
@@ -85,51 +88,87 @@ def orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referential_integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every reference of the star schema: the rows that leave it null, and the rows and keys that dangle.
+    """For every foreign key of the star schema: the rows that leave it null, and the rows and keys that dangle.
 
-    All rows count on both sides, invalid and superseded ones too. Both sides are reduced to their distinct
-    keys before they meet, so neither hot nor repeated keys weigh on the join.
+    All rows count on both sides, invalid and superseded ones too.
     """
-    tables = Tables(spark, data_dir)
-    rows = {feed.name: tables.delivered(feed) for feed in FEEDS}
-    rows |= {dimension.name: tables.dimension_rows(dimension) for dimension in DIMENSIONS}
-    parents = stack(
-        rows[table.name].select(F.lit(table.name).alias("parent"), F.col(table.key).cast(STRING).alias("key"))
-        for table in (*FEEDS, *DIMENSIONS)
-        if any(reference.parent == table.name for reference in REFERENCES)
-    )
-    children = stack(
-        _referring_keys(rows[name], list(references))
-        for name, references in groupby(REFERENCES, lambda reference: reference.child_table)
-    )
-    is_orphan = F.isnotnull("key") & F.isnull("is_present")
     names = ["child_table", "child_column"]
     counts = (
-        children.groupBy(*names, "parent", "key")
-        .agg(F.count("*").alias("rows"))
-        .join(parents.distinct().withColumn("is_present", F.lit(True)), ["parent", "key"], "left")
+        _key_usage(Tables(spark, data_dir))
         .groupBy(*names)
         .agg(
-            F.sum("rows").alias("child_rows"),
-            F.sum(F.when(F.isnull("key"), F.col("rows"))).alias("null_rows"),
-            F.sum(F.when(is_orphan, F.col("rows"))).alias("orphan_rows"),
-            F.count_if(is_orphan).alias("orphan_keys"),
+            F.sum("row_count").alias("child_rows"),
+            F.sum(F.when(F.isnull("key_value"), F.col("row_count"))).alias("null_rows"),
+            F.sum(F.when(F.col("is_orphan"), F.col("row_count"))).alias("orphan_rows"),
+            F.count_if("is_orphan").alias("orphan_keys"),
         )
     )
-    declared = [(reference.child_table, reference.child_column) for reference in REFERENCES]
+    declared = [(key.child_table, key.child_column) for key in FOREIGN_KEYS]
     expected = literal_rows(spark, declared, columns(child_table=STRING, child_column=STRING))
     return expected.join(counts, names, "left").fillna(0)
 
 
-def _referring_keys(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
-    def pointer(reference: Reference) -> Column:
-        key = F.col(reference.child_column)
-        if rows.schema[reference.child_column].dataType == TIMESTAMP:
-            key = utc_date(key)
-        labels = (F.lit(value).alias(name) for name, value in vars(reference).items())
-        return F.struct(*labels, key.cast(STRING).alias("key"))
+def id_repair_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dangling ids that are only misspelled, with how many rows use each and the key that was meant.
+
+    An id counts as misspelled if exactly one key of its parent table equals it apart from case and outer spaces.
+    A blank id says nothing about its key and is left out.
+    """
+    tables = Tables(spark, data_dir)
+    plain_key = plain_form("key_value").alias("plain_key")
+    suggestions = (
+        _parent_keys(tables)
+        .groupBy("parent", plain_key)
+        .agg(F.min("key_value").alias("suggested_key"), F.max("key_value").alias("greatest_key"))
+        .where((F.col("suggested_key") == F.col("greatest_key")) & (F.col("plain_key") != ""))
+    )
+    orphans = _key_usage(tables).where("is_orphan").select("*", plain_key)
+    return lookup(orphans, suggestions, "plain_key", "parent", how="inner").select(
+        "child_table", "child_column", "key_value", "row_count", "suggested_key"
+    )
+
+
+def _key_usage(tables: Tables) -> DataFrame:
+    """Per foreign key and ``key_value``: its ``row_count``, and whether it ``is_orphan``.
+
+    Both sides are reduced to their distinct keys before they meet, so neither hot nor repeated keys weigh on
+    the join.
+    """
+    by_table = groupby(FOREIGN_KEYS, attrgetter("child_table"))
+    pointers = stack(_pointers(_all_rows(tables, name), list(keys)) for name, keys in by_table)
+    return (
+        pointers.groupBy("child_table", "child_column", "parent", "key_value")
+        .agg(F.count("*").alias("row_count"))
+        .join(_parent_keys(tables).distinct().withColumn("is_known", F.lit(True)), ["key_value", "parent"], "left")
+        .withColumn("is_orphan", F.isnotnull("key_value") & F.isnull("is_known"))
+    )
+
+
+def _pointers(rows: DataFrame, keys: Sequence[ForeignKey]) -> DataFrame:
+    """One row per row and foreign key, from a single scan of the table."""
+
+    def pointer(key: ForeignKey) -> Column:
+        value = F.col(key.child_column)
+        if rows.schema[key.child_column].dataType == TIMESTAMP:
+            value = utc_date(value)
+        labels = (F.lit(label).alias(name) for name, label in asdict(key).items())
+        return F.struct(*labels, value.cast(STRING).alias("key_value"))
+
+    return rows.select(F.inline(F.array(*map(pointer, keys))))
+
+
+def _parent_keys(tables: Tables) -> DataFrame:
+    return stack(
+        _all_rows(tables, name).select(
+            F.lit(name).alias("parent"), F.col(STAR_TABLES[name].key).cast(STRING).alias("key_value")
+        )
+        for name in sorted({key.parent for key in FOREIGN_KEYS})
+    )
+
 
-    return rows.select(F.inline(F.array(*map(pointer, references))))
+def _all_rows(tables: Tables, name: str) -> DataFrame:
+    table = STAR_TABLES[name]
+    return tables.delivered(table) if isinstance(table, Feed) else tables.dimension_rows(table)
 
 
 def dimension_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

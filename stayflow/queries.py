@@ -3,8 +3,8 @@
 from stayflow.models import demand, pricing, ratings, recommendations, review_text, segments
 from stayflow.plans import dimensions, history, merges
 from stayflow.quality import bookings as booking_audits
-from stayflow.quality import consistency, deliveries, keys, landing, quarantine
-from stayflow.reports import bookings, guests, locations, occupancy, payments, revenue, reviews, sketches
+from stayflow.quality import consistency, deliveries, drift, keys, landing, quarantine
+from stayflow.reports import bookings, guests, locations, occupancy, payments, revenue, reviews, sketches, timing
 
 LOADS = (
     history.bookings_enriched,
@@ -31,12 +31,14 @@ AUDITS = (
     landing.malformed_record_report,
     deliveries.daily_quality_report,
     deliveries.rule_violation_counts,
-    deliveries.feed_column_profile,
     deliveries.gate_blind_spots,
     deliveries.feed_anomaly_days,
+    drift.feed_column_profile,
+    drift.feed_value_drift,
     keys.repeated_id_audit,
     keys.orphan_payments,
     keys.referential_integrity_report,
+    keys.id_repair_candidates,
     keys.dimension_key_audit,
     booking_audits.late_booking_report,
     booking_audits.double_bookings,
@@ -54,6 +56,8 @@ REPORTS = (
     revenue.weekly_booking_trend,
     revenue.top_listings_per_city,
     revenue.host_scorecard,
+    timing.booking_pace,
+    timing.revenue_restatements,
     payments.paid_vs_booked,
     payments.receivables_aging,
     payments.payment_method_mix,

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from stayflow.feeds import BOOKINGS, PAYMENTS, REVIEWS
 from stayflow.functions import stays
 from stayflow.functions.dates import is_weekend
-from stayflow.operators.asof import latest_as_of
 from stayflow.operators.combine import lookup
 from stayflow.operators.running import percentiles
 from stayflow.schemas import CALENDAR_DAYS, CITIES, COUNTRIES, GUESTS, LISTINGS, PROPERTY_TYPES
@@ -48,28 +47,22 @@ def booking_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     delivery, and reviewed if its guest reviewed its listing within ``REVIEW_WITHIN_DAYS`` of that date.
     """
     tables = Tables(spark, data_dir)
+    pair = ["guest_id", "listing_id"]
     today = tables.delivered(BOOKINGS).agg(F.max("feed_date")).scalar()
-    paid_ids = tables.current(PAYMENTS).select("booking_id", F.lit(True).alias("has_payment")).distinct()
-    departures = (
-        tables.current(BOOKINGS)
-        .join(paid_ids, "booking_id", "left")
-        .groupBy(
-            "guest_id",
-            "listing_id",
-            stays.check_out_day().alias("check_out_day"),
-            stays.booking_month().alias("booking_month"),
-        )
-        .agg(F.count("*").alias("booked"), F.count("has_payment").alias("paid"))
-        .withColumn("day", F.date_add("check_out_day", REVIEW_WITHIN_DAYS))
+    paid_ids = tables.current(PAYMENTS, "booking_id").distinct().withColumn("paid", F.lit(True))
+    reviews = tables.current(REVIEWS, *pair, "feed_date").dropna()
+    # However many reviews a pair has, its set of days is no larger than the calendar.
+    review_days = reviews.groupBy(*pair).agg(F.collect_set("feed_date").alias("days"))
+    bookings = tables.current(BOOKINGS, "booking_id", *pair, "booking_date", "check_out_time").select(
+        "booking_id", *pair, stays.booking_month().alias("booking_month"), stays.check_out_day().alias("departure")
     )
-    reviews = tables.current(REVIEWS).select("guest_id", "listing_id", F.col("feed_date").alias("day"))
-    stayed = F.when(F.col("check_out_day") <= today, F.col("paid")).otherwise(0)
-    reviewed = F.when(F.col("event.day") >= F.col("check_out_day"), F.col("stayed")).otherwise(0)
+    has_review = F.exists("days", lambda day: F.datediff(day, "departure").between(0, REVIEW_WITHIN_DAYS))
     return (
-        latest_as_of(materialize(departures.withColumn("stayed", stayed)), reviews, ["guest_id", "listing_id"], "day")
-        .withColumn("reviewed", reviewed)
+        lookup(bookings.join(paid_ids, "booking_id", "left"), review_days, *pair)
+        .withColumn("stayed", F.col("paid") & (F.col("departure") <= today))
+        .withColumn("reviewed", F.col("stayed") & has_review)
         .groupBy("booking_month")
-        .agg(*(F.sum(step).alias(step) for step in ("booked", "paid", "stayed", "reviewed")))
+        .agg(F.count("*").alias("booked"), *(F.count_if(step).alias(step) for step in ("paid", "stayed", "reviewed")))
     )
 
 

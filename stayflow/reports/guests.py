@@ -1,13 +1,13 @@
 """Who books, how much, how often and from where."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS
 from stayflow.functions import stays
 from stayflow.functions.dates import month_number, month_start
 from stayflow.functions.numbers import to_cents
-from stayflow.functions.text import lower_case
+from stayflow.functions.text import plain_form
 from stayflow.operators.combine import lookup
 from stayflow.operators.running import value_ranks
 from stayflow.schemas import COUNTRIES, GUESTS, LISTINGS
@@ -83,10 +83,10 @@ def guest_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     countries = (
         tables.dimension(COUNTRIES, "country_name")
         .dropna()
-        .groupBy(_plain_name("country_name"))
+        .groupBy(plain_form("country_name").alias("plain_name"))
         .agg(F.min("country_id").alias("origin_country_id"))
     )
-    homes = tables.dimension(GUESTS, "country").select("guest_id", _plain_name("country"))
+    homes = tables.dimension(GUESTS, "country").select("guest_id", plain_form("country").alias("plain_name"))
     origins = lookup(homes, countries, "plain_name", how="inner").drop("plain_name")
     destinations = tables.dimension(LISTINGS, "country_id").toDF("listing_id", "destination_country_id")
     trips = lookup(lookup(tables.current(BOOKINGS), destinations, "listing_id"), origins, "guest_id")
@@ -100,7 +100,3 @@ def guest_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .withColumn("origin_share", F.col("booking_count") / from_origin)
     )
-
-
-def _plain_name(column: str) -> Column:
-    return lower_case(F.trim(column)).alias("plain_name")

@@ -13,6 +13,8 @@ from stayflow.functions.dates import days_between
 from stayflow.schemas import LISTINGS
 from stayflow.sources.tables import Tables
 
+STAY = ("listing_id", "check_in_time", "check_out_time")
+
 
 def city_nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city and night with a stay: the stays, the people, and the occupied listings and their share.
@@ -24,9 +26,10 @@ def city_nightly_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = tables.dimension(LISTINGS, "city_id").dropna()
     moves = F.create_map(F.lit(1), stays.check_in_day(), F.lit(-1), stays.check_out_day())
     listing_changes = (
-        tables.current(BOOKINGS)
+        tables.current(BOOKINGS, *STAY, "no_of_guests")
         .where(stays.nights() > 0)
-        .select("listing_id", F.greatest("no_of_guests", F.lit(0)).alias("party"), F.explode(moves).alias("sign", "day"))
+        .withColumn("party", F.greatest("no_of_guests", F.lit(0)))
+        .select("listing_id", "party", F.explode(moves).alias("sign", "day"))
         .groupBy("listing_id", "day")
         .agg(F.sum("sign").alias("stay_count"), F.sum(F.col("sign") * F.col("party")).alias("people"))
     )
@@ -58,7 +61,7 @@ def listing_vacancy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier = Window.partitionBy("listing_id").orderBy("arrival").rowsBetween(Window.unboundedPreceding, -1)
     return (
         Tables(spark, data_dir)
-        .current(BOOKINGS)
+        .current(BOOKINGS, *STAY)
         .where(stays.nights() > 0)
         .groupBy("listing_id", stays.check_in_day().alias("arrival"))
         .agg(F.max(stays.check_out_day()).alias("departure"))

@@ -17,8 +17,10 @@ OPEN_ABOVE = 0.005
 def paid_vs_booked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking's price against its payments: unpaid, underpaid, settled or overpaid."""
     tables = Tables(spark, data_dir)
-    received = tables.current(PAYMENTS).groupBy("booking_id").agg(
-        F.count("*").alias("payment_count"), F.sum("amount").alias("paid_amount")
+    received = (
+        tables.current(PAYMENTS, "booking_id", "amount")
+        .groupBy("booking_id")
+        .agg(F.count("*").alias("payment_count"), F.sum("amount").alias("paid_amount"))
     )
     status = (
         F.when(F.col("payment_count") == 0, "unpaid")
@@ -27,8 +29,7 @@ def paid_vs_booked(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("settled")
     )
     return (
-        tables.current(BOOKINGS)
-        .select("booking_id", "price")
+        tables.current(BOOKINGS, "booking_id", "price")
         .join(received, "booking_id", "left")
         .fillna(0, ["payment_count", "paid_amount"])
         .withColumn("balance", to_cents(F.col("price") - F.col("paid_amount")))
@@ -44,10 +45,11 @@ def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = Tables(spark, data_dir)
     charges = tables.current(BOOKINGS).select("booking_id", "price", stays.booking_day().alias("booking_day"))
+    payments = tables.current(PAYMENTS, "booking_id", "amount", "feed_date")
     entries = stack(
         [
             charges.withColumn("since", F.last_day("booking_day")),
-            tables.current(PAYMENTS).select("booking_id", "amount", F.last_day("feed_date").alias("since")),
+            payments.withColumn("since", F.last_day("feed_date")),
         ]
     )
     months = entries.groupBy("booking_id", "since").agg(

@@ -15,7 +15,8 @@ LOW_RATING = 2
 
 def mean_rating_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewed listing's mean rating and how many of its reviews give each whole number of stars."""
-    return Tables(spark, data_dir).current(REVIEWS).groupBy("listing_id").agg(
+    reviews = Tables(spark, data_dir).current(REVIEWS)
+    return reviews.groupBy("listing_id").agg(
         F.count("*").alias("review_count"),
         F.count_if(F.isnull("rating")).alias("unrated_count"),
         F.avg("rating").alias("mean_rating"),
@@ -27,10 +28,9 @@ def review_stay_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tie each review to its guest's last finished stay at the listing: verified, no_stay or anonymous."""
     tables = Tables(spark, data_dir)
     pair = ["guest_id", "listing_id"]
-    reviews = tables.current(REVIEWS).select("review_id", *pair, F.col("feed_date").alias("day"))
-    departures = tables.current(BOOKINGS).select(
-        *pair, stays.check_out_day().alias("day"), "check_out_time", "booking_id"
-    )
+    reviews = tables.current(REVIEWS, "review_id", *pair, "feed_date").withColumnRenamed("feed_date", "day")
+    bookings = tables.current(BOOKINGS, *pair, "check_out_time", "booking_id")
+    departures = bookings.withColumn("day", stays.check_out_day())
     status = F.when(F.isnull("guest_id"), "anonymous").when(F.isnull("event"), "no_stay").otherwise("verified")
     return latest_as_of(reviews, departures, pair, "day").select(
         "review_id",

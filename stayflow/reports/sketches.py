@@ -1,5 +1,7 @@
 """Estimates from fixed-size summaries, for questions whose exact answer would shuffle every distinct value."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -8,6 +10,7 @@ from stayflow.feeds import BOOKINGS, Feed
 from stayflow.functions import stays
 from stayflow.operators.combine import lookup
 from stayflow.schemas import DATE, LISTINGS, STRING, columns
+from stayflow.scratch import materialize
 from stayflow.sinks.versions import Versions
 from stayflow.sources.tables import Tables
 from stayflow.storage import join
@@ -25,6 +28,7 @@ REFERRING_IDS = {
     "reviews": ["listing_id", "guest_id"],
 }
 FREQUENT_SHARE = 0.002
+SKETCH_LANES = 32
 
 
 def guest_sketch_table(spark: SparkSession, targets: Targets) -> Versions:
@@ -85,31 +89,29 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_keys(spark: SparkSession, data_dir: str, share: float = FREQUENT_SHARE) -> DataFrame:
     """Ids that hold at least ``share`` of a feed's column, such as resorts, agencies and placeholders.
 
-    A first scan keeps 2 / ``share`` counters per column, which cannot miss such an id. A second scan counts just
-    those candidates and lumps all other ids together. Neither shuffles more than the counters.
+    A first scan keeps a frequent-items sketch per column and lane of tasks, so that no task has to merge them
+    all. An id with that share overall has it in some lane too, and is thus among the lanes' leaders. A second
+    scan counts just those and lumps all other ids together. Neither scan shuffles more than its counters.
     """
 
-    def frequent(feed: Feed, rows: DataFrame) -> DataFrame:
-        names = REFERRING_IDS[feed.name]
-        # Nulls would take up the counters' tolerance, so every column is scanned without its own.
-        candidates = {name: rows.dropna(subset=name).freqItems([name], share / 2).first()[0] for name in names}
-        cells = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.when(F.col(name).isin(candidates[name]), F.col(name)).alias("key_value"),
-                F.isnotnull(name).alias("is_filled"),
-            )
-            for name in names
-        ]
-        return (
-            rows.select(F.inline(F.array(*cells)))
-            .groupBy("column_name", "key_value")
-            .agg(F.count_if("is_filled").alias("estimated_rows"))
-        )
-
+    def referring_ids(feed: Feed, rows: DataFrame) -> DataFrame:
+        return rows.unpivot([], REFERRING_IDS[feed.name], "column_name", "key_value").dropna()
+
+    ids = Tables(spark, data_dir).for_each_feed(referring_ids)
+    column = ["feed", "column_name"]
+    # With so many counters a count is off by under a quarter of ``share``, which leaves such an id in the lead.
+    leaders, counters = math.ceil(2 / share), math.ceil(16 / share)
+    candidates = materialize(
+        ids.withColumn("lane", F.spark_partition_id() % SKETCH_LANES)
+        .groupBy(*column, "lane")
+        .agg(F.expr(f"approx_top_k(key_value, {leaders}, {counters})").alias("leaders"))
+        .select(*column, F.explode("leaders.item").alias("key_value"), F.lit(True).alias("is_candidate"))
+        .distinct()
+    )
     return (
-        Tables(spark, data_dir)
-        .for_each_feed(frequent)
-        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("feed", "column_name")))
+        lookup(ids, candidates, "key_value", *column)
+        .groupBy(*column, F.when(F.col("is_candidate"), F.col("key_value")).alias("key_value"))
+        .agg(F.count("*").alias("estimated_rows"))
+        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy(*column)))
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") >= share * F.col("total_rows")))
     )

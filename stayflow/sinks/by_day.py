@@ -19,24 +19,25 @@ def replace_days(
     rows: DataFrame,
     day_sizes: Mapping[date, int],
     folder: str,
-    name_of: Callable[[date], str],
-    source: str,
+    name_of: Callable[[date], str] = partition_name,
+    source: str = "parquet",
     **options: str | int,
 ) -> None:
     """Make ``rows`` the content of the given days in ``folder`` and leave all other days as they are.
 
-    ``day_sizes`` has an upper bound on each day's rows, which is zero exactly if the day has none; such a day
-    is left without a folder. Nothing becomes visible before every row is written.
+    ``day_sizes`` says about how many rows each day has, and may say zero only for a day without any. A day
+    without rows is left without a folder. Nothing becomes visible before every row is written.
     """
     spark = rows.sparkSession
+    storage = Storage(spark)
     filled = {day: size for day, size in day_sizes.items() if size}
     staged = {}
     if filled:
         staging = new_folder(spark, "_staging", folder)
         writer = _gather_days(rows, filled).write.mode("append").partitionBy("feed_date")
         writer.format(source).options(**options).save(staging)
-        staged = {day: join(staging, partition_name(day)) for day in filled}
-    Storage(spark).publish(folder, {name_of(day): staged.get(day) for day in day_sizes})
+        staged = {name: join(staging, name) for name in storage.names(staging)}
+    storage.publish(folder, {name_of(day): staged.get(partition_name(day)) for day in day_sizes})
 
 
 def _gather_days(rows: DataFrame, day_sizes: Mapping[date, int]) -> DataFrame:

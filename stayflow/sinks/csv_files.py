@@ -1,6 +1,9 @@
 """Writing CSV that reads back unchanged."""
 
-from pyspark.sql import DataFrame
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from stayflow.functions.cells import QUOTING
 from stayflow.schemas import Dimension
@@ -15,18 +18,22 @@ LOSSLESS_CSV = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A file whose cells may hold line feeds is read back by one task, so files are kept to a size that suits one.
+    "maxRecordsPerFile": "500000",
 }
 
-# A file whose cells may hold line feeds is read back by one task, so files are kept to a size that suits one.
-ROWS_PER_FILE = 500_000
+
+def read_lossless_csv(spark: SparkSession, schema: StructType, folder: str) -> DataFrame:
+    """Exactly the rows that were written with ``LOSSLESS_CSV`` anywhere below ``folder``."""
+    Storage(spark).make_folder(folder)
+    reader = spark.read.schema(schema).options(**LOSSLESS_CSV)
+    # With a null marker that no cell holds, a bare empty cell reads as null and "" as the empty string.
+    return reader.csv(folder, multiLine=True, nullValue=uuid4().hex, recursiveFileLookup=True)
 
 
-def append_dimension_rows(
-    rows: DataFrame, dimension: Dimension, folder: str, rows_per_file: int = ROWS_PER_FILE
-) -> None:
+def append_dimension_rows(rows: DataFrame, dimension: Dimension, folder: str) -> None:
     """Add ``rows`` to a dimension's folder as new CSV files."""
-    writer = rows.select(*dimension.schema.names).write.mode("append")
-    writer.options(**LOSSLESS_CSV, maxRecordsPerFile=rows_per_file).csv(folder)
+    rows.select(*dimension.schema.names).write.mode("append").options(**LOSSLESS_CSV).csv(folder)
 
 
 def replace_dimension(rows: DataFrame, dimension: Dimension, root: str) -> None:

@@ -1,9 +1,10 @@
-"""Where rejected rows wait for someone to look at them."""
+"""Where rejected rows wait for someone to look at them, as CSV with header.
+
+Tables differ in their rules, so each has a quarantine folder of its own: ``root/TABLE``.
+"""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,38 +13,49 @@ from pyspark.sql.types import StructField, StructType
 from stayflow.feeds import Feed
 from stayflow.schemas import STRING
 from stayflow.sinks.by_day import replace_days
-from stayflow.sinks.csv_files import LOSSLESS_CSV, ROWS_PER_FILE
+from stayflow.sinks.csv_files import LOSSLESS_CSV, read_lossless_csv
 from stayflow.sources.lines import scanned_file_name
-from stayflow.storage import Storage, join
+from stayflow.storage import join, new_run_id
 
 REASONS = StructField("failure_reasons", STRING)
 
 
-@dataclass(frozen=True)
 class Quarantine:
-    """A feed's invalid rows as CSV with header, in ``root/FEED/FEED-invalid-YYYY-MM-DD.csv``."""
+    """The quarantine of a table that is loaded day by day: one ``FEED-invalid-YYYY-MM-DD.csv`` per day.
 
-    spark: SparkSession
-    root: str
-    feed: Feed
+    Without ``table`` it is that of the feed's own warehouse table.
+    """
 
-    @property
-    def folder(self) -> str:
-        return join(self.root, self.feed.name)
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, table: str | None = None):
+        self.spark = spark
+        self.feed = feed
+        self.folder = join(root, table or feed.name)
 
     def name_of(self, day: date) -> str:
         return f"{self.feed.name}-invalid-{day.isoformat()}.csv"
 
     def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
         """Replace the quarantine of each given day. A day without invalid rows ends up with none."""
-        options = {**LOSSLESS_CSV, "maxRecordsPerFile": ROWS_PER_FILE}
-        replace_days(rows, day_sizes, self.folder, self.name_of, "csv", **options)
+        replace_days(rows, day_sizes, self.folder, self.name_of, "csv", **LOSSLESS_CSV)
 
     def read(self) -> DataFrame:
         """All quarantined rows exactly as they were written, with ``feed_date`` and ``failure_reasons``."""
-        Storage(self.spark).make_folder(self.folder)
-        reader = self.spark.read.schema(StructType([*self.feed.schema, REASONS])).options(**LOSSLESS_CSV)
-        # With a null marker that no cell holds, a bare empty cell reads as null and "" as the empty string.
-        rows = reader.csv(self.folder, multiLine=True, nullValue=uuid4().hex, recursiveFileLookup=True)
+        rows = read_lossless_csv(self.spark, StructType([*self.feed.schema, REASONS]), self.folder)
         feed_date = F.substring(scanned_file_name(), -len("YYYY-MM-DD.csv"), len("YYYY-MM-DD")).cast("date")
         return rows.select(*self.feed.schema.names, feed_date.alias("feed_date"), REASONS.name)
+
+
+class AppendQuarantine:
+    """The quarantine of a table that is only ever appended to: one ``FEED-invalid-RUN.csv`` per load."""
+
+    def __init__(self, spark: SparkSession, root: str, feed: Feed, table: str):
+        self.spark = spark
+        self.feed = feed
+        self.folder = join(root, table)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.write.options(**LOSSLESS_CSV).csv(join(self.folder, f"{self.feed.name}-invalid-{new_run_id()}.csv"))
+
+    def read(self) -> DataFrame:
+        """The rejected rows of all loads, with ``feed_date`` and ``failure_reasons``."""
+        return read_lossless_csv(self.spark, StructType([*self.feed.row_schema, REASONS]), self.folder)

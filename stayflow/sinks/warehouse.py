@@ -1,7 +1,7 @@
 """The kinds of table that accepted rows can be loaded into."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
@@ -11,15 +11,21 @@ from pyspark.sql import functions as F
 from stayflow.catalog import create_database, create_table
 from stayflow.feeds import Feed
 from stayflow.scratch import new_folder
-from stayflow.sinks.by_day import partition_name, replace_days
+from stayflow.sinks.by_day import replace_days
 from stayflow.sources.literals import no_rows
 from stayflow.storage import Storage, join
+from stayflow.targets import Connector, Targets
 
 
-class Sink(Protocol):
+class DailyTable(Protocol):
+    """A table that takes a feed's rows by feed date."""
+
     def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
         """Store the rows of the given feed dates; each size is an upper bound that is zero for no rows."""
 
+    def read(self) -> DataFrame:
+        """All stored rows, with their ``feed_date``."""
+
 
 @dataclass(frozen=True)
 class FeedTable:
@@ -37,7 +43,7 @@ class FeedTable:
         return join(self.root, self.feed.name)
 
     def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
-        replace_days(self.feed.transform(rows), day_sizes, self.folder, partition_name, "parquet")
+        replace_days(self.feed.transform(rows), day_sizes, self.folder)
 
     def read(self) -> DataFrame:
         Storage(self.spark).make_folder(self.folder)
@@ -47,15 +53,27 @@ class FeedTable:
 
 
 @dataclass(frozen=True)
-class AppendTarget:
-    """Appends rows as they are through any Spark data source: files at ``path``, or a connector's table."""
+class ConnectorTable:
+    """A feed's transformed rows behind a connector. It can only append: a day loaded twice is there twice."""
 
-    path: str | None = None
-    source: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    spark: SparkSession
+    connector: Connector
+    feed: Feed
 
     def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
-        rows.write.mode("append").format(self.source).options(**self.options).save(self.path)
+        writer = self.feed.transform(rows).write.mode("append").format(self.connector.source)
+        writer.options(**self.connector.options_for(self.feed.name)).save()
+
+    def read(self) -> DataFrame:
+        reader = self.spark.read.format(self.connector.source)
+        return reader.options(**self.connector.options_for(self.feed.name)).load()
+
+
+def daily_table(spark: SparkSession, targets: Targets, feed: Feed) -> DailyTable:
+    """The table into which the feed's landed files are loaded."""
+    if targets.connector:
+        return ConnectorTable(spark, targets.connector, feed)
+    return FeedTable(spark, targets.warehouse, feed)
 
 
 class FactTable:
@@ -67,7 +85,7 @@ class FactTable:
         self.name = f"{create_database(spark, root, database)}.{feed.fact.table}"
         create_table(spark, self.name, feed.fact.schema, join(facts_folder(root), feed.fact.table), "parquet")
 
-    def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
+    def append(self, rows: DataFrame) -> None:
         as_facts(rows, self.feed).write.insertInto(self.name)
 
     def read(self) -> DataFrame:

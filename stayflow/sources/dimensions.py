@@ -2,22 +2,41 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from stayflow.catalog import create_database, create_table
 from stayflow.functions.cells import QUOTING
+from stayflow.operators.combine import lookup
 from stayflow.schemas import DIMENSIONS, Dimension, columns
 from stayflow.storage import join
 from stayflow.targets import Targets
 
 FOLDER_FORMAT = {**QUOTING, "header": "true", "multiLine": "true", "pathGlobFilter": "*.csv"}
 
+# How many of the values of ``monotonically_increasing_id`` Spark sets aside for each task.
+IDS_PER_TASK = 1 << 33
+
 
 def read_dimension_folder(spark: SparkSession, dimension: Dimension, folder: str) -> DataFrame:
     """All rows of the folder's ``.csv`` files, bound by position. An empty string reads as null."""
     return spark.read.schema(dimension.schema).options(**FOLDER_FORMAT).csv(folder)
 
 
+def read_numbered_rows(spark: SparkSession, dimension: Dimension, folder: str) -> DataFrame:
+    """The folder's rows after ``row_no``, which rises through each file and from older files to newer ones."""
+    name = F.col("_metadata.file_name").alias("file_name")
+    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=FOLDER_FORMAT["pathGlobFilter"])
+    files = listing.select(name, "modificationTime").withColumn(
+        "file_no", F.row_number().over(Window.orderBy("modificationTime", "file_name"))
+    )
+    # One task reads a whole file, so the rows' positions in their task put them in the file's order.
+    position = F.monotonically_increasing_id() % IDS_PER_TASK
+    rows = read_dimension_folder(spark, dimension, folder).select("*", name, position.alias("position"))
+    row_no = F.col("file_no") * IDS_PER_TASK + F.col("position")
+    return lookup(rows, files, "file_name").select(row_no.alias("row_no"), *dimension.schema.names)
+
+
 def declare_dimension_tables(
     spark: SparkSession, targets: Targets, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stayflow.feeds import Feed
 from stayflow.functions.cells import QUOTING, ends_inside_quotes, parse_cell, split_cells
+from stayflow.functions.dates import date_literal
 from stayflow.operators.combine import stack
 from stayflow.schemas import STRING, columns
 from stayflow.sources.landing import DailyFile, split_bytes
@@ -16,7 +17,7 @@ from stayflow.storage import Storage
 
 
 def read_feed_files(spark: SparkSession, feed: Feed, files: Sequence[DailyFile]) -> DataFrame:
-    """The typed rows of plain or gzipped daily files, each with the ``feed_date`` in its file's name.
+    """The typed rows of plain or gzipped daily files, each with its file's ``feed_date``.
 
     A file's first record is its header and is skipped unread, as are empty records. Cells bind by position.
     Empty, missing and unparsable cells are null, and surplus ones are dropped.
@@ -24,7 +25,8 @@ def read_feed_files(spark: SparkSession, feed: Feed, files: Sequence[DailyFile])
     frames = _read_cells(spark, feed, [file for file in files if file.size])
     if not frames:
         return no_rows(spark, feed.row_schema)
-    feed_date = F.substring("file_name", len(feed.name) + 2, len("YYYY-MM-DD")).cast("date")
+    in_name = F.substring("file_name", len(feed.name) + 2, len("YYYY-MM-DD")).cast("date")
+    feed_date = in_name if len(files) > 1 else date_literal(files[0].feed_date)
     typed = [parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in feed.schema]
     return stack(frames).select(*typed, feed_date.alias("feed_date"))
 
@@ -64,7 +66,9 @@ def _with_one_record_per_line(spark: SparkSession, files: Sequence[DailyFile]) -
     if not files:
         return set()
     line = F.col("line_text")
-    is_awkward = ends_inside_quotes(line) | line.rlike(r"\r(?!\z)|\A(?!\r\z)[\x00- ]+\z")
+    has_inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
+    is_blank = line.rlike(r"\A(?!\r\z)[\x00- ]+\z")
+    is_awkward = ends_inside_quotes(line) | has_inner_return | is_blank
     lines = scan_lines(spark, [path for file in files for path in _paths(file)])
     awkward = {row.file_name for row in lines.where(is_awkward).select("file_name").distinct().collect()}
     return {file for file in files if file.name not in awkward}

@@ -9,7 +9,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.feeds import FEEDS, Feed
-from stayflow.storage import Entry, Storage
+from stayflow.functions.cells import DATE_FORMAT
+from stayflow.storage import Entry, Storage, join
 
 PART_PREFIX = "part-"
 
@@ -31,6 +32,10 @@ class DailyFile:
     def size(self) -> int:
         return sum(part.size for part in self.parts)
 
+    @property
+    def modified(self) -> int:
+        return max((part.modified for part in self.parts), default=0)
+
 
 def daily_name(feed: Feed, feed_date: date) -> str:
     return f"{feed.name}-{feed_date.isoformat()}.csv"
@@ -63,20 +68,25 @@ def date_in_name(name: str, feed: Feed, suffix: str = "") -> date | None:
 def find_daily_files(
     spark: SparkSession, feed: Feed, source: str, days: Collection[date] | None = None, suffix: str = ""
 ) -> list[DailyFile]:
-    """The feed's daily files at ``source``, a folder or one such file, oldest first.
+    """The feed's daily files at ``source``, a folder or one file, oldest first.
 
-    ``days`` narrows the choice. Files with other names are not ours and are passed over.
+    ``days`` narrows the choice. In a folder, files with other names are not ours and are passed over. A single
+    file without any date in its name is taken as the delivery of the one day in ``days``.
     """
     storage = Storage(spark)
     if not storage.exists(source):
         raise FileNotFoundError(source)
-    is_one_file = date_in_name(source.rstrip("/").rpartition("/")[2], feed, suffix)
-    files = []
-    for entry in storage.glob(source) if is_one_file else storage.children(source):
-        feed_date = date_in_name(entry.name, feed, suffix)
-        if feed_date and (days is None or feed_date in days):
-            files.append(DailyFile(entry.name, entry.path, feed_date, parts_of(storage, entry)))
-    return files
+    given = storage.entry(source)
+    if feed_date := date_in_name(given.name, feed, suffix):
+        dates = {given.path: feed_date}
+    elif given.is_folder:
+        dates = {join(given.path, name): date_in_name(name, feed, suffix) for name in storage.names(source)}
+    elif len(days or ()) == 1 and not re.search(DATE_FORMAT, given.name):
+        dates = {given.path: min(days)}
+    else:
+        raise ValueError(f"{source} must be named {feed.name}-YYYY-MM-DD.csv{suffix}, or be undated and given one day")
+    chosen = [(storage.entry(path), day) for path, day in dates.items() if day and (days is None or day in days)]
+    return [DailyFile(entry.name, entry.path, day, parts_of(storage, entry)) for entry, day in chosen]
 
 
 def parts_of(storage: Storage, entry: Entry) -> tuple[Entry, ...]:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from stayflow.functions.cells import ends_inside_quotes
 from stayflow.operators.combine import stack
 from stayflow.operators.running import running_totals
+from stayflow.schemas import RAW_RECORDS
 from stayflow.scratch import materialize
 from stayflow.sources.landing import PART_PREFIX, parts_of
+from stayflow.sources.literals import no_rows
 from stayflow.storage import Storage
 
 
@@ -73,7 +75,8 @@ def read_folder_records(spark: SparkSession, folder: str) -> DataFrame:
     storage = Storage(spark)
     if not storage.exists(folder):
         raise FileNotFoundError(folder)
-    return read_records(spark, [part.path for entry in storage.children(folder) for part in parts_of(storage, entry)])
+    paths = [part.path for entry in storage.children(folder) for part in parts_of(storage, entry)]
+    return read_records(spark, paths) if paths else no_rows(spark, RAW_RECORDS)
 
 
 def _actual(name: str, quoted: Column | None = None) -> Column:

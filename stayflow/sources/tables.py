@@ -13,6 +13,12 @@ from stayflow.operators.latest import greatest_row
 from stayflow.schemas import RAW_RECORDS, Dimension
 from stayflow.storage import join
 
+LANDING_RECORDS = "landing_records"
+
+
+def stored_name(table: str) -> str:
+    return f"{table}.parquet"
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -25,9 +31,9 @@ class Tables:
         """A feed's whole history as it was delivered: typed, but with invalid and repeated rows."""
         return self._read(feed.name, feed.row_schema)
 
-    def current(self, feed: Feed) -> DataFrame:
-        """One row per id of a feed: its latest usable version."""
-        return feed.current(self.delivered(feed))
+    def current(self, feed: Feed, *columns: str) -> DataFrame:
+        """One row per id of a feed: its latest usable version, or just the given ``columns`` of it."""
+        return feed.current(self.delivered(feed), *columns)
 
     def for_each_feed(self, audit: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
         """Apply ``audit`` to every feed and its delivered rows, and stack the results under the name ``feed``."""
@@ -46,7 +52,7 @@ class Tables:
 
     def landing_records(self) -> DataFrame:
         """The raw CSV records of the files that wait in the landing folder."""
-        return self._read("landing_records", RAW_RECORDS)
+        return self._read(LANDING_RECORDS, RAW_RECORDS)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(join(self.folder, f"{name}.parquet"))
+        return self.spark.read.schema(schema).parquet(join(self.folder, stored_name(name)))

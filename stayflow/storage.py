@@ -1,6 +1,7 @@
 """File operations on whatever storage Spark is configured for: local disk, HDFS or an object store."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import datetime, timezone
@@ -9,28 +10,38 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
+# On an object store a move is a slow copy, so several run side by side.
+MOVES_AT_ONCE = 8
+
 
 def join(folder: str, *names: str) -> str:
     """Join path or URI segments without doubling a slash."""
     return "/".join([folder.rstrip("/"), *(name.strip("/") for name in names)])
 
 
+def base_name(path: str) -> str:
+    return path.rstrip("/").rpartition("/")[2]
+
+
 def new_run_id() -> str:
     """A name that no other run has and that sorts by time."""
-    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
 
 
 @dataclass(frozen=True)
 class Entry:
-    """A file or folder found by a listing."""
+    """A file or folder found by a listing. ``modified`` is in milliseconds since 1970."""
 
     path: str
     size: int
+    modified: int
     is_folder: bool
 
     @property
     def name(self) -> str:
-        return self.path.rpartition("/")[2]
+        return base_name(self.path)
 
     @property
     def parent(self) -> str:
@@ -41,7 +52,8 @@ class Storage:
     """The few Hadoop ``FileSystem`` calls that the jobs need. None of them removes anything."""
 
     def __init__(self, spark: SparkSession):
-        self._hadoop = spark._jvm.org.apache.hadoop
+        self._jvm = spark._jvm
+        self._hadoop = self._jvm.org.apache.hadoop
         self._path = self._hadoop.fs.Path
         self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
 
@@ -59,11 +71,24 @@ class Storage:
         file_system, resolved = self.resolve(path)
         return file_system.exists(resolved)
 
+    def entry(self, path: str) -> Entry:
+        file_system, resolved = self.resolve(path)
+        return _entry(file_system.getFileStatus(resolved))
+
     def children(self, folder: str) -> list[Entry]:
         """What lies directly in ``folder``, by name; nothing if the folder does not exist."""
         file_system, resolved = self.resolve(folder)
         return _entries(file_system.listStatus(resolved)) if file_system.exists(resolved) else []
 
+    def names(self, folder: str) -> list[str]:
+        """Just the names of ``children``. They cross from the JVM as one text, however many there are."""
+        file_system, resolved = self.resolve(folder)
+        if not file_system.exists(resolved):
+            return []
+        paths = self._hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(resolved))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(base_name(path) for path in listing.split("\0") if path)
+
     def glob(self, pattern: str) -> list[Entry]:
         file_system, resolved = self.resolve(pattern)
         return _entries(file_system.globStatus(resolved) or [])
@@ -80,6 +105,22 @@ class Storage:
     def _codecs(self):
         return self._hadoop.io.compress.CompressionCodecFactory(self._configuration)
 
+    def read_note(self, path: str) -> str:
+        """The text of a small bookkeeping file."""
+        file_system, resolved = self.resolve(path)
+        with closing(file_system.open(resolved)) as content:
+            return bytes(content.readAllBytes()).decode()
+
+    def write_note(self, folder: str, name: str, text: str) -> None:
+        """Create a small bookkeeping file where there is none. It appears whole or not at all."""
+        draft, path = join(folder, f"_draft-{new_run_id()}"), join(folder, name)
+        file_system, resolved = self.resolve(draft)
+        with closing(file_system.create(resolved, False)) as content:
+            content.write(bytearray(text.encode()))
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._move(file_system, draft, path)
+
     def make_folder(self, folder: str) -> None:
         file_system, resolved = self.resolve(folder)
         if not file_system.mkdirs(resolved):
@@ -93,24 +134,36 @@ class Storage:
     def publish(self, folder: str, sources: Mapping[str, str | None]) -> None:
         """Move each source into ``folder`` under its name; a name without a source is left free.
 
-        What stood under a name before is kept in ``folder/_replaced``, where Spark's readers do not look.
+        What stood under a name before is kept in ``folder/_replaced``, where Spark's readers do not look. It is
+        put back if its successor cannot be moved in.
         """
         file_system, _ = self.resolve(folder)
-        if self.exists(folder):
-            standing = {name: join(folder, name) for name in sources}
-            standing = {name: path for name, path in standing.items() if file_system.exists(self._path(path))}
-            if standing:
-                self._move_into(join(folder, "_replaced", new_run_id()), standing)
-        self._move_into(folder, {name: source for name, source in sources.items() if source})
-
-    def _move_into(self, folder: str, sources: Mapping[str, str]) -> None:
-        self.make_folder(folder)
-        file_system, _ = self.resolve(folder)
-        for name, source in sources.items():
-            if not file_system.rename(self._path(source), self._path(join(folder, name))):
-                raise OSError(f"could not move {source} into {folder}")
+        standing = sources.keys() & self.names(folder)
+        replaced = join(folder, REPLACED_FOLDER, new_run_id())
+        self.make_folder(replaced if standing else folder)
+
+        def swap(name: str) -> None:
+            if name in standing:
+                self._move(file_system, join(folder, name), join(replaced, name))
+            try:
+                if sources[name]:
+                    self._move(file_system, sources[name], join(folder, name))
+            except Exception:
+                if name in standing and not self.exists(join(folder, name)):
+                    self._move(file_system, join(replaced, name), join(folder, name))
+                raise
+
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(swap, sources))
+
+    def _move(self, file_system, source: str, target: str) -> None:
+        if not file_system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+
+def _entry(status) -> Entry:
+    return Entry(status.getPath().toString(), status.getLen(), status.getModificationTime(), status.isDirectory())
 
 
 def _entries(statuses) -> list[Entry]:
-    found = [Entry(status.getPath().toString(), status.getLen(), status.isDirectory()) for status in statuses]
-    return sorted(found, key=lambda entry: entry.path)
+    return sorted(map(_entry, statuses), key=lambda entry: entry.path)

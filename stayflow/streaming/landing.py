@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayflow.feeds import FEEDS, Feed
 from stayflow.operators.combine import stack
 from stayflow.plans.daily import run_feeds
-from stayflow.sinks.warehouse import FeedTable
+from stayflow.sinks.warehouse import daily_table
 from stayflow.sources.lines import scanned_file_name
 from stayflow.streaming.base import drain, in_batches
 from stayflow.targets import Targets
@@ -49,7 +49,7 @@ def ingest_landing(
 def loaded_records(spark: SparkSession, targets: Targets, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """For every id in the feeds' warehouse tables: how many rows it has, and from which first and last day."""
     rows = stack(
-        FeedTable(spark, targets.warehouse, feed)
+        daily_table(spark, targets, feed)
         .read()
         .select(F.lit(feed.name).alias("feed"), F.col(feed.key).alias("record_id"), "feed_date")
         for feed in feeds

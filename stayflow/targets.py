@@ -1,19 +1,41 @@
 """The places that jobs write to."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 
 from stayflow.scratch import new_folder
 from stayflow.storage import join
 
+FOLDERS = ("warehouse", "quarantine", "archive", "retired", "state")
+
+
+@dataclass(frozen=True)
+class Connector:
+    """A warehouse behind a Spark data source, such as ``jdbc`` or ``bigquery``.
+
+    In the value of an option, ``{feed}`` stands for the feed's name, which gives each feed a table of its own.
+    """
+
+    source: str
+    options: Mapping[str, str] = field(repr=False)
+
+    def __post_init__(self):
+        if not any("{feed}" in str(value) for value in self.options.values()):
+            raise ValueError("one of the connector's options must name the table with {feed}")
+
+    def options_for(self, feed_name: str) -> dict[str, str]:
+        return {name: str(value).replace("{feed}", feed_name) for name, value in self.options.items()}
+
 
 @dataclass(frozen=True)
 class Targets:
     """Folders on storage that all executors share.
 
     ``retired`` takes landed files once they are archived and must be on the landing folder's file system.
-    ``state`` holds what jobs remember between runs. ``database`` is the catalog name for the fact tables.
+    ``state`` holds what jobs remember between runs. ``database`` is the catalog name for the fact tables. With a
+    ``connector``, landed files are loaded through it instead of into the ``warehouse`` folder.
     """
 
     warehouse: str
@@ -22,17 +44,21 @@ class Targets:
     retired: str
     state: str
     database: str | None = None
+    connector: Connector | None = None
 
     @classmethod
-    def under(cls, root: str, database: str | None = None) -> "Targets":
-        """The standard layout: one subfolder of ``root`` for each purpose."""
-        names = ("warehouse", "quarantine", "archive", "retired", "state")
-        return cls(*(join(root, name) for name in names), database)
+    def under(cls, root: str, **others) -> "Targets":
+        """The standard layout: one subfolder of ``root`` for each purpose that ``others`` does not settle."""
+        return cls(**{name: join(root, name) for name in FOLDERS} | others)
 
     @classmethod
     def trial(cls, spark: SparkSession) -> "Targets":
-        """Empty targets in the shared scratch folder, for a run whose output need not outlive the session."""
-        return cls.under(new_folder(spark, "stayflow-trial"))
+        """Empty targets in the shared scratch folder, for a run whose output need not outlive the session.
+
+        Landed files are not the run's own, so they retire to a folder beside the scratch one, which stays.
+        """
+        scratch = new_folder(spark, "stayflow-trial")
+        return cls.under(scratch, retired=f"{scratch}-retired")
 
     @property
     def dimensions(self) -> str:

@@ -22,7 +22,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         for name in TABLE_NAMES:
             connection.register("stored", pq.read_table(Path(data_dir, f"{name}.parquet")))
             connection.execute(f"CREATE TABLE {name} AS SELECT * FROM stored")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def select(data_dir: str, statement: str) -> list[tuple]:

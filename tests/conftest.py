@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on the session's time zone shows."""
     settings = {
         "spark.driver.memory": "6g",
+        # The tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

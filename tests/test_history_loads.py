@@ -4,12 +4,13 @@ from pathlib import Path
 import pytest
 
 from stayflow.feeds import BOOKINGS, PAYMENTS, REVIEWS
-from stayflow.plans.backfill import Ledger, backfill, delivery_days, holdings
-from stayflow.plans.history import append_valid, load_facts
+from stayflow.plans.backfill import backfill, backfill_ledger, delivery_days, holdings
+from stayflow.plans.history import append_valid, fact_quarantine, load_facts
 from stayflow.plans.load import load_rows
 from stayflow.quality.quarantine import quarantine_history
-from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.warehouse import AppendTarget
+from stayflow.sinks.quarantine import AppendQuarantine, Quarantine
+from stayflow.sinks.warehouse import ConnectorTable
+from stayflow.targets import Connector
 from tests.builders import INFINITY, booking, day, frame, payment, read_csv_folder, review
 from tests.compare import assert_rows
 from tests.odd_tables import TEXTS
@@ -30,14 +31,16 @@ def test_an_append_keeps_what_the_table_holds(spark, targets):
     append_valid(frame(spark, "payments", [payment(), payment(amount=None)]), PAYMENTS, targets)
     table = append_valid(frame(spark, "payments", [payment("P2", feed_date=day(2))]), PAYMENTS, targets)
     assert_rows(table, [payment().values(), payment("P2", feed_date=day(2)).values()])
-    assert Quarantine(spark, targets.quarantine, PAYMENTS).read().count() == 1
+    refused = AppendQuarantine(spark, targets.quarantine, PAYMENTS, "payments_valid").read()
+    assert_rows(refused, [(*payment(amount=None).values(), "missing_value")])
 
 
 def test_any_data_source_can_be_the_warehouse(spark, targets):
-    target = AppendTarget(targets.warehouse, "csv", {"header": "true"})
+    connector = Connector("csv", {"header": "true", "path": targets.warehouse + "/{feed}"})
+    target = ConnectorTable(spark, connector, PAYMENTS)
     rows = frame(spark, "payments", [payment(), payment(None)])
     counts = load_rows(rows, PAYMENTS.rules, Quarantine(spark, targets.quarantine, PAYMENTS), target)
-    assert [row["payment_id"] for row in read_csv_folder(targets.warehouse)] == ["P1"]
+    assert [row["payment_id"] for row in read_csv_folder(Path(targets.warehouse, "payments"))] == ["P1"]
     assert (counts[day(1)].rows_read, counts[day(1)].invalid_rows) == (2, 1)
 
 
@@ -47,8 +50,14 @@ def test_fact_tables_are_created_once_and_answer_sql(spark, targets):
     for _ in range(2):
         load_facts(rows, BOOKINGS, targets)
     assert_rows(spark.sql("SELECT bookingId, typeof(noOfGuests) FROM rentals.Booking"), [("B1", "bigint")] * 2)
-    refused = Quarantine(spark, targets.quarantine, BOOKINGS).read()
-    assert_rows(refused.select("booking_id", "failure_reasons"), [("B2", "not_null_constraint")])
+    refused = fact_quarantine(spark, targets, BOOKINGS).read()
+    assert_rows(refused.select("booking_id", "failure_reasons"), [("B2", "not_null_constraint")] * 2)
+
+
+def test_a_fact_load_leaves_the_daily_quarantine_alone(spark, targets):
+    quarantine_history(frame(spark, "bookings", [booking("free", price=0.0)]), BOOKINGS, targets)
+    load_facts(frame(spark, "bookings", [booking(no_of_guests=None)]), BOOKINGS, targets)
+    assert_rows(Quarantine(spark, targets.quarantine, BOOKINGS).read().select("booking_id"), [("free",)])
 
 
 def test_quarantined_text_reads_back_whole_with_any_parser(spark, targets):
@@ -65,7 +74,7 @@ def test_a_restart_completes_just_the_stopped_day(spark, deliveries, targets):
     assert backfill(deliveries, BOOKINGS, days[:2], targets) == [day(1), day(2)]
     with pytest.raises(ConnectionError):
         backfill(deliveries, BOOKINGS, days, targets, table=BrokenTable())
-    assert Ledger(spark, targets, BOOKINGS).finished_days() == {day(1), day(2)}
+    assert backfill_ledger(spark, targets, BOOKINGS).finished() == {day(1): 4, day(2): 4}
     assert (day(3), 1, 0, 0.0) in holdings(spark, BOOKINGS, targets).collect()
 
     assert backfill(deliveries, BOOKINGS, days, targets) == [day(3)]
@@ -91,4 +100,4 @@ def test_a_stopped_rerun_is_no_longer_finished(spark, deliveries, targets):
     backfill(deliveries, BOOKINGS, [day(1)], targets)
     with pytest.raises(ConnectionError):
         backfill(deliveries, BOOKINGS, [day(1)], targets, rerun=True, table=BrokenTable())
-    assert Ledger(spark, targets, BOOKINGS).finished_days() == set()
+    assert backfill_ledger(spark, targets, BOOKINGS).finished() == {}

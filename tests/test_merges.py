@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS, PAYMENTS
 from stayflow.plans.merges import (
+    CURRENT_PAYMENTS,
     booking_version_history,
     bookings_upsert,
     current_bookings_table,
@@ -85,7 +86,8 @@ def test_landed_payments_merge_into_the_stored_ones(spark, landing, targets):
     again = rows_of(merge_landed_payments(spark, str(landing), targets))
     assert [row[:4] for row in again] == [row[:4] for row in merged]
     assert {row[4] for row in again} == {"kept", "unchanged"}
-    refused = Quarantine(spark, targets.quarantine, PAYMENTS).read().select("payment_id", "failure_reasons")
+    quarantine = Quarantine(spark, targets.quarantine, PAYMENTS, CURRENT_PAYMENTS)
+    refused = quarantine.read().select("payment_id", "failure_reasons")
     assert_rows(refused, [("bad", "invalid_amount"), ("refused", "not_finite")])
 
 

@@ -73,7 +73,8 @@ def test_price_model_beats_the_median_on_later_bookings(spark, sample_dir):
     priced = "FROM current_bookings WHERE nights > 0 AND booking_day"
     ((median,),) = select(sample_dir, f"SELECT median(price / nights) {priced} < '2026-10-01'")
     scored = rows_of(nightly_price_model(spark, sample_dir))
-    assert_rows([row[:2] for row in scored], select(sample_dir, f"SELECT booking_id, price / nights {priced} >= '2026-10-01'"))
+    later = select(sample_dir, f"SELECT booking_id, price / nights {priced} >= '2026-10-01'")
+    assert_rows([row[:2] for row in scored], later)
     error = sum(abs(math.log(predicted / actual)) for _, actual, predicted in scored)
     assert error < 0.4 * sum(abs(math.log(median / actual)) for _, actual, _ in scored)
 
@@ -194,7 +195,10 @@ def test_recommendations_are_the_best_scores_among_all_listings(spark):
         spark.createDataFrame(visits, "guest_id STRING, listing_id STRING"),
         spark.createDataFrame(circles, "listing_id STRING, guests BIGINT, circle BIGINT"),
     )
-    best = {guest: sorted((score(guest, p) for p in guests.keys() - own), reverse=True) for guest, own in visited.items()}
+    best = {
+        guest: sorted((score(guest, place) for place in guests.keys() - own), reverse=True)
+        for guest, own in visited.items()
+    }
     assert_rows(
         [(guest, rank, score(guest, int(place))) for guest, rank, place in rows_of(result)],
         [(guest, *ranked) for guest, scores in best.items() for ranked in enumerate(scores[:10], 1)],

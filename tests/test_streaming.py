@@ -101,7 +101,8 @@ def test_city_totals_never_lose_a_late_delivery_silently(spark, tmp_path, target
 def test_a_payment_is_passed_on_once_however_late_it_is_resent(spark, tmp_path, targets, crash_after_writing):
     folder = tmp_path / "payments"
     invalid = payment("P3", amount=0.0)
-    source = deliver(folder, "payments", [payment(), payment(payment_method="CARD"), payment("P2", amount=NAN), invalid])
+    first = [payment(), payment(payment_method="CARD"), payment("P2", amount=NAN), invalid]
+    source = deliver(folder, "payments", first)
     forward_new_payments(spark, source, targets)
 
     resent = [payment(), payment("P2", amount=NAN), payment(amount=5.0), invalid]
