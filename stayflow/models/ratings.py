@@ -74,4 +74,4 @@ def review_ring_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = members.groupBy("group_id").agg(
         *(F.count_if(F.col("member_type") == role).alias(f"{role}_count") for role in ("guest", "host"))
     )
-    return lookup(members, sizes, "group_id")
+    return lookup(members, materialize(sizes), "group_id")

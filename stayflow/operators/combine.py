@@ -19,6 +19,9 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     many tasks, but only when both sides come straight from a shuffle and nothing downstream leans on the
     join's partitioning. A table that was just grouped by its key, or a grouping by that key after the join,
     silently turns this off. A null-safe join has a partitioning of its own, so the split always applies.
+
+    Where ``rows`` may have just a handful of keys, pass a materialized ``table``. Otherwise Spark learns that it
+    is small only after shuffling the rows, and then reads them with no more tasks than they have keys.
     """
     renamed = {key: f"lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]

@@ -10,9 +10,9 @@ from stayflow.operators.rules import finite
 from stayflow.operators.transforms import normalize_payments
 from stayflow.plans.load import quarantine_rows
 from stayflow.schemas import DATE
+from stayflow.sinks.keyed_table import KeyedTable
 from stayflow.sinks.ledger import Ledger
 from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.versions import KeyedTable
 from stayflow.sinks.warehouse import replace_table
 from stayflow.sources.feed_files import read_feed_files
 from stayflow.sources.landing import find_daily_files

@@ -9,6 +9,7 @@ from stayflow.functions.dates import utc_date
 from stayflow.operators.combine import lookup
 from stayflow.operators.hot_groups import HOT_GROUP_ROWS, by_group_size, hot_keys
 from stayflow.operators.running import percentiles, running_totals
+from stayflow.scratch import materialize
 from stayflow.sources.tables import Tables
 
 MIN_BOOKINGS_FOR_MEDIAN = 5
@@ -112,4 +113,4 @@ def _add_medians(priced: DataFrame) -> DataFrame:
 
 def _add_medians_by_price_band(priced: DataFrame) -> DataFrame:
     medians = percentiles(priced, ["listing_id"], "nightly_price", median_nightly_price=0.5)
-    return lookup(priced, medians, "listing_id", how="inner")
+    return lookup(priced, materialize(medians), "listing_id", how="inner")

@@ -8,6 +8,7 @@ from stayflow.functions.numbers import to_cents
 from stayflow.functions.text import plain_form
 from stayflow.operators.combine import lookup
 from stayflow.schemas import GUESTS, LISTINGS
+from stayflow.scratch import materialize
 from stayflow.sources.tables import Tables
 
 
@@ -63,5 +64,5 @@ def listing_country_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("usual_share") > 0.5)
     )
-    compared = lookup(listings, majorities, "city_id", how="inner")
+    compared = lookup(listings, materialize(majorities), "city_id", how="inner")
     return compared.where(F.col("country_id") != F.col("usual_country_id"))

@@ -20,7 +20,8 @@ from stayflow.targets import Targets
 GUEST_SKETCH_BITS = 14
 
 PRICE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-RANK_ACCURACY = 10_000
+# A city's summaries are merged in one task, and their size grows with this.
+RANK_ACCURACY = 2000
 
 REFERRING_IDS = {
     "bookings": ["listing_id", "guest_id"],
@@ -74,7 +75,7 @@ def approx_distinct_guests(spark: SparkSession, data_dir: str, targets: Targets
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and high nightly prices per city. Each is a real price within 0.01% of the wanted rank."""
+    """Typical and high nightly prices per city. Each is a real price within 0.05% of the wanted rank."""
     tables = Tables(spark, data_dir)
     priced = tables.current(BOOKINGS).where(stays.nights() > 0)
     priced = priced.select("listing_id", stays.nightly_price().alias("nightly_price"))

@@ -3,18 +3,14 @@
 One job at a time may write to such a table.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from stayflow.functions.dates import month_start
-from stayflow.schemas import DATE
-from stayflow.scratch import materialize
 from stayflow.sources.literals import no_rows
-from stayflow.storage import Storage, join, new_run_id
+from stayflow.storage import Storage, base_name, join, new_run_id
 
 MARKER = "_COMMITTED"
 
@@ -30,7 +26,7 @@ class Versions:
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The path of each version, optionally only below ``before``, in ascending order."""
         paths = (marker.parent for marker in Storage(self.spark).glob(join(self.folder, "*", MARKER)))
-        numbered = sorted((int(path.rpartition("/")[2].partition("-")[0]), path) for path in paths)
+        numbered = sorted((int(base_name(path).partition("-")[0]), path) for path in paths)
         return {number: path for number, path in numbered if before is None or number < before}
 
     def next_number(self) -> int:
@@ -62,59 +58,3 @@ class Versions:
     def read(self, paths: Iterable[str]) -> DataFrame:
         paths = list(paths)
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
-
-
-class KeyedTable:
-    """One row per key, kept up to date by merges.
-
-    A row stays for good in the partition of the month in which its key was first stored. A merge writes new
-    versions of only the months that it touches, so its cost follows how late corrections come and not how long
-    the history is.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
-        self.key = key
-        self.values = [name for name in schema.names if name != key]
-        self._versions = Versions(spark, folder, StructType([*schema, StructField("stored_month", DATE)]))
-
-    def exists(self) -> bool:
-        return bool(self._versions.committed())
-
-    def read(self) -> DataFrame:
-        return self._versions.read(self._partitions().values()).drop("stored_month")
-
-    def create(self, rows: DataFrame) -> None:
-        """Store the first content: one row per key, with a ``feed_date``."""
-        if self.exists():
-            raise FileExistsError(self._versions.folder)
-        self._commit(rows.withColumn("stored_month", month_start("feed_date")))
-
-    def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Update known keys and insert new ones from ``incoming``, which has one row per key.
-
-        ``resolve`` gets each incoming key with the structs ``stored`` (null for a new key) and ``incoming``,
-        and adds the struct ``merged`` to keep. What it returns is returned here, as the record of the merge.
-        """
-        incoming = materialize(incoming.select(self.key, F.struct(*self.values).alias("incoming")))
-        keys = incoming.select(self.key)
-        partitions = self._partitions()
-        known = self._versions.read(partitions.values()).join(keys, self.key, "left_semi")
-        stored = known.select(self.key, F.struct(*self.values).alias("stored"), "stored_month")
-        month = F.coalesce("stored_month", month_start("incoming.feed_date"))
-        changes = materialize(resolve(incoming.join(stored, self.key, "left")).withColumn("stored_month", month))
-
-        touched = {f"month={row.stored_month}" for row in changes.select("stored_month").distinct().collect()}
-        neighbours = self._versions.read(path for name, path in partitions.items() if name in touched)
-        merged = changes.select(self.key, "merged.*", "stored_month")
-        self._commit(neighbours.join(keys, self.key, "left_anti").unionByName(merged))
-        return changes.drop("stored_month")
-
-    def _commit(self, rows: DataFrame) -> None:
-        by_month = rows.withColumn("month", F.col("stored_month")).hint("rebalance", "month")
-        self._versions.commit(self._versions.next_number(), by_month, "month")
-
-    def _partitions(self) -> dict[str, str]:
-        """Each month's folder in the newest version that has one."""
-        storage = Storage(self._versions.spark)
-        entries = (entry for path in self._versions.committed().values() for entry in storage.children(path))
-        return {entry.name: entry.path for entry in entries if entry.name.startswith("month=")}

@@ -1,72 +1,70 @@
-"""Live listing ratings that follow corrections."""
+"""Live listing ratings that follow corrections.
+
+The state store holds each review's current version, whenever and in whatever order versions come. A journal
+records what has been counted: a version enters with weight 1 and is taken back with weight -1. A batch appends
+its entries and rates only the listings that they name.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from stayflow.feeds import REVIEWS
-from stayflow.operators.combine import stack
-from stayflow.operators.latest import greatest_row
+from stayflow.operators.combine import lookup
 from stayflow.schemas import BIGINT, DATE, DOUBLE, STRING, columns
+from stayflow.scratch import materialize
 from stayflow.sinks.versions import Versions
 from stayflow.storage import join
 from stayflow.streaming.base import drain, in_batches, read_deliveries
 from stayflow.targets import Targets
 
-# Ratings are summed as decimals, so that taking one back leaves no rounding residue.
-EXACT = DecimalType(34, 16)
-
-CHANGES = columns(review_id=STRING, batch_no=BIGINT, listing_id=STRING, feed_date=DATE, rating=DOUBLE)
-TALLIES = columns(listing_id=STRING, feed_date=DATE, review_count=BIGINT, rated_count=BIGINT, rating_sum=EXACT)
-RATINGS = columns(
-    listing_id=STRING, review_count=BIGINT, rated_count=BIGINT, mean_rating=DOUBLE, last_feed_date=DATE
-)
+VERSION = ["review_id", "listing_id", "feed_date", "rating"]
+JOURNAL = columns(review_id=STRING, listing_id=STRING, feed_date=DATE, rating=DOUBLE, weight=BIGINT)
+RATINGS = columns(listing_id=STRING, review_count=BIGINT, rated_count=BIGINT, mean_rating=DOUBLE, last_feed_date=DATE)
 
 
 def update_listing_ratings(
     spark: SparkSession, source: str, targets: Targets, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Bring the stored ratings up to date with the reviews that have arrived in ``source``, and return them.
-
-    The state store holds each review's current version, whenever and in whatever order versions come. For the
-    reviews of a batch, the version that was counted before is taken back and the current one is counted. The
-    tallies are kept by day, so that a listing's last day can also move back when a review leaves it.
-    """
-    changes = Versions(spark, join(targets.state, "review_changes"), CHANGES)
-    tallies = Versions(spark, join(targets.state, "rating_tallies"), TALLIES)
+    """Bring the stored ratings up to date with the reviews that have arrived in ``source``, and return them."""
+    journal = Versions(spark, join(targets.state, "rating_journal"), JOURNAL)
     ratings = Versions(spark, join(targets.warehouse, "listing_ratings"), RATINGS)
 
     def apply(batch: DataFrame, number: int) -> None:
-        current = changes.store(number, batch.withColumn("batch_no", F.lit(number).cast(BIGINT)))
-        earlier = changes.all(before=number).join(current, "review_id", "left_semi")
-        counted = greatest_row(earlier, ["review_id"], CHANGES.names[1:])
-        entries = stack([tallies.latest(before=number), _entries(counted, -1), _entries(current, 1)])
-        ratings.commit(number, _ratings(tallies.store(number, _tally(entries))))
+        current = batch.withColumn("weight", F.lit(1).cast(BIGINT))
+        if number == 0:
+            ratings.commit(number, _rate(journal.store(number, current)))
+            return
+        entries = journal.store(number, _entries(journal.all(before=number), materialize(current)))
+        touched = entries.select("listing_id").distinct()
+        untouched = ratings.latest(before=number).join(touched, "listing_id", "left_anti")
+        their_entries = lookup(journal.all(before=number + 1), touched, "listing_id", how="left_semi")
+        ratings.commit(number, untouched.unionByName(_rate(their_entries)))
 
-    reviews = REVIEWS.current(read_deliveries(spark, REVIEWS, source, files_per_batch))
+    reviews = REVIEWS.current(read_deliveries(spark, REVIEWS, source, files_per_batch), *VERSION)
     drain(spark, targets, listing_ratings=in_batches(reviews, apply))
     return ratings.latest()
 
 
-def _entries(reviews: DataFrame, sign: int) -> DataFrame:
-    return reviews.select(
-        "listing_id",
-        "feed_date",
-        F.lit(sign).alias("review_count"),
-        F.when(F.isnull("rating"), 0).otherwise(sign).alias("rated_count"),
-        (F.col("rating") * sign).cast(EXACT).alias("rating_sum"),
-    )
+def _entries(journal: DataFrame, current: DataFrame) -> DataFrame:
+    """What the journal lacks to count the ``current`` versions and no others of the same reviews."""
+    taken_back = journal.join(current, "review_id", "left_semi").withColumn("weight", -F.col("weight"))
+    return _net(taken_back.unionByName(current), *VERSION)
 
 
-def _tally(entries: DataFrame) -> DataFrame:
-    sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in TALLIES[2:])
-    return entries.groupBy("listing_id", "feed_date").agg(*sums).where(F.col("review_count") > 0)
+def _rate(entries: DataFrame) -> DataFrame:
+    """Netting first means that a rating taken back leaves neither its day nor a rounding residue behind."""
+    rated = F.sum(F.when(F.isnull("rating"), 0).otherwise(F.col("weight")))
+    return (
+        _net(entries, "listing_id", "feed_date", "rating")
+        .groupBy("listing_id")
+        .agg(
+            F.sum("weight").alias("review_count"),
+            rated.alias("rated_count"),
+            F.try_divide(F.sum(F.col("rating") * F.col("weight")), rated).alias("mean_rating"),
+            F.max("feed_date").alias("last_feed_date"),
+        )
+    )
 
 
-def _ratings(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy("listing_id").agg(
-        F.sum("review_count").alias("review_count"),
-        F.sum("rated_count").alias("rated_count"),
-        F.try_divide(F.sum("rating_sum").cast(DOUBLE), F.sum("rated_count")).alias("mean_rating"),
-        F.max("feed_date").alias("last_feed_date"),
-    )
+def _net(entries: DataFrame, *keys: str) -> DataFrame:
+    return entries.groupBy(*keys).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)
