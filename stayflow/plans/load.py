@@ -1,6 +1,7 @@
 """The step that all day-by-day loads share: rejected rows to the quarantine, then accepted rows to a table."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -8,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from stayflow.operators.gate import accepted, delivery_counts, rejected
 from stayflow.operators.rules import Rule
+from stayflow.session import default_settings
 from stayflow.sinks.quarantine import Quarantine
 from stayflow.sinks.warehouse import DailyTable
 
@@ -24,6 +26,20 @@ class DeliveryCounts:
         return self.rows_read - self.invalid_rows
 
 
+@contextmanager
+def parsed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows from CSV for the count and both writes. What a lost executor held is simply parsed again.
+
+    Ids and times hardly compress, and trying costs almost as much as the parse, so the cache is left plain.
+    """
+    with default_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def quarantine_rows(
     rows: DataFrame, rules: Sequence[Rule], quarantine: Quarantine, days: Iterable[date] = ()
 ) -> dict[date, DeliveryCounts]:

@@ -8,7 +8,7 @@ from stayflow.functions.dates import delivered_on
 from stayflow.operators.latest import greatest_row
 from stayflow.operators.rules import finite
 from stayflow.operators.transforms import normalize_payments
-from stayflow.plans.load import quarantine_rows
+from stayflow.plans.load import parsed_once, quarantine_rows
 from stayflow.schemas import DATE
 from stayflow.sinks.keyed_table import KeyedTable
 from stayflow.sinks.ledger import Ledger
@@ -89,14 +89,11 @@ def merge_landed_payments(spark: SparkSession, source: str, targets: Targets) ->
     """
     table = current_payments_table(spark, targets)
     files = find_daily_files(spark, PAYMENTS, source)
-    rows = read_feed_files(spark, PAYMENTS, files).persist()
-    try:
-        rules = (*PAYMENTS.rules, finite("not_finite", PAYMENTS.money))
-        quarantine = Quarantine(spark, targets.quarantine, PAYMENTS, CURRENT_PAYMENTS)
+    rules = (*PAYMENTS.rules, finite("not_finite", PAYMENTS.money))
+    quarantine = Quarantine(spark, targets.quarantine, PAYMENTS, CURRENT_PAYMENTS)
+    with parsed_once(read_feed_files(spark, PAYMENTS, files)) as rows:
         quarantine_rows(rows, rules, quarantine, [file.feed_date for file in files])
         changes = table.merge(normalize_payments(PAYMENTS.current(rows)), _take_incoming_payment)
-    finally:
-        rows.unpersist()
     merged = table.read().join(changes.select(PAYMENTS.key, "merge_action"), PAYMENTS.key, "left")
     return merged.drop("feed_date").fillna({"merge_action": "kept"})
 

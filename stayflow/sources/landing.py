@@ -28,6 +28,11 @@ class DailyFile:
     feed_date: date
     parts: tuple[Entry, ...]
 
+    @property
+    def paths(self) -> list[str]:
+        """The parts that hold anything, in order."""
+        return [part.path for part in self.parts if part.size]
+
     @property
     def size(self) -> int:
         return sum(part.size for part in self.parts)

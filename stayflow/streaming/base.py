@@ -1,13 +1,13 @@
 """What the streaming jobs share: their source, their trigger and a deduplication that tolerates floods."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from stayflow.feeds import Feed
+from stayflow.session import default_settings
 from stayflow.storage import join
 from stayflow.targets import Targets
 
@@ -56,7 +56,8 @@ def drain(spark: SparkSession, targets: Targets, **writers: DataStreamWriter) ->
     """Run the writers side by side until all that has arrived is done. Their names name their checkpoints."""
     queries = []
     try:
-        with _stream_defaults(spark):
+        # A stream copies the session's settings as it starts, so the defaults need not outlast the start.
+        with default_settings(spark, STREAM_DEFAULTS):
             for name, writer in writers.items():
                 checkpoint = join(targets.state, "checkpoints", name)
                 queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
@@ -68,16 +69,3 @@ def drain(spark: SparkSession, targets: Targets, **writers: DataStreamWriter) ->
     operators = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
     if any(state.numRowsDroppedByWatermark for state in operators):
         raise OutOfOrderDelivery(f"{', '.join(writers)} received rows older than its watermark")
-
-
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so the defaults need not outlast the start."""
-    unset = [key for key in STREAM_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STREAM_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

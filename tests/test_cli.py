@@ -11,6 +11,8 @@ from stayflow.queries import QUERIES
 from tests.builders import day, land, names_in
 from tests.compare import assert_rows
 
+COMMAND_NAMES = [command.__name__.replace("_", "-") for command in COMMANDS]
+
 
 @pytest.fixture
 def stayflow(spark, tmp_path_factory):
@@ -58,7 +60,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-@pytest.mark.parametrize("command", [command.__name__.replace("_", "-") for command in COMMANDS])
+def test_every_command_and_query_is_documented():
+    documented = Path(__file__).parents[1].joinpath("docs", "queries.md").read_text("utf-8")
+    assert [name for name in (*COMMAND_NAMES, *QUERIES) if f"`{name}`" not in documented] == []
+
+
+@pytest.mark.parametrize("command", COMMAND_NAMES)
 def test_every_command_explains_itself(capsys, command):
     with pytest.raises(SystemExit) as stop:
         main([command, "--help"])

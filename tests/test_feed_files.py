@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stayflow.feeds import BOOKINGS, PAYMENTS, REVIEWS
 from stayflow.functions.cells import cell_count, parse_cell
 from stayflow.schemas import DOUBLE, INT, TIMESTAMP
-from stayflow.sources.feed_files import read_feed_files
+from stayflow.sources.feed_files import HEAD_BYTES, SMALLEST_SPLIT_BYTES, read_feed_files
 from stayflow.sources.landing import daily_name, find_daily_files
 from stayflow.sources.lines import read_folder_records
 from tests.builders import INFINITY, NAN, at, csv_record, day, land
@@ -172,3 +172,17 @@ def test_a_large_file_is_read_by_many_tasks(spark, landing, configure):
     land(landing, PAYMENTS, 1, *(f'P{number},B1,1,"a, b"' for number in range(500)))
     per_task = read(spark, PAYMENTS, landing).groupBy(F.spark_partition_id()).count()
     assert_rows(per_task.agg(F.sum("count"), F.max("count") < 100), [(500, True)])
+
+
+def test_a_line_feed_far_into_a_large_file_is_noticed(spark, landing, configure):
+    configure({SPLIT: "9000"})
+    plain = [f"P{number},B1,1,card" for number in range(HEAD_BYTES // 10)]
+    land(landing, PAYMENTS, 1, *plain, 'last,B1,1,"two\nlines"')
+    methods = read(spark, PAYMENTS, landing).groupBy("payment_method").count()
+    assert_rows(methods, [("card", len(plain)), ("two\nlines", 1)])
+
+
+def test_a_lone_file_within_one_split_is_still_shared_among_the_cores(spark, landing):
+    land(landing, PAYMENTS, 1, *["P1,B1,1," + "x" * 1000] * (2 * SMALLEST_SPLIT_BYTES // 1000))
+    tasks = read(spark, PAYMENTS, landing).select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(2, spark.sparkContext.defaultParallelism)
