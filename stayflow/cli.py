@@ -13,9 +13,11 @@ from stayflow.commands import COMMANDS
 from stayflow.config import TARGET_SETTINGS, Config, read_config
 from stayflow.feeds import FEEDS
 from stayflow.queries import QUERIES
+from stayflow.scratch import materialize
 from stayflow.session import build_session
 
 ROWS_SHOWN = 50
+CHARACTERS_SHOWN = 60
 
 # How a command's parameter of each name is given on the command line.
 ARGUMENTS = {
@@ -50,10 +52,21 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if "spark" in arguments:
         arguments["spark"] = spark or build_session(settings=config.spark_settings)
     result = given["command"](**arguments)
-    if given.get("output"):
-        result.write.parquet(given["output"])
-    elif result is not None:
-        result.show(ROWS_SHOWN, truncate=60)
+    if result is not None:
+        _deliver(result, given["output"], given["fail_if"])
+
+
+def _deliver(result: DataFrame, output: str | None, fail_if: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+        result = result.sparkSession.read.schema(result.schema).parquet(output)
+    if fail_if:
+        findings = materialize(result.where(fail_if))
+        if count := findings.count():
+            findings.show(ROWS_SHOWN, truncate=CHARACTERS_SHOWN)
+            raise SystemExit(f"stayflow: rows with {fail_if}: {count}")
+    elif not output:
+        result.show(ROWS_SHOWN, truncate=CHARACTERS_SHOWN)
 
 
 def _add_command(subparsers, command: Callable) -> None:
@@ -66,6 +79,7 @@ def _add_command(subparsers, command: Callable) -> None:
         parser.add_argument("--config", help="a TOML file with targets, feeds and Spark settings")
     if signature.return_annotation is DataFrame:
         parser.add_argument("--output", help="write the result to this new Parquet folder instead of showing its start")
+        parser.add_argument("--fail-if", metavar="CONDITION", help="exit with an error if a result row meets this SQL")
     if "targets" in signature.parameters:
         group = parser.add_argument_group("targets", "These go before --config. Folders default to ROOT/NAME.")
         for name in TARGET_SETTINGS:

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS
@@ -47,19 +47,23 @@ def forecast_demand(history: DataFrame, first_day: date) -> DataFrame:
     """
     age = F.datediff(F.lit(first_day), "day")
     weeks_back = F.floor((age - 1) / 7)
-    lasting = F.col("bookings") * F.pow(SHARE_DECAY, weeks_back)
-    weeks_weight = (1 - F.pow(LEVEL_DECAY, F.max(age) / 7)) / (1 - LEVEL_DECAY)
-    level = F.sum(F.col("bookings") * F.pow(LEVEL_DECAY, weeks_back)) / weeks_weight
-    by_weekday = [F.sum(F.when(F.weekday("day") == weekday, lasting)) for weekday in range(7)]
-    rates = history.agg(
-        *(F.zeroifnull(F.try_divide(level * weekday, F.sum(lasting) ** 2)) for weekday in by_weekday)
+    # The weights of all weeks since the first booking add up to this; days without a row count as zero.
+    weight_of_weeks = (1 - F.pow(LEVEL_DECAY, F.max(age) / 7)) / (1 - LEVEL_DECAY)
+    weighted = F.col("bookings") * F.pow(SHARE_DECAY, weeks_back)
+    weekly_level, total, *by_weekday = history.agg(
+        F.zeroifnull(F.sum(F.col("bookings") * F.pow(LEVEL_DECAY, weeks_back)) / weight_of_weeks),
+        F.zeroifnull(F.sum(weighted)),
+        *(F.zeroifnull(F.sum(F.when(F.weekday("day") == weekday, weighted))) for weekday in range(7)),
     ).first()
 
+    def share(part: Column) -> Column:
+        return F.zeroifnull(F.try_divide(part, F.lit(total)))
+
     days = days_between(F.lit(first_day), F.lit(first_day + timedelta(FORECAST_DAYS - 1)))
+    forecast = weekly_level * F.col("city_share") * share(F.get(F.lit(by_weekday), F.weekday("day")))
     return (
         history.groupBy("city_id")
-        .agg(F.sum(lasting).alias("weight"))
+        .agg(share(F.sum(weighted)).alias("city_share"))
         .withColumn("day", F.explode(days))
-        .withColumn("forecast_bookings", F.col("weight") * F.get(F.lit(list(rates)), F.weekday("day")))
-        .drop("weight")
+        .select("city_id", "day", forecast.alias("forecast_bookings"))
     )

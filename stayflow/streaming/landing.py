@@ -10,15 +10,12 @@ from stayflow.operators.combine import stack
 from stayflow.plans.daily import run_feeds
 from stayflow.sinks.warehouse import daily_table
 from stayflow.sources.lines import scanned_file_name
-from stayflow.streaming.base import drain, in_batches
+from stayflow.streaming.base import ANY_AGE, drain, in_batches
 from stayflow.targets import Targets
 
 FILE_LISTING = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 FILES_PER_BATCH = 1000
 
-# By default a file stream ignores files over a week older than the newest one that it has seen.
-ANY_AGE = "36500d"
-
 
 def ingest_landing(
     spark: SparkSession,

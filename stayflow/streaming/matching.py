@@ -68,25 +68,32 @@ class PaymentMatcher:
         return self._settled.read([*settled.values(), *filter(None, [ended])])
 
     def _match(self, batch: DataFrame, number: int) -> None:
+        """Add the batch to the open events, then write the pairs that it completes and the waits that it ends."""
         day = F.col("feed_date")
+        # The first and the last booking day that an event has a bearing on.
+        first_concerned = F.when(_is_booking(), day).otherwise(F.date_sub(day, PAID_DAYS_AFTER))
+        last_concerned = F.when(_is_booking(), day).otherwise(F.date_add(day, PAID_DAYS_BEFORE))
+
         earlier = self._open.latest(before=number)
         was_open_from = self._first_open_day(earlier)
-        can_match = F.when(_is_booking(), day).otherwise(F.date_add(day, PAID_DAYS_BEFORE)) >= was_open_from
-        events = stack([earlier.where(can_match), batch]).groupBy(*EVENT)
-        events = self._open.store(number, events.agg((F.count("is_new") == 0).alias("is_new")))
+        carried = earlier.where(last_concerned >= was_open_from).withColumn("is_new", F.lit(False))
+        arrived = batch.withColumn("is_new", F.lit(True))
+        distinct = carried.unionByName(arrived).groupBy(*EVENT).agg(F.bool_and("is_new").alias("is_new"))
+        events = self._open.store(number, distinct)
 
-        touches_closed = F.when(_is_booking(), day).otherwise(F.date_sub(day, PAID_DAYS_AFTER)) < was_open_from
-        if number and not events.where(F.col("is_new") & touches_closed).isEmpty():
+        if number and not events.where(F.col("is_new") & (first_concerned < was_open_from)).isEmpty():
             raise OutOfOrderDelivery(f"batch {number} has rows for bookings whose wait has ended")
         closing = (day >= was_open_from) & (day < self._first_open_day(events))
         self._settled.commit(number, _new_pairs(events).union(_unpaid(events, closing)))
 
     def _first_open_day(self, events: DataFrame) -> Column:
         """The first booking day for which more may come. Each stream's newest event is always still open."""
-        newest = dict(events.groupBy(_is_booking()).agg(F.max("feed_date")).collect())
-        if len(newest) < 2:
+        newest_booking, newest_payment = events.agg(
+            F.max(F.when(_is_booking(), F.col("feed_date"))), F.max(F.when(~_is_booking(), F.col("feed_date")))
+        ).first()
+        if newest_booking is None or newest_payment is None:
             return date_literal(date.min)
-        return date_literal(min(newest[True], newest[False] - timedelta(PAID_DAYS_AFTER)) - self._grace)
+        return date_literal(min(newest_booking, newest_payment - timedelta(PAID_DAYS_AFTER)) - self._grace)
 
 
 def _is_booking() -> Column:

@@ -53,6 +53,15 @@ def test_a_working_day_from_landing_to_report(stayflow, landing, tmp_path):
     assert_rows(balances, [("B1", 50.0), ("B2", 300.0)])
 
 
+def test_a_finding_can_fail_the_command(stayflow, landing, capsys):
+    land(landing, PAYMENTS, 1)
+    (landing / "payments-2026-03-02.csv").write_text("payment_id,booking_id,payment_method,amount\n")
+    stayflow("headers", landing, "--fail-if", "status = 'mismatch'", result=False)
+    with pytest.raises(SystemExit, match="status <> 'ok': 1"):
+        stayflow("headers", landing, "--fail-if", "status <> 'ok'")
+    assert "payments-2026-03-02.csv" in capsys.readouterr().out
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()

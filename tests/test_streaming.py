@@ -1,5 +1,7 @@
+import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,7 +16,7 @@ from stayflow.streaming.matching import PaymentMatcher
 from stayflow.streaming.payments import forward_new_payments
 from stayflow.streaming.ratings import update_listing_ratings
 from tests.builders import NAN, booking, day, deliver, land, names_in, payment, review
-from tests.compare import assert_rows
+from tests.compare import assert_rows, select
 
 
 @pytest.fixture
@@ -170,3 +172,47 @@ def test_a_corrected_review_takes_its_old_rating_back(spark, tmp_path, targets,
         update_listing_ratings(spark, source, targets),
         [("L1", 1, 1, 4.0, day(1)), ("L2", 1, 0, None, day(6)), ("L4", 1, 1, 2.0, day(2))],
     )
+
+
+def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path, targets):
+    folder = tmp_path / "payments"
+    forward_new_payments(spark, deliver(folder, "payments", [payment()]), targets)
+    deliver(folder, "payments", [payment("P2")])
+    os.utime(max(folder.iterdir()), (0, 1_000_000))
+    assert_rows(forward_new_payments(spark, str(folder), targets).select("payment_id"), [("P1",), ("P2",)])
+
+
+def deliver_in_turn(folder, name, parts):
+    for rows in parts:
+        deliver(folder, name, rows)
+    for second, path in enumerate(sorted(folder.iterdir())):
+        os.utime(path, (0, 1_000_000 + second))
+    return str(folder)
+
+
+def test_ratings_do_not_depend_on_arrival_order_or_batches(spark, odd_dir, tmp_path, targets):
+    rows = pq.read_table(Path(odd_dir, "reviews.parquet")).to_pylist()
+    source = deliver_in_turn(tmp_path / "reviews", "reviews", [rows[start::4] for start in (0, 1, 2, 3, 1)])
+    assert_rows(
+        update_listing_ratings(spark, source, targets, files_per_batch=1),
+        select(
+            odd_dir,
+            "SELECT listing_id, count(*), count(rating), avg(rating), max(feed_date) FROM current_reviews GROUP BY ALL",
+        ),
+    )
+
+
+def test_matches_do_not_depend_on_how_the_streams_keep_pace(spark, odd_dir, tmp_path, targets):
+    def by_days(name, days_per_file):
+        rows = pq.read_table(Path(odd_dir, f"{name}.parquet")).to_pylist()
+        days = sorted({row["feed_date"] for row in rows})
+        spans = [days[start : start + days_per_file] for start in range(0, len(days), days_per_file)]
+        return deliver_in_turn(tmp_path / name, name, [[r for r in rows if r["feed_date"] in span] for span in spans])
+
+    matcher = PaymentMatcher(spark, targets, grace_days=0)
+    matcher.update(by_days("bookings", 8), by_days("payments", 5), files_per_batch=1)
+    matcher.end_waits()
+    all_at_once = """SELECT DISTINCT b.booking_id, b.feed_date, payment_id, amount, p.feed_date AS paid_on
+        FROM loaded_bookings AS b LEFT JOIN loaded_payments AS p
+        ON b.booking_id = p.booking_id AND p.feed_date BETWEEN b.feed_date - 3 AND b.feed_date + 14"""
+    assert_rows(matcher.read(), select(odd_dir, all_at_once))
