@@ -40,7 +40,9 @@ def ingest_landing(
     def load(batch: DataFrame, _: int) -> None:
         run_feeds(spark, landing, targets, feeds, names={row.file_name for row in batch.collect()})
 
-    drain(spark, targets, landing=in_batches(arrivals, load))
+    # A checkpoint counts the other feeds' files as seen too, so each choice of feeds needs its own.
+    checkpoint = "_".join(["landing", *sorted(feed.name for feed in feeds)])
+    drain(spark, targets, **{checkpoint: in_batches(arrivals, load)})
 
 
 def loaded_records(spark: SparkSession, targets: Targets, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

@@ -74,6 +74,15 @@ def test_landed_files_are_loaded_once_across_a_crash(spark, landing, targets, mo
     assert len(names_in(targets.archive)) == 4
 
 
+def test_ingesting_one_feed_leaves_the_others_for_later(spark, landing, targets):
+    land(landing, PAYMENTS, 1, "P1,B1,5,Card")
+    reviews = land(landing, REVIEWS, 1, "R1,L1,G1,Fine,4")
+    ingest_landing(spark, str(landing), targets, [PAYMENTS])
+    assert names_in(landing) == [reviews.name]
+    ingest_landing(spark, str(landing), targets)
+    assert_rows(loaded_records(spark, targets).select("record_id", "loaded_rows"), [("P1", 1), ("R1", 1)])
+
+
 def test_city_totals_count_each_row_once_per_delivery(spark, tmp_path, targets, cities, crash_after_writing):
     folder = tmp_path / "bookings"
     deliver(folder, "bookings", [booking(no_of_guests=None)] * 2 + [booking("B2", price=NAN)])
