@@ -18,7 +18,7 @@ QUOTING = {"quote": '"', "escape": '"'}
 
 # The agreed formats of typed cells.
 INTEGER_FORMAT = r"[+-]?\d+"
-DOUBLE_FORMAT = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|NaN|-?Infinity"
+DOUBLE_FORMAT = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?|NaN|-?Infinity"
 DATE_FORMAT = r"\d{4}-\d\d-\d\d"
 TIME_FORMAT = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 ZONE_FORMAT = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
@@ -41,8 +41,10 @@ def parse_cell(text: Column, data_type: DataType) -> Column:
     if data_type == DOUBLE:
         return F.when(_matches(text, DOUBLE_FORMAT), text).try_cast(DOUBLE)
     if data_type == TIMESTAMP:
+        # Parsing a zone is slow and needless in a UTC session. The optimizer settles this once, not per row.
+        as_utc = F.when(F.current_timezone() == "UTC", text).otherwise(F.concat(text, F.lit("Z")))
         return (
-            F.when(_matches(text, DATE_FORMAT + TIME_FORMAT), F.concat(text, F.lit("Z")))
+            F.when(_matches(text, DATE_FORMAT + TIME_FORMAT), as_utc)
             .when(_matches(text, DATE_FORMAT + TIME_FORMAT + ZONE_FORMAT), text)
             .when(_matches(text, DATE_FORMAT), F.concat(text, F.lit("T00:00:00Z")))
             .try_cast(TIMESTAMP)

@@ -41,7 +41,6 @@ def extend_history(spark: SparkSession, feed: Feed, archive: str, data_dir: str)
     storage, folder = Storage(spark), join(data_dir, stored_name(feed.name))
     if any(not name.startswith(("feed_date=", "_", ".")) for name in storage.names(folder)):
         raise ValueError(f"{folder} is not partitioned by feed_date, so days cannot be added to it")
-    storage.make_folder(archive)
     files = {file.feed_date: file for file in find_archives(spark, feed, archive)}
     ledger = Ledger(spark, join(folder, "_ledger"))
     due = [files[day] for day in ledger.outdated({day: file.modified for day, file in files.items()})]

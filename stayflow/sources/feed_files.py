@@ -8,6 +8,7 @@ three ways that is exact for it and gives no task more than one split:
 - otherwise through ``read_records``, which finds the records with many tasks at the price of a shuffle.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,7 +71,7 @@ def _choose_readers(
     core_share = max(SMALLEST_SPLIT_BYTES, sum(file.size for file in files) // spark.sparkContext.defaultParallelism)
     fits_one_task, worth_splitting = set(), []
     for file in files:
-        head = storage.head(file.paths[0], HEAD_BYTES)
+        head = storage.head(file.paths[0], HEAD_BYTES).removeprefix(BOM_UTF8)
         # Spark's CSV reader would pass over a blank first record and take the second for the header.
         if not head[:1].strip():
             continue

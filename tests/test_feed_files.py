@@ -52,7 +52,9 @@ def read(spark, feed, folder, **options):
     ],
     ids=["int", "double", "timestamp"],
 )
-def test_only_the_agreed_formats_are_parsed(spark, data_type, values, unparsable):
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles"])
+def test_only_the_agreed_formats_are_parsed(spark, configure, zone, data_type, values, unparsable):
+    configure({"spark.sql.session.timeZone": zone})
     cells = spark.createDataFrame([(text,) for text in [*values, *unparsable]], "text STRING")
     expected = values | dict.fromkeys(unparsable)
     assert_rows(cells.select("text", parse_cell(F.col("text"), data_type)), expected.items())
@@ -105,11 +107,16 @@ def test_cells_bind_by_position(spark, landing, any_split):
 @pytest.mark.parametrize("text", ["one line", "two\nlines"])
 def test_windows_line_ends_and_a_byte_order_mark_are_no_data(spark, landing, any_split, text):
     records = [",".join(REVIEWS.schema.names), *(f'R{number},L1,,"{text}",4' for number in range(5)), ""]
-    content = "﻿" + "".join(f"{record}\r\n" for record in records)
+    content = "\ufeff" + "".join(f"{record}\r\n" for record in records)
     (landing / daily_name(REVIEWS, day(1))).write_bytes(content.encode())
     assert_rows(read(spark, REVIEWS, landing), [(f"R{number}", "L1", None, text, 4.0, day(1)) for number in range(5)])
 
 
+def test_a_header_of_nothing_but_a_byte_order_mark_is_still_the_header(spark, landing):
+    (landing / daily_name(PAYMENTS, day(1))).write_bytes("\ufeff\nP1,B1,5,card\n".encode())
+    assert_rows(read(spark, PAYMENTS, landing), [("P1", "B1", 5.0, "card", day(1))])
+
+
 def test_a_stray_quote_does_not_swallow_later_records(spark, landing, any_split):
     land(landing, REVIEWS, 1, 'R1,L1,G1,a 40" screen,5', 'R2,L1,G1,"two\nlines",4', "R3,L1,G1,plain,3")
     texts = read(spark, REVIEWS, landing).select("review_text", "rating")
