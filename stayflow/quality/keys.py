@@ -45,11 +45,10 @@ def repeated_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that daily appends load more than once. One version means a plain redelivery, more mean a conflict."""
 
     def loaded_rows(feed: Feed, rows: DataFrame) -> DataFrame:
-        valid = rows.where(feed.is_valid())
-        # Few ids come twice, and only their rows are compared. A set of dates is never larger than the calendar.
-        repeated = valid.groupBy(feed.key).count().where(F.col("count") > 1)
+        # Copies merge before the shuffle, which they would not if the repeated ids were picked out by a join first.
+        # A set of dates is never larger than the calendar.
         days = F.collect_set("feed_date").alias("days")
-        versions = lookup(valid, repeated, feed.key, how="left_semi").groupBy(*feed.schema.names).agg(days)
+        versions = rows.where(feed.is_valid()).groupBy(*feed.schema.names).agg(days)
         return versions.select(F.col(feed.key).alias("record_id"), F.posexplode("days").alias("nth", "feed_date"))
 
     return (

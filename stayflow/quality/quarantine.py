@@ -1,14 +1,12 @@
 """Setting invalid rows aside and following up on them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS, PAYMENTS, REVIEWS, Feed
 from stayflow.functions.dates import month_start
-from stayflow.operators.combine import lookup
 from stayflow.operators.latest import top_rows
 from stayflow.plans.load import quarantine_rows
-from stayflow.scratch import materialize
 from stayflow.sinks.quarantine import Quarantine
 from stayflow.sources.tables import Tables
 from stayflow.targets import Targets
@@ -47,28 +45,26 @@ def _verdicts(feed: Feed, rows: DataFrame) -> DataFrame:
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each id that was ever rejected, when a valid row followed. The date is null while it is still open.
 
-    A valid row from before the first rejection is no recovery; one from the same day is.
+    A valid row from before the first rejection is no recovery; one from the same day is. The window sees at most
+    one row per id and day.
     """
-    key = ["record_id", "feed"]
-    verdicts = Tables(spark, data_dir).for_each_feed(_verdicts)
-    rejections = materialize(
-        verdicts.where(~F.col("is_valid"))
-        .groupBy(*key)
-        .agg(F.count("*").alias("invalid_rows"), F.min("feed_date").alias("first_invalid_date"))
+    days = (
+        Tables(spark, data_dir)
+        .for_each_feed(_verdicts)
+        .groupBy("feed", "record_id", "feed_date")
+        .agg(F.count_if(~F.col("is_valid")).alias("invalid_rows"), F.bool_or("is_valid").alias("has_valid"))
     )
-    recoveries = (
-        lookup(verdicts.where("is_valid"), rejections, *key, how="inner")
+    invalid_date = F.when(F.col("invalid_rows") > 0, F.col("feed_date"))
+    return (
+        days.withColumn("first_invalid_date", F.min(invalid_date).over(Window.partitionBy("feed", "record_id")))
         .where(F.col("feed_date") >= F.col("first_invalid_date"))
-        .groupBy(*key)
-        .agg(F.min("feed_date").alias("recovered_date"))
-    )
-    return rejections.join(recoveries, key, "left").select(
-        "feed",
-        "record_id",
-        "invalid_rows",
-        "first_invalid_date",
-        "recovered_date",
-        F.datediff("recovered_date", "first_invalid_date").alias("days_to_recover"),
+        .groupBy("feed", "record_id")
+        .agg(
+            F.sum("invalid_rows").alias("invalid_rows"),
+            F.min("first_invalid_date").alias("first_invalid_date"),
+            F.min(F.when(F.col("has_valid"), F.col("feed_date"))).alias("recovered_date"),
+        )
+        .withColumn("days_to_recover", F.datediff("recovered_date", "first_invalid_date"))
     )
 
 
