@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stayflow.scratch import new_folder
 from stayflow.storage import Storage, join
@@ -43,10 +44,12 @@ def replace_days(
 def _gather_days(rows: DataFrame, day_sizes: Mapping[date, int]) -> DataFrame:
     """Bring each day's rows together, so that not every task writes a sliver of every day.
 
-    A small day becomes one file. Where a day is large, rebalancing splits it by its measured size.
+    Small days are dealt to the tasks in turn and become one file each. Where a day is large, rebalancing splits it
+    by its measured size.
     """
     if len(day_sizes) == 1:
         return rows
     if max(day_sizes.values()) > SMALL_DAY_ROWS:
         return rows.hint("rebalance", "feed_date")
-    return rows.repartition(min(len(day_sizes), rows.sparkSession.sparkContext.defaultParallelism), "feed_date")
+    tasks = min(len(day_sizes), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartitionById(tasks, F.pmod(F.unix_date("feed_date"), F.lit(tasks)))

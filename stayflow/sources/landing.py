@@ -90,8 +90,17 @@ def find_daily_files(
         dates = {given.path: min(days)}
     else:
         raise ValueError(f"{source} must be named {feed.name}-YYYY-MM-DD.csv{suffix}, or be undated and given one day")
-    chosen = [(storage.entry(path), day) for path, day in dates.items() if day and (days is None or day in days)]
-    return [DailyFile(entry.name, entry.path, day, parts_of(storage, entry)) for entry, day in chosen]
+    return [_daily_file(storage, path, day) for path, day in dates.items() if day and (days is None or day in days)]
+
+
+def _daily_file(storage: Storage, path: str, feed_date: date) -> DailyFile:
+    """A folder of anything but parts is refused, or it would load as an empty day and be retired unread."""
+    entry = storage.entry(path)
+    if entry.is_folder:
+        visible = [name for name in storage.names(path) if not name.startswith(("_", "."))]
+        if not visible or not all(name.startswith(PART_PREFIX) for name in visible):
+            raise ValueError(f"{path} must hold {PART_PREFIX}* files and no others")
+    return DailyFile(entry.name, entry.path, feed_date, parts_of(storage, entry))
 
 
 def parts_of(storage: Storage, entry: Entry) -> tuple[Entry, ...]:

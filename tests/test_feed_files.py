@@ -174,6 +174,16 @@ def test_a_folder_of_parts_is_one_file_with_one_header(spark, landing, second_pa
     )
 
 
+@pytest.mark.parametrize("names", [["_SUCCESS"], ["part-0", "more.csv"]], ids=["no parts", "another file"])
+def test_a_folder_of_anything_but_parts_is_refused(spark, landing, names):
+    folder = landing / daily_name(PAYMENTS, day(1))
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_text("header\nP1,B1,1,card\n")
+    with pytest.raises(ValueError, match="must hold part-"):
+        read(spark, PAYMENTS, landing)
+
+
 def test_a_large_file_is_read_by_many_tasks(spark, landing, configure):
     configure({SPLIT: "1000"})
     land(landing, PAYMENTS, 1, *(f'P{number},B1,1,"a, b"' for number in range(500)))
