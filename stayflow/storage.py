@@ -67,6 +67,13 @@ class Storage:
         file_system, resolved = self.resolve(path)
         return file_system.makeQualified(resolved).toString()
 
+    def uri(self, path: str) -> str:
+        """``path`` with the characters escaped that a URI may not hold."""
+        return self._path(path).toUri().toString()
+
+    def setting(self, key: str) -> str | None:
+        return self._configuration.get(key)
+
     def exists(self, path: str) -> bool:
         file_system, resolved = self.resolve(path)
         return file_system.exists(resolved)
@@ -114,12 +121,16 @@ class Storage:
     def write_note(self, folder: str, name: str, text: str) -> None:
         """Create a small bookkeeping file where there is none. It appears whole or not at all."""
         draft, path = join(folder, f"_draft-{new_run_id()}"), join(folder, name)
-        file_system, resolved = self.resolve(draft)
-        with closing(file_system.create(resolved, False)) as content:
-            content.write(bytearray(text.encode()))
+        self.write_bytes(draft, text.encode())
         if self.exists(path):
             raise FileExistsError(path)
-        self._move(file_system, draft, path)
+        self._move(self.resolve(draft)[0], draft, path)
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file where there is none."""
+        file_system, resolved = self.resolve(path)
+        with closing(file_system.create(resolved, False)) as stream:
+            stream.write(bytearray(content))
 
     def make_folder(self, folder: str) -> None:
         file_system, resolved = self.resolve(folder)
