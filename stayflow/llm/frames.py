@@ -15,6 +15,7 @@ from stayflow.tasks import ship_package
 
 PORTION_BYTES = 1 << 20
 ENTRIES_PER_BUCKET = 1 << 20
+BROADCAST_BYTES = 32 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -48,6 +49,15 @@ def total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def beside_texts(decisions: DataFrame, row_bytes: Column) -> DataFrame:
+    """Stored ``decisions`` readied for a join with whole texts.
+
+    They are broadcast if they measure at most ``BROADCAST_BYTES``, and the texts then stay where they are. Beyond
+    that they are hashed partition by partition, so the texts are shuffled but not sorted.
+    """
+    return decisions.hint("broadcast" if total(decisions, row_bytes) <= BROADCAST_BYTES else "shuffle_hash")
+
+
 def text_function(spark: SparkSession, compute: Callable[[Texts], pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that gives one value per text. ``compute`` gets about a megabyte of texts at a time."""
     ship_package(spark)

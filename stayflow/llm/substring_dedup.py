@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, mix
-from stayflow.llm.frames import checkpoint, distinct_rows, map_documents
+from stayflow.llm.frames import beside_texts, checkpoint, distinct_rows, map_documents
 from stayflow.llm.texts import SPACE, Texts
 from stayflow.operators.combine import lookup
 
@@ -38,7 +38,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, spans_column: st
     spans = _repeated_spans(named, min_bytes).groupBy("doc_id")
     spans = checkpoint(spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(spans_column)))
     nothing = F.array().cast(SPANS)
-    marked = named.drop(spans_column).join(spans, "doc_id", "left")
+    marked = named.drop(spans_column).join(beside_texts(spans, 64 + 32 * F.size(spans_column)), "doc_id", "left")
     unnamed = docs.where(F.col("doc_id").isNull()).withColumn(spans_column, nothing)
     removed = F.coalesce(spans_column, nothing)
     text = F.when(F.size(removed) > 0, _without(F.col("text"), removed)).otherwise(F.col("text"))
