@@ -73,12 +73,12 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: BM25 = BM25(
     named = distinct_rows(queries.select(F.col("query_id").alias("doc_id"), "text"))
     terms = checkpoint(map_documents(named, _query_terms, "query_id long, terms array<long>"))
     n_docs, n_words = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
-    corpus = _Corpus(n_docs or 0, n_words / n_docs if n_words else 1.0, bm25)
+    corpus = Corpus(n_docs or 0, n_words / n_docs if n_words else 1.0, bm25)
     return stack(_search_block(index, block, corpus, k) for block in hash_blocks(terms, F.size("terms") + 1, block_terms))
 
 
 @dataclass(frozen=True)
-class _Corpus:
+class Corpus:
     n_docs: int
     mean_length: float
     bm25: BM25
@@ -98,7 +98,7 @@ class _Queries:
 class Shard:
     """One shard's posting lists for a vocabulary of query terms, holding BM25 scores."""
 
-    def __init__(self, arrays: dict[str, np.ndarray], vocabulary: np.ndarray, idf: np.ndarray, corpus: _Corpus):
+    def __init__(self, arrays: dict[str, np.ndarray], vocabulary: np.ndarray, idf: np.ndarray, corpus: Corpus):
         self.doc_ids, k1, b = arrays["doc_ids"], corpus.bm25.k1, corpus.bm25.b
         self.fully_scored = 0
         present, lists = find(arrays["terms"], vocabulary)
@@ -139,7 +139,7 @@ class Shard:
             ids = np.append(ids, self.doc_ids[docs])
             scores = np.append(scores, known[docs] + self._long_scores[docs[:, None], long].sum(axis=1))
             best = np.lexsort((ids, -scores))[:k]
-            ids, scores, step = ids[best], scores[best], 8 * step
+            ids, scores, step = ids[best], scores[best], 4 * step
             threshold = max(threshold, scores[-1]) if len(best) == k else threshold
             self.fully_scored += len(docs)
         return ids[scores >= threshold], scores[scores >= threshold]
@@ -174,7 +174,7 @@ def _stored_shards(batches: Batches) -> Iterator[dict[str, np.ndarray]]:
             yield {name: np.frombuffer(batch[name][row].as_py(), SHARD_ARRAYS[name]) for name in names}
 
 
-def _search_block(index: DataFrame, block: DataFrame, corpus: _Corpus, k: int) -> DataFrame:
+def _search_block(index: DataFrame, block: DataFrame, corpus: Corpus, k: int) -> DataFrame:
     """Only what is bounded by the block reaches this process: its terms, their statistics and one threshold a query."""
     broadcast, table = index.sparkSession.sparkContext.broadcast, block.toArrow()
     lists = table["terms"].combine_chunks()
@@ -210,7 +210,7 @@ def _count_holders(vocabulary: Broadcast, batches: Batches) -> Batches:
     yield pa.record_batch({"term": vocabulary.value[holders > 0], "holders": holders[holders > 0]})
 
 
-def _search_shards(shared: Broadcast, thresholds: Broadcast, corpus: _Corpus, k: int, batches: Batches) -> Batches:
+def _search_shards(shared: Broadcast, thresholds: Broadcast, corpus: Corpus, k: int, batches: Batches) -> Batches:
     """What one shard has found raises the thresholds for the task's next."""
     queries, thresholds = shared.value, thresholds.value.copy()
     for arrays in _stored_shards(batches) if len(queries.ids) else ():
