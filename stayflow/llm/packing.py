@@ -6,17 +6,18 @@ of one length form a bucket, and a batch draws a fixed number of tokens from one
 """
 
 from array import array
-from functools import lru_cache
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm.arrays import as_binaries, offsets_of
 from stayflow.llm.frames import checkpoint, distinct_rows, map_documents
 from stayflow.llm.texts import Texts
-from stayflow.llm.tokenization import WordCache, broadcast_tokenizer, load_tokenizer
+from stayflow.llm.tokenization import LATIN_WORD, WordCache, broadcast_tokenizer, latin_symbols, load_tokenizer
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
@@ -30,11 +31,11 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    ids_by_word = WordCache(partial(_encode, broadcast_tokenizer(docs.sparkSession, tokenizer_path)))
     powers = max_length >> np.arange(max_length.bit_length())
 
     def pieces(doc_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
-        ids, offsets = _ids_by_word(definition.value).apply(texts)
+        ids, offsets = ids_by_word.apply(texts)
         sizes = np.diff(offsets) + 1
         digits = sizes[:, None] // powers
         digits[:, 1:] %= 2
@@ -83,12 +84,13 @@ def bucket_sequences(pieces: DataFrame, batch_tokens: int = 1 << 19, lanes: int
     return placed.select(sequence.alias("sequence")).select("sequence.*")
 
 
-@lru_cache(maxsize=1)
-def _ids_by_word(definition: str) -> WordCache:
-    tokenizer = load_tokenizer(definition)
+def _encode(definition: Broadcast, words: list[str]) -> list[bytes]:
+    tokenizer = load_tokenizer(definition.value)
+    merge, symbols = tokenizer.model.tokenize, str.maketrans(latin_symbols(tokenizer))
 
-    def encode(words: list[str]) -> list[bytes]:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+    def ids(word: str) -> list[int]:
+        if LATIN_WORD.fullmatch(word):
+            return [token.id for token in merge(word.translate(symbols))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
 
-    return WordCache(encode)
+    return [array("i", ids(word)).tobytes() for word in words]

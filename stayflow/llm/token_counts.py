@@ -27,14 +27,10 @@ from pyspark.sql import functions as F
 from stayflow.llm.arrays import as_lists, run_sums
 from stayflow.llm.frames import text_function
 from stayflow.llm.texts import Texts
-from stayflow.llm.tokenization import WordCache, broadcast_tokenizer, load_tokenizer
+from stayflow.llm.tokenization import LATIN_WORD, WordCache, broadcast_tokenizer, latin_symbols, load_tokenizer
 
 REMEMBERED_PAIRS = 1 << 20
 
-# A word of these letters is one piece and is normalised letter by letter, so the tokenizer need not be asked.
-LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-LATIN_LETTERS = [letter for letter in map(chr, range(256)) if LATIN_WORD.fullmatch(letter)]
-
 # The stretches that normalisation treats apart: white space, or a character with its marks or Hangul jamo.
 CLUSTER = regex.compile(r"(\p{White_Space}+)|.[\p{M}\u1160-\u11ff]*", regex.DOTALL)
 
@@ -47,9 +43,10 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     own, whatever its id and however often it is repeated. A null or empty text gives ``[0]``.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    steps_by_word = WordCache(lambda words: list(map(_counter(definition.value).steps, words)))
 
     def tables(texts: Texts) -> pa.Array:
-        steps, offsets = _steps_by_word(definition.value).apply(texts)
+        steps, offsets = steps_by_word.apply(texts)
         back_to_zero = np.append(0, -run_sums(steps, offsets)[:-1])
         counts = np.cumsum(np.insert(steps, offsets[:-1], back_to_zero), dtype=np.int32)
         return as_lists(counts, offsets + np.arange(len(offsets)))
@@ -147,9 +144,7 @@ class _PrefixCounter:
         self._normalize_character = lru_cache(1 << 16)(self._normalize)
         specials = sorted((token["content"] for token in settings["added_tokens"]), key=len, reverse=True)
         self._specials = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        after_space = self._split(self._normalize(" a"))[0][0]
-        self._symbols = {letter: self._split(self._normalize(letter))[0][0] for letter in LATIN_LETTERS}
-        self._symbols[" "] = after_space[:-1]
+        self._symbols = latin_symbols(tokenizer)
 
     def steps(self, word: str) -> bytes:
         """By how much each character of a word changes the count."""
@@ -214,6 +209,5 @@ class _PrefixCounter:
 
 
 @lru_cache(maxsize=1)
-def _steps_by_word(definition: str) -> WordCache:
-    counter = _PrefixCounter(definition)
-    return WordCache(lambda words: list(map(counter.steps, words)))
+def _counter(definition: str) -> _PrefixCounter:
+    return _PrefixCounter(definition)

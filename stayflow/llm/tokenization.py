@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from collections.abc import Callable
 from functools import lru_cache
@@ -18,6 +19,9 @@ from stayflow.storage import Storage
 REMEMBERED_BYTES = 128 << 20
 BYTES_PER_ENTRY = 120
 
+# A word of these letters is normalised letter by letter and is a single piece, a stretch that BPE merges within.
+LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -44,11 +48,23 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def latin_symbols(tokenizer: Tokenizer) -> dict[str, str]:
+    """What each character of a ``LATIN_WORD`` becomes in its piece, so that such words can skip the early steps."""
+
+    def piece(text: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return tokenizer.pre_tokenizer.pre_tokenize_str(normal)[0][0]
+
+    letters = filter(LATIN_WORD.fullmatch, map(chr, range(256)))
+    return {" ": piece(" a").removesuffix("a")} | {letter: piece(letter) for letter in letters}
+
+
 class WordCache:
     """Applies a function of one word to all words of many texts, computing it once for each distinct word.
 
     A word here includes the white space before it. No token reaches from a visible character into the white space
-    after it, so a text's tokens are those of its words in turn. The cache starts afresh when it is full.
+    after it, so a text's tokens are those of its words in turn. Each task has its own copy, which starts afresh when
+    it is full.
     """
 
     def __init__(self, compute: Callable[[list[str]], list[bytes]]):
