@@ -17,6 +17,12 @@ PORTION_BYTES = 1 << 20
 ENTRIES_PER_BUCKET = 1 << 20
 BROADCAST_BYTES = 32 << 20
 
+# Used for each stored step unless the session says otherwise.
+STEP_DEFAULTS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -41,7 +47,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and give back the disk that their shuffles took at once."""
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with default_settings(rows.sparkSession, STEP_DEFAULTS):
         return materialize(rows)
 
 
@@ -66,6 +72,7 @@ def text_function(spark: SparkSession, compute: Callable[[Texts], pa.Array], res
         for strings in batches:
             for _, texts in Texts.of(strings).portions(PORTION_BYTES):
                 yield compute(texts)
+            _return_free_memory()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(over_texts, result_type).asNondeterministic()
@@ -73,7 +80,19 @@ def text_function(spark: SparkSession, compute: Callable[[Texts], pa.Array], res
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+
+    def over_batches(batches: Batches) -> Batches:
+        _return_free_memory()
+        yield from task(batches)
+        _return_free_memory()
+
+    return rows.mapInArrow(over_batches, schema)
+
+
+def _return_free_memory() -> None:
+    """Workers are reused, and their allocators would keep one step's peak on top of the next one's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_documents(
