@@ -35,6 +35,11 @@ class Feed:
     def key(self) -> str:
         return self.schema.names[0]
 
+    @property
+    def measure(self) -> str:
+        """The price, amount or rating. The fact table has it under the same name."""
+        return next(field.name for field in self.schema if field.dataType == schemas.DOUBLE)
+
     @property
     def row_schema(self) -> StructType:
         """The file's cells followed by ``feed_date``, the date in the file's name."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from stayflow.schemas import DOUBLE, INT, STRING, TIMESTAMP
+from stayflow.schemas import BIGINT, DATE, DOUBLE, INT, STRING, TIMESTAMP
 
 # RFC 4180: a quote inside a quoted cell is doubled, and a backslash is plain text.
 QUOTING = {"quote": '"', "escape": '"'}
@@ -22,6 +22,7 @@ DOUBLE_FORMAT = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?|NaN|-?Infinity"
 DATE_FORMAT = r"\d{4}-\d\d-\d\d"
 TIME_FORMAT = r"[ T]\d\d:\d\d:\d\d(?:\.\d+)?"
 ZONE_FORMAT = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+PLAIN_FORMATS = {INT: INTEGER_FORMAT, BIGINT: INTEGER_FORMAT, DOUBLE: DOUBLE_FORMAT, DATE: DATE_FORMAT}
 
 # A quote opens a cell only at the cell's start. Possessive repeats keep long texts off the regex stack.
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
@@ -36,10 +37,8 @@ def parse_cell(text: Column, data_type: DataType) -> Column:
     """The value of an unquoted cell, or null if it is none of ``data_type``. Times without a zone are UTC."""
     if data_type == STRING:
         return text
-    if data_type == INT:
-        return F.when(_matches(text, INTEGER_FORMAT), text).try_cast(INT)
-    if data_type == DOUBLE:
-        return F.when(_matches(text, DOUBLE_FORMAT), text).try_cast(DOUBLE)
+    if data_type in PLAIN_FORMATS:
+        return F.when(_matches(text, PLAIN_FORMATS[data_type]), text).try_cast(data_type)
     if data_type == TIMESTAMP:
         # Parsing a zone is slow and needless in a UTC session. The optimizer settles this once, not per row.
         as_utc = F.when(F.current_timezone() == "UTC", text).otherwise(F.concat(text, F.lit("Z")))

@@ -20,10 +20,10 @@ def date_literal(day: date) -> Column:
     return F.expr(f"DATE '{day.isoformat()}'")
 
 
-def delivered_on(days: Iterable[date]) -> Column:
-    """Whether ``feed_date`` is one of ``days``, in a form that prunes partitions and row groups."""
+def delivered_on(days: Iterable[date], column: str = "feed_date") -> Column:
+    """Whether a date column is one of ``days``, in a form that prunes partitions and row groups."""
     literals = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
-    return F.expr(f"feed_date IN ({literals})") if literals else F.lit(False)
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
 
 
 def month_start(day: Column | str) -> Column:

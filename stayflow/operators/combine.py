@@ -12,6 +12,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def distinct_values(rows: DataFrame, column: str) -> set:
+    """The values of a column that has only a few, such as days or bucket numbers."""
+    return {row[0] for row in rows.select(column).distinct().collect()}
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be very uneven, to ``table``. A null key matches a null key.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.operators.combine import lookup, stack
-from stayflow.scratch import materialize
+from stayflow.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = edges.columns
     links = materialize(edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent")))
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        release(earlier)
     roots = links.select(F.col("parent").alias("node"), "parent").distinct()
     return stack([links, roots]).withColumnRenamed("parent", "component")
 

@@ -2,7 +2,10 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from stayflow.storage import Storage, join, new_run_id
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OWN_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a one-machine session may leave it unset."""
@@ -44,4 +49,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "stayflow-rows")
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _OWN_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the folders that ``materialize`` made for these frames, once nothing will read them again."""
+    for rows in frames:
+        if folder := _OWN_FOLDERS.pop(rows, None):
+            file_system, resolved = Storage(rows.sparkSession).resolve(folder)
+            file_system.cancelDeleteOnExit(resolved)
+            file_system.delete(resolved, True)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows`` materialized for the length of a block."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)

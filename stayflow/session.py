@@ -4,11 +4,13 @@ Every job also runs on a session of the caller's own: results depend neither on
 on its ANSI mode. Adaptive execution, which is on by default, must stay on for hot join keys to be split.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from threading import RLock
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,3 +51,10 @@ def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterat
         finally:
             for key in unset:
                 spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> list:
+    """Run ``job`` for all items at once and return the results. A failure is raised after all have ended."""
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [run.result() for run in runs]

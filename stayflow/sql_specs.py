@@ -7,15 +7,15 @@ purpose take other routes than the jobs do.
 from importlib.resources import files
 
 
-def sql_spec(package: str, name: str) -> str:
-    """The statement ``name`` of ``package``, ready to run over views named after the stored tables."""
-    return with_shared_relations(_read(package, name))
+def sql_spec(package: str, *names: str) -> str:
+    """The statement that the named files of ``package`` make up, ready to run over views of the stored tables."""
+    return with_shared_relations("".join(read_statement(package, name) for name in names))
 
 
 def with_shared_relations(statement: str) -> str:
     """Put definitions such as ``current_bookings`` and ``current_listings`` in front of a statement."""
-    return f"{_read('stayflow.sources', 'shared_relations')}SELECT * FROM (\n{statement})"
+    return f"{read_statement('stayflow.sources', 'shared_relations')}SELECT * FROM (\n{statement})"
 
 
-def _read(package: str, name: str) -> str:
+def read_statement(package: str, name: str) -> str:
     return (files(package) / "sql" / f"{name}.sql").read_text("utf-8")

@@ -1,6 +1,7 @@
 """Comparing results without regard to row order or the last bits of a double."""
 
 import math
+import re
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
@@ -9,19 +10,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from stayflow.feeds import FEEDS
-from stayflow.schemas import DIMENSIONS
 from stayflow.sql_specs import with_shared_relations
 
-TABLE_NAMES = [*(table.name for table in (*FEEDS, *DIMENSIONS)), "landing_records"]
-
 
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_NAMES:
-            connection.register("stored", pq.read_table(Path(data_dir, f"{name}.parquet")))
-            connection.execute(f"CREATE TABLE {name} AS SELECT * FROM stored")
+        for path in Path(data_dir).glob("*.parquet"):
+            if re.search(rf"\b{path.stem}\b", statement):
+                connection.register("stored", pq.read_table(path))
+                connection.execute(f"CREATE TABLE {path.stem} AS SELECT * FROM stored")
         return connection.sql(statement).to_arrow_table()
 
 
@@ -54,6 +52,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     assert_rows(actual, expected)
 
 
+def scans_in(plans: Iterable[str]) -> list[tuple[str, str]]:
+    """The location and the columns of every file scan in these plans."""
+    return re.findall(r"Location: (.*)\n(?:.+\n)*?ReadSchema: struct<(.*)>", "\n".join(plans))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
     rounded = [_float_key(value) if isinstance(value, float) else (0,) for value in row]

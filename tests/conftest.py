@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -40,8 +41,30 @@ def configure(spark):
     change(dict(earlier))
 
 
+@pytest.fixture
+def executed_plans(spark, configure):
+    """Gathers the physical plans of all that runs within a block, materialized steps and streaming batches too."""
+    configure({"spark.sql.maxMetadataStringLength": "20000"})
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    @contextmanager
+    def gather():
+        plans, first = [], last_id() + 1
+        yield plans
+        executions = (history.execution(number) for number in range(first, last_id() + 1))
+        plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+    return gather
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
