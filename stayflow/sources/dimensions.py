@@ -2,55 +2,69 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.catalog import create_database, create_table
 from stayflow.functions.cells import QUOTING
-from stayflow.operators.combine import lookup
-from stayflow.schemas import DIMENSIONS, Dimension, columns
-from stayflow.storage import join
+from stayflow.operators.running import running_totals
+from stayflow.schemas import BIGINT, DIMENSIONS, STRING, Dimension, columns
+from stayflow.session import side_by_side
+from stayflow.sources.feed_files import read_typed_rows
+from stayflow.sources.landing import parts_of
+from stayflow.sources.literals import literal_rows
+from stayflow.storage import Entry, Storage, join
 from stayflow.targets import Targets
 
 FOLDER_FORMAT = {**QUOTING, "header": "true", "multiLine": "true", "pathGlobFilter": "*.csv"}
+LINES_PER_BLOCK = 100_000
 
-# How many of the values of ``monotonically_increasing_id`` Spark sets aside for each task.
-IDS_PER_TASK = 1 << 33
+
+def dimension_files(spark: SparkSession, folder: str) -> dict[str, tuple[Entry, ...]]:
+    """The parts of each ``.csv`` file in the folder, from the oldest file to the newest and then by name."""
+    storage = Storage(spark)
+    entries = [entry for entry in storage.children(folder) if entry.name.endswith(".csv")]
+    files = [(entry.name, parts_of(storage, entry)) for entry in entries]
+    return dict(sorted(files, key=lambda file: (max((part.modified for part in file[1]), default=0), file[0])))
 
 
 def read_dimension_folder(spark: SparkSession, dimension: Dimension, folder: str) -> DataFrame:
-    """All rows of the folder's ``.csv`` files, bound by position. An empty string reads as null."""
-    return spark.read.schema(dimension.schema).options(**FOLDER_FORMAT).csv(folder)
+    """All rows of the folder's ``.csv`` files, read as daily files are: by position, and a large file by many tasks."""
+    return _read(spark, dimension, dimension_files(spark, folder)).select(*dimension.schema.names)
 
 
 def read_numbered_rows(spark: SparkSession, dimension: Dimension, folder: str) -> DataFrame:
-    """The folder's rows after ``row_no``, which rises through each file and from older files to newer ones."""
-    name = F.col("_metadata.file_name").alias("file_name")
-    listing = spark.read.format("binaryFile").load(folder, pathGlobFilter=FOLDER_FORMAT["pathGlobFilter"])
-    files = listing.select(name, "modificationTime").withColumn(
-        "file_no", F.row_number().over(Window.orderBy("modificationTime", "file_name"))
-    )
-    # One task reads a whole file, so the rows' positions in their task put them in the file's order.
-    position = F.monotonically_increasing_id() % IDS_PER_TASK
-    rows = read_dimension_folder(spark, dimension, folder).select("*", name, position.alias("position"))
-    row_no = F.col("file_no") * IDS_PER_TASK + F.col("position")
-    return lookup(rows, files, "file_name").select(row_no.alias("row_no"), *dimension.schema.names)
-
-
-def declare_dimension_tables(
-    spark: SparkSession, targets: Targets, dimensions: Sequence[Dimension] = DIMENSIONS
-) -> dict[str, DataFrame]:
+    """The folder's rows after ``row_no``, which counts them from 1 through each file and from older files to newer."""
+    files = dimension_files(spark, folder)
+    numbers = literal_rows(spark, enumerate(files), columns(file_no=BIGINT, file_name=STRING))
+    rows = _read(spark, dimension, files).join(numbers, "file_name").withColumn("rows", F.lit(1))
+    block = F.struct("file_no", F.floor(F.col("record_no") / LINES_PER_BLOCK))
+    counted = running_totals(rows, [], block, "record_no", ["rows"])
+    return counted.select((F.col("rows_before") + 1).alias("row_no"), *dimension.schema.names)
+
+
+def declare_dimension_tables(spark: SparkSession, targets: Targets, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
     """Declare an external table over each dimension's folder, beside the facts and named as they are.
 
-    The data stays in its files. Returns the tables by dimension name, with the library's column names.
+    The data stays in its files. Spark reads such a table with one task per file, so this library's own queries go
+    through ``read_dimension_tables``.
     """
     database = create_database(spark, targets.warehouse, targets.database)
-    tables = {}
     for dimension in dimensions:
         name = f"{database}.{dimension.warehouse_table}"
         types = (field.dataType for field in dimension.schema)
         schema = columns(**dict(zip(dimension.warehouse_columns, types)))
         create_table(spark, name, schema, join(targets.dimensions, dimension.name), "csv", **FOLDER_FORMAT)
         spark.catalog.refreshTable(name)
-        tables[dimension.name] = spark.table(name).toDF(*dimension.schema.names)
-    return tables
+
+
+def read_dimension_tables(
+    spark: SparkSession, targets: Targets, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> dict[str, DataFrame]:
+    """The rows of the warehouse's dimension folders, by dimension name."""
+    tables = side_by_side(spark, lambda d: read_dimension_folder(spark, d, join(targets.dimensions, d.name)), dimensions)
+    return {dimension.name: table for dimension, table in zip(dimensions, tables)}
+
+
+def _read(spark: SparkSession, dimension: Dimension, files: dict[str, tuple[Entry, ...]]) -> DataFrame:
+    return read_typed_rows(spark, {name: [p.path for p in parts] for name, parts in files.items()}, dimension.schema)

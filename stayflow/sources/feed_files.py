@@ -1,99 +1,34 @@
-"""Reading daily CSV files with their feed's declared schema.
+"""Reading CSV files with a declared schema."""
 
-A quoted cell may hold line feeds, so a file cannot simply be cut at any line. Each file is read in the cheapest of
-three ways that is exact for it and gives no task more than one split:
-
-- whole, by one task, if it is small;
-- line by line, by many tasks, once a quick scan has shown that its lines are its records;
-- otherwise through ``read_records``, which finds the records with many tasks at the price of a shuffle.
-"""
-
-from codecs import BOM_UTF8
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stayflow.feeds import Feed
-from stayflow.functions.cells import QUOTING, ends_inside_quotes, parse_cell, split_cells
+from stayflow.functions.cells import parse_cell, split_cells
 from stayflow.functions.dates import date_literal
-from stayflow.operators.combine import stack
-from stayflow.schemas import STRING, columns
-from stayflow.sources.landing import DailyFile, split_bytes
-from stayflow.sources.lines import read_records, scan_lines, scanned_file_name
-from stayflow.sources.literals import no_rows
-from stayflow.storage import Storage
-
-HEAD_BYTES = 16 * 1024
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+from stayflow.sources.landing import DailyFile
+from stayflow.sources.records import read_records
 
 
 def read_feed_files(spark: SparkSession, feed: Feed, files: Sequence[DailyFile]) -> DataFrame:
-    """The typed rows of plain or gzipped daily files, each with its file's ``feed_date``.
-
-    A file's first record is its header and is skipped unread, as are empty records. Cells bind by position.
-    Empty, missing and unparsable cells are null, and surplus ones are dropped.
-    """
-    whole, by_line, by_record = _choose_readers(spark, [file for file in files if file.size])
-    scans = (
-        ([file.paths[0] for file in whole], {"header": True, "multiLine": True}),
-        ([file.paths[0] for file in by_line], {"header": True}),
-        ([path for file in by_line for path in file.paths[1:]], {"header": False}),
-    )
-    frames = [_scan_cells(spark, feed, paths, **options) for paths, options in scans if paths]
-    if by_record:
-        frames.append(_cut_cells(spark, feed, [path for file in by_record for path in file.paths]))
-    if not frames:
-        return no_rows(spark, feed.row_schema)
-
+    """The typed rows of plain or gzipped daily files, each with its file's ``feed_date``."""
+    rows = read_typed_rows(spark, {file.name: file.paths for file in files}, feed.schema)
     in_name = F.substring("file_name", len(feed.name) + 2, len("YYYY-MM-DD")).cast("date")
-    feed_date = in_name if len(files) > 1 else date_literal(files[0].feed_date)
-    typed = [parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in feed.schema]
-    return stack(frames).select(*typed, feed_date.alias("feed_date"))
-
+    feed_date = date_literal(files[0].feed_date) if len(files) == 1 else in_name
+    return rows.select(*feed.schema.names, feed_date.alias("feed_date"))
 
-def _scan_cells(spark: SparkSession, feed: Feed, paths: list[str], **options: bool) -> DataFrame:
-    as_text = columns(**dict.fromkeys(feed.schema.names, STRING))
-    return spark.read.csv(paths, as_text, **QUOTING, **options).withColumn("file_name", scanned_file_name())
 
+def read_typed_rows(spark: SparkSession, files: Mapping[str, Sequence[str]], schema: StructType) -> DataFrame:
+    """The columns of ``schema``, then ``file_name`` and ``record_no``, for files given as ``read_records`` takes them.
 
-def _cut_cells(spark: SparkSession, feed: Feed, paths: list[str]) -> DataFrame:
-    records = read_records(spark, paths).where((F.col("record_no") > 1) & (F.col("record_text") != ""))
-    cells = split_cells(F.col("record_text"), feed.schema.names)
-    return records.select(cells.alias("cells"), "file_name").select("cells.*", "file_name")
-
-
-def _choose_readers(
-    spark: SparkSession, files: Sequence[DailyFile]
-) -> tuple[list[DailyFile], list[DailyFile], list[DailyFile]]:
-    """The files to read whole, those to read by line, and those to read by record."""
-    storage, limit = Storage(spark), split_bytes(spark)
-    core_share = max(SMALLEST_SPLIT_BYTES, sum(file.size for file in files) // spark.sparkContext.defaultParallelism)
-    fits_one_task, worth_splitting = set(), []
-    for file in files:
-        head = storage.head(file.paths[0], HEAD_BYTES).removeprefix(BOM_UTF8)
-        # Spark's CSV reader would pass over a blank first record and take the second for the header.
-        if not head[:1].strip():
-            continue
-        if len(file.parts) == 1 and file.size <= limit:
-            fits_one_task.add(file)
-        has_open_quotes = any(line.count(b'"') % 2 for line in head.split(b"\n")[:-1])
-        if (file not in fits_one_task or file.size > core_share) and not has_open_quotes:
-            worth_splitting.append(file)
-
-    awkward = _names_with_awkward_lines(spark, worth_splitting)
-    by_line = [file for file in worth_splitting if file.name not in awkward]
-    others = sorted(set(files) - set(by_line), key=lambda file: file.name)
-    return [f for f in others if f in fits_one_task], by_line, [f for f in others if f not in fits_one_task]
-
-
-def _names_with_awkward_lines(spark: SparkSession, files: Sequence[DailyFile]) -> set[str]:
-    """Which files have a line that Spark's line-by-line reader would cut in two or take for empty."""
-    if not files:
-        return set()
-    line = F.col("line_text")
-    has_inner_return = line.contains("\r") & line.rlike(r"\r(?!\z)")
-    is_blank = (line < "!") & line.rlike(r"\A(?!\r\z)[\x00- ]+\z")
-    lines = scan_lines(spark, [path for file in files for path in file.paths])
-    awkward = lines.where(ends_inside_quotes(line) | has_inner_return | is_blank)
-    return {row.file_name for row in awkward.select("file_name").distinct().collect()}
+    A file's first record is its header and is skipped unread, as are empty records. Cells bind by position.
+    Empty, missing and unparsable cells are null, and surplus ones are dropped.
+    """
+    records = read_records(spark, files).where((F.col("record_no") > 1) & (F.col("record_text") != ""))
+    # As a generator the split runs once per record. As a plain column it would be copied into every filter.
+    cells = records.select(F.inline(F.array(split_cells(F.col("record_text"), schema.names))), "file_name", "record_no")
+    typed = [parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    return cells.select(*typed, "file_name", "record_no")

@@ -1,5 +1,6 @@
 """Finding daily files by their names."""
 
+import logging
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
@@ -13,6 +14,9 @@ from stayflow.functions.cells import DATE_FORMAT
 from stayflow.storage import Entry, Storage, join
 
 PART_PREFIX = "part-"
+COMPLETE = "_SUCCESS"
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -21,6 +25,7 @@ class DailyFile:
 
     It is a single file, or a folder of ``part-*`` files that give the file when joined in name order. The
     second form lets a sender, and the archive, write a very large delivery in parallel. Parts end at line ends.
+    A folder counts only once it holds a ``_SUCCESS`` file, which the sender writes last.
     """
 
     name: str
@@ -37,10 +42,6 @@ class DailyFile:
     def size(self) -> int:
         return sum(part.size for part in self.parts)
 
-    @property
-    def modified(self) -> int:
-        return max((part.modified for part in self.parts), default=0)
-
 
 def daily_name(feed: Feed, feed_date: date) -> str:
     return f"{feed.name}-{feed_date.isoformat()}.csv"
@@ -90,14 +91,19 @@ def find_daily_files(
         dates = {given.path: min(days)}
     else:
         raise ValueError(f"{source} must be named {feed.name}-YYYY-MM-DD.csv{suffix}, or be undated and given one day")
-    return [_daily_file(storage, path, day) for path, day in dates.items() if day and (days is None or day in days)]
+    wanted = {path: day for path, day in dates.items() if day and (days is None or day in days)}
+    return [file for path, day in wanted.items() if (file := _daily_file(storage, path, day))]
 
 
-def _daily_file(storage: Storage, path: str, feed_date: date) -> DailyFile:
-    """A folder of anything but parts is refused, or it would load as an empty day and be retired unread."""
+def _daily_file(storage: Storage, path: str, feed_date: date) -> DailyFile | None:
+    """A complete folder of anything but parts is refused, or it would load as an empty day and be retired unread."""
     entry = storage.entry(path)
     if entry.is_folder:
-        visible = [name for name in storage.names(path) if not name.startswith(("_", "."))]
+        names = storage.names(path)
+        if COMPLETE not in names:
+            logger.warning("%s has no %s file yet and is left for later", path, COMPLETE)
+            return None
+        visible = [name for name in names if not name.startswith(("_", "."))]
         if not visible or not all(name.startswith(PART_PREFIX) for name in visible):
             raise ValueError(f"{path} must hold {PART_PREFIX}* files and no others")
     return DailyFile(entry.name, entry.path, feed_date, parts_of(storage, entry))

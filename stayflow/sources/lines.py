@@ -1,24 +1,29 @@
-"""Lines and CSV records of text files, in their order, with every file spread over many tasks.
+"""The numbered lines of text files, with every file spread over many tasks and no shuffle of text."""
 
-Spark reads a CSV file whose quoted cells may hold line feeds in a single task, because a task that starts in
-the middle cannot tell whether it is inside quotes. Here every piece of a file is worked out for both cases.
-One short pass over the pieces' summaries then settles which case holds for each.
-"""
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from urllib.parse import unquote
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.functions.cells import ends_inside_quotes
-from stayflow.operators.combine import stack
-from stayflow.operators.running import running_totals
-from stayflow.schemas import RAW_RECORDS
-from stayflow.scratch import materialize
-from stayflow.sources.landing import PART_PREFIX, parts_of
-from stayflow.sources.literals import no_rows
+from stayflow.schemas import BIGINT, STRING, columns
+from stayflow.sources.landing import PART_PREFIX
+from stayflow.sources.literals import literal_rows, no_rows
 from stayflow.storage import Storage
 
+LINES = columns(piece=BIGINT, file_name=STRING, line_no=BIGINT, line_text=STRING)
+
+
+@dataclass(frozen=True)
+class Piece:
+    """The stretch of a file that one task reads. ``has_open_quote`` says that some line's quotes do not close."""
+
+    key: int
+    file_name: str
+    has_open_quote: bool
+
 
 def scanned_file_name() -> Column:
     """In a file scan, the name of the row's file, or of its folder if the file is one of several parts."""
@@ -27,115 +32,43 @@ def scanned_file_name() -> Column:
     return F.when(name.startswith(PART_PREFIX), folder).otherwise(name)
 
 
-def scan_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name`` and ``line_text``, ordered within a file by ``piece`` and ``position``.
+def read_lines(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> tuple[DataFrame, list[Piece]]:
+    """The ``LINES`` of files that are given by name and by the paths of their parts, and their pieces in order.
 
-    Only a line feed ends a line. A piece is the stretch of a file that one task reads.
+    Only a line feed ends a line, and lines count from 1. A first scan counts the lines of each piece; just those
+    counts come back and are broadcast, one row per split.
     """
-    return spark.read.text(list(paths), lineSep="\n").select(
-        scanned_file_name().alias("file_name"),
-        F.struct("_metadata.file_name", "_metadata.file_block_start").alias("piece"),
+    storage = Storage(spark)
+    names = {storage.qualify(path): name for name, paths in files.items() for path in paths}
+    if not names:
+        return no_rows(spark, LINES), []
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    scan = spark.read.text(list(names), lineSep="\n").select(
+        F.xxhash64(path, start).alias("piece"),
+        path.alias("path"),
+        start.alias("start"),
         F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("line_text"),
     )
-
-
-def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``file_name``, ``line_no`` from 1, and ``line_text``."""
-    lines = scan_lines(spark, paths).withColumn("lines", F.lit(1))
-    counted = running_totals(lines, ["file_name"], F.col("piece"), "position", ["lines"])
-    return counted.select("file_name", (F.col("lines_before") + 1).alias("line_no"), "line_text")
-
-
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``record_no`` (the record's first line), ``file_name`` and the raw ``record_text`` of CSV files."""
-    lines = materialize(_trace_lines(scan_lines(spark, paths)))
-    placed = lines.join(materialize(_settle_pieces(lines)), ["file_name", "piece"]).select(
-        F.coalesce(F.col("lines_before") + _actual("first_line"), "open_record").alias("record_no"),
-        "file_name",
-        (F.col("lines_before") + F.col("line")).alias("line_no"),
-        "line_text",
-        _actual("ends_quoted").alias("ends_quoted"),
-    )
-    is_whole_record = (F.col("record_no") == F.col("line_no")) & ~F.col("ends_quoted")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    rejoined = (
-        placed.where(~is_whole_record)
-        .groupBy("record_no", "file_name")
-        .agg(F.array_join(in_order["line_text"], "\n").alias("line_text"))
-    )
-    records = stack([placed.where(is_whole_record).select(*rejoined.columns), rejoined])
-    text = F.col("line_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.select("record_no", "file_name", without_return.alias("record_text"))
-
-
-def read_folder_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every file in a landing folder, whatever its name."""
-    storage = Storage(spark)
-    if not storage.exists(folder):
-        raise FileNotFoundError(folder)
-    paths = [part.path for entry in storage.children(folder) for part in parts_of(storage, entry)]
-    return read_records(spark, paths) if paths else no_rows(spark, RAW_RECORDS)
-
-
-def _actual(name: str, quoted: Column | None = None) -> Column:
-    """Of the columns ``NAME_if_plain`` and ``NAME_if_quoted``, the one for the case that holds."""
-    quoted = F.col("starts_quoted") if quoted is None else quoted
-    return F.when(quoted, F.col(f"{name}_if_quoted")).otherwise(F.col(f"{name}_if_plain"))
-
-
-def _follow_quotes(stretches: DataFrame, window: WindowSpec) -> DataFrame:
-    """From how each stretch of text ends in either case, find how it starts in either case of the window's start.
-
-    A stretch keeps the state, flips it, or ends the same way however it started. The state before a stretch
-    is thus that of the last stretch of the third kind, flipped once for each of the second kind since.
-    """
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    if_plain, if_quoted = F.col("ends_quoted_if_plain"), F.col("ends_quoted_if_quoted")
-    flipped = F.col("flipped")
-    settled = F.last(F.when(if_plain == if_quoted, if_plain != flipped), ignorenulls=True).over(earlier)
-    return stretches.withColumn("flipped", F.count_if(if_plain & ~if_quoted).over(earlier) % 2 == 1).withColumns(
-        {
-            "starts_quoted_if_plain": F.coalesce(settled, F.lit(False)) != flipped,
-            "starts_quoted_if_quoted": F.coalesce(settled, F.lit(True)) != flipped,
-        }
-    )
-
-
-def _trace_lines(lines: DataFrame) -> DataFrame:
-    """Per line and case of its piece's start: whether it ends in quotes, and its record's first line."""
-    in_piece = Window.partitionBy("file_name", "piece").orderBy("position")
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, 0)
-    text = F.col("line_text")
-    ends = lines.withColumns(
-        {
-            "ends_quoted_if_plain": ends_inside_quotes(text),
-            "ends_quoted_if_quoted": ~text.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
-    )
-    traced = _follow_quotes(ends.withColumn("line", F.row_number().over(in_piece)), in_piece)
-    cases = []
-    for case in ("plain", "quoted"):
-        starts_quoted = F.col(f"starts_quoted_if_{case}")
-        cases.append(_actual("ends_quoted", starts_quoted).alias(f"ends_quoted_if_{case}"))
-        cases.append(F.max(F.when(~starts_quoted, F.col("line"))).over(so_far).alias(f"first_line_if_{case}"))
-    return traced.select("file_name", "piece", "line", "line_text", *cases)
-
-
-def _settle_pieces(lines: DataFrame) -> DataFrame:
-    """Per piece: whether it really starts in quotes, the lines before it, and the last record begun there."""
-    carried = [column for column in lines.columns if "_if_" in column]
-    last_lines = lines.groupBy("file_name", "piece").agg(
-        F.max("line").alias("line_count"), *(F.max_by(column, "line").alias(column) for column in carried)
-    )
-    in_file = Window.partitionBy("file_name").orderBy("piece")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    pieces = _follow_quotes(last_lines, in_file).withColumns(
-        {
-            "starts_quoted": F.col("starts_quoted_if_plain"),
-            "lines_before": F.zeroifnull(F.sum("line_count").over(earlier)),
-        }
+    scan = _with_fixed_splits(scan)
+    counted = scan.groupBy("piece", "path", "start").agg(
+        F.min("position").alias("first"),
+        F.count("*").alias("lines"),
+        F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("has_open_quote"),
     )
-    open_record = F.max(F.col("lines_before") + _actual("first_line")).over(earlier)
-    return pieces.select("file_name", "piece", "starts_quoted", "lines_before", open_record.alias("open_record"))
+    order = {path: number for number, path in enumerate(names)}
+    pieces, shifts, lines_before = [], [], dict.fromkeys(files, 0)
+    for row in sorted(counted.collect(), key=lambda row: (order[unquote(row.path)], row.start)):
+        name = names[unquote(row.path)]
+        pieces.append(Piece(row.piece, name, row.has_open_quote))
+        shifts.append((row.piece, name, lines_before[name] + 1 - row.first))
+        lines_before[name] += row.lines
+    placed = scan.join(F.broadcast(literal_rows(spark, shifts, LINES[:2].add("shift", BIGINT))), "piece")
+    return placed.withColumn("line_no", F.col("position") + F.col("shift")).select(*LINES.names), pieces
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Spark cuts files anew for every job, by the executors that it has just then. This keeps the first cut."""
+    spark, planned = scan.sparkSession, scan._jdf
+    fixed = spark._jsparkSession.internalCreateDataFrame(planned.queryExecution().toRdd(), planned.schema(), False)
+    return DataFrame(fixed, spark)

@@ -63,7 +63,7 @@ WITH gated_bookings AS (
 ), current_countries AS (
     SELECT * FROM countries QUALIFY row_no = max(row_no) OVER (PARTITION BY country_id)
 ), named_records AS (
-    SELECT *,
+    SELECT * REPLACE (regexp_replace(record_text, '\r$', '') AS record_text),
         try_cast(regexp_extract(file_name, '^(bookings|payments|reviews)-(\d{4}-\d\d-\d\d)\.csv$', 2) AS DATE)
             AS feed_date,
         CASE WHEN feed_date IS NOT NULL THEN split_part(file_name, '-', 1) END AS feed,

@@ -4,17 +4,23 @@ import csv
 import gzip
 import io
 import random
+import re
+from collections import Counter
 from datetime import date
+from itertools import cycle, product
 
 import pytest
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS, PAYMENTS, REVIEWS
 from stayflow.functions.cells import cell_count, parse_cell
+from stayflow.plans.daily import archive_landing
+from stayflow.plans.reconcile import count_raw_records
 from stayflow.schemas import DOUBLE, INT, TIMESTAMP
-from stayflow.sources.feed_files import HEAD_BYTES, SMALLEST_SPLIT_BYTES, read_feed_files
+from stayflow.sinks.archive import find_archives
+from stayflow.sources.feed_files import read_feed_files
 from stayflow.sources.landing import daily_name, find_daily_files
-from stayflow.sources.lines import read_folder_records
+from stayflow.sources.records import MAX_QUOTED_BYTES, UnclosedQuote, read_folder_records
 from tests.builders import INFINITY, NAN, at, csv_record, day, land
 from tests.compare import assert_rows
 
@@ -132,7 +138,7 @@ def random_reviews(seed, count):
 
 @pytest.mark.parametrize("split", ["128m", "1000", "97"])
 def test_quoted_line_feeds_survive_wherever_a_file_is_split(spark, landing, configure, split):
-    configure({SPLIT: split})
+    configure({SPLIT: split, "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     files = {number: random_reviews(number, 60) for number in (1, 2)}
     for number, records in files.items():
         land(landing, REVIEWS, number, *records)
@@ -165,6 +171,7 @@ def test_a_very_long_text_stays_whole(spark, landing, configure):
 def test_a_folder_of_parts_is_one_file_with_one_header(spark, landing, second_part):
     folder = landing / f"{daily_name(PAYMENTS, date(2026, 3, 1))}.gz"
     folder.mkdir()
+    (folder / "_SUCCESS").touch()
     is_cut = '"' in second_part
     for number, content in enumerate(["header\nP1,B1,1,card\n", second_part, 'sh"\n' if is_cut else "\n"]):
         (folder / f"part-{number}.gz").write_bytes(gzip.compress(content.encode()))
@@ -174,7 +181,7 @@ def test_a_folder_of_parts_is_one_file_with_one_header(spark, landing, second_pa
     )
 
 
-@pytest.mark.parametrize("names", [["_SUCCESS"], ["part-0", "more.csv"]], ids=["no parts", "another file"])
+@pytest.mark.parametrize("names", [["_SUCCESS"], ["_SUCCESS", "part-0", "more.csv"]], ids=["none", "another file"])
 def test_a_folder_of_anything_but_parts_is_refused(spark, landing, names):
     folder = landing / daily_name(PAYMENTS, day(1))
     folder.mkdir()
@@ -193,13 +200,66 @@ def test_a_large_file_is_read_by_many_tasks(spark, landing, configure):
 
 def test_a_line_feed_far_into_a_large_file_is_noticed(spark, landing, configure):
     configure({SPLIT: "9000"})
-    plain = [f"P{number},B1,1,card" for number in range(HEAD_BYTES // 10)]
+    plain = [f"P{number},B1,1,card" for number in range(1638)]
     land(landing, PAYMENTS, 1, *plain, 'last,B1,1,"two\nlines"')
     methods = read(spark, PAYMENTS, landing).groupBy("payment_method").count()
     assert_rows(methods, [("card", len(plain)), ("two\nlines", 1)])
 
 
 def test_a_lone_file_within_one_split_is_still_shared_among_the_cores(spark, landing):
-    land(landing, PAYMENTS, 1, *["P1,B1,1," + "x" * 1000] * (2 * SMALLEST_SPLIT_BYTES // 1000))
+    land(landing, PAYMENTS, 1, *["P1,B1,1," + "x" * 1000] * 8388)
     tasks = read(spark, PAYMENTS, landing).select(F.spark_partition_id()).distinct().count()
     assert tasks >= min(2, spark.sparkContext.defaultParallelism)
+
+
+LINE_ENDS = {"LF": ["\n"], "CRLF": ["\r\n"], "CRLF header": ["\r\n", *["\n"] * 9], "LF header": ["\n", *["\r\n"] * 9]}
+
+
+def test_every_mix_of_line_ends_gives_the_same_rows_plain_and_packed(spark, landing, targets, any_split):
+    plain = {"R1,L1,G1,one,4": ("R1", "one", 4.0), 'R2,L1,G1,"a, b","3"': ("R2", "a, b", 3.0), "": None}
+    quoted = {'R3,L1,G1,"a\r\nb\r",2': ("R3", "a\r\nb\r", 2.0), 'R4,L1,G1,"\n\r\n",1': ("R4", "\n\r\n", 1.0)}
+    expected = []
+    for number, (ends, records) in enumerate(product(LINE_ENDS.values(), [plain, quoted | plain]), 1):
+        content = "".join(record + end for record, end in zip(["header", *records], cycle(ends)))
+        (landing / daily_name(REVIEWS, day(number))).write_bytes(content.encode())
+        expected += [(*row, day(number)) for row in records.values() if row]
+    assert_rows(read(spark, REVIEWS, landing).drop("listing_id", "guest_id"), expected)
+    archive_landing(spark, str(landing), targets)
+    assert_rows(read(spark, REVIEWS, targets.archive, suffix=".gz").drop("listing_id", "guest_id"), expected)
+    counted = count_raw_records(spark, find_archives(spark, REVIEWS, targets.archive))
+    assert_rows(counted, Counter(row[-1] for row in expected).items())
+
+
+@pytest.mark.parametrize("later", ["card", '"voucher, partner"'], ids=["to the end", "up to another quote"])
+def test_an_unclosed_quote_fails_its_file_and_only_that(spark, landing, any_split, later):
+    broken = land(landing, PAYMENTS, 1, 'P0,B1,5,"card', *(f"P{number},B1,5,{later}" for number in range(1, 20)))
+    land(landing, PAYMENTS, 2, 'P1,B1,5,"two\nlines"')
+    with pytest.raises(UnclosedQuote) as failure:
+        read(spark, PAYMENTS, landing)
+    assert failure.value.file_names == [broken.name]
+
+
+@pytest.mark.parametrize("split", ["128m", "3m"])
+def test_a_quote_that_closes_megabytes_later_counts_as_unclosed(spark, landing, configure, split):
+    configure({SPLIT: split, "spark.sql.files.minPartitionNum": "1"})
+    land(landing, PAYMENTS, 1, 'P0,B1,5,"card', *["x" * 999] * (MAX_QUOTED_BYTES // 1000 + 1), 'P1,B1,5,7"')
+    with pytest.raises(UnclosedQuote):
+        read(spark, PAYMENTS, landing)
+
+
+def test_rows_stay_the_same_when_the_cluster_changes_size_between_the_scans(spark, landing, configure):
+    records = random_reviews(4, 80)
+    land(landing, REVIEWS, 1, *records)
+    configure({SPLIT: "900"})
+    rows = read(spark, REVIEWS, landing)
+    configure({SPLIT: "1300"})
+    assert_rows(rows.select("review_id"), [(f"R{number}",) for number in range(len(records))])
+
+
+def test_no_text_is_shuffled_unless_a_record_crosses_a_split(spark, landing, capsys):
+    land(landing, REVIEWS, 1, *random_reviews(5, 80))
+    land(landing, PAYMENTS, 1, 'P1,B1,5,"a, b"')
+    read(spark, REVIEWS, landing).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    read(spark, PAYMENTS, landing).explain()
+    assert not re.search("Exchange hashpartitioning|MapInArrow", capsys.readouterr().out)
