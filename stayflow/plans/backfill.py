@@ -1,6 +1,7 @@
 """Loading many feed dates so that a stopped run can simply be started again."""
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,9 @@ from stayflow.feeds import Feed
 from stayflow.functions.dates import delivered_on
 from stayflow.functions.numbers import is_finite
 from stayflow.operators.combine import stack
-from stayflow.plans.load import load_rows
+from stayflow.plans.load import feed_table, load_rows
 from stayflow.sinks.ledger import Ledger
-from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.warehouse import DailyTable, daily_table
+from stayflow.sinks.warehouse import DailyTable
 from stayflow.storage import join
 from stayflow.targets import Targets
 
@@ -47,17 +47,17 @@ def backfill(
     due = sorted(set(days) if rerun else set(days) - ledger.finished().keys())
     if due:
         ledger.reopen(due)
-        quarantine = Quarantine(spark, targets.quarantine, feed)
-        table = table or daily_table(spark, targets, feed)
-        counts = load_rows(rows.where(delivered_on(due)), feed.rules, quarantine, table, due)
+        destination = feed_table(spark, targets, feed)
+        counts = load_rows(rows.where(delivered_on(due)), replace(destination, table=table or destination.table), due)
         ledger.finish({day: count.rows_read for day, count in counts.items()})
     return due
 
 
 def holdings(spark: SparkSession, feed: Feed, targets: Targets) -> DataFrame:
     """What the targets hold per ``feed_date``: the rows of each and, for a feed with money, its finite sum."""
-    quarantined = Quarantine(spark, targets.quarantine, feed).read().select("feed_date")
-    loaded = daily_table(spark, targets, feed).read().withColumn("is_loaded", F.lit(True))
+    destination = feed_table(spark, targets, feed)
+    quarantined = destination.quarantine.read().select("feed_date")
+    loaded = destination.table.read().withColumn("is_loaded", F.lit(True))
     totals = [
         F.count_if(F.isnull("is_loaded")).alias("quarantined_rows"),
         F.count("is_loaded").alias("loaded_rows"),

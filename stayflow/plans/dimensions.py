@@ -1,18 +1,21 @@
 """The dimension folders: querying them beside the facts, and keeping them up to date."""
 
+import re
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.catalog import create_database
-from stayflow.feeds import BOOKINGS, FEEDS, REVIEWS
+from stayflow.feeds import BOOKINGS, FEEDS
 from stayflow.functions.dates import days_between, utc_date
 from stayflow.operators.combine import stack
 from stayflow.operators.profile import profile_cells, to_cells
-from stayflow.schemas import BIGINT, CALENDAR_DAYS, LISTINGS, STRING, columns
+from stayflow.schemas import BIGINT, CALENDAR_DAYS, DIMENSIONS, LISTINGS, STRING, columns
 from stayflow.scratch import materialize
 from stayflow.sinks.csv_files import append_dimension_rows, replace_dimension
 from stayflow.sinks.warehouse import FactTable
-from stayflow.sources.dimensions import declare_dimension_tables, read_dimension_folder
+from stayflow.sources.dimensions import declare_dimension_tables, read_dimension_folder, read_dimension_tables
 from stayflow.sources.literals import literal_rows
 from stayflow.sources.tables import Tables
 from stayflow.storage import Storage
@@ -20,16 +23,21 @@ from stayflow.targets import Targets
 
 
 def query_warehouse(spark: SparkSession, targets: Targets, statement: str) -> DataFrame:
-    """Run Spark SQL on the three fact and seven dimension tables, declaring those that the catalog lacks."""
+    """Run Spark SQL on the three fact and seven dimension tables, declaring those that the catalog lacks.
+
+    For the length of the statement, the dimensions that it names are views that read a large file with many tasks.
+    """
     declare_dimension_tables(spark, targets)
     for feed in FEEDS:
-        spark.catalog.refreshTable(FactTable(spark, targets.warehouse, feed, targets.database).name)
-    earlier = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(create_database(spark, targets.warehouse, targets.database))
-    try:
+        spark.catalog.refreshTable(FactTable(spark, targets, feed).name)
+    named = [d for d in DIMENSIONS if re.search(rf"\b{d.warehouse_table}\b", statement, re.IGNORECASE)]
+    with ExitStack() as restore:
+        for dimension, rows in zip(named, read_dimension_tables(spark, targets, named).values()):
+            rows.toDF(*dimension.warehouse_columns).createTempView(dimension.warehouse_table)
+            restore.callback(spark.catalog.dropTempView, dimension.warehouse_table)
+        restore.callback(spark.catalog.setCurrentDatabase, spark.catalog.currentDatabase())
+        spark.catalog.setCurrentDatabase(create_database(spark, targets.warehouse, targets.database))
         return spark.sql(statement)
-    finally:
-        spark.catalog.setCurrentDatabase(earlier)
 
 
 def describe_dimension_tables(spark: SparkSession, targets: Targets) -> DataFrame:
@@ -37,7 +45,8 @@ def describe_dimension_tables(spark: SparkSession, targets: Targets) -> DataFram
 
     Gives rows, nulls, distinct values and, for text, the total number of code points.
     """
-    tables = declare_dimension_tables(spark, targets)
+    declare_dimension_tables(spark, targets)
+    tables = read_dimension_tables(spark, targets)
     cells = stack(
         to_cells(table.withColumn("table_name", F.lit(name)), ["table_name"]) for name, table in tables.items()
     )
@@ -88,7 +97,7 @@ def listing_rating_refresh(spark: SparkSession, data_dir: str, targets: Targets
     """
     tables = Tables(spark, data_dir)
     ratings = (
-        tables.current(REVIEWS)
+        tables.current_ratings()
         .groupBy("listing_id")
         .agg(F.count("rating").alias("rated_reviews"), F.avg("rating").alias("mean_rating"))
     )

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.feeds import BOOKINGS, PAYMENTS, REVIEWS, Feed
 from stayflow.operators.gate import accepted, rejected
+from stayflow.plans.load import fact_table, load_rows
 from stayflow.sinks.quarantine import AppendQuarantine
-from stayflow.sinks.warehouse import FactTable, facts_folder
 from stayflow.sources.tables import Tables
 from stayflow.storage import join
 from stayflow.targets import Targets
@@ -26,17 +26,14 @@ def append_valid(rows: DataFrame, feed: Feed, targets: Targets | None = None) ->
 
 
 def load_facts(rows: DataFrame, feed: Feed, targets: Targets | None = None) -> DataFrame:
-    """Append to the feed's fact table. Rows that would break a NOT NULL column are quarantined too."""
-    spark = rows.sparkSession
-    targets = targets or Targets.trial(spark)
-    table = FactTable(spark, targets.warehouse, feed, targets.database)
-    fact_quarantine(spark, targets, feed).append(rejected(rows, feed.fact_rules))
-    table.append(accepted(rows, feed.fact_rules))
-    return table.read()
+    """Append the days in ``rows`` to the feed's fact table; one that it holds already is replaced, not doubled.
 
-
-def fact_quarantine(spark: SparkSession, targets: Targets, feed: Feed) -> AppendQuarantine:
-    return AppendQuarantine(spark, facts_folder(targets.quarantine), feed, feed.fact.table)
+    Rows that would break a NOT NULL column are quarantined too.
+    """
+    spark = rows.sparkSession
+    facts = fact_table(spark, targets or Targets.trial(spark), feed)
+    load_rows(rows, facts)
+    return facts.table.declared()
 
 
 def preview(rows: DataFrame, feed: Feed) -> DataFrame:

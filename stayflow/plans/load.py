@@ -1,17 +1,42 @@
 """The step that all day-by-day loads share: rejected rows to the quarantine, then accepted rows to a table."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from stayflow.feeds import Feed
 from stayflow.operators.gate import accepted, delivery_counts, rejected
 from stayflow.operators.rules import Rule
 from stayflow.session import default_settings
 from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.warehouse import DailyTable
+from stayflow.sinks.warehouse import DailyTable, FactTable, FeedTable, facts_folder
+from stayflow.targets import Targets
+
+
+@dataclass(frozen=True)
+class Destination:
+    """A table, the rules that guard it, and the quarantine for the rows that break them."""
+
+    table: DailyTable
+    rules: Sequence[Rule]
+    quarantine: Quarantine
+
+
+DestinationOf = Callable[[SparkSession, Targets, Feed], Destination]
+
+
+def feed_table(spark: SparkSession, targets: Targets, feed: Feed) -> Destination:
+    """The feed's own table, with its derived columns."""
+    return Destination(FeedTable(spark, targets.warehouse, feed), feed.rules, Quarantine(spark, targets.quarantine, feed))
+
+
+def fact_table(spark: SparkSession, targets: Targets, feed: Feed) -> Destination:
+    """The feed's fact table, whose NOT NULL columns refuse further rows."""
+    quarantine = Quarantine(spark, facts_folder(targets.quarantine), feed, feed.fact.table)
+    return Destination(FactTable(spark, targets, feed), feed.fact_rules, quarantine)
 
 
 @dataclass(frozen=True)
@@ -28,7 +53,7 @@ class DeliveryCounts:
 
 @contextmanager
 def parsed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows from CSV for the count and both writes. What a lost executor held is simply parsed again.
+    """Cache rows from CSV for the count and all writes. What a lost executor held is simply parsed again.
 
     Ids and times hardly compress, and trying costs almost as much as the parse, so the cache is left plain.
     """
@@ -51,13 +76,9 @@ def quarantine_rows(
     return counts
 
 
-def load_rows(
-    rows: DataFrame, rules: Sequence[Rule], quarantine: Quarantine, table: DailyTable, days: Iterable[date] = ()
-) -> dict[date, DeliveryCounts]:
-    """Gate ``rows`` and write both sides. If either write fails, so does the load.
-
-    The quarantine goes first because writing it again is always harmless.
-    """
-    counts = quarantine_rows(rows, rules, quarantine, days)
-    table.write(accepted(rows, rules), {day: count.passing_rows for day, count in counts.items()})
+def load_rows(rows: DataFrame, destination: Destination, days: Iterable[date] = ()) -> dict[date, DeliveryCounts]:
+    """Gate ``rows`` and write both sides. If either write fails, so does the load."""
+    counts = quarantine_rows(rows, destination.rules, destination.quarantine, days)
+    sizes = {day: count.passing_rows for day, count in counts.items()}
+    destination.table.write(accepted(rows, destination.rules), sizes)
     return counts

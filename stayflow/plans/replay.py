@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayflow.feeds import Feed
 from stayflow.operators.gate import accepted
 from stayflow.sinks.archive import SUFFIX, find_archives
-from stayflow.sinks.warehouse import FactTable, as_facts, facts_folder, replace_table
+from stayflow.sinks.warehouse import FactTable
 from stayflow.sources.feed_files import read_feed_files
 from stayflow.targets import Targets
 
@@ -18,7 +18,4 @@ def replay_archive(spark: SparkSession, feed: Feed, targets: Targets) -> DataFra
     """
     rows = accepted(read_feed_files(spark, feed, find_archives(spark, feed, targets.archive)), feed.fact_rules)
     origin = F.concat(F.lit(f"{feed.name}-"), F.col("feed_date").cast("string"), F.lit(f".csv{SUFFIX}"))
-    facts = as_facts(rows.withColumn("archiveName", origin), feed, "archiveName")
-    rebuilt = replace_table(facts, facts_folder(targets.warehouse), feed.fact.table)
-    spark.catalog.refreshTable(FactTable(spark, targets.warehouse, feed, targets.database).name)
-    return rebuilt
+    return FactTable(spark, targets, feed).replace(rows.withColumn("archiveName", origin), "archiveName")

@@ -7,32 +7,35 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from stayflow.catalog import create_database, create_table
 from stayflow.feeds import Feed
-from stayflow.scratch import new_folder
+from stayflow.functions.dates import delivered_on
+from stayflow.schemas import DATE
+from stayflow.scratch import materialize, new_folder
 from stayflow.sinks.by_day import replace_days
 from stayflow.sources.literals import no_rows
 from stayflow.storage import Storage, join
-from stayflow.targets import Connector, Targets
+from stayflow.targets import Targets
 
 
 class DailyTable(Protocol):
-    """A table that takes a feed's rows by feed date."""
+    """A table that takes a feed's rows by feed date. A day that is loaded again takes its own earlier place."""
 
     def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
         """Store the rows of the given feed dates; each size is an upper bound that is zero for no rows."""
 
+    def prepare(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Accepted rows as the table would store them, followed by the ``extra`` columns."""
+
     def read(self) -> DataFrame:
-        """All stored rows, with their ``feed_date``."""
+        """All stored rows, with their ``feed_date`` last."""
 
 
 @dataclass(frozen=True)
 class FeedTable:
-    """A feed's transformed rows in ``root/FEED``, as Parquet partitioned by ``feed_date``.
-
-    A new day is appended. A day that is loaded again takes its own earlier place, so reruns double nothing.
-    """
+    """A feed's transformed rows in ``root/FEED``, as Parquet partitioned by ``feed_date``."""
 
     spark: SparkSession
     root: str
@@ -43,70 +46,79 @@ class FeedTable:
         return join(self.root, self.feed.name)
 
     def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
-        replace_days(self.feed.transform(rows), day_sizes, self.folder)
-
-    def read(self) -> DataFrame:
-        Storage(self.spark).make_folder(self.folder)
-        schema = self.feed.transform(no_rows(self.spark, self.feed.row_schema)).schema
-        stored = [name for name in schema.names if name != "feed_date"]
-        return self.spark.read.schema(schema).parquet(self.folder).select(*stored, "feed_date")
-
-
-@dataclass(frozen=True)
-class ConnectorTable:
-    """A feed's transformed rows behind a connector. It can only append: a day loaded twice is there twice."""
-
-    spark: SparkSession
-    connector: Connector
-    feed: Feed
+        replace_days(self.prepare(rows), day_sizes, self.folder)
 
-    def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
-        writer = self.feed.transform(rows).write.mode("append").format(self.connector.source)
-        writer.options(**self.connector.options_for(self.feed.name)).save()
+    def prepare(self, rows: DataFrame, *extra: str) -> DataFrame:
+        transformed, last = self.feed.transform(rows), ("feed_date", *extra)
+        return transformed.select(*(name for name in transformed.columns if name not in last), *last)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.format(self.connector.source)
-        return reader.options(**self.connector.options_for(self.feed.name)).load()
+        Storage(self.spark).make_folder(self.folder)
+        return self.spark.read.schema(self.prepare(no_rows(self.spark, self.feed.row_schema)).schema).parquet(self.folder)
 
 
-def daily_table(spark: SparkSession, targets: Targets, feed: Feed) -> DailyTable:
-    """The table into which the feed's landed files are loaded."""
-    if targets.connector:
-        return ConnectorTable(spark, targets.connector, feed)
-    return FeedTable(spark, targets.warehouse, feed)
+class FactTable:
+    """A feed's fact table in the catalog, created in the warehouse's ``facts`` folder if it is absent.
 
+    Its files lie in a folder per feed date, but the catalog shows the declared columns only. With a connector, every
+    row that is new to the table is also appended there first. A connector cannot take rows back.
+    """
 
-class FactTable:
-    """A feed's fact table in the catalog, created at ``root/facts/TABLE`` if it is absent."""
+    def __init__(self, spark: SparkSession, targets: Targets, feed: Feed):
+        self.spark, self.feed, self._connector = spark, feed, targets.connector
+        self.name = f"{create_database(spark, targets.warehouse, targets.database)}.{feed.fact.table}"
+        self._root = facts_folder(targets.warehouse)
+        self._folder = join(self._root, feed.fact.table)
+        create_table(spark, self.name, feed.fact.schema, self._folder, "parquet", recursiveFileLookup="true")
 
-    def __init__(self, spark: SparkSession, root: str, feed: Feed, database: str | None = None):
-        self.spark = spark
-        self.feed = feed
-        self.name = f"{create_database(spark, root, database)}.{feed.fact.table}"
-        create_table(spark, self.name, feed.fact.schema, join(facts_folder(root), feed.fact.table), "parquet")
+    def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
+        facts = self.prepare(rows)
+        if self._connector:
+            facts = materialize(facts)
+            self._forward(facts.exceptAll(self.read().where(delivered_on(day_sizes))))
+        replace_days(facts, day_sizes, self._folder)
+        self.spark.catalog.refreshTable(self.name)
 
     def append(self, rows: DataFrame) -> None:
-        as_facts(rows, self.feed).write.insertInto(self.name)
+        """Add rows that belong to no delivery, all or none of them. Loading a day again leaves them alone."""
+        facts = self.prepare(rows).withColumn("feed_date", F.lit(None).cast(DATE))
+        if self._connector:
+            self._forward(facts)
+        facts.write.mode("append").partitionBy("feed_date").parquet(self._folder)
+        self.spark.catalog.refreshTable(self.name)
+
+    def replace(self, rows: DataFrame, *extra: str) -> DataFrame:
+        """Make ``rows`` the whole content, stored with some undeclared ``extra`` columns, and return it."""
+        stored = replace_table(self.prepare(rows, *extra), self._root, self.feed.fact.table, "feed_date")
+        self.spark.catalog.refreshTable(self.name)
+        return stored.drop("feed_date")
+
+    def prepare(self, rows: DataFrame, *extra: str) -> DataFrame:
+        pairs = zip(self.feed.schema.names, self.feed.fact.schema)
+        renamed = [F.col(cell).cast(column.dataType).alias(column.name) for cell, column in pairs]
+        return self.feed.fact_transform(rows).select(*renamed, "feed_date", *extra)
 
     def read(self) -> DataFrame:
+        schema = StructType([*self.feed.fact.schema, StructField("feed_date", DATE)])
+        return self.spark.read.schema(schema).parquet(self._folder)
+
+    def declared(self) -> DataFrame:
+        """The table as SQL sees it."""
         return self.spark.table(self.name)
 
+    def _forward(self, facts: DataFrame) -> None:
+        writer = facts.drop("feed_date").write.mode("append").format(self._connector.source)
+        writer.options(**self._connector.options_for(self.feed.name, self.feed.fact.table)).save()
+
 
 def facts_folder(root: str) -> str:
     return join(root, "facts")
 
 
-def as_facts(rows: DataFrame, feed: Feed, *extra: str) -> DataFrame:
-    """Accepted rows under the fact table's column names and types, followed by the ``extra`` columns."""
-    pairs = zip(feed.schema.names, feed.fact.schema)
-    renamed = [F.col(cell).cast(column.dataType).alias(column.name) for cell, column in pairs]
-    return feed.fact_transform(rows).select(*renamed, *extra)
-
-
-def replace_table(rows: DataFrame, root: str, name: str) -> DataFrame:
+def replace_table(rows: DataFrame, root: str, name: str, *partition_by: str) -> DataFrame:
     """Make ``rows`` the Parquet table ``root/name`` and return it. A failed write leaves the earlier one."""
     spark = rows.sparkSession
     staged = join(new_folder(spark, "_staging", root), name)
-    rows.write.parquet(staged)
+    (rows.hint("rebalance", *partition_by) if partition_by else rows).write.partitionBy(*partition_by).parquet(staged)
     Storage(spark).publish(root, {name: staged})
     return spark.read.schema(rows.schema).parquet(join(root, name))

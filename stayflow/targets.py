@@ -15,18 +15,18 @@ FOLDERS = ("warehouse", "quarantine", "archive", "retired", "state")
 class Connector:
     """A warehouse behind a Spark data source, such as ``jdbc`` or ``bigquery``.
 
-    In the value of an option, ``{feed}`` stands for the feed's name, which gives each feed a table of its own.
+    In the value of an option, ``{table}`` stands for the fact table's name and ``{feed}`` for the feed's.
     """
 
     source: str
     options: Mapping[str, str] = field(repr=False)
 
     def __post_init__(self):
-        if not any("{feed}" in str(value) for value in self.options.values()):
-            raise ValueError("one of the connector's options must name the table with {feed}")
+        if not any(name in str(value) for value in self.options.values() for name in ("{table}", "{feed}")):
+            raise ValueError("one of the connector's options must name the table with {table} or {feed}")
 
-    def options_for(self, feed_name: str) -> dict[str, str]:
-        return {name: str(value).replace("{feed}", feed_name) for name, value in self.options.items()}
+    def options_for(self, feed: str, table: str) -> dict[str, str]:
+        return {key: str(value).replace("{feed}", feed).replace("{table}", table) for key, value in self.options.items()}
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class Targets:
     """Folders on storage that all executors share.
 
     ``retired`` takes landed files once they are archived and must be on the landing folder's file system.
-    ``state`` holds what jobs remember between runs. ``database`` is the catalog name for the fact tables. With a
-    ``connector``, landed files are loaded through it instead of into the ``warehouse`` folder.
+    ``state`` holds what jobs remember between runs. ``database`` is the catalog name for the fact tables. A
+    ``connector`` gets every row that enters a fact table.
     """
 
     warehouse: str

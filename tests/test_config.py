@@ -38,7 +38,7 @@ def test_a_connector_gives_each_feed_its_table_and_hides_its_options(parse):
     # The password is made up for this test.
     config = parse('[connector]\nsource = "jdbc"\noptions = { dbtable = "dw.{feed}", password = "not-a-real-one" }')
     targets = config.targets(root="/data")
-    assert targets.connector.options_for("reviews")["dbtable"] == "dw.reviews"
+    assert targets.connector.options_for("reviews", "Reviews")["dbtable"] == "dw.reviews"
     assert "not-a-real-one" not in repr(targets)
 
 

@@ -5,11 +5,10 @@ import pytest
 
 from stayflow.feeds import BOOKINGS, PAYMENTS, REVIEWS
 from stayflow.plans.backfill import backfill, backfill_ledger, delivery_days, holdings
-from stayflow.plans.history import append_valid, fact_quarantine, load_facts
-from stayflow.plans.load import load_rows
+from stayflow.plans.history import append_valid, load_facts
+from stayflow.plans.load import fact_table, load_rows
 from stayflow.quality.quarantine import quarantine_history
 from stayflow.sinks.quarantine import AppendQuarantine, Quarantine
-from stayflow.sinks.warehouse import ConnectorTable
 from stayflow.targets import Connector
 from tests.builders import INFINITY, booking, day, frame, payment, read_csv_folder, review
 from tests.compare import assert_rows
@@ -37,20 +36,19 @@ def test_an_append_keeps_what_the_table_holds(spark, targets):
 
 def test_any_data_source_can_be_the_warehouse(spark, targets):
     connector = Connector("csv", {"header": "true", "path": targets.warehouse + "/{feed}"})
-    target = ConnectorTable(spark, connector, PAYMENTS)
     rows = frame(spark, "payments", [payment(), payment(None)])
-    counts = load_rows(rows, PAYMENTS.rules, Quarantine(spark, targets.quarantine, PAYMENTS), target)
-    assert [row["payment_id"] for row in read_csv_folder(Path(targets.warehouse, "payments"))] == ["P1"]
+    counts = load_rows(rows, fact_table(spark, replace(targets, connector=connector), PAYMENTS))
+    assert [row["paymentId"] for row in read_csv_folder(Path(targets.warehouse, "payments"))] == ["P1"]
     assert (counts[day(1)].rows_read, counts[day(1)].invalid_rows) == (2, 1)
 
 
-def test_fact_tables_are_created_once_and_answer_sql(spark, targets):
+def test_fact_tables_are_created_once_and_hold_each_day_once(spark, targets):
     targets = replace(targets, database="rentals")
-    rows = frame(spark, "bookings", [booking(no_of_guests=0), booking("B2", no_of_guests=None)])
-    for _ in range(2):
-        load_facts(rows, BOOKINGS, targets)
+    rows = [booking(no_of_guests=0), booking("B2", no_of_guests=None)]
+    for number in (1, 2, 2):
+        load_facts(frame(spark, "bookings", [row | {"feed_date": day(number)} for row in rows]), BOOKINGS, targets)
     assert_rows(spark.sql("SELECT bookingId, typeof(noOfGuests) FROM rentals.Booking"), [("B1", "bigint")] * 2)
-    refused = fact_quarantine(spark, targets, BOOKINGS).read()
+    refused = fact_table(spark, targets, BOOKINGS).quarantine.read()
     assert_rows(refused.select("booking_id", "failure_reasons"), [("B2", "not_null_constraint")] * 2)
 
 
