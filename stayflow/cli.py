@@ -30,6 +30,7 @@ ARGUMENTS = {
     "feeds": ("--feeds", {"nargs": "+", "help": "default: all that are configured"}),
     "days": ("--days", {"type": date.fromisoformat, "nargs": "+", "help": "YYYY-MM-DD; default: all"}),
     "rerun": ("--rerun", {"action": "store_true", "help": "load finished dates again"}),
+    "feed_tables": ("--feed-tables", {"action": "store_true", "help": "check the feeds' own tables instead"}),
     "end_waits": ("--end-waits", {"action": "store_true", "help": "report waiting bookings as unpaid"}),
     **{feed.name: (feed.name, {"help": f"the folder in which {feed.name} arrive as Parquet"}) for feed in FEEDS},
 }

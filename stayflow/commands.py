@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayflow.feeds import BOOKINGS, PAYMENTS, Feed
 from stayflow.functions.dates import delivered_on
-from stayflow.plans import backfill, daily, dimensions, history, merges, refresh, replay
+from stayflow.plans import backfill, daily, dimensions, facts, history, merges, refresh, replay
+from stayflow.plans.load import fact_table, feed_table
 from stayflow.plans.reconcile import reconcile as reconcile_targets
+from stayflow.plans.release import release_quarantine
 from stayflow.quality.landing import check_headers, malformed_records
 from stayflow.queries import QUERIES
 from stayflow.schemas import CALENDAR_DAYS, LISTINGS
-from stayflow.sources.lines import read_folder_records
+from stayflow.sources.records import read_folder_records
 from stayflow.sources.tables import Tables
 from stayflow.storage import join
 from stayflow.streaming.city_totals import update_city_totals
@@ -41,10 +43,20 @@ def load(spark: SparkSession, feed: Feed, source: str, days: Days, targets: Targ
 
 
 def run(spark: SparkSession, landing: str, feeds: list[Feed], days: Days, targets: Targets) -> DataFrame:
-    """Load, archive and retire the landed files of all feeds."""
+    """Load the landed files of all feeds into their own and the fact tables, then archive and retire them."""
     return daily.run_feeds(spark, landing, targets, feeds, days)
 
 
+def reload(spark: SparkSession, landing: str, feeds: list[Feed], targets: Targets) -> DataFrame:
+    """Run the landed files, and report for every archived day whether it was replaced and what it now holds."""
+    return facts.reload_corrections(spark, landing, targets, feeds)
+
+
+def release(spark: SparkSession, feeds: list[Feed], targets: Targets) -> DataFrame:
+    """Load the rows that have been repaired in the fact tables' quarantine."""
+    return release_quarantine(spark, targets, feeds)
+
+
 def ingest(spark: SparkSession, landing: str, feeds: list[Feed], targets: Targets) -> None:
     """Load, archive and retire each newly landed file exactly once."""
     ingest_landing(spark, landing, targets, feeds)
@@ -55,9 +67,9 @@ def archive(spark: SparkSession, landing: str, feeds: list[Feed], targets: Targe
     daily.archive_landing(spark, landing, targets, feeds)
 
 
-def reconcile(spark: SparkSession, feeds: list[Feed], days: Days, targets: Targets) -> DataFrame:
-    """Compare the warehouse and the quarantine with what the archived files say they should hold."""
-    return reconcile_targets(spark, targets, feeds, days)
+def reconcile(spark: SparkSession, feeds: list[Feed], days: Days, feed_tables: bool, targets: Targets) -> DataFrame:
+    """Compare the fact tables and their quarantine with what the archived files say they should hold."""
+    return reconcile_targets(spark, targets, feeds, days, feed_table if feed_tables else fact_table)
 
 
 def rebuild(spark: SparkSession, feed: Feed, targets: Targets) -> DataFrame:
@@ -151,6 +163,8 @@ COMMANDS = (
     malformed,
     load,
     run,
+    reload,
+    release,
     ingest,
     archive,
     reconcile,

@@ -1,62 +1,144 @@
-"""Proof that the warehouse and the quarantine hold what the archived files say they should."""
+"""Checking that a table and its quarantine hold what the archived files say they should."""
 
-from collections.abc import Collection, Sequence
+import csv
+import gzip
+import io
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from datetime import date
+from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.feeds import FEEDS, Feed
 from stayflow.functions.dates import delivered_on
 from stayflow.operators.combine import stack
-from stayflow.operators.gate import accepted, rejected
+from stayflow.operators.rules import breaks_any
+from stayflow.plans.load import Destination, DestinationOf, fact_table
+from stayflow.schemas import BIGINT, DATE, columns
+from stayflow.session import side_by_side
 from stayflow.sinks.archive import find_archives
-from stayflow.sinks.quarantine import Quarantine
-from stayflow.sinks.warehouse import daily_table
 from stayflow.sources.feed_files import read_feed_files
+from stayflow.sources.landing import DailyFile
+from stayflow.sources.literals import literal_rows
 from stayflow.targets import Targets
+from stayflow.tasks import ship_package
 
 
 def reconcile(
-    spark: SparkSession, targets: Targets, feeds: Sequence[Feed] = FEEDS, days: Collection[date] | None = None
+    spark: SparkSession,
+    targets: Targets,
+    feeds: Sequence[Feed] = FEEDS,
+    days: Collection[date] | None = None,
+    of: DestinationOf = fact_table,
 ) -> DataFrame:
     """Gate the archives once more and compare the outcome with what is stored. Nothing is changed.
 
-    One row per ``feed``, ``feed_date`` and ``target`` (warehouse or quarantine) that should or does hold rows,
-    with ``expected_rows``, ``found_rows`` and a ``status``: ok, rows_missing, rows_surplus or values_differ.
+    One row per ``feed``, ``feed_date`` and ``target`` that should or does hold rows, with ``expected_rows``,
+    ``found_rows`` and a ``status``: ok, rows_missing, rows_surplus or values_differ. The targets are the warehouse,
+    the quarantine and the reader. The last holds the rows that the loads' own CSV reader finds against a count of the
+    raw records by another parser, so that a fault of that reader cannot vouch for itself.
 
-    Rows are compared by the sum of their hashes, so only a few numbers per day leave each task.
+    Rows are compared by the sum of their hashes, so no text is shuffled.
     """
-    tallies = []
-    for feed in feeds:
-        delivered = read_feed_files(spark, feed, find_archives(spark, feed, targets.archive, days))
-        sides = {
-            "warehouse": (feed.transform(accepted(delivered, feed.rules)), daily_table(spark, targets, feed)),
-            "quarantine": (rejected(delivered, feed.rules), Quarantine(spark, targets.quarantine, feed)),
-        }
-        for target, (expected, table) in sides.items():
-            found = table.read() if days is None else table.read().where(delivered_on(days))
-            both = stack([_hashes(expected, expected.columns, "expected"), _hashes(found, expected.columns, "found")])
-            tallies.append(both.select(F.lit(feed.name).alias("feed"), F.lit(target).alias("target"), "*"))
 
+    def tally(feed: Feed) -> DataFrame:
+        destination, files = of(spark, targets, feed), find_archives(spark, feed, targets.archive, days)
+        stored = {"warehouse": destination.table.read(), "quarantine": destination.quarantine.read()}
+        found = stack(
+            _tally(rows, F.lit(target), "found", F.lit(1), _hash(rows.drop("failure_reasons").columns))
+            for target, rows in stored.items()
+        )
+        sides = [
+            _delivered(read_feed_files(spark, feed, files), destination),
+            _tally(count_raw_records(spark, files), F.lit("reader"), "expected", F.col("records"), F.lit(0)),
+            found if days is None else found.where(delivered_on(days)),
+        ]
+        return stack(sides).withColumn("feed", F.lit(feed.name))
+
+    def total(side: str, amount: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(F.col("side") == side, amount)))
+
+    rows, checksum = F.col("rows"), F.col("hash").cast("decimal(19,0)") * F.col("rows").cast("decimal(15,0)")
     status = (
-        F.when(F.count("found") < F.count("expected"), "rows_missing")
-        .when(F.count("found") > F.count("expected"), "rows_surplus")
-        .when(_checksum("found") != _checksum("expected"), "values_differ")
+        F.when(total("found", rows) < total("expected", rows), "rows_missing")
+        .when(total("found", rows) > total("expected", rows), "rows_surplus")
+        .when(total("found", checksum) != total("expected", checksum), "values_differ")
         .otherwise("ok")
     )
-    return (
-        stack(tallies)
-        .groupBy("feed", "feed_date", "target")
-        .agg(F.count("expected").alias("expected_rows"), F.count("found").alias("found_rows"), status.alias("status"))
+    counts = [total(side, rows).alias(f"{side}_rows") for side in ("expected", "found")]
+    tallies = stack(side_by_side(spark, tally, feeds))
+    return tallies.groupBy("feed", "feed_date", "target").agg(*counts, status.alias("status"))
+
+
+def count_raw_records(spark: SparkSession, archives: Sequence[DailyFile]) -> DataFrame:
+    """The data ``records`` of each archive that has any, by ``feed_date``, according to Python's ``csv`` module.
+
+    Every member is counted twice, as if it began outside and inside quotes, so that members can be counted apart.
+    """
+    ship_package(spark)
+    paths, counts = [path for archive in archives for path in archive.paths], defaultdict(int)
+    if paths:
+        members = spark.read.format("binaryFile").load(paths).select("path", "content")
+        schema = "path string, starts_quoted boolean, first long, later long, ends_quoted boolean"
+        cases = {(row.path, row.starts_quoted): row for row in members.mapInArrow(_count_members, schema).collect()}
+    for archive in archives:
+        is_quoted = False
+        for number, path in enumerate(archive.paths):
+            member = cases[path, is_quoted]
+            counts[archive.feed_date] += member.later + (member.first if number and not is_quoted else 0)
+            is_quoted = member.ends_quoted
+    return literal_rows(spark, [row for row in counts.items() if row[1]], columns(feed_date=DATE, records=BIGINT))
+
+
+def _count_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)
+    for member in (row for batch in batches for row in batch.to_pylist()):
+        for starts_quoted in (False, True):
+            # A last line of just a comma comes back as two empty cells unless a quote is still open.
+            lines = chain(['"\n'] * starts_quoted, _plain_lines(member["content"]), [","])
+            first, later, last = None, 0, None
+            for last in csv.reader(lines):
+                first, later = (int(bool(last)), 0) if first is None else (first, later + bool(last))
+            ends_quoted = last != ["", ""]
+            counts = {"first": first if later or ends_quoted else 0, "later": max(later - (not ends_quoted), 0)}
+            case = {"path": member["path"], "starts_quoted": starts_quoted, **counts, "ends_quoted": ends_quoted}
+            yield pa.RecordBatch.from_pylist([case])
+
+
+def _plain_lines(member: bytes) -> Iterable[str]:
+    """The ``csv`` module would take any carriage return for a line end."""
+    with io.TextIOWrapper(gzip.open(io.BytesIO(member)), "utf-8-sig", "replace", newline="\n") as lines:
+        yield from (line.removesuffix("\n").removesuffix("\r").replace("\r", " ") + "\n" for line in lines)
+
+
+def _delivered(rows: DataFrame, destination: Destination) -> DataFrame:
+    """From one parse: what the table and the quarantine should hold, and how many rows the reader found."""
+    marks = {"is_refused": breaks_any(destination.rules), "as_delivered": _hash(rows.columns)}
+    prepared = destination.table.prepare(rows.withColumns(marks), *marks)
+    as_stored = _hash(prepared.drop(*marks).columns).alias("as_stored")
+    distinct = prepared.groupBy("feed_date", *marks, as_stored).count()
+    is_refused, copies = F.col("is_refused"), F.col("count")
+    expected = _entry(
+        F.when(is_refused, "quarantine").otherwise("warehouse"),
+        "expected",
+        F.when(is_refused, copies).otherwise(1),
+        F.when(is_refused, F.col("as_delivered")).otherwise(F.col("as_stored")),
     )
+    return distinct.select("feed_date", F.inline(F.array(expected, _entry(F.lit("reader"), "found", copies, F.lit(0)))))
+
+
+def _entry(target: Column, side: str, rows: Column, row_hash: Column) -> Column:
+    figures = rows.cast(BIGINT).alias("rows"), row_hash.cast(BIGINT).alias("hash")
+    return F.struct(target.alias("target"), F.lit(side).alias("side"), *figures)
 
 
-def _hashes(rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-    """Hashing JSON tells which column a null is in, and does not mind if a warehouse widens integers."""
-    as_json = F.to_json(F.struct(*columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"})
-    return rows.select("feed_date", F.xxhash64(as_json).alias(name))
+def _tally(rows: DataFrame, *entry: Column | str) -> DataFrame:
+    return rows.select("feed_date", _entry(*entry).alias("entry")).select("feed_date", "entry.*")
 
 
-def _checksum(hashes: str) -> Column:
-    return F.sum(F.col(hashes).cast("decimal(38,0)"))
+def _hash(names: Sequence[str]) -> Column:
+    """Hashing JSON tells which column a null is in."""
+    return F.xxhash64(F.to_json(F.struct(*names), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timeZone": "UTC"}))

@@ -1,21 +1,26 @@
 """Keeping the stored tables, which audits, reports and models read, in step with the files."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Iterable, Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayflow.feeds import FEEDS, Feed
-from stayflow.schemas import DIMENSIONS
+from stayflow.operators.combine import stack
+from stayflow.schemas import BIGINT, DIMENSIONS, STRING, Dimension
+from stayflow.session import side_by_side
 from stayflow.sinks.archive import find_archives
 from stayflow.sinks.by_day import replace_days
 from stayflow.sinks.ledger import Ledger
 from stayflow.sinks.warehouse import replace_table
-from stayflow.sources.dimensions import read_numbered_rows
+from stayflow.sources.dimensions import dimension_files, read_numbered_rows
 from stayflow.sources.feed_files import read_feed_files
-from stayflow.sources.lines import read_folder_records
-from stayflow.sources.tables import LANDING_RECORDS, stored_name
-from stayflow.storage import Storage, join
+from stayflow.sources.records import read_folder_records
+from stayflow.sources.tables import LANDING_RECORDS, Tables, stored_name
+from stayflow.storage import Entry, Storage, join
 from stayflow.targets import Targets
 
 
@@ -24,16 +29,15 @@ def refresh_tables(
 ) -> None:
     """Bring every table in ``data_dir`` up to date, creating those that are absent.
 
-    The feeds' histories grow from the archive. The dimensions and the waiting records are copied afresh from
-    their folders.
+    The feeds' histories grow from the archive, dimensions whose files have changed are rebuilt, and the records
+    that wait in the landing folder are copied afresh.
     """
-    for feed in feeds:
-        extend_history(spark, feed, targets.archive, data_dir)
-    for dimension in DIMENSIONS:
-        folder = join(targets.dimensions, dimension.name)
-        Storage(spark).make_folder(folder)
-        replace_table(read_numbered_rows(spark, dimension, folder), data_dir, stored_name(dimension.name))
-    replace_table(read_folder_records(spark, landing), data_dir, stored_name(LANDING_RECORDS))
+    jobs = [
+        *(partial(extend_history, spark, feed, targets.archive, data_dir) for feed in feeds),
+        *(partial(rebuild_dimension, spark, dimension, targets.dimensions, data_dir) for dimension in DIMENSIONS),
+        lambda: replace_table(read_folder_records(spark, landing), data_dir, stored_name(LANDING_RECORDS)),
+    ]
+    side_by_side(spark, lambda job: job(), jobs)
 
 
 def extend_history(spark: SparkSession, feed: Feed, archive: str, data_dir: str) -> list[date]:
@@ -42,10 +46,52 @@ def extend_history(spark: SparkSession, feed: Feed, archive: str, data_dir: str)
     if any(not name.startswith(("feed_date=", "_", ".")) for name in storage.names(folder)):
         raise ValueError(f"{folder} is not partitioned by feed_date, so days cannot be added to it")
     files = {file.feed_date: file for file in find_archives(spark, feed, archive)}
+    marks = {day: _identity(file.parts) for day, file in files.items()}
     ledger = Ledger(spark, join(folder, "_ledger"))
-    due = [files[day] for day in ledger.outdated({day: file.modified for day, file in files.items()})]
+    due = ledger.outdated(marks)
     # A packed row takes more than a byte, so the sizes of the files can stand in for a count of their rows.
-    replace_days(read_feed_files(spark, feed, due), {file.feed_date: file.size for file in due}, folder)
+    replace_days(read_feed_files(spark, feed, [files[day] for day in due]), {day: files[day].size for day in due}, folder)
     if due:
-        ledger.finish({file.feed_date: file.modified for file in due})
-    return [file.feed_date for file in due]
+        ledger.finish({day: marks[day] for day in due})
+    return due
+
+
+def rebuild_dimension(spark: SparkSession, dimension: Dimension, root: str, data_dir: str) -> bool:
+    """Number and store the rows of the dimension's folder in ``root``, unless its files are those of the last time."""
+    storage, folder, name = Storage(spark), join(root, dimension.name), stored_name(dimension.name)
+    parts = (part for parts in dimension_files(spark, folder).values() for part in parts)
+    marker = join(data_dir, name, f"_built-from-{_identity(parts)}")
+    if storage.exists(marker):
+        return False
+    replace_table(read_numbered_rows(spark, dimension, folder), data_dir, name)
+    storage.make_marker(marker)
+    return True
+
+
+def describe_stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A line for every row of the feeds' histories and the dimensions, by which two refreshes can be compared.
+
+    It has the row's ``feed_date`` or ``row_no``, its id as text, how many of its cells are null, the total length of
+    its texts, and for a feed its price, amount or rating.
+    """
+
+    def describe(table: Feed | Dimension, rows: DataFrame) -> DataFrame:
+        lengths = (F.zeroifnull(F.length(field.name)) for field in table.schema if field.dataType == STRING)
+        return rows.withColumns(
+            {
+                "table_name": F.lit(table.name),
+                "record_id": F.col(table.key).cast(STRING),
+                "null_cells": sum(F.isnull(name).cast("int") for name in table.schema.names),
+                "text_length": sum(lengths, F.lit(0).cast(BIGINT)),
+            }
+        ).drop(*table.schema.names)
+
+    tables = Tables(spark, data_dir)
+    histories = [describe(feed, tables.delivered(feed).withColumn("measure", F.col(feed.measure))) for feed in FEEDS]
+    lines = stack([*histories, *(describe(dimension, tables.dimension_rows(dimension)) for dimension in DIMENSIONS)])
+    return lines.select("table_name", "feed_date", "row_no", "record_id", "null_cells", "text_length", "measure")
+
+
+def _identity(files: Iterable[Entry]) -> int:
+    """Changes whenever a file is added, taken away or written again, even at the same size."""
+    return int.from_bytes(hashlib.sha256(repr([(f.path, f.size, f.modified) for f in files]).encode()).digest()[:8])

@@ -3,7 +3,9 @@
 Tables differ in their rules, so each has a quarantine folder of its own: ``root/TABLE``.
 """
 
+import re
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +13,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stayflow.feeds import Feed
+from stayflow.functions.cells import DATE_FORMAT
 from stayflow.schemas import STRING
 from stayflow.sinks.by_day import replace_days
 from stayflow.sinks.csv_files import LOSSLESS_CSV, read_lossless_csv
+from stayflow.sources.feed_files import read_typed_rows
+from stayflow.sources.landing import parts_of
 from stayflow.sources.lines import scanned_file_name
-from stayflow.storage import join, new_run_id
+from stayflow.storage import Storage, join, new_run_id
 
 REASONS = StructField("failure_reasons", STRING)
 
+# On a plain disk Hadoop keeps a checksum beside each file, which would make an edited file unreadable.
+EDITABLE = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 class Quarantine:
     """The quarantine of a table that is loaded day by day: one ``FEED-invalid-YYYY-MM-DD.csv`` per day.
@@ -36,7 +44,7 @@ class Quarantine:
 
     def write(self, rows: DataFrame, day_sizes: Mapping[date, int]) -> None:
         """Replace the quarantine of each given day. A day without invalid rows ends up with none."""
-        replace_days(rows, day_sizes, self.folder, self.name_of, "csv", **LOSSLESS_CSV)
+        replace_days(rows, day_sizes, self.folder, self.name_of, "csv", **LOSSLESS_CSV, **EDITABLE)
 
     def read(self) -> DataFrame:
         """All quarantined rows exactly as they were written, with ``feed_date`` and ``failure_reasons``."""
@@ -44,6 +52,27 @@ class Quarantine:
         feed_date = F.substring(scanned_file_name(), -len("YYYY-MM-DD.csv"), len("YYYY-MM-DD")).cast("date")
         return rows.select(*self.feed.schema.names, feed_date.alias("feed_date"), REASONS.name)
 
+    def days(self) -> list[date]:
+        """The days that have a quarantine. Files of other names, such as an editor's backups, are not ours."""
+        days = []
+        for name in Storage(self.spark).names(self.folder):
+            if match := re.fullmatch(rf"{re.escape(self.feed.name)}-invalid-({DATE_FORMAT})\.csv", name):
+                with suppress(ValueError):
+                    days.append(date.fromisoformat(match[1]))
+        return days
+
+    def read_edited(self) -> DataFrame:
+        """The rows after people have worked on them, read as daily files are, with ``file_name`` and ``record_no``.
+
+        A day may have become a single file. In a folder, every part has its own header.
+        """
+        storage, files = Storage(self.spark), {}
+        for entry in (storage.entry(join(self.folder, self.name_of(day))) for day in self.days()):
+            for part in parts_of(storage, entry):
+                files[join(entry.name, part.name) if entry.is_folder else entry.name] = [part.path]
+        feed_date = F.substring("file_name", len(f"{self.feed.name}-invalid-") + 1, len("YYYY-MM-DD")).cast("date")
+        return read_typed_rows(self.spark, files, self.feed.schema).withColumn("feed_date", feed_date)
+
 
 class AppendQuarantine:
     """The quarantine of a table that is only ever appended to: one ``FEED-invalid-RUN.csv`` per load."""

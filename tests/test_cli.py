@@ -42,7 +42,10 @@ def test_a_working_day_from_landing_to_report(stayflow, landing, tmp_path):
     report = stayflow("run", landing, "--config", config).drop("archive_name")
     assert_rows(report, [("bookings", day(1), 3, 2, 1), ("payments", day(1), 1, 0, 1)])
     assert names_in(landing) == []
-    assert_rows(stayflow("reconcile", "--config", config).select("status"), [("ok",)] * 3)
+    assert_rows(stayflow("reconcile", "--config", config).select("status"), [("ok",)] * 5)
+    assert_rows(stayflow("reconcile", "--feed-tables", "--config", config).select("status"), [("ok",)] * 5)
+    assert_rows(stayflow("sql", "SELECT paymentId FROM Payments", "--root", root), [("P1",)])
+    assert_rows(stayflow("release", "--config", config).select("outcome"), [("refused",)] * 2)
 
     stayflow("rebuild", "bookings", "--config", config)
     statement = "SELECT bookingId, hostId FROM Booking JOIN Listings USING (listingId)"

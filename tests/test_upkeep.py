@@ -4,13 +4,19 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stayflow.feeds import PAYMENTS
-from stayflow.plans.daily import archive_landing, load_feed, run_feeds
+from stayflow.plans.daily import archive_landing, load_files, run_feeds
+from stayflow.plans.load import fact_table
 from stayflow.plans.reconcile import reconcile
-from stayflow.plans.refresh import extend_history
+from stayflow.plans.refresh import extend_history, rebuild_dimension
+from stayflow.plans.release import release_quarantine
 from stayflow.schemas import CITIES
-from stayflow.sources.dimensions import read_numbered_rows
+from stayflow.sinks.warehouse import FactTable
+from stayflow.sources import feed_files
+from stayflow.sources.dimensions import read_dimension_folder, read_numbered_rows
+from stayflow.sources.landing import find_daily_files
 from stayflow.sources.tables import Tables
 from tests.builders import day, land
 from tests.compare import assert_rows, rows_of
@@ -22,7 +28,7 @@ def test_reconciling_finds_lost_surplus_and_altered_rows(spark, landing, targets
     run_feeds(spark, str(landing), targets)
     land(landing, PAYMENTS, 2, "P1,B1,5.01,Card", "P2,B1,0,Card")
     land(landing, PAYMENTS, 3, "P1,B1,5,Card", "P2,B1,7,Card")
-    load_feed(spark, PAYMENTS, str(landing), targets)
+    load_files(spark, PAYMENTS, find_daily_files(spark, PAYMENTS, str(landing)), [fact_table(spark, targets, PAYMENTS)])
 
     assert_rows(
         reconcile(spark, targets).drop("feed"),
@@ -33,9 +39,47 @@ def test_reconciling_finds_lost_surplus_and_altered_rows(spark, landing, targets
             (day(2), "quarantine", 1, 1, "ok"),
             (day(3), "warehouse", 1, 2, "rows_surplus"),
             (day(3), "quarantine", 1, 0, "rows_missing"),
+            *[(day(number), "reader", 3, 3, "ok") for number in (1, 2, 3)],
         ],
     )
-    assert_rows(reconcile(spark, targets, [PAYMENTS], [day(1)]).select("status"), [("ok",)] * 2)
+    assert_rows(reconcile(spark, targets, [PAYMENTS], [day(1)]).select("status"), [("ok",)] * 3)
+
+
+def test_reconciling_notices_rows_that_the_reader_itself_loses(spark, landing, targets, monkeypatch):
+    read_records = feed_files.read_records
+    monkeypatch.setattr(feed_files, "read_records", lambda *files: read_records(*files).where("record_no < 3"))
+    land(landing, PAYMENTS, 1, "P1,B1,5,Card", "P2,B1,5,Card", "", 'P3,B1,5,"two\nlines"')
+    run_feeds(spark, str(landing), targets)
+    assert_rows(
+        reconcile(spark, targets, [PAYMENTS]).drop("feed", "feed_date"),
+        [("warehouse", 1, 1, "ok"), ("reader", 3, 1, "rows_missing")],
+    )
+
+
+def test_repaired_rows_are_released_once(spark, landing, targets, monkeypatch):
+    land(landing, PAYMENTS, 1, "P1,B1,5,Card", "P1,B1,-5,CARD", "P2,B1,-7,Card", "P3,B1,0,Card", "P3,B1,0,Card")
+    land(landing, PAYMENTS, 2, "P2,B1,-7,CARD")
+    run_feeds(spark, str(landing), targets)
+    facts = fact_table(spark, targets, PAYMENTS)
+    for part in Path(facts.quarantine.folder).glob("*/part-*"):
+        part.write_text(part.read_text().replace(",-", ","))
+    Path(facts.quarantine.folder, "payments-invalid-2026-03-01.csv.bak").write_text("header\nP9,B1,9,Card\n")
+
+    def release():
+        return release_quarantine(spark, targets, [PAYMENTS]).select("record_id", "feed_date", "outcome", "fact_rows")
+
+    def crash(*_):
+        raise ConnectionError("the warehouse is down")
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(FactTable, "append", crash)
+        release()
+    refused = [("P3", day(1), "refused", 0)] * 2
+    repaired = [("P1", day(1), "already_loaded", 1), ("P2", day(1), "released", 1), ("P2", day(2), "repeat", 1)]
+    assert_rows(release(), repaired + refused)
+    assert_rows(release(), refused)
+    assert_rows(facts.table.declared(), [("P1", "B1", 5.0, "card"), ("P2", "B1", 7.0, "card")])
+    assert facts.quarantine.days() == [day(1)]
 
 
 def test_the_history_takes_in_only_new_and_replaced_archives(spark, landing, targets, tmp_path):
@@ -72,6 +116,23 @@ def test_dimension_rows_are_numbered_from_the_oldest_file_to_the_newest(spark, t
 
     numbers, *cells = zip(*rows_of(read_numbered_rows(spark, CITIES, str(tmp_path))))
 
-    assert len(set(numbers)) == len(numbers)
+    assert numbers == tuple(range(1, 61))
     in_order = [(name, str(line)) for name in ("c oldest.csv", "b.csv", "a newest.csv") for line in range(20)]
     assert list(zip(*cells)) == in_order
+
+
+def test_a_large_dimension_file_is_read_by_many_tasks_and_numbered_without_gaps(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    (tmp_path / "all.csv").write_bytes(b"id,name\r\n" + b"".join(b'C%d,"a\nb"\n\n' % n for n in range(1, 601)))
+    per_task = read_dimension_folder(spark, CITIES, str(tmp_path)).groupBy(F.spark_partition_id()).count()
+    assert_rows(per_task.agg(F.sum("count"), F.max("count") < 100), [(600, True)])
+    assert_rows(read_numbered_rows(spark, CITIES, str(tmp_path)), [(n, f"C{n}", "a\nb") for n in range(1, 601)])
+
+
+def test_a_dimension_is_rebuilt_only_when_its_files_have_changed(spark, tmp_path):
+    file, tables = tmp_path / "cities" / "all.csv", str(tmp_path / "tables")
+    file.parent.mkdir()
+    for name in ("Old", "New"):
+        file.write_text(f"id,name\nC1,{name}\n")
+        assert [rebuild_dimension(spark, CITIES, str(tmp_path), tables) for _ in range(2)] == [True, False]
+        assert_rows(Tables(spark, tables).dimension_rows(CITIES), [(1, "C1", name)])
