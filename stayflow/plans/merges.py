@@ -10,10 +10,11 @@ from stayflow.operators.rules import finite
 from stayflow.operators.transforms import normalize_payments
 from stayflow.plans.load import parsed_once, quarantine_rows
 from stayflow.schemas import DATE
+from stayflow.scratch import materialized
 from stayflow.sinks.keyed_table import KeyedTable
-from stayflow.sinks.ledger import Ledger
 from stayflow.sinks.quarantine import Quarantine
 from stayflow.sinks.warehouse import replace_table
+from stayflow.sources.changes import Marks, find_changes
 from stayflow.sources.feed_files import read_feed_files
 from stayflow.sources.landing import find_daily_files
 from stayflow.sources.tables import Tables
@@ -34,16 +35,19 @@ def current_payments_table(spark: SparkSession, targets: Targets) -> KeyedTable:
     return KeyedTable(spark, join(targets.warehouse, CURRENT_PAYMENTS), PAYMENTS.row_schema, PAYMENTS.key)
 
 
-def merge_bookings(table: KeyedTable, deliveries: DataFrame) -> None:
+def merge_bookings(
+    table: KeyedTable, deliveries: DataFrame, withdrawn: DataFrame | None = None, marks: Marks | None = None
+) -> None:
     """Merge deliveries into the current bookings: each id keeps its latest usable row and its first date.
 
-    Both are extremes over all rows seen, so deliveries may be merged in any order and more than once.
+    Both are extremes over all rows seen, so deliveries may be merged in any order and more than once. What is
+    stored for the ``withdrawn`` ids is forgotten first. ``marks`` are committed together with the rows.
     """
     incoming = BOOKINGS.current(deliveries, first_feed_date=F.min("feed_date"))
     if table.exists():
-        table.merge(incoming, _keep_later_booking)
+        table.merge(incoming, _keep_later_booking, withdrawn, marks)
     else:
-        table.create(incoming)
+        table.create(incoming, marks)
 
 
 def _keep_later_booking(pairs: DataFrame) -> DataFrame:
@@ -59,19 +63,23 @@ def _keep_later_booking(pairs: DataFrame) -> DataFrame:
 def bookings_upsert(spark: SparkSession, data_dir: str, targets: Targets | None = None) -> DataFrame:
     """Bring the table with one current row per booking up to date with the delivered history, and return it.
 
-    Only the deliveries that are new, or whose size has changed, since the last run are read. A backlog is stored
-    first and the ``RECENT_DELIVERIES`` are merged into it, so a failure on fresh data keeps the bulk of the work.
+    Only new and corrected days are merged. A booking whose stored row or first date came from a corrected day is
+    worked out afresh from its whole history, so the table equals that of a first run. A backlog is stored first and
+    the ``RECENT_DELIVERIES`` are merged into it, so a failure on fresh data keeps the bulk of the work.
     """
-    targets = targets or Targets.trial(spark)
     deliveries = Tables(spark, data_dir).delivered(BOOKINGS)
-    table = current_bookings_table(spark, targets)
-    ledger = Ledger(spark, join(targets.state, CURRENT_BOOKINGS))
-    sizes = dict(deliveries.groupBy("feed_date").count().collect())
-    due = ledger.outdated(sizes)
-    for days in (due[:-RECENT_DELIVERIES], due[-RECENT_DELIVERIES:]):
+    table = current_bookings_table(spark, targets or Targets.trial(spark))
+    changes = find_changes(deliveries, table.note())
+    if changes.corrected:
+        is_corrected = delivered_on(changes.corrected)
+        stale = table.read().where(is_corrected | delivered_on(changes.corrected, "first_feed_date"))
+        with materialized(stale.select(BOOKINGS.key)) as ids:
+            rows = deliveries.where(is_corrected).union(deliveries.join(ids, BOOKINGS.key, "left_semi"))
+            merge_bookings(table, rows, ids, changes.marks_without(changes.added))
+    backlog, recent = changes.added[:-RECENT_DELIVERIES], changes.added[-RECENT_DELIVERIES:]
+    for days, waiting in ((backlog, recent), (recent, [])):
         if days:
-            merge_bookings(table, deliveries.where(delivered_on(days)))
-            ledger.finish({day: sizes[day] for day in days})
+            merge_bookings(table, deliveries.where(delivered_on(days)), marks=changes.marks_without(waiting))
     return table.read()
 
 

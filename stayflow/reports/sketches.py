@@ -1,6 +1,7 @@
 """Estimates from fixed-size summaries, for questions whose exact answer would shuffle every distinct value."""
 
 import math
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql.types import BinaryType
 
 from stayflow.feeds import BOOKINGS, Feed
 from stayflow.functions import stays
-from stayflow.operators.combine import lookup
+from stayflow.functions.dates import delivered_on
+from stayflow.operators.combine import distinct_values, lookup
 from stayflow.schemas import DATE, LISTINGS, STRING, columns
-from stayflow.scratch import materialize
+from stayflow.scratch import materialize, materialized
 from stayflow.sinks.versions import Versions
+from stayflow.sources.changes import find_changes
 from stayflow.sources.tables import Tables
 from stayflow.storage import join
 from stayflow.targets import Targets
@@ -33,22 +36,35 @@ SKETCH_LANES = 32
 
 
 def guest_sketch_table(spark: SparkSession, targets: Targets) -> Versions:
-    schema = columns(country_id=STRING, booking_month=DATE, guests=BinaryType())
+    schema = columns(feed_date=DATE, country_id=STRING, booking_month=DATE, guests=BinaryType())
     return Versions(spark, join(targets.warehouse, "guest_sketches"), schema)
 
 
-def add_guest_sketches(table: Versions, deliveries: DataFrame, listing_countries: DataFrame) -> None:
-    """Summarise the guests of the valid bookings per country and month, and add the summaries to the table.
+def update_guest_sketches(deliveries: DataFrame, listing_countries: DataFrame, targets: Targets) -> list[date]:
+    """Keep a summary of the valid bookings' guests per delivery, country and month; return the days made anew.
 
-    Summaries combine like sets, so adding a delivery twice counts no guest twice.
+    Those are the days that are new or corrected, and those with a booking of a listing whose country has changed.
     """
-    sketches = (
-        lookup(deliveries.where(BOOKINGS.is_valid()), listing_countries, "listing_id")
-        .groupBy("country_id", stays.booking_month().alias("booking_month"))
-        # The sketch would pass over an empty string, but not over its hash.
-        .agg(F.hll_sketch_agg(F.xxhash64("guest_id"), GUEST_SKETCH_BITS).alias("guests"))
-    )
-    table.commit(table.next_number(), sketches)
+    spark = deliveries.sparkSession
+    table = guest_sketch_table(spark, targets)
+    used_countries = Versions(spark, join(targets.state, "sketched_countries"), listing_countries.schema)
+    number, changes = table.next_number(), find_changes(deliveries, table.note())
+    due = {*changes.added, *changes.corrected}
+    if number:
+        earlier = used_countries.latest(before=number).withColumnRenamed("country_id", "earlier")
+        moved = listing_countries.join(earlier, "listing_id", "full").where("country_id IS DISTINCT FROM earlier")
+        with materialized(moved.select("listing_id")) as listings:
+            due |= distinct_values(deliveries.join(listings, "listing_id", "left_semi"), "feed_date")
+    if due:
+        bookings = deliveries.where(delivered_on(due) & BOOKINGS.is_valid())
+        sketches = (
+            lookup(bookings, used_countries.store(number, listing_countries), "listing_id")
+            .groupBy("feed_date", "country_id", stays.booking_month().alias("booking_month"))
+            # The sketch would pass over an empty string, but not over its hash.
+            .agg(F.hll_sketch_agg(F.xxhash64("guest_id"), GUEST_SKETCH_BITS).alias("guests"))
+        )
+        table.commit(number, table.latest().where(~delivered_on(due)).union(sketches), changes.found)
+    return sorted(due)
 
 
 def estimate_guests(sketches: DataFrame) -> DataFrame:
@@ -68,10 +84,9 @@ def estimate_guests(sketches: DataFrame) -> DataFrame:
 
 def approx_distinct_guests(spark: SparkSession, data_dir: str, targets: Targets | None = None) -> DataFrame:
     """Estimate each destination country's distinct guests per month and to date, and store the summaries."""
-    tables = Tables(spark, data_dir)
-    table = guest_sketch_table(spark, targets or Targets.trial(spark))
-    add_guest_sketches(table, tables.delivered(BOOKINGS), tables.dimension(LISTINGS, "country_id"))
-    return estimate_guests(table.all())
+    tables, targets = Tables(spark, data_dir), targets or Targets.trial(spark)
+    update_guest_sketches(tables.delivered(BOOKINGS), tables.dimension(LISTINGS, "country_id"), targets)
+    return estimate_guests(guest_sketch_table(spark, targets).latest())
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

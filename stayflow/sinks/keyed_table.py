@@ -7,67 +7,66 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stayflow.functions.dates import month_start
+from stayflow.operators.combine import distinct_values
 from stayflow.schemas import DATE
-from stayflow.scratch import materialize
+from stayflow.scratch import materialize, materialized
 from stayflow.sinks.versions import Versions
-from stayflow.storage import Storage, join
 
 
 class KeyedTable:
     """One row per key, kept up to date by merges.
 
-    A row stays for good in the partition of the month in which its key was first stored. A merge writes new
-    versions of only the months that it touches, so its cost follows how late corrections come and not how long
-    the history is.
+    A row stays in the partition of the month in which its key was first stored. A merge finds those months from the
+    keys alone and reads and rewrites only them, so its cost follows how late corrections come.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str):
         self.key = key
         self.values = [name for name in schema.names if name != key]
-        self._versions = Versions(spark, folder, StructType([*schema, StructField("stored_month", DATE)]))
+        stored = StructType([*schema, StructField("stored_month", DATE)])
+        self._versions = Versions(spark, folder, stored, "stored_month")
 
     def exists(self) -> bool:
         return bool(self._versions.committed())
 
     def read(self) -> DataFrame:
-        return self._versions.read(self._partitions().values()).drop("stored_month")
+        return self._versions.latest().drop("stored_month")
 
-    def create(self, rows: DataFrame) -> None:
+    def note(self) -> dict:
+        """What the last change was committed with."""
+        return self._versions.note()
+
+    def create(self, rows: DataFrame, note: dict | None = None) -> None:
         """Store the first content: one row per key, with a ``feed_date``."""
         if self.exists():
             raise FileExistsError(self._versions.folder)
-        self._commit(rows.withColumn("stored_month", month_start("feed_date")))
+        self._versions.commit(0, rows.withColumn("stored_month", month_start("feed_date")), note)
 
-    def merge(self, incoming: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Update known keys and insert new ones from ``incoming``, which has one row per key.
+    def merge(
+        self,
+        incoming: DataFrame,
+        resolve: Callable[[DataFrame], DataFrame],
+        withdrawn: DataFrame | None = None,
+        note: dict | None = None,
+    ) -> DataFrame:
+        """Take out the ``withdrawn`` keys, then update known keys and insert new ones from ``incoming``.
 
-        ``resolve`` gets each incoming key with the structs ``stored`` (null for a new key) and ``incoming``,
-        and adds the struct ``merged`` to keep. What it returns is returned here, as the record of the merge.
+        ``incoming`` has one row per key. ``resolve`` gets each of its keys with the structs ``stored`` (null for a
+        new key) and ``incoming``, and adds the struct ``merged`` to keep. What it returns is returned here, as the
+        record of the merge.
         """
-        incoming = materialize(incoming.select(self.key, F.struct(*self.values).alias("incoming")))
-        keys = incoming.select(self.key)
-        partitions = self._partitions()
-        known = self._versions.read(partitions.values()).join(keys, self.key, "left_semi")
-        stored = known.select(self.key, F.struct(*self.values).alias("stored"), "stored_month")
-        month = F.coalesce("stored_month", month_start("incoming.feed_date"))
-        changes = materialize(resolve(incoming.join(stored, self.key, "left")).withColumn("stored_month", month))
+        key, versions = self.key, self._versions
+        with materialized(incoming.select(key, F.struct(*self.values).alias("incoming"))) as incoming:
+            withdrawn = incoming.select(key).limit(0) if withdrawn is None else withdrawn
+            keys = incoming.select(key).union(withdrawn)
+            homes = distinct_values(versions.latest().join(keys, key, "left_semi"), "stored_month")
+            known = versions.latest(partitions=homes).join(keys, key, "left_semi").join(withdrawn, key, "left_anti")
+            stored = known.select(key, F.struct(*self.values).alias("stored"), "stored_month")
+            month = F.coalesce("stored_month", month_start("incoming.feed_date"))
+            changes = materialize(resolve(incoming.join(stored, key, "left")).withColumn("stored_month", month))
 
-        touched = {f"month={row.stored_month}" for row in changes.select("stored_month").distinct().collect()}
-        neighbours = self._versions.read(path for name, path in partitions.items() if name in touched)
-        merged = changes.select(self.key, "merged.*", "stored_month")
-        self._commit(neighbours.join(keys, self.key, "left_anti").unionByName(merged))
+            touched = homes | distinct_values(changes, "stored_month")
+            neighbours = versions.latest(partitions=touched).join(keys, key, "left_anti")
+            rows = neighbours.unionByName(changes.select(key, "merged.*", "stored_month"))
+            versions.commit(versions.next_number(), rows, note, replaces=touched)
         return changes.drop("stored_month")
-
-    def _commit(self, rows: DataFrame) -> None:
-        by_month = rows.withColumn("month", F.col("stored_month")).hint("rebalance", "month")
-        self._versions.commit(self._versions.next_number(), by_month, "month")
-
-    def _partitions(self) -> dict[str, str]:
-        """Each month's folder in the newest version that has one."""
-        storage = Storage(self._versions.spark)
-        return {
-            name: join(version, name)
-            for version in self._versions.committed().values()
-            for name in storage.names(version)
-            if name.startswith("month=")
-        }

@@ -3,25 +3,33 @@
 One job at a time may write to such a table.
 """
 
-from collections.abc import Iterable
+import json
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayflow.sources.literals import no_rows
 from stayflow.storage import Storage, base_name, join, new_run_id
 
 MARKER = "_COMMITTED"
+NOTE = "_note.json"
+PART = "part"
 
 
 @dataclass(frozen=True)
 class Versions:
-    """Numbered folders that are written once. A folder counts from the moment its marker exists."""
+    """Numbered folders that are written once. A folder counts from the moment its marker exists.
+
+    With ``partition_by``, a version has a subfolder for each value of that column, and a reader can ask for some.
+    """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    partition_by: str | None = None
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The path of each version, optionally only below ``before``, in ascending order."""
@@ -32,29 +40,55 @@ class Versions:
     def next_number(self) -> int:
         return max(self.committed(), default=-1) + 1
 
-    def commit(self, number: int, rows: DataFrame, *partition_by: str) -> str:
-        """Store ``rows`` as version ``number`` and return its path.
+    def commit(self, number: int, rows: DataFrame, note: dict | None = None, replaces: Collection = ()) -> str:
+        """Store ``rows`` and a small ``note`` about them as version ``number``, and return its path.
 
-        Committing a number again is how a repeated streaming batch behaves; the two folders hold the same rows
-        and only one of them is ever read.
+        The partitions in ``replaces`` get a subfolder even if they have no rows left. Committing a number again is
+        how a repeated streaming batch behaves; only the later of the two folders is ever read.
         """
-        path = join(self.folder, f"{number:010d}-{new_run_id()}")
-        rows.write.partitionBy(*partition_by).parquet(path)
-        Storage(self.spark).make_marker(join(path, MARKER))
+        storage, path = Storage(self.spark), join(self.folder, f"{number:010d}-{new_run_id()}")
+        rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            rows.withColumn(PART, F.col(self.partition_by)).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+        else:
+            rows.write.parquet(path)
+        for name in {f"{PART}={value}" for value in replaces} - set(storage.names(path)):
+            storage.make_folder(join(path, name))
+        if note:
+            storage.write_bytes(join(path, NOTE), json.dumps(note).encode())
+        storage.make_marker(join(path, MARKER))
         return path
 
-    def store(self, number: int, rows: DataFrame) -> DataFrame:
+    def store(self, number: int, rows: DataFrame, **details) -> DataFrame:
         """Commit ``rows`` and return them as read from the table."""
-        return self.read([self.commit(number, rows.select(*self.schema.names))])
+        return self.read([self.commit(number, rows, **details)])
+
+    def note(self, before: int | None = None) -> dict:
+        """The note of the newest version."""
+        storage = Storage(self.spark)
+        paths = [join(path, NOTE) for path in list(self.committed(before).values())[-1:]]
+        return json.loads(storage.read_note(paths[0])) if paths and storage.exists(paths[0]) else {}
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The newest version, for a table whose versions are snapshots."""
-        return self.read(list(self.committed(before).values())[-1:])
+    def latest(self, before: int | None = None, partitions: Collection | None = None) -> DataFrame:
+        """The newest version, of each partition if there are any, for a table whose versions are snapshots."""
+        return self.read(dict(self._folders(before, partitions)).values())
 
-    def all(self, before: int | None = None) -> DataFrame:
+    def all(self, before: int | None = None, partitions: Collection | None = None) -> DataFrame:
         """All versions together, for a table whose versions are additions."""
-        return self.read(self.committed(before).values())
+        return self.read(path for _, path in self._folders(before, partitions))
 
     def read(self, paths: Iterable[str]) -> DataFrame:
         paths = list(paths)
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else no_rows(self.spark, self.schema)
+        if not paths:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _folders(self, before: int | None, partitions: Collection | None) -> list[tuple[str, str]]:
+        storage, versions = Storage(self.spark), self.committed(before).values()
+        if not self.partition_by:
+            return [("", version) for version in versions]
+        folders = [(name, join(version, name)) for version in versions for name in storage.names(version)]
+        if partitions is None:
+            return [folder for folder in folders if folder[0].startswith(f"{PART}=")]
+        wanted = {f"{PART}={value}" for value in partitions}
+        return [folder for folder in folders if folder[0] in wanted]

@@ -3,15 +3,13 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
-from pyspark.sql import functions as F
-
 from stayflow.feeds import BOOKINGS
 from stayflow.quality.quarantine import quarantine_review_sample
 from stayflow.reports import sketches
 from stayflow.schemas import LISTINGS
 from stayflow.sources.tables import Tables
-from tests.builders import payment
-from tests.compare import assert_rows, rows_of, select
+from tests.builders import booking, day, listing, payment
+from tests.compare import assert_rows, rows_of, scans_in, select
 
 
 def test_distinct_guests_are_close_to_the_truth(spark, any_dir):
@@ -28,12 +26,27 @@ def test_distinct_guests_are_close_to_the_truth(spark, any_dir):
         assert all(abs(estimated[i] - exact[i]) <= max(1, 0.03 * exact[i]) for i in (2, 3))
 
 
-def test_stored_guest_summaries_extend_without_double_counting(spark, odd_dir, targets):
-    tables, table = Tables(spark, odd_dir), sketches.guest_sketch_table(spark, targets)
-    for parity in (0, 1, 1):
-        delivery = tables.delivered(BOOKINGS).where(F.dayofmonth("feed_date") % 2 == parity)
-        sketches.add_guest_sketches(table, delivery, tables.dimension(LISTINGS, "country_id"))
-    assert_rows(sketches.estimate_guests(table.all()), sketches.approx_distinct_guests(spark, odd_dir))
+def test_stored_guest_summaries_follow_changes_and_leave_other_days_alone(spark, data_dir, targets):
+    def update(bookings, country):
+        folder = data_dir(bookings=bookings, listings=[listing(), listing("L2", country_id=country)])
+        tables = Tables(spark, folder)
+        due = sketches.update_guest_sketches(tables.delivered(BOOKINGS), tables.dimension(LISTINGS, "country_id"), targets)
+        estimates = sketches.approx_distinct_guests(spark, folder, targets)
+        assert_rows(estimates, sketches.approx_distinct_guests(spark, folder))
+        return due, {row.country_id: row.month_guests for row in estimates.collect()}
+
+    rows = [booking(), booking("B2", listing_id="L2", guest_id="G2", feed_date=day(2))]
+    assert update(rows, "N2") == ([day(1), day(2)], {"N1": 1, "N2": 1})
+    assert update([*rows, booking("B3", feed_date=day(3))], "N2") == ([day(3)], {"N1": 1, "N2": 1})
+    assert update([*rows, booking("B3", feed_date=day(3))], "N1") == ([day(2)], {"N1": 2})
+    assert update([*rows, booking("B3", guest_id="G3", feed_date=day(3))], "N1") == ([day(3)], {"N1": 3})
+
+
+def test_an_unchanged_history_is_not_read_again_for_its_guests(spark, odd_dir, targets, executed_plans):
+    sketches.approx_distinct_guests(spark, odd_dir, targets)
+    with executed_plans() as plans:
+        sketches.approx_distinct_guests(spark, odd_dir, targets).collect()
+    assert scans_in(plans) and not any("guest_id" in columns for _, columns in scans_in(plans))
 
 
 def test_price_quantiles_are_real_prices_at_nearly_the_right_rank(spark, any_dir):

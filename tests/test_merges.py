@@ -17,8 +17,8 @@ from stayflow.sinks.quarantine import Quarantine
 from stayflow.sources.tables import Tables
 from stayflow.sql_specs import sql_spec
 from stayflow.storage import Storage
-from tests.builders import NAN, booking, day, frame, land, payment
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.builders import NAN, booking, day, frame, land, names_in, payment
+from tests.compare import assert_matches_sql, assert_rows, rows_of, scans_in
 
 
 def test_deliveries_merge_in_any_order_and_more_than_once(spark, odd_dir, targets):
@@ -35,7 +35,7 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(spark, targets):
     merge_bookings(table, frame(spark, "bookings", [booking("april", price=5.0, feed_date=day(70))]))
 
     _, second = sorted(Path(targets.warehouse, "current_bookings").iterdir())
-    assert [path.name for path in second.glob("month=*")] == ["month=2026-04-01"]
+    assert [path.name for path in second.glob("part=*")] == ["part=2026-04-01"]
     assert_rows(
         table.read().select("booking_id", "price", "first_feed_date"),
         [("march", 200.0, day(1)), ("april", 5.0, day(40)), ("beside", 200.0, day(41))],
@@ -68,6 +68,28 @@ def test_a_later_upsert_picks_up_new_deliveries_however_old_their_date(spark, da
     )
 
 
+def test_after_a_correction_of_equal_size_a_second_upsert_equals_a_first(spark, data_dir, targets):
+    later = [booking("resent", price=9.0, feed_date=day(2)), booking("alone in its month", feed_date=day(90))]
+    first = [booking("lowered"), booking("repaired", price=0.0), booking("withdrawn"), booking("resent")]
+    bookings_upsert(spark, data_dir(bookings=first + later), targets)
+    corrected = [booking("lowered", price=5.0), booking("repaired"), booking("other"), booking("resent", price=NAN)]
+    tables = data_dir(bookings=corrected + later[:1])
+    assert_matches_sql(bookings_upsert(spark, tables, targets), sql_spec("stayflow.plans", "bookings_upsert"), tables)
+
+    versions = names_in(Path(targets.warehouse, "current_bookings"))
+    bookings_upsert(spark, data_dir(bookings=later[:1] + corrected), targets)
+    assert names_in(Path(targets.warehouse, "current_bookings")) == versions
+
+
+def test_a_merge_reads_only_the_keys_of_months_that_it_does_not_touch(spark, targets, executed_plans):
+    table = current_bookings_table(spark, targets)
+    merge_bookings(table, frame(spark, "bookings", [booking("march"), booking("april", feed_date=day(40))]))
+    with executed_plans() as plans:
+        merge_bookings(table, frame(spark, "bookings", [booking("april", feed_date=day(41))]))
+    march = [columns for location, columns in scans_in(plans) if "part=2026-03-01" in location]
+    assert march and set(march) == {"booking_id:string,stored_month:date"}
+
+
 def test_landed_payments_merge_into_the_stored_ones(spark, landing, targets):
     stored = [payment(name) for name in ("kept", "unchanged", "updated", "refused")]
     store_current_payments(frame(spark, "payments", stored), targets)
