@@ -1,25 +1,19 @@
 """What the streaming jobs share: their source, their trigger and a deduplication that tolerates floods."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from stayflow.feeds import Feed
-from stayflow.session import default_settings
+from stayflow.session import default_settings, side_by_side
 from stayflow.storage import join
 from stayflow.targets import Targets
 
-# How many days a delivery may lag behind the newest one in the streams that rely on feed_date order.
-GRACE_DAYS = 3
-
 # By default a file stream ignores files over a week older than the newest one that it has seen.
 ANY_AGE = "36500d"
 
-# Spark remembers the figures of the last 100 batches only, so they are checked while a stream runs.
-CHECK_EVERY_SECONDS = 5
-
 # Used unless the session says otherwise. State goes to disk because it outgrows the heap, and no job needs a
 # batch without data.
 STREAM_DEFAULTS = {
@@ -31,10 +25,6 @@ STREAM_DEFAULTS = {
 }
 
 
-class OutOfOrderDelivery(RuntimeError):
-    """Rows came after their day had been closed; the stream's output must be rebuilt with more grace."""
-
-
 def read_deliveries(spark: SparkSession, feed: Feed, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A feed's delivered rows as a stream of the Parquet files that appear in ``folder``, oldest first."""
     reader = spark.readStream.schema(feed.row_schema).option("maxFileAge", ANY_AGE)
@@ -59,25 +49,18 @@ def in_batches(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> D
 
 
 def drain(spark: SparkSession, targets: Targets, **writers: DataStreamWriter) -> None:
-    """Run the writers side by side until all that has arrived is done. Their names name their checkpoints."""
-    queries = {}
+    """Run the writers side by side until all that has arrived is done. Their names name their checkpoints.
+
+    One that fails stops no other; its error is raised once all have ended.
+    """
+    queries = []
     try:
         # A stream copies the session's settings as it starts, so the defaults need not outlast the start.
         with default_settings(spark, STREAM_DEFAULTS):
             for name, writer in writers.items():
                 checkpoint = join(targets.state, "checkpoints", name)
-                queries[name] = writer.trigger(availableNow=True).start(checkpointLocation=checkpoint)
-        for query in queries.values():
-            while not query.awaitTermination(CHECK_EVERY_SECONDS):
-                _refuse_dropped_rows(queries)
-        _refuse_dropped_rows(queries)
+                queries.append(writer.trigger(availableNow=True).start(checkpointLocation=checkpoint))
+        side_by_side(spark, lambda query: query.awaitTermination(), queries)
     finally:
-        for query in queries.values():
+        for query in queries:
             query.stop()
-
-
-def _refuse_dropped_rows(queries: Mapping[str, StreamingQuery]) -> None:
-    """Spark drops rows behind the watermark in silence; here that fails the job."""
-    for name, query in queries.items():
-        if any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators):
-            raise OutOfOrderDelivery(f"{name} received rows older than its watermark")

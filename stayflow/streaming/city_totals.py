@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS
 from stayflow.functions import stays
-from stayflow.functions.dates import SECONDS_PER_DAY
 from stayflow.schemas import BIGINT, DATE, DOUBLE, STRING, columns
 from stayflow.sinks.versions import Versions
 from stayflow.storage import join
-from stayflow.streaming.base import GRACE_DAYS, drain, first_arrivals, in_batches, read_deliveries
+from stayflow.streaming.base import drain, in_batches, read_deliveries
+from stayflow.streaming.seen import SeenRows
 from stayflow.targets import Targets
 
 LATE_AFTER_DAYS = 7
@@ -17,34 +17,25 @@ TOTALS = columns(booking_day=DATE, city_id=STRING, on_time_rows=BIGINT, on_time_
 
 
 def update_city_totals(
-    spark: SparkSession,
-    source: str,
-    listing_cities: DataFrame,
-    targets: Targets,
-    files_per_batch: int | None = None,
-    grace_days: int = GRACE_DAYS,
+    spark: SparkSession, source: str, listing_cities: DataFrame, targets: Targets, files_per_batch: int | None = None
 ) -> DataFrame:
     """Add the bookings that have arrived in ``source`` to the stored totals, and return the totals.
 
-    Every usable row counts once per delivery. One that comes over ``LATE_AFTER_DAYS`` after it was booked is
-    counted apart and adds no revenue. ``listing_cities`` has one ``city_id`` per ``listing_id``.
-
-    Deliveries must arrive in feed_date order, give or take ``grace_days``: older rows are forgotten.
+    Every usable row counts once per delivery, in whatever order deliveries arrive. One that comes over
+    ``LATE_AFTER_DAYS`` after it was booked is counted apart and adds no revenue. ``listing_cities`` has one
+    ``city_id`` per ``listing_id``.
     """
     totals = Versions(spark, join(targets.warehouse, "city_daily_bookings"), TOTALS)
-    bookings = (
-        read_deliveries(spark, BOOKINGS, source, files_per_batch)
-        .where(BOOKINGS.is_usable())
-        .withColumn("feed_time", F.timestamp_seconds(F.unix_date("feed_date").cast(BIGINT) * SECONDS_PER_DAY))
-        .withWatermark("feed_time", f"{grace_days + 1} days")
-    )
+    counted = SeenRows(spark, join(targets.state, "counted_bookings"), BOOKINGS.row_schema)
 
     def add(batch: DataFrame, number: int) -> None:
-        additions = _listing_totals(batch).join(listing_cities, "listing_id", "left").select(*TOTALS.names)
+        new = counted.add(batch, number)
+        additions = _listing_totals(new).join(listing_cities, "listing_id", "left").select(*TOTALS.names)
         sums = (F.sum(figure).alias(figure) for figure in TOTALS.names[2:])
         totals.commit(number, totals.latest(before=number).union(additions).groupBy(*TOTALS.names[:2]).agg(*sums))
 
-    drain(spark, targets, city_daily_bookings=in_batches(first_arrivals(bookings), add))
+    bookings = read_deliveries(spark, BOOKINGS, source, files_per_batch).where(BOOKINGS.is_usable())
+    drain(spark, targets, city_daily_bookings=in_batches(bookings, add))
     return totals.latest()
 
 

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from stayflow.feeds import FEEDS, Feed
 from stayflow.operators.combine import stack
-from stayflow.plans.daily import run_feeds
-from stayflow.sinks.warehouse import daily_table
+from stayflow.plans.daily import BOTH_TABLES, run_feeds
+from stayflow.plans.load import DestinationOf
+from stayflow.session import side_by_side
+from stayflow.sinks.warehouse import FeedTable
 from stayflow.sources.lines import scanned_file_name
+from stayflow.storage import join
 from stayflow.streaming.base import ANY_AGE, drain, in_batches
 from stayflow.targets import Targets
 
@@ -23,32 +26,37 @@ def ingest_landing(
     targets: Targets,
     feeds: Sequence[Feed] = FEEDS,
     files_per_batch: int = FILES_PER_BATCH,
+    into: Sequence[DestinationOf] = BOTH_TABLES,
 ) -> None:
     """Load, archive and retire, exactly once, each daily file that has landed since the last call.
 
-    The stream carries only the names of new files. Each batch then reads its files with their feed's schema as
-    the daily run does, so a large file is still split over tasks and repeats are still judged per file.
-    A corrected file under a name that was already ingested is left for the daily run.
+    Every feed has its own stream and checkpoint, so a bad delivery holds up no other feed. A stream carries only the
+    names of new files. Each batch then reads its files as the daily run does, so a large file is still split over
+    tasks and repeats are still judged per file.
     """
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema(FILE_LISTING)
-        .load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-        .select(scanned_file_name().alias("file_name"))
-    )
 
-    def load(batch: DataFrame, _: int) -> None:
-        run_feeds(spark, landing, targets, feeds, names={row.file_name for row in batch.collect()})
+    def ingest(feed: Feed) -> None:
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": ANY_AGE, "ignoreMissingFiles": True}
+        files = spark.readStream.format("binaryFile").schema(FILE_LISTING)
+        arrivals = files.load(join(landing, f"{feed.name}-*.csv"), **options).select(scanned_file_name())
+
+        def load(batch: DataFrame, _: int) -> None:
+            run_feeds(spark, landing, targets, [feed], names={row[0] for row in batch.collect()}, into=into)
+
+        try:
+            drain(spark, targets, **{f"landing_{feed.name}": in_batches(arrivals, load)})
+        finally:
+            # Loaded files have been retired, so what is left is due: a corrected file under a name that the stream
+            # knows, a folder that was completed later, or a file that waits behind a failed batch.
+            run_feeds(spark, landing, targets, [feed], into=into)
 
-    # A checkpoint counts the other feeds' files as seen too, so each choice of feeds needs its own.
-    checkpoint = "_".join(["landing", *sorted(feed.name for feed in feeds)])
-    drain(spark, targets, **{checkpoint: in_batches(arrivals, load)})
+    side_by_side(spark, ingest, feeds)
 
 
 def loaded_records(spark: SparkSession, targets: Targets, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """For every id in the feeds' warehouse tables: how many rows it has, and from which first and last day."""
     rows = stack(
-        daily_table(spark, targets, feed)
+        FeedTable(spark, targets.warehouse, feed)
         .read()
         .select(F.lit(feed.name).alias("feed"), F.col(feed.key).alias("record_id"), "feed_date")
         for feed in feeds

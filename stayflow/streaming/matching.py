@@ -1,51 +1,53 @@
 """Matching the booking stream with the payment stream.
 
-The events that can still match are carried from batch to batch in a table. A stream-stream join would keep them
-in the state store by ``booking_id``, where all payments with a placeholder id fall to one task for good. A
-batch join over a table is free to split them.
+The events are kept in a table by day, and a batch reads back only the days around its own. A stream-stream join
+would keep them in the state store by ``booking_id``, where all payments with a placeholder id fall to one task for
+good, and would drop whatever comes after its watermark.
 """
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from stayflow.feeds import BOOKINGS, PAYMENTS
-from stayflow.functions.dates import date_literal
+from stayflow.functions.dates import delivered_on
 from stayflow.operators.combine import lookup, stack
 from stayflow.schemas import DATE, DOUBLE, STRING, columns
 from stayflow.sinks.versions import Versions
 from stayflow.storage import join
-from stayflow.streaming.base import GRACE_DAYS, OutOfOrderDelivery, drain, in_batches, read_deliveries
+from stayflow.streaming.base import drain, in_batches, read_deliveries
+from stayflow.streaming.seen import SeenRows
 from stayflow.targets import Targets
 
 PAID_DAYS_BEFORE = 3
 PAID_DAYS_AFTER = 14
+GRACE_DAYS = 3
 
 # A booking event is one without a payment_id.
-EVENT = ["booking_id", "payment_id", "amount", "feed_date"]
-OPEN_EVENTS = columns(booking_id=STRING, payment_id=STRING, amount=DOUBLE, feed_date=DATE, is_new=BooleanType())
-MATCHES = columns(
-    booking_id=STRING, booking_feed_date=DATE, payment_id=STRING, amount=DOUBLE, payment_feed_date=DATE
-)
+EVENTS = columns(booking_id=STRING, payment_id=STRING, amount=DOUBLE, feed_date=DATE)
+MATCHES = columns(booking_id=STRING, booking_feed_date=DATE, payment_id=STRING, amount=DOUBLE, payment_feed_date=DATE)
+BOOKING_EVENT = MATCHES.names[:2]
 
 
 class PaymentMatcher:
     """Pairs each delivery of a booking with its payments from 3 days before to 14 days after it.
 
-    A pair is written in the batch that brings its second half. A booking without any is written with null
-    payment columns once both streams have moved past its wait. Both streams must arrive in feed_date order,
-    give or take ``grace_days``; they need not keep pace with each other.
+    A pair is written in the batch that brings its second half. A booking without any is written with null payment
+    columns once the payments have moved ``grace_days`` past its wait. If a payment for it comes even later, that
+    row is withdrawn, so the final result does not depend on the order of arrival.
     """
 
     def __init__(self, spark: SparkSession, targets: Targets, grace_days: int = GRACE_DAYS):
         self._spark = spark
         self._targets = targets
-        self._grace = timedelta(grace_days)
-        self._open = Versions(spark, join(targets.state, "open_payment_waits"), OPEN_EVENTS)
-        self._settled = Versions(spark, join(targets.warehouse, "booking_payments", "settled"), MATCHES)
-        self._ended = Versions(spark, join(targets.warehouse, "booking_payments", "ended"), MATCHES)
+        self._wait = PAID_DAYS_AFTER + grace_days
+        self._events = SeenRows(spark, join(targets.state, "booking_payment_events"), EVENTS)
+        output = join(targets.warehouse, "booking_payments")
+        self._settled = Versions(spark, join(output, "settled"), MATCHES)
+        self._withdrawn = Versions(spark, join(output, "withdrawn"), MATCHES[:2])
+        self._ended = Versions(spark, join(output, "ended"), MATCHES)
 
     def update(self, bookings: str, payments: str, files_per_batch: int | None = None) -> None:
         """Match what has arrived in the two folders."""
@@ -53,47 +55,58 @@ class PaymentMatcher:
             read_deliveries(self._spark, feed, folder, files_per_batch).where(feed.is_valid())
             for feed, folder in ((BOOKINGS, bookings), (PAYMENTS, payments))
         )
-        drain(self._spark, self._targets, booking_payments=in_batches(events.select(*EVENT), self._match))
+        drain(self._spark, self._targets, booking_payments=in_batches(events.select(*EVENTS.names), self._match))
 
     def end_waits(self) -> None:
         """Write the bookings that still wait as unpaid. If more deliveries follow, their waits open again."""
         for number in list(self._settled.committed())[-1:]:
-            events = self._open.latest(before=number + 1)
-            self._ended.commit(number, _unpaid(events, F.col("feed_date") >= self._first_open_day(events)))
+            waiting = _dates(self._settled.note()["waiting"])
+            events = self._events.before(number + 1, _around(waiting, PAID_DAYS_BEFORE, PAID_DAYS_AFTER))
+            self._ended.commit(number, _unpaid(events, delivered_on(waiting)))
 
     def read(self) -> DataFrame:
         """All pairs and unpaid bookings written so far."""
         settled = self._settled.committed()
         ended = self._ended.committed().get(max(settled, default=None))
-        return self._settled.read([*settled.values(), *filter(None, [ended])])
+        rows = self._settled.read([*settled.values(), *filter(None, [ended])])
+        withdrawn = self._withdrawn.all(max(settled, default=-1) + 1).withColumn("payment_id", F.lit(None).cast(STRING))
+        return lookup(rows, withdrawn, *BOOKING_EVENT, "payment_id", how="left_anti")
 
     def _match(self, batch: DataFrame, number: int) -> None:
-        """Add the batch to the open events, then write the pairs that it completes and the waits that it ends."""
-        day = F.col("feed_date")
-        # The first and the last booking day that an event has a bearing on.
-        first_concerned = F.when(_is_booking(), day).otherwise(F.date_sub(day, PAID_DAYS_AFTER))
-        last_concerned = F.when(_is_booking(), day).otherwise(F.date_add(day, PAID_DAYS_BEFORE))
-
-        earlier = self._open.latest(before=number)
-        was_open_from = self._first_open_day(earlier)
-        carried = earlier.where(last_concerned >= was_open_from).withColumn("is_new", F.lit(False))
-        arrived = batch.withColumn("is_new", F.lit(True))
-        distinct = carried.unionByName(arrived).groupBy(*EVENT).agg(F.bool_and("is_new").alias("is_new"))
-        events = self._open.store(number, distinct)
-
-        if number and not events.where(F.col("is_new") & (first_concerned < was_open_from)).isEmpty():
-            raise OutOfOrderDelivery(f"batch {number} has rows for bookings whose wait has ended")
-        closing = (day >= was_open_from) & (day < self._first_open_day(events))
-        self._settled.commit(number, _new_pairs(events).union(_unpaid(events, closing)))
-
-    def _first_open_day(self, events: DataFrame) -> Column:
-        """The first booking day for which more may come. Each stream's newest event is always still open."""
-        newest_booking, newest_payment = events.agg(
-            F.max(F.when(_is_booking(), F.col("feed_date"))), F.max(F.when(~_is_booking(), F.col("feed_date")))
-        ).first()
-        if newest_booking is None or newest_payment is None:
-            return date_literal(date.min)
-        return date_literal(min(newest_booking, newest_payment - timedelta(PAID_DAYS_AFTER)) - self._grace)
+        """Write the pairs that the batch completes and the waits that it ends. Days are handled as ordinals."""
+        new = self._events.add(batch, number)
+        days = new.select(_is_booking(), "feed_date").distinct().collect()
+        booked, paid = ({day.toordinal() for is_booking, day in days if is_booking == kind} for kind in (True, False))
+        progress = self._settled.note(before=number)
+        was_due_before, was_waiting = progress.get("due_before", 0), set(progress.get("waiting", ()))
+        due_before = max(was_due_before, max(paid, default=0) - self._wait)
+        waiting = {day for day in was_waiting | booked if day >= due_before}
+        ending = _dates(was_waiting - waiting)
+
+        concerned = _around([*_dates(booked), *ending], PAID_DAYS_BEFORE, PAID_DAYS_AFTER)
+        concerned |= _around(_dates(paid), PAID_DAYS_AFTER, PAID_DAYS_BEFORE)
+        earlier = self._events.before(number, concerned)
+        events = new.withColumn("is_new", F.lit(True)).union(earlier.withColumn("is_new", F.lit(False)))
+        pairs = _new_pairs(events)
+        reported = [day for day in concerned if day.toordinal() < was_due_before]
+        if paid and min(paid) - PAID_DAYS_AFTER < was_due_before:
+            overdue = pairs.withColumn("feed_date", F.col("booking_feed_date")).where(delivered_on(reported))
+            self._withdrawn.commit(number, overdue.select(*BOOKING_EVENT).distinct())
+        is_due = delivered_on(ending) | (F.col("is_new") & delivered_on(_dates(booked - waiting)))
+        note = {"due_before": due_before, "waiting": sorted(waiting)}
+        self._settled.commit(number, pairs.union(_unpaid(events, is_due)), note)
+
+
+def _dates(ordinals: Iterable[int]) -> list[date]:
+    return sorted(map(date.fromordinal, ordinals))
+
+
+def _around(days: Iterable[date], before: int, after: int) -> set[date]:
+    return {
+        day + timedelta(shift)
+        for day in days
+        for shift in range(max(-before, (date.min - day).days), min(after, (date.max - day).days) + 1)
+    }
 
 
 def _is_booking() -> Column:
@@ -123,4 +136,4 @@ def _unpaid(events: DataFrame, is_due: Column) -> DataFrame:
     is_paid = (F.col("booking_id") == F.col("paid_id")) & _is_in_time()
     unpaid = _bookings(events.where(is_due)).join(paid_days, is_paid, "left_anti")
     nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in MATCHES[2:])
-    return unpaid.select(*MATCHES.names[:2], *nulls)
+    return unpaid.select(*BOOKING_EVENT, *nulls)

@@ -1,70 +1,79 @@
 """Live listing ratings that follow corrections.
 
-The state store holds each review's current version, whenever and in whatever order versions come. A journal
-records what has been counted: a version enters with weight 1 and is taken back with weight -1. A batch appends
-its entries and rates only the listings that they name.
+The state store holds each review's current version, whenever and in whatever order versions come, and the month
+under which it was first filed. A journal records what has been counted: a version enters with weight 1 and is taken
+back with weight -1. Only reviews seen before are looked up there, and only in their own months. Net counts per
+listing, day and rating are kept in buckets, of which a batch rewrites those that its entries name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.feeds import REVIEWS
-from stayflow.operators.combine import lookup
+from stayflow.functions.dates import month_start
+from stayflow.operators.combine import distinct_values
 from stayflow.schemas import BIGINT, DATE, DOUBLE, STRING, columns
-from stayflow.scratch import materialize
+from stayflow.scratch import materialized
 from stayflow.sinks.versions import Versions
 from stayflow.storage import join
 from stayflow.streaming.base import drain, in_batches, read_deliveries
 from stayflow.targets import Targets
 
+LISTING_BUCKETS = 16
+
 VERSION = ["review_id", "listing_id", "feed_date", "rating"]
-JOURNAL = columns(review_id=STRING, listing_id=STRING, feed_date=DATE, rating=DOUBLE, weight=BIGINT)
-RATINGS = columns(listing_id=STRING, review_count=BIGINT, rated_count=BIGINT, mean_rating=DOUBLE, last_feed_date=DATE)
+JOURNAL = columns(review_id=STRING, listing_id=STRING, feed_date=DATE, rating=DOUBLE, filed_under=DATE, weight=BIGINT)
+TALLIES = columns(bucket=BIGINT, listing_id=STRING, feed_date=DATE, rating=DOUBLE, weight=BIGINT)
+RATINGS = columns(
+    bucket=BIGINT, listing_id=STRING, review_count=BIGINT, rated_count=BIGINT, mean_rating=DOUBLE, last_feed_date=DATE
+)
 
 
 def update_listing_ratings(
-    spark: SparkSession, source: str, targets: Targets, files_per_batch: int | None = None
+    spark: SparkSession,
+    source: str,
+    targets: Targets,
+    files_per_batch: int | None = None,
+    buckets: int = LISTING_BUCKETS,
 ) -> DataFrame:
-    """Bring the stored ratings up to date with the reviews that have arrived in ``source``, and return them."""
-    journal = Versions(spark, join(targets.state, "rating_journal"), JOURNAL)
-    ratings = Versions(spark, join(targets.warehouse, "listing_ratings"), RATINGS)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        current = batch.withColumn("weight", F.lit(1).cast(BIGINT))
-        if number == 0:
-            ratings.commit(number, _rate(journal.store(number, current)))
-            return
-        entries = journal.store(number, _entries(journal.all(before=number), materialize(current)))
-        touched = entries.select("listing_id").distinct()
-        untouched = ratings.latest(before=number).join(touched, "listing_id", "left_anti")
-        their_entries = lookup(journal.all(before=number + 1), touched, "listing_id", how="left_semi")
-        ratings.commit(number, untouched.unionByName(_rate(their_entries)))
+    """Bring the stored ratings up to date with the reviews that have arrived in ``source``, and return them.
 
-    reviews = REVIEWS.current(read_deliveries(spark, REVIEWS, source, files_per_batch), *VERSION)
-    drain(spark, targets, listing_ratings=in_batches(reviews, apply))
-    return ratings.latest()
+    The number of ``buckets`` is fixed by the first batch.
+    """
+    journal = Versions(spark, join(targets.state, "rating_journal"), JOURNAL, "filed_under")
+    tallies = Versions(spark, join(targets.state, "rating_tallies"), TALLIES, "bucket")
+    ratings = Versions(spark, join(targets.warehouse, "listing_ratings"), RATINGS, "bucket")
 
+    def apply(batch: DataFrame, number: int) -> None:
+        with materialized(batch.withColumn("weight", F.lit(1).cast(BIGINT))) as current:
+            known = current.where("NOT is_new")
+            counted = journal.all(number, distinct_values(known, "filed_under") if number else ())
+            taken_back = counted.join(known, "review_id", "left_semi").withColumn("weight", -F.col("weight"))
+            entries = journal.store(number, _net(taken_back.unionByName(current.drop("is_new")), JOURNAL.names))
+        layout = tallies.note(before=number) or {"buckets": buckets}
+        entries = entries.withColumn("bucket", F.pmod(F.xxhash64("listing_id"), F.lit(layout["buckets"])))
+        touched = distinct_values(entries, "bucket")
+        changed = _net(tallies.latest(number, touched).unionByName(entries.select(*TALLIES.names)), TALLIES.names)
+        ratings.commit(number, _rate(tallies.store(number, changed, note=layout, replaces=touched)), replaces=touched)
 
-def _entries(journal: DataFrame, current: DataFrame) -> DataFrame:
-    """What the journal lacks to count the ``current`` versions and no others of the same reviews."""
-    taken_back = journal.join(current, "review_id", "left_semi").withColumn("weight", -F.col("weight"))
-    return _net(taken_back.unionByName(current), *VERSION)
+    arrivals = read_deliveries(spark, REVIEWS, source, files_per_batch).withColumn("batch_time", F.current_timestamp())
+    first = F.min(F.struct("batch_time", "feed_date"))
+    history = {"filed_under": month_start(first["feed_date"]), "is_new": first["batch_time"] == F.max("batch_time")}
+    drain(spark, targets, listing_ratings=in_batches(REVIEWS.current(arrivals, *VERSION, **history), apply))
+    return ratings.latest().drop("bucket")
 
 
-def _rate(entries: DataFrame) -> DataFrame:
-    """Netting first means that a rating taken back leaves neither its day nor a rounding residue behind."""
+def _rate(tallies: DataFrame) -> DataFrame:
+    """The tallies are net, so a rating taken back leaves neither its day nor a rounding residue behind."""
     rated = F.sum(F.when(F.isnull("rating"), 0).otherwise(F.col("weight")))
-    return (
-        _net(entries, "listing_id", "feed_date", "rating")
-        .groupBy("listing_id")
-        .agg(
-            F.sum("weight").alias("review_count"),
-            rated.alias("rated_count"),
-            F.try_divide(F.sum(F.col("rating") * F.col("weight")), rated).alias("mean_rating"),
-            F.max("feed_date").alias("last_feed_date"),
-        )
+    return tallies.groupBy("bucket", "listing_id").agg(
+        F.sum("weight").alias("review_count"),
+        rated.alias("rated_count"),
+        F.try_divide(F.sum(F.col("rating") * F.col("weight")), rated).alias("mean_rating"),
+        F.max("feed_date").alias("last_feed_date"),
     )
 
 
-def _net(entries: DataFrame, *keys: str) -> DataFrame:
+def _net(entries: DataFrame, names: list[str]) -> DataFrame:
+    keys = [name for name in names if name != "weight"]
     return entries.groupBy(*keys).agg(F.sum("weight").alias("weight")).where(F.col("weight") != 0)

@@ -6,17 +6,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stayflow.feeds import PAYMENTS, REVIEWS
+from stayflow.plans.daily import FeedsFailed
 from stayflow.sinks.quarantine import Quarantine
 from stayflow.sinks.versions import Versions
+from stayflow.sources.landing import daily_name
 from stayflow.streaming import landing as landing_stream
-from stayflow.streaming.base import STREAM_DEFAULTS, OutOfOrderDelivery
+from stayflow.streaming.base import STREAM_DEFAULTS
 from stayflow.streaming.city_totals import update_city_totals
 from stayflow.streaming.landing import ingest_landing, loaded_records
 from stayflow.streaming.matching import PaymentMatcher
 from stayflow.streaming.payments import forward_new_payments
 from stayflow.streaming.ratings import update_listing_ratings
 from tests.builders import NAN, booking, day, deliver, land, names_in, payment, review
-from tests.compare import assert_rows, select
+from tests.compare import assert_rows, scans_in, select
 
 
 @pytest.fixture
@@ -26,8 +28,8 @@ def crash_after_writing(monkeypatch):
     def run(table, job):
         commit = Versions.commit
 
-        def commit_and_crash(versions, *arguments):
-            path = commit(versions, *arguments)
+        def commit_and_crash(versions, *arguments, **options):
+            path = commit(versions, *arguments, **options)
             if versions.folder.endswith(table):
                 raise ConnectionError("stopped before the checkpoint")
             return path
@@ -52,7 +54,8 @@ def test_landed_files_are_loaded_once_across_a_crash(spark, landing, targets, mo
 
     def run_and_crash(*arguments, **options):
         run_feeds(*arguments, **options)
-        raise ConnectionError("stopped before the checkpoint")
+        if "names" in options:
+            raise ConnectionError("stopped before the checkpoint")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(landing_stream, "run_feeds", run_and_crash)
@@ -83,6 +86,30 @@ def test_ingesting_one_feed_leaves_the_others_for_later(spark, landing, targets)
     assert_rows(loaded_records(spark, targets).select("record_id", "loaded_rows"), [("P1", 1), ("R1", 1)])
 
 
+def test_a_folder_delivery_is_loaded_only_once_it_is_complete(spark, landing, targets):
+    delivery = landing / daily_name(PAYMENTS, day(1))
+    delivery.mkdir()
+    for name, content, loaded in (("part-0", "header\nP1,B1,5,a\n", 0), ("part-1", "P2,B1,5,a\n", 0), ("_SUCCESS", "", 2)):
+        (delivery / name).write_text(content)
+        ingest_landing(spark, str(landing), targets, [PAYMENTS])
+        assert loaded_records(spark, targets, [PAYMENTS]).count() == loaded
+
+
+def test_a_bad_delivery_holds_up_nothing_else_and_its_correction_is_loaded(spark, landing, targets):
+    broken = land(landing, PAYMENTS, 1, 'P1,B1,5,"never closed')
+    for feed, record in ((REVIEWS, "R1,L1,G1,Fine,4"), (PAYMENTS, "P2,B1,5,Card")):
+        land(landing, feed, 2, record)
+        with pytest.raises(FeedsFailed, match=broken.name):
+            ingest_landing(spark, str(landing), targets)
+        assert names_in(landing) == [broken.name]
+
+    land(landing, PAYMENTS, 1, "P1,B1,5,closed")
+    land(landing, REVIEWS, 2, "R2,L1,G1,Corrected,4")
+    ingest_landing(spark, str(landing), targets)
+    assert_rows(loaded_records(spark, targets).select("record_id"), [("P1",), ("P2",), ("R2",)])
+    assert names_in(landing) == []
+
+
 def test_city_totals_count_each_row_once_per_delivery(spark, tmp_path, targets, cities, crash_after_writing):
     folder = tmp_path / "bookings"
     deliver(folder, "bookings", [booking(no_of_guests=None)] * 2 + [booking("B2", price=NAN)])
@@ -97,16 +124,16 @@ def test_city_totals_count_each_row_once_per_delivery(spark, tmp_path, targets,
     assert [spark.conf.get(key, None) for key in STREAM_DEFAULTS] == [None] * len(STREAM_DEFAULTS)
 
 
-def test_city_totals_never_lose_a_late_delivery_silently(spark, tmp_path, targets, cities):
-    def update(number):
-        source = deliver(tmp_path / "bookings", "bookings", [booking(feed_date=day(number))])
-        return update_city_totals(spark, source, cities, targets)
+def test_city_totals_count_a_delivery_once_however_late_it_comes(spark, tmp_path, targets, cities, crash_after_writing):
+    def update(*numbers):
+        source = deliver(tmp_path / "bookings", "bookings", [booking(feed_date=day(number)) for number in numbers])
+        return update_city_totals(spark, source, cities, targets).select("on_time_rows", "late_rows")
 
-    for number in (20, 21):
-        update(number)
-    assert update(18).first().late_rows == 3
-    with pytest.raises(OutOfOrderDelivery):
-        update(1)
+    update(20)
+    update(200)
+    crash_after_writing("counted_bookings", lambda: update(1, 20))
+    assert_rows(update(), [(1, 2)])
+    assert_rows(update(1, 2), [(2, 2)])
 
 
 def test_a_payment_is_passed_on_once_however_late_it_is_resent(spark, tmp_path, targets, crash_after_writing):
@@ -157,8 +184,14 @@ def test_bookings_are_matched_as_the_streams_advance(spark, tmp_path, targets, c
     matcher.end_waits()
     assert_rows(written(), [("B1", "early"), ("B1", "last day"), ("never paid", None), ("waiting", None)])
 
-    with pytest.raises(StreamingQueryException, match="wait has ended"):
-        arrive([], [payment("out of order", booking_id="never paid", feed_date=day(12))])()
+    update = arrive(
+        [booking("late and unpaid", feed_date=day(2))],
+        [payment("out of order", booking_id="never paid", feed_date=day(12))],
+    )
+    crash_after_writing("withdrawn", update)
+    update()
+    paid = [("B1", "early"), ("B1", "last day"), ("never paid", "out of order")]
+    assert_rows(written(), [*paid, ("late and unpaid", None)])
 
 
 def test_a_corrected_review_takes_its_old_rating_back(spark, tmp_path, targets, crash_after_writing):
@@ -183,6 +216,20 @@ def test_a_corrected_review_takes_its_old_rating_back(spark, tmp_path, targets,
     )
 
 
+def test_a_ratings_batch_reads_and_rewrites_only_what_its_reviews_concern(spark, tmp_path, targets, executed_plans):
+    rows = [review(f"R{number}", listing_id=f"L{number}", feed_date=day(number)) for number in range(1, 60)]
+    source = deliver(tmp_path / "reviews", "reviews", rows)
+    update_listing_ratings(spark, source, targets)
+    deliver(tmp_path / "reviews", "reviews", [review(name, listing_id="L40", feed_date=day(70)) for name in ("R40", "new")])
+    with executed_plans() as plans:
+        ratings = update_listing_ratings(spark, source, targets)
+
+    journal = " ".join(location for location, _ in scans_in(plans) if "rating_journal/0000000000" in location)
+    assert "part=2026-04-01" in journal and "part=2026-03-01" not in journal
+    assert len(list(Path(targets.warehouse, "listing_ratings").glob("0000000001-*/part=*"))) == 1
+    assert_rows(ratings.groupBy("review_count").count(), [(1, 58), (2, 1)])
+
+
 def test_a_file_with_an_old_time_stamp_is_not_passed_over(spark, tmp_path, targets):
     folder = tmp_path / "payments"
     forward_new_payments(spark, deliver(folder, "payments", [payment()]), targets)
@@ -211,11 +258,13 @@ def test_ratings_do_not_depend_on_arrival_order_or_batches(spark, odd_dir, tmp_p
     )
 
 
-def test_matches_do_not_depend_on_how_the_streams_keep_pace(spark, odd_dir, tmp_path, targets):
+@pytest.mark.parametrize("in_order", [True, False])
+def test_matches_do_not_depend_on_the_order_or_pace_of_the_streams(spark, odd_dir, tmp_path, targets, in_order):
     def by_days(name, days_per_file):
         rows = pq.read_table(Path(odd_dir, f"{name}.parquet")).to_pylist()
         days = sorted({row["feed_date"] for row in rows})
         spans = [days[start : start + days_per_file] for start in range(0, len(days), days_per_file)]
+        spans = spans if in_order else spans[1::2] + spans[::2]
         return deliver_in_turn(tmp_path / name, name, [[r for r in rows if r["feed_date"] in span] for span in spans])
 
     matcher = PaymentMatcher(spark, targets, grace_days=0)
