@@ -84,9 +84,7 @@ def fit_toxicity(
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     examples = checkpoint(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id"))
-    clean, toxic = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-
-    bayes = _log_count_ratios(examples, clean, toxic, min_evidence)
+    bayes = log_count_ratios(examples, min_evidence)
     if not len(bayes.ngrams):
         return bayes
     learner = LogisticRegression(regParam=regularization, standardization=False, maxIter=max_iterations, tol=1e-4)
@@ -123,8 +121,9 @@ def _count_holders(batches: Batches) -> Batches:
     yield pa.record_batch({"ngram": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
 
 
-def _log_count_ratios(examples: DataFrame, clean: int, toxic: int, min_evidence: float) -> ToxicityModel:
-    """The naive Bayes model of the telling n-grams."""
+def log_count_ratios(examples: DataFrame, min_evidence: float) -> ToxicityModel:
+    """The naive Bayes model of those n-grams of ``text`` that tell something about ``label``."""
+    clean, toxic = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
     counts = map_batches(examples, _count_holders, "ngram long, clean int, toxic int").groupBy("ngram")
     counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     in_clean, in_toxic = F.col("clean"), F.col("toxic")
