@@ -21,20 +21,24 @@ from stayflow.sources.tables import Tables
 TRAIN_BEFORE = date(2026, 10, 1)
 
 CATEGORIES = ["city_id", "property_type_id", "number_of_bedrooms"]
-QUANTITIES = ["season_sine", "season_cosine", "party", "log_nights"]
+QUANTITIES = ["season_sine", "season_cosine", "log_party", "log_nights"]
 HASHED_FEATURES = 1024
 RIDGE = 1e-3
 
-# Prices over this many times the median, or under that fraction of it, are trained on as if they were at it.
 PLAUSIBLE_FACTOR = 12
-LARGEST_PARTY = 16
 PRIOR_BOOKINGS = 0.5
 PRICE_WITHOUT_HISTORY = 100.0
 LARGEST_EXPONENT = 700.0
 
 
-def nightly_price_model(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
-    """Learn nightly prices from the bookings made before ``train_before``, and predict those of the later ones."""
+def nightly_price_model(
+    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, plausible_factor: float = PLAUSIBLE_FACTOR
+) -> DataFrame:
+    """Learn nightly prices from the bookings made before ``train_before``, and predict those of the later ones.
+
+    A price over ``plausible_factor`` times the median, or under that fraction of it, enters the regression as if it
+    were at that bound, because amounts sent in cents would tilt the fit. ``math.inf`` takes all prices as they are.
+    """
     tables = Tables(spark, data_dir)
     bookings = tables.current(BOOKINGS).where(stays.nights() > 0)
     season = F.dayofyear(stays.check_in_day()) * (2 * math.pi / 365.25)
@@ -45,17 +49,17 @@ def nightly_price_model(spark: SparkSession, data_dir: str, train_before: date =
             *CATEGORIES,
             F.sin(season).alias("season_sine"),
             F.cos(season).alias("season_cosine"),
-            clamp(F.col("no_of_guests"), 1, LARGEST_PARTY).alias("party"),
+            F.log(F.greatest("no_of_guests", F.lit(1))).alias("log_party"),
             F.log(stays.nights()).alias("log_nights"),
             stays.nightly_price().alias("nightly_price"),
             (stays.booking_day() < train_before).alias("is_training"),
         )
     )
-    predict = fit_nightly_prices(examples.where("is_training"))
+    predict = fit_nightly_prices(examples.where("is_training"), plausible_factor)
     return predict(examples.where("NOT is_training")).select("booking_id", "nightly_price", "predicted_nightly_price")
 
 
-def fit_nightly_prices(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def fit_nightly_prices(training: DataFrame, plausible_factor: float) -> Callable[[DataFrame], DataFrame]:
     """Fit the model and return a function that adds ``predicted_nightly_price`` to examples.
 
     A ridge regression explains the log price by place, property and season, which also covers listings without
@@ -68,7 +72,7 @@ def fit_nightly_prices(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
         return lambda examples: examples.withColumn("predicted_nightly_price", F.lit(PRICE_WITHOUT_HISTORY))
 
     # Rounding keeps the bounds from following the estimate's dependence on how the rows are partitioned.
-    centre, reach = round(median, 1), math.log(PLAUSIBLE_FACTOR)
+    centre, reach = round(median, 1), math.log(plausible_factor)
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES, inputCols=CATEGORIES + QUANTITIES, categoricalCols=CATEGORIES, outputCol="features"
     )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayflow.feeds import REVIEWS
 from stayflow.operators.combine import lookup
 from stayflow.operators.components import connected_components
 from stayflow.schemas import LISTINGS
@@ -24,7 +23,7 @@ def bias_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     A rating is modelled as the overall mean plus the listing's effect plus the guest's bias. Effects and biases
     are fitted in turn, each drawn towards zero as if it had ``PRIOR_REVIEWS`` more reviews at the mean.
     """
-    reviews = Tables(spark, data_dir).current(REVIEWS).dropna(subset=["guest_id", "rating"])
+    reviews = Tables(spark, data_dir).current_ratings().dropna(subset=["guest_id", "rating"])
     pairs = materialize(
         reviews.groupBy("listing_id", "guest_id").agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars"))
     )
@@ -54,7 +53,7 @@ def review_ring_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     connected by chains of such ties and is named after its least host id.
     """
     tables = Tables(spark, data_dir)
-    praise = tables.current(REVIEWS).where((F.col("rating") == TOP_RATING) & F.isnotnull("guest_id"))
+    praise = tables.current_ratings().where((F.col("rating") == TOP_RATING) & F.isnotnull("guest_id"))
     ties = (
         lookup(praise, tables.dimension(LISTINGS, "host_id").dropna(), "listing_id", how="inner")
         .groupBy("host_id", "guest_id")

@@ -7,7 +7,7 @@ is linear in the number of guest and listing pairs: no two guests or listings ar
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS
@@ -21,8 +21,10 @@ from stayflow.sources.tables import Tables
 TRAIN_BEFORE = date(2026, 10, 1)
 RECOMMENDATIONS = 10
 
-VISITS_PER_LANE = 10_000
+# A guest's visits are put in order within spans of this length, so that no task has all those of an agency.
+SPAN_SECONDS = 6 * 3600
 PROPAGATION_STEPS = 4
+STEPS_PER_PLAN = 4
 
 # A listing's vote weighs 1 / (its guests + this), so a resort that everyone visits draws no circle to itself.
 VOTE_DAMPING = 20
@@ -34,9 +36,16 @@ TIE_BUCKETS = 256
 
 
 def listing_recommendations(
-    spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE, count: int = RECOMMENDATIONS
+    spark: SparkSession,
+    data_dir: str,
+    train_before: date = TRAIN_BEFORE,
+    count: int = RECOMMENDATIONS,
+    steps: int = PROPAGATION_STEPS,
 ) -> DataFrame:
-    """For every guest who booked before ``train_before``, the ``count`` best listings that are new to them."""
+    """For every guest who booked before ``train_before``, the ``count`` best listings that are new to them.
+
+    A circle can spread over ``steps`` moves between listings: more steps give fewer and wider circles.
+    """
     visits = materialize(
         Tables(spark, data_dir)
         .current(BOOKINGS, "guest_id", "listing_id", "booking_date")
@@ -44,14 +53,14 @@ def listing_recommendations(
         .groupBy("guest_id", "listing_id")
         .agg(F.min("booking_date").alias("first_booked"))
     )
-    return recommend(visits, find_circles(visits), count)
+    return recommend(visits, find_circles(visits, steps), count)
 
 
-def find_circles(visits: DataFrame) -> DataFrame:
+def find_circles(visits: DataFrame, steps: int = PROPAGATION_STEPS) -> DataFrame:
     """Each visited listing with its number of ``guests`` and its ``circle``."""
     listings = visits.groupBy("listing_id").agg(F.count("*").alias("guests"))
     voters = listings.select(F.col("listing_id").alias("voter"), "guests")
-    links = lookup(_moves(visits), voters, "voter").select(
+    links = lookup(count_moves(visits), voters, "voter").select(
         "listing_id", "voter", (F.col("moves") / (F.col("guests") + VOTE_DAMPING)).alias("weight")
     )
     strongest = stack([links, listings]).groupBy("listing_id").agg(F.zeroifnull(F.max("weight")).alias("weight"))
@@ -59,29 +68,40 @@ def find_circles(visits: DataFrame) -> DataFrame:
     ballots = materialize(stack([links, loyalties]))
 
     votes = ballots.withColumn("circle", F.xxhash64("voter"))
-    for _ in range(PROPAGATION_STEPS):
+    for step in range(1, steps + 1):
         circles = (
             votes.groupBy("listing_id", "circle")
             .agg(F.round(F.sum("weight"), 9).alias("weight"))
             .groupBy("listing_id")
             .agg(F.max(F.struct("weight", "circle"))["circle"].alias("circle"))
         )
+        if step % STEPS_PER_PLAN == 0 and step < steps:
+            circles = materialize(circles)
         votes = lookup(ballots, circles.withColumnRenamed("listing_id", "voter"), "voter")
     return materialize(listings.join(circles, "listing_id"))
 
 
-def _moves(visits: DataFrame) -> DataFrame:
+def count_moves(visits: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFrame:
     """How often guests went from one listing to the other within two bookings, in either direction.
 
-    An agency's visits are dealt into lanes of bounded size, which are followed as if each were a guest.
+    Moves within a span of time are found there. Moves between spans involve only a span's first and last two
+    visits, so just those meet in one task. The result is the same for any ``span_seconds``.
     """
-    lanes = visits.groupBy("guest_id").agg(F.ceil(F.count("*") / VISITS_PER_LANE).alias("lanes"))
-    lane = F.pmod(F.xxhash64("listing_id"), F.coalesce("lanes", F.lit(1)))
-    journey = Window.partitionBy("guest_id", lane).orderBy("first_booked", "listing_id")
+    in_order = ("first_booked", "listing_id")
+    in_span = Window.partitionBy("guest_id", "span").orderBy(*in_order)
+
+    def next_two(window: WindowSpec) -> Column:
+        return F.array(*(F.lead(F.struct("listing_id", "span"), ahead).over(window) for ahead in (1, 2)))
+
+    placed = visits.withColumn("span", F.floor(F.unix_seconds("first_booked") / span_seconds)).withColumns(
+        {"following": next_two(in_span), "place": F.row_number().over(in_span)}
+    )
+    edges = placed.where((F.col("place") <= 2) | F.col("following")[1].isNull())
+    in_later_spans = F.filter("following", lambda visit: visit["span"] != F.col("span"))
+    across = edges.withColumn("following", next_two(Window.partitionBy("guest_id").orderBy(*in_order)))
     steps = (
-        lookup(visits, lanes.where(F.col("lanes") > 1), "guest_id")
-        .withColumn("following", F.array(*(F.lead("listing_id", ahead).over(journey) for ahead in (1, 2))))
-        .select(F.col("listing_id").alias("origin"), F.explode("following").alias("target"))
+        stack([placed, across.withColumn("following", in_later_spans)])
+        .select(F.col("listing_id").alias("origin"), F.explode("following.listing_id").alias("target"))
         .dropna()
     )
     both_ways = F.stack(F.lit(2), "origin", "target", "target", "origin").alias("listing_id", "voter")

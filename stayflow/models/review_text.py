@@ -1,12 +1,10 @@
-"""Learning from the words of reviews: the rating that they imply, and their themes."""
+"""Learning from the words of reviews which rating they imply."""
 
 from collections.abc import Callable
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,32 +12,18 @@ from pyspark.sql import functions as F
 from stayflow.feeds import REVIEWS
 from stayflow.functions.numbers import clamp
 from stayflow.functions.text import terms
-from stayflow.schemas import BIGINT, DOUBLE, INT, STRING, columns
 from stayflow.scratch import materialize
-from stayflow.sources.literals import no_rows
 from stayflow.sources.tables import Tables
 
 TRAIN_BEFORE = date(2026, 10, 1)
 
-VOCABULARY_SIZE = 1000
-MIN_REVIEWS_PER_TERM = 5
-
 LOWEST_RATING, MIDDLE_RATING, HIGHEST_RATING = 1.0, 3.0, 5.0
-RIDGE = 0.1
-
-TOPIC_COUNT = 8
-TERMS_PER_TOPIC = 8
-TOPIC_ITERATIONS = 20
-TOPIC_BATCH_REVIEWS = 2000
-STOP_WORD_SHARE = 0.15
-TOPIC_MIX = columns(listing_id=STRING, topic_no=INT, topic_terms=STRING, review_count=BIGINT, topic_share=DOUBLE)
-
-
-def common_terms(reviews: DataFrame, max_reviews: float = float("inf")) -> list[str]:
-    """The models' vocabulary: the terms of the most reviews, but of no more than ``max_reviews``."""
-    spread = reviews.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    eligible = spread.where(F.col("count").between(MIN_REVIEWS_PER_TERM, max_reviews))
-    return [row.term for row in eligible.orderBy(F.desc("count"), "term").take(VOCABULARY_SIZE)]
+HASHED_TERMS = 1 << 17
+# A term's weight is drawn towards zero as if by so many reviews of middling rating that use it alone.
+PRIOR_REVIEWS = 1.0
+# The fit ends when a pass improves its loss by less than this share.
+TOLERANCE = 1e-3
+UNTIL_CONVERGED = 2**31 - 1
 
 
 def missing_rating_estimate(spark: SparkSession, data_dir: str, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -59,51 +43,26 @@ def missing_rating_estimate(spark: SparkSession, data_dir: str, train_before: da
     )
 
 
-def fit_ratings(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def fit_ratings(training: DataFrame, hashed_terms: int = HASHED_TERMS) -> Callable[[DataFrame], DataFrame]:
     """Regress ``rating`` on which ``terms`` a review uses, and return a function that adds ``prediction``.
 
+    Every term counts, however rare: terms are hashed to ``hashed_terms`` weights, not picked for a vocabulary.
     Reviews are scaled to one length, so a long text is not taken for a stronger opinion.
     """
-    vocabulary = common_terms(training)
-    if not vocabulary:
-        mean = training.agg(F.avg("rating")).first()[0] or MIDDLE_RATING
-        return lambda reviews: reviews.withColumn("prediction", F.lit(mean))
+    reviews, mean, spread = training.agg(F.count("*"), F.avg("rating"), F.stddev("rating")).first()
+    if not spread:
+        return lambda rows: rows.withColumn("prediction", F.lit(mean or MIDDLE_RATING))
+    regression = LinearRegression(
+        labelCol="rating",
+        solver="l-bfgs",
+        regParam=PRIOR_REVIEWS * spread / reviews,
+        standardization=False,
+        tol=TOLERANCE,
+        maxIter=UNTIL_CONVERGED,
+    )
     stages = [
-        CountVectorizerModel.from_vocabulary(vocabulary, "terms", "used", binary=True),
+        HashingTF(numFeatures=hashed_terms, binary=True, inputCol="terms", outputCol="used"),
         Normalizer(inputCol="used", outputCol="features"),
-        LinearRegression(labelCol="rating", solver="normal", regParam=RIDGE),
+        regression,
     ]
     return Pipeline(stages=stages).fit(training).transform
-
-
-def review_topics(spark: SparkSession, data_dir: str, topic_count: int = TOPIC_COUNT, seed: int = 0) -> DataFrame:
-    """Find the recurring themes of the review texts, and give each listing its mix of them.
-
-    One row per listing and theme, with the theme's leading terms and its mean share in the listing's reviews
-    that have words; a listing's shares add up to 1. Themes come from online latent Dirichlet allocation. Terms
-    in over ``STOP_WORD_SHARE`` of the reviews are left out, which serves as a stop list in any language.
-    """
-    reviews = Tables(spark, data_dir).current(REVIEWS).where(F.col("review_text").rlike(r"\p{L}"))
-    reviews = materialize(reviews.select("listing_id", terms("review_text").alias("terms")))
-    review_count = reviews.count()
-    vocabulary = common_terms(reviews, STOP_WORD_SHARE * review_count) or common_terms(reviews)
-    if not vocabulary:
-        return no_rows(spark, TOPIC_MIX)
-
-    counts = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "features").transform(reviews)
-    batch_share = min(1.0, max(1 / TOPIC_ITERATIONS, TOPIC_BATCH_REVIEWS / review_count))
-    model = LDA(
-        k=topic_count, maxIter=TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0, seed=seed
-    ).fit(counts)
-    leading = sorted(model.describeTopics(TERMS_PER_TOPIC).collect())
-    labels = [", ".join(vocabulary[index] for index in topic.termIndices) for topic in leading]
-    # A review without any term of the vocabulary gets all zeros and says nothing about its listing.
-    share = F.coalesce(F.avg(F.nullifzero("share")), F.lit(1 / topic_count))
-    return (
-        model.transform(counts)
-        .select("listing_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic_no", "share"))
-        .groupBy("listing_id", "topic_no")
-        .agg(F.count("*").alias("review_count"), share.alias("topic_share"))
-        .withColumn("topic_terms", F.get(F.lit(labels), "topic_no"))
-        .select(*TOPIC_MIX.names)
-    )

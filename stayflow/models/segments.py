@@ -13,7 +13,7 @@ from stayflow.reports.guests import guest_activity
 from stayflow.sources.tables import Tables
 
 SEGMENT_COUNT = 5
-MAX_ITERATIONS = 50
+UNTIL_CONVERGED = 2**31 - 1
 
 # The search ends when no centre moves by more than this many standard deviations.
 TOLERANCE = 0.01
@@ -34,6 +34,6 @@ def guest_segments(spark: SparkSession, data_dir: str, count: int = SEGMENT_COUN
     stages = [
         VectorAssembler(inputCols=["log_count", "log_spend", "recency_days"], outputCol="point"),
         StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=count, solver="row", maxIter=MAX_ITERATIONS, tol=TOLERANCE, seed=seed, predictionCol="segment"),
+        KMeans(k=count, solver="row", maxIter=UNTIL_CONVERGED, tol=TOLERANCE, seed=seed, predictionCol="segment"),
     ]
     return Pipeline(stages=stages).fit(points).transform(points).select(*guests.columns, "segment")

@@ -1,6 +1,6 @@
 """Everything that runs on a data folder as ``function(spark, data_dir)``, by name."""
 
-from stayflow.models import demand, pricing, ratings, recommendations, review_text, segments
+from stayflow.models import demand, pricing, ratings, recommendations, review_text, segments, topics
 from stayflow.plans import dimensions, history, merges
 from stayflow.quality import bookings as booking_audits
 from stayflow.quality import consistency, deliveries, drift, keys, landing, quarantine
@@ -79,7 +79,7 @@ MODELS = (
     ratings.review_ring_groups,
     pricing.nightly_price_model,
     review_text.missing_rating_estimate,
-    review_text.review_topics,
+    topics.review_topics,
     recommendations.listing_recommendations,
     segments.guest_segments,
     demand.city_demand_forecast,

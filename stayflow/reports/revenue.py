@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stayflow.feeds import BOOKINGS, REVIEWS
+from stayflow.feeds import BOOKINGS
 from stayflow.functions import stays
 from stayflow.functions.dates import days_between, is_weekend, month_number, month_start
 from stayflow.functions.numbers import to_cents
@@ -138,7 +138,7 @@ def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     hosts = tables.dimension(LISTINGS, "host_id").dropna()
     bookings = tables.current(BOOKINGS)
     sales = bookings.groupBy("listing_id").agg(F.count("*").alias("bookings"), F.sum("price").alias("revenue"))
-    reviews = tables.current(REVIEWS).groupBy("listing_id").agg(
+    reviews = tables.current_ratings().groupBy("listing_id").agg(
         F.count("*").alias("reviews"), F.count("rating").alias("ratings"), F.sum("rating").alias("rating_sum")
     )
     guests = (

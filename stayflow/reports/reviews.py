@@ -15,7 +15,7 @@ LOW_RATING = 2
 
 def mean_rating_by_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewed listing's mean rating and how many of its reviews give each whole number of stars."""
-    reviews = Tables(spark, data_dir).current(REVIEWS)
+    reviews = Tables(spark, data_dir).current_ratings()
     return reviews.groupBy("listing_id").agg(
         F.count("*").alias("review_count"),
         F.count_if(F.isnull("rating")).alias("unrated_count"),

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayflow.feeds import FEEDS, Feed
+from stayflow.feeds import FEEDS, REVIEWS, Feed
 from stayflow.operators.combine import stack
 from stayflow.operators.latest import greatest_row
 from stayflow.schemas import RAW_RECORDS, Dimension
+from stayflow.scratch import materialize
 from stayflow.storage import join
 
 LANDING_RECORDS = "landing_records"
@@ -35,6 +36,21 @@ class Tables:
         """One row per id of a feed: its latest usable version, or just the given ``columns`` of it."""
         return feed.current(self.delivered(feed), *columns)
 
+    def current_ratings(self) -> DataFrame:
+        """The current reviews without their texts.
+
+        A text decides between two versions only if they agree in all that ranks before it and differ in the rating.
+        So texts, which are most of a review's bytes, are shuffled for just those ids.
+        """
+        rows = self.delivered(REVIEWS)
+        ranking = [name for name in REVIEWS.precedence if name != "review_text"]
+        with_lowest_rating = F.max(F.struct(*ranking[:-1], -F.zeroifnull("rating"), "rating"))["rating"]
+        leading = greatest_row(rows.where(REVIEWS.is_usable()), [REVIEWS.key], ranking, rival=with_lowest_rating)
+        is_settled = F.col("rating").eqNullSafe(F.col("rival"))
+        tied = materialize(leading.where(~is_settled).select(REVIEWS.key))
+        by_text = REVIEWS.current(rows.join(tied, REVIEWS.key, "left_semi"), REVIEWS.key, *ranking)
+        return leading.where(is_settled).drop("rival").unionByName(by_text)
+
     def for_each_feed(self, audit: Callable[[Feed, DataFrame], DataFrame]) -> DataFrame:
         """Apply ``audit`` to every feed and its delivered rows, and stack the results under the name ``feed``."""
         return stack(

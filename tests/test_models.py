@@ -8,13 +8,13 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from stayflow.models import recommendations
 from stayflow.models.demand import city_demand_forecast
 from stayflow.models.pricing import nightly_price_model
 from stayflow.models.ratings import bias_adjusted_ratings, review_ring_groups
-from stayflow.models.recommendations import PRIOR_VISITS, listing_recommendations, recommend
-from stayflow.models.review_text import missing_rating_estimate, review_topics
+from stayflow.models.recommendations import PRIOR_VISITS, count_moves, listing_recommendations, recommend
+from stayflow.models.review_text import missing_rating_estimate
 from stayflow.models.segments import guest_segments
+from stayflow.models.topics import review_topics
 from tests.builders import at, booking, day, listing, review
 from tests.compare import assert_rows, rows_of, select
 
@@ -119,6 +119,29 @@ def test_an_estimate_reads_the_whole_text_in_any_case(spark, data_dir):
     assert estimates["empty"] == estimates["none"] == pytest.approx(3.0)
 
 
+def invented_words(prefix, count):
+    return [prefix + "".join(chr(ord("a") + int(digit)) for digit in str(number)) for number in range(count)]
+
+
+def test_a_telling_word_counts_however_many_commoner_ones_there_are(spark, data_dir):
+    filler = invented_words("filler", 1500)
+    rows = [review(f"F{n}", review_text=" ".join(filler[n % 150 :: 150]), rating=4.0) for n in range(1500)]
+    rows += [review(f"B{n}", review_text="bedbugs", rating=rating) for n, rating in enumerate([1.0, 1.0, 1.0, None])]
+    assert missing_rating_estimate(spark, data_dir(reviews=rows)).first().estimated_rating < 2.5
+
+
+def test_rare_terms_of_every_review_enter_the_topics(spark, data_dir):
+    rows = [review(f"R{n}", review_text=f"the {word}") for n, word in enumerate(invented_words("once", 5))]
+    (label,) = {row.topic_terms for row in review_topics(spark, data_dir(reviews=rows), 1, passes=1).collect()}
+    assert set(label.split(", ")[:5]) == set(invented_words("once", 5))
+
+
+def test_topics_do_not_depend_on_the_partitioning(spark, sample_dir, configure):
+    first = rows_of(review_topics(spark, sample_dir, passes=4))
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "3"})
+    assert_rows(review_topics(spark, sample_dir, passes=4), first)
+
+
 def test_topics_recover_planted_themes(spark, data_dir):
     generator = random.Random(5)
     themes = {name: [name + letter + other for letter in "abcdefgh" for other in "abcdefgh"] for name in ("sea", "ski")}
@@ -171,12 +194,25 @@ def test_recommendations_beat_popularity_on_later_bookings(spark, sample_dir):
 
 
 @pytest.mark.parametrize("train_before", [MID_ODD_TABLES, date(2000, 1, 1)], ids=["odd rows", "no history"])
-def test_guests_get_all_eligible_listings_where_there_are_few(spark, odd_dir, train_before, monkeypatch):
-    monkeypatch.setattr(recommendations, "VISITS_PER_LANE", 4)
+def test_guests_get_all_eligible_listings_where_there_are_few(spark, odd_dir, train_before):
     visited = visits_by_guest(odd_dir, f"booking_day < '{train_before}'")
     checked_offers(listing_recommendations(spark, odd_dir, train_before), visited)
 
 
+@pytest.mark.parametrize("span_seconds", [1, 3 * 3600, 86400, 10**10])
+def test_moves_are_those_of_each_whole_journey_however_time_is_cut(spark, span_seconds):
+    generator = random.Random(7)
+    journeys = {
+        guest: sorted((at(1, generator.randrange(100)), f"L{place}") for place in generator.sample(range(90), count))
+        for guest, count in (("agency", 90), ("regular", 7), ("twice", 2), ("once", 1))
+    }
+    steps = [(a, b) for visits in journeys.values() for gap in (1, 2) for (_, a), (_, b) in zip(visits, visits[gap:])]
+    rows = [(guest, place, when) for guest, visits in journeys.items() for when, place in visits]
+    visits = spark.createDataFrame(rows, "guest_id STRING, listing_id STRING, first_booked TIMESTAMP")
+    expected = Counter(steps) + Counter((b, a) for a, b in steps)
+    assert_rows(count_moves(visits, span_seconds), [(*pair, moves) for pair, moves in expected.items()])
+
+
 def test_recommendations_are_the_best_scores_among_all_listings(spark):
     generator = random.Random(6)
     visited = {f"G{number}": set(generator.sample(range(120), generator.choice([1, 3, 8]))) for number in range(150)}

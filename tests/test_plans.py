@@ -19,7 +19,7 @@ from stayflow.sinks.by_day import SMALL_DAY_ROWS, replace_days
 from stayflow.sinks.warehouse import FeedTable
 from stayflow.sources.tables import Tables
 from stayflow.sql_specs import sql_spec
-from tests.builders import day, frame, payment
+from tests.builders import day, frame, payment, review
 from tests.compare import assert_matches_sql
 
 
@@ -36,8 +36,20 @@ def plan_of(capsys, configure):
 
 
 @pytest.mark.parametrize("query", [*AUDITS, *REPORTS], ids=lambda query: query.__name__)
-def test_no_result_is_computed_from_all_pairs_or_in_python(spark, empty_dir, plan_of, query):
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(query(spark, empty_dir)))
+def test_no_step_is_computed_from_all_pairs_or_in_python(spark, odd_dir, plan_of, executed_plans, query):
+    with executed_plans() as earlier_steps:
+        result = query(spark, odd_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", "".join([*earlier_steps, plan_of(result)]))
+
+
+def test_texts_are_shuffled_only_for_reviews_whose_rating_they_decide(spark, data_dir, plan_of):
+    rows = [review("tied", review_text=text, rating=rating) for text, rating in (("a", 5.0), ("c", None), ("b", 3.0))]
+    rows += [review("same rating", review_text=text) for text in "ab"]
+    ratings = Tables(spark, data_dir(reviews=rows)).current_ratings()
+    assert_rows(ratings.select("review_id", "rating"), [("tied", None), ("same rating", 4.0)])
+    without_texts, _, with_texts = plan_of(ratings).partition("\n   +- ")
+    assert "review_id" in without_texts and "review_text" not in without_texts
+    assert re.search("Exchange hashpartitioning.*BroadcastHashJoin[^\n]*LeftSemi.*review_text", with_texts, re.DOTALL)
 
 
 def test_the_gate_is_one_scan_and_one_shuffle_after_a_partial_aggregate(spark, odd_dir, plan_of):
