@@ -3,8 +3,8 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import HashingTF, Normalizer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +47,8 @@ def fit_ratings(training: DataFrame, hashed_terms: int = HASHED_TERMS) -> Callab
     """Regress ``rating`` on which ``terms`` a review uses, and return a function that adds ``prediction``.
 
     Every term counts, however rare: terms are hashed to ``hashed_terms`` weights, not picked for a vocabulary.
-    Reviews are scaled to one length, so a long text is not taken for a stronger opinion.
+    Reviews are scaled to one length, so a long text is not taken for a stronger opinion. Terms that no training
+    review has do not add to that length.
     """
     reviews, mean, spread = training.agg(F.count("*"), F.avg("rating"), F.stddev("rating")).first()
     if not spread:
@@ -60,9 +61,9 @@ def fit_ratings(training: DataFrame, hashed_terms: int = HASHED_TERMS) -> Callab
         tol=TOLERANCE,
         maxIter=UNTIL_CONVERGED,
     )
-    stages = [
-        HashingTF(numFeatures=hashed_terms, binary=True, inputCol="terms", outputCol="used"),
-        Normalizer(inputCol="used", outputCol="features"),
-        regression,
-    ]
-    return Pipeline(stages=stages).fit(training).transform
+    hasher = HashingTF(numFeatures=hashed_terms, binary=True, inputCol="terms", outputCol="used")
+    scaler = Normalizer(inputCol="known", outputCol="features")
+    fitted = regression.fit(scaler.transform(hasher.transform(training).withColumnRenamed("used", "known")))
+    is_known = (fitted.coefficients.toArray() != 0).astype(float)
+    known_only = ElementwiseProduct(scalingVec=is_known, inputCol="used", outputCol="known")
+    return PipelineModel([hasher, known_only, scaler, fitted]).transform

@@ -20,7 +20,7 @@ from stayflow.sinks.warehouse import FeedTable
 from stayflow.sources.tables import Tables
 from stayflow.sql_specs import sql_spec
 from tests.builders import day, frame, payment, review
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
