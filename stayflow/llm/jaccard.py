@@ -43,7 +43,7 @@ from stayflow.llm.frames import (
     parcels,
     total,
 )
-from stayflow.llm.texts import Texts, extend
+from stayflow.llm.texts import Texts, shingle_sets
 from stayflow.operators.combine import lookup, stack
 from stayflow.operators.components import connected_components
 
@@ -108,21 +108,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
-def shingle_sets(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted, distinct shingle hashes of every text end to end, and the texts' offsets among them."""
-    words = texts.words()
-    sizes = np.maximum(words.counts - shingle_words + 1, np.minimum(words.counts, 1))
-    starts, lengths = ranges(words.offsets[:-1], sizes), np.repeat(words.counts, sizes)
-    shingles = np.zeros(len(starts), np.uint64)
-    for place in range(shingle_words):
-        shingles = np.where(place < lengths, extend(shingles, words.hashes.take(starts + place, mode="clip")), shingles)
-    offsets = offsets_of(sizes)
-    for start, stop in zip(offsets[:-1], offsets[1:]):
-        shingles[start:stop].sort()
-    firsts = run_offsets(owners(offsets), shingles)[:-1]
-    return shingles[firsts], np.searchsorted(firsts, offsets)
-
-
 def _matrix(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """Which ``row`` stands for each document, and the rows that can have a link, with their shared ``columns``."""
     docs, words = distinct_rows(docs.select("doc_id", "text")), similarity.shingle_words

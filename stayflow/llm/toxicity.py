@@ -6,7 +6,7 @@ Character n-grams need no word list, work in any script, and still fire on missp
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StructType
 
-from stayflow.llm.arrays import GOLDEN_RATIO, sigmoid
-from stayflow.llm.frames import Batches, checkpoint, map_batches, text_function
-from stayflow.llm.texts import Texts
+from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, sigmoid
+from stayflow.llm.frames import Batches, checkpoint, map_batches, map_groups, text_function
+from stayflow.llm.texts import Texts, shingle_sets
+from stayflow.scratch import release
 
-NGRAM_SIZES = range(3, 6)
+NGRAM_SIZES = (3, 5, 7, 9)
 HASH_BITS = 22
+HASHES_PER_SLICE = 1 << 15
+SIGNATURE_WORDS = 5
 EXAMPLES = StructType().add("label", IntegerType()).add("features", VectorUDT())
 
 
@@ -30,7 +33,7 @@ def ngram_hashes(text: str) -> np.ndarray:
     """The hash of every n-gram of the lower-cased text, with a space added at either end."""
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     rolling, hashes = characters * GOLDEN_RATIO, []
-    for size in range(2, NGRAM_SIZES.stop):
+    for size in range(2, max(NGRAM_SIZES) + 1):
         rolling = (rolling[:-1] + characters[size - 1 :]) * GOLDEN_RATIO
         if size in NGRAM_SIZES:
             hashes.append(rolling >> (64 - HASH_BITS))
@@ -66,30 +69,37 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     min_evidence: float = 15.0,
+    min_log_ratio: float = 0.5,
     regularization: float = 1e-3,
     max_iterations: int = 50,
 ) -> ToxicityModel:
     """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) marks.
 
-    At most ``max_examples`` labelled ids are used, drawn by hash. An n-gram becomes a feature if the G statistic of
-    its link with the label reaches ``min_evidence``; chance alone gives 15 once in 10,000 times. Without that test
-    the noise in thousands of weights would add up in long texts.
+    At most ``max_examples`` labelled ids are used, drawn by hash. Of copies with one label a single one is kept, and
+    of near copies a few, or a much-copied text would make all its n-grams look telling. An n-gram becomes a feature
+    if its log-count ratio is at least ``min_log_ratio`` either way and the G statistic of its link with the label
+    reaches ``min_evidence``; chance alone gives 15 once in 10,000 times. Without these tests the noise in thousands
+    of weights would add up in long texts.
 
-    Null ids and labels are ignored, an id with both labels is toxic, and rows that share an id are one example
-    with the greatest of their texts. With no features, as with one class or no examples, every text gets the
-    smoothed share of toxic examples, which for no examples is a third.
+    Null ids and labels are ignored, and an id with both labels is toxic. With no features, as with one class or no
+    examples, every text gets the smoothed share of toxic examples, which for no examples is a third.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("label"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    examples = checkpoint(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")).drop("doc_id"))
-    bayes = log_count_ratios(examples, min_evidence)
-    if not len(bayes.ngrams):
-        return bayes
-    learner = LogisticRegression(regParam=regularization, standardization=False, maxIter=max_iterations, tol=1e-4)
-    fitted = learner.fit(_feature_vectors(examples, bayes))
-    return ToxicityModel(bayes.ngrams, bayes.weights * fitted.coefficients.toArray(), fitted.intercept)
+    signature = text_function(docs.sparkSession, _least_shingles, "long")("text")
+    distinct = examples.withColumn("signature", signature).groupBy("signature", "label").agg(F.max("text").alias("text"))
+    examples = checkpoint(distinct.drop("signature"))
+    model = log_count_ratios(examples, min_evidence, min_log_ratio)
+    if len(model.ngrams):
+        vectors = _feature_vectors(examples, model)
+        learner = LogisticRegression(regParam=regularization, standardization=False, maxIter=max_iterations, tol=1e-4)
+        fitted = learner.fit(vectors)
+        model = ToxicityModel(model.ngrams, model.weights * fitted.coefficients.toArray(), fitted.intercept)
+        release(vectors)
+    release(examples)
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,37 +121,43 @@ def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     return text_function(docs.sparkSession, lambda texts: pa.array(shared.value.scores(texts)), "double")("text")
 
 
-def _count_holders(batches: Batches) -> Batches:
-    """How many of a task's clean and toxic texts hold each n-gram."""
-    holders = np.zeros((2, 1 << HASH_BITS), np.int32)
-    for batch in batches:
-        for label, text in zip(batch["label"].to_pylist(), Texts.of(batch["text"])):
-            holders[label][ngram_hashes(text)] += 1
-    seen = np.flatnonzero(holders[0] | holders[1])
-    yield pa.record_batch({"ngram": seen, "clean": holders[0, seen], "toxic": holders[1, seen]})
+def _least_shingles(texts: Texts) -> pa.Array:
+    """A one-value MinHash, which two texts share as often as they share a shingle."""
+    shingles, offsets = shingle_sets(texts, SIGNATURE_WORDS)
+    return pa.array(np.append(shingles.view(np.int64), 0)[offsets[:-1]], mask=np.diff(offsets) == 0)
 
 
-def log_count_ratios(examples: DataFrame, min_evidence: float) -> ToxicityModel:
+def log_count_ratios(examples: DataFrame, min_evidence: float, min_log_ratio: float) -> ToxicityModel:
     """The naive Bayes model of those n-grams of ``text`` that tell something about ``label``."""
     clean, toxic = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    counts = map_batches(examples, _count_holders, "ngram long, clean int, toxic int").groupBy("ngram")
-    counts = counts.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    in_clean, in_toxic = F.col("clean"), F.col("toxic")
-    evidence = 2 * (
-        _log_likelihood(in_clean, in_toxic)
-        + _log_likelihood(clean - in_clean, toxic - in_toxic)
-        - _log_likelihood(F.lit(clean), F.lit(toxic))
-    )
-    ratio = F.log((in_toxic + 1) / (toxic + 2)) - F.log((in_clean + 1) / (clean + 2))
-    telling = counts.where((evidence >= min_evidence) & F.lit(clean > 0 and toxic > 0))
-    table = telling.select("ngram", ratio.alias("ratio")).toArrow().sort_by("ngram")
+    counts = map_batches(examples.where(F.lit(clean > 0 and toxic > 0)), _count_holders, "first long, holders binary")
+    select = partial(_telling_ngrams, clean, toxic, min_evidence, min_log_ratio)
+    table = map_groups(counts, ["first"], select, "ngram long, ratio double").toArrow().sort_by("ngram")
     return ToxicityModel(table["ngram"].to_numpy(), table["ratio"].to_numpy(), np.log((toxic + 1) / (clean + 2)))
 
 
-def _log_likelihood(first: Column, second: Column) -> Column:
+def _count_holders(batches: Batches) -> Batches:
+    """How many of a task's clean and toxic texts hold each n-gram, in slices of consecutive hashes."""
+    holders = np.zeros((1 << HASH_BITS, 2), np.int32)
+    for batch in batches:
+        for label, text in zip(batch["label"].to_pylist(), Texts.of(batch["text"])):
+            holders[:, label][ngram_hashes(text)] += 1
+    edges = np.arange(0, len(holders) + 1, HASHES_PER_SLICE)
+    yield from pa.table({"first": edges[:-1], "holders": as_binaries(holders.ravel(), 2 * edges)}).to_batches(16)
+
+
+def _telling_ngrams(clean: int, toxic: int, min_evidence: float, min_log_ratio: float, slices: pa.Table):
+    in_clean, in_toxic = sum(np.frombuffer(cell.as_buffer(), np.int32) for cell in slices["holders"]).reshape(-1, 2).T
+    ratios = np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_clean + 1) / (clean + 2))
+    apart = _log_likelihood(in_clean, in_toxic) + _log_likelihood(clean - in_clean, toxic - in_toxic)
+    is_telling = (2 * (apart - _log_likelihood(clean, toxic)) >= min_evidence) & (np.abs(ratios) >= min_log_ratio)
+    telling = np.flatnonzero(is_telling & (in_clean + in_toxic > 0))
+    return pa.record_batch({"ngram": slices["first"][0].as_py() + telling, "ratio": ratios[telling]})
+
+
+def _log_likelihood(first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray:
     """The log-likelihood of two counts under their own proportions."""
-    terms = [F.when(count > 0, count * F.log(count / (first + second))).otherwise(0.0) for count in (first, second)]
-    return terms[0] + terms[1]
+    return sum(count * np.log(np.maximum(count, 1) / np.maximum(first + second, 1)) for count in (first, second))
 
 
 def _feature_vectors(examples: DataFrame, bayes: ToxicityModel) -> DataFrame:

@@ -26,7 +26,7 @@ def model(spark):
 
 def test_features_are_scaled_by_the_log_ratio_of_the_shares_of_texts_that_hold_them(spark):
     rows = [(1, "xyz xyz"), (1, "XYZ"), (1, None), (0, "xyz"), *[(0, "abc")] * 6]
-    bayes = log_count_ratios(frame(spark, rows).withColumnRenamed("doc_id", "label"), min_evidence=0.0)
+    bayes = log_count_ratios(frame(spark, rows).withColumnRenamed("doc_id", "label"), 0.0, 0.0)
     assert len(bayes.ngrams) == len({*ngram_hashes("xyz xyz"), *ngram_hashes("abc")})
     assert bayes.weights[bayes.features("xyz")] == pytest.approx([math.log((3 / 5) / (2 / 9))] * 6)
 
@@ -49,7 +49,7 @@ def test_without_two_classes_every_text_gets_the_smoothed_share(spark, labels, s
 
 
 def test_no_more_examples_than_the_bound_are_used(spark):
-    docs, labels = frame(spark, [(n, "same") for n in range(50)]), frame(spark, [(n, 1) for n in range(50)], "labels")
+    docs, labels = frame(spark, [(n, str(n)) for n in range(50)]), frame(spark, [(n, 1) for n in range(50)], "labels")
     assert fit_toxicity(docs, labels, max_examples=7).bias == pytest.approx(math.log(8 / 2))
 
 
@@ -63,12 +63,17 @@ def test_held_out_labels_do_not_move_any_score(spark, tmp_path_factory):
     assert {row.doc_id: row.score for row in again.collect()} == pytest.approx({row.doc_id: row.score for row in scores})
 
 
-def test_held_out_accuracy_beats_calling_everything_clean(spark, data_root):
+def test_most_held_out_toxic_texts_are_caught_and_hardly_a_clean_one(spark, data_root):
     folder = str(data_root / "sf0.1")
     toxic = {label["doc_id"]: label["toxic"] for label in stored_rows(folder, "labels")}
     judged = [row for row in toxicity_scores(spark, folder).collect() if row.held_out and row.doc_id in toxic]
-    errors = sum(row.predicted != toxic[row.doc_id] for row in judged)
-    assert errors < 0.6 * sum(toxic[row.doc_id] for row in judged)
+    caught, accused = ([row.predicted for row in judged if toxic[row.doc_id] == label] for label in (1, 0))
+    assert sum(caught) > 0.8 * len(caught) and sum(accused) < 0.01 * len(accused)
+
+
+def test_a_much_copied_text_counts_as_one_example(spark):
+    docs = frame(spark, [(n, prose(1 if n < 200 else n, 30)) for n in range(230)])
+    assert not len(fit_toxicity(docs, frame(spark, [(n, int(n < 200)) for n in range(230)], "labels")).ngrams)
 
 
 def test_the_query_scores_every_document(spark, any_corpus):
