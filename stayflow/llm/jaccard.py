@@ -33,6 +33,7 @@ from stayflow.llm.arrays import (
     run_sums,
 )
 from stayflow.llm.frames import (
+    beside_texts,
     bucket_count,
     bucket_of,
     checkpoint,
@@ -46,11 +47,13 @@ from stayflow.llm.frames import (
 from stayflow.llm.texts import Texts, shingle_sets
 from stayflow.operators.combine import lookup, stack
 from stayflow.operators.components import connected_components
+from stayflow.scratch import release
 
 STRIPE_BYTES = 4 << 20
 BLOCK_ROWS = 1024
 BLOCK_ENTRIES = 1 << 19
 PRODUCTS_AT_ONCE = 1 << 20
+ENTRIES = "address long, columns binary, docs binary, holders binary"
 
 
 @dataclass(frozen=True)
@@ -82,6 +85,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     """
     members, rows = _matrix(docs, similarity)
     links = _multiply(rows, _neighbourhoods(rows), F.lit(True), similarity)
+    release(rows)
     counts = links.groupBy("row").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     grouped = lookup(_with_components(members, links), counts, "row")
@@ -98,13 +102,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     first = _multiply(rows, _neighbourhoods(rows), F.expr("own.lane = 0 OR other.lane = 0"), similarity)
     united = _with_components(rows.select("row"), first).withColumnRenamed("component_id", "label")
     rest = _multiply(rows, united, F.expr("own.label != other.label"), similarity)
+    release(rows)
     return _with_components(members, stack([first, rest])).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The document with the smallest id of each group, with all its columns. Rows without an id all stay."""
     copies = checkpoint(near_duplicate_groups(docs, similarity).where("doc_id != component_id").select("doc_id"))
-    kept = distinct_rows(docs).join(copies, "doc_id", "left_anti")
+    kept = distinct_rows(docs).join(beside_texts(copies, F.lit(32)), "doc_id", "left_anti")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
@@ -115,21 +120,24 @@ def _matrix(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     equal = sets.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("row"), F.count("*").alias("n"))
     alone = {"row": F.coalesce("row", "doc_id"), "copies": F.coalesce("n", F.lit(1))}
     members = checkpoint(lookup(sets, equal, "digest").withColumns(alone).drop("digest", "n"))
+    release(sets)
 
     buckets = bucket_count(docs.sparkSession, total(members, "n_shingles"))
     # Sorted, a task that is run again cuts its documents into the same stripes.
     entries = map_documents(
         docs.sortWithinPartitions("doc_id"),
         partial(_entries_by_column, words, buckets),
-        "address long, columns binary, docs binary, holders binary, stripe long",
+        f"{ENTRIES}, stripe long",
         STRIPE_BYTES,
     )
-    shared = map_groups(entries, ["address"], _keep_shared, "address long, columns binary, docs binary, holders binary")
+    shared = checkpoint(map_groups(entries, ["address"], _keep_shared, ENTRIES))
     rows = map_groups(shared, ["address"], _rows_of_stripe, "doc_id long, columns array<long>")
     numerator, denominator = similarity.ratio
     prefix = F.expr(f"size(columns) - ({numerator} * n_shingles + {denominator - 1}) div {denominator} + 1")
     rows = rows.join(members.where("doc_id = row"), "doc_id").withColumn("prefix", prefix.cast("int"))
-    return members, checkpoint(rows.where("prefix > 0").drop("doc_id"))
+    rows = checkpoint(rows.where("prefix > 0").drop("doc_id"))
+    release(shared)
+    return members, rows
 
 
 def _digests(shingle_words: int, doc_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
@@ -220,7 +228,9 @@ def _multiply(rows: DataFrame, labels: DataFrame, wanted: Column, similarity: Si
     )
     task = partial(_multiply_tiles, similarity.ratio)
     in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    return checkpoint(map_batches(in_order, task, "row long, root long, links long"))
+    links = checkpoint(map_batches(in_order, task, "row long, root long, links long"))
+    release(labels)
+    return links
 
 
 def _multiply_tiles(ratio: tuple[int, int], batches):
