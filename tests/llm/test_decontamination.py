@@ -76,7 +76,7 @@ def test_a_higher_target_takes_more_tables():
 def test_unedited_items_are_always_found_and_parts_or_heavy_edits_never():
     items = [*ITEMS, "single", "just two", "住みやすい部屋でした"]
     index = ItemIndex(range(len(items)), items, LeakSearch())
-    restyled = [f"Q: “{item.upper().replace(' ', ',\n ')}”" for item in items]
+    restyled = ["Q: “" + item.upper().replace(" ", ",\n ") + "”" for item in items]
     for texts in (items, restyled, [f"{prose(1, 3000)} {item}" for item in items]):
         found = index.leaks(Texts.of(texts)).to_pylist()
         assert [[(leak["item_id"], leak["edits"]) for leak in leaks] for leaks in found] == [
