@@ -56,13 +56,14 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = lookup(tables.current(BOOKINGS), tables.dimension(LISTINGS, *levels), "listing_id")
     depths = [["booking_month", *levels[:depth]] for depth in range(len(levels) + 1)]
     return (
-        bookings.withColumn("booking_month", stays.booking_month())
+        bookings.groupBy(stays.booking_month().alias("booking_month"), *levels, "guest_id")
+        .agg(F.count("*").alias("bookings"), F.sum("price").alias("spend"))
         .groupingSets(depths, "booking_month", *levels)
         .agg(
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
-            F.count("*").alias("booking_count"),
+            F.sum("bookings").alias("booking_count"),
             F.count_distinct("guest_id").alias("guest_count"),
-            F.sum("price").alias("revenue"),
+            F.sum("spend").alias("revenue"),
         )
         .select("booking_month", "depth", *levels, "booking_count", "guest_count", "revenue")
     )
