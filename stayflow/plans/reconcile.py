@@ -41,7 +41,8 @@ def reconcile(
     the quarantine and the reader. The last holds the rows that the loads' own CSV reader finds against a count of the
     raw records by another parser, so that a fault of that reader cannot vouch for itself.
 
-    Rows are compared by the sum of their hashes, so no text is shuffled.
+    Rows are compared by the sum of their hashes, so no text is shuffled. Rows released from the quarantine belong
+    to no day; they show only as missing from the quarantine.
     """
 
     def tally(feed: Feed) -> DataFrame:
@@ -54,7 +55,7 @@ def reconcile(
         sides = [
             _delivered(read_feed_files(spark, feed, files), destination),
             _tally(count_raw_records(spark, files), F.lit("reader"), "expected", F.col("records"), F.lit(0)),
-            found if days is None else found.where(delivered_on(days)),
+            found.where(F.isnotnull("feed_date") if days is None else delivered_on(days)),
         ]
         return stack(sides).withColumn("feed", F.lit(feed.name))
 
