@@ -84,8 +84,9 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     texts. Counting links takes all tiles of a group of near copies; ``near_duplicate_groups`` does not.
     """
     members, rows = _matrix(docs, similarity)
-    links = _multiply(rows, _neighbourhoods(rows), F.lit(True), similarity)
-    release(rows)
+    homes = _homes(rows, _neighbourhoods(rows))
+    links = _multiply(rows, _visits(rows, homes), F.lit(True), similarity)
+    release(rows, homes)
     counts = links.groupBy("row").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     grouped = lookup(_with_components(members, links), counts, "row")
@@ -95,15 +96,19 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """What ``jaccard_join`` returns but ``n_links``, at a cost in proportion to the size of a group of near copies.
 
-    Every row is first multiplied with one block of each neighbourhood that it meets. That unites most of a group,
-    and only rows that still lie in different components are multiplied after that.
+    The rows of a large neighbourhood are first multiplied with just one of its blocks. That unites most of a group,
+    and the tiles within what is united can add no link that matters, so they are skipped.
     """
     members, rows = _matrix(docs, similarity)
-    first = _multiply(rows, _neighbourhoods(rows), F.expr("own.lane = 0 OR other.lane = 0"), similarity)
-    united = _with_components(rows.select("row"), first).withColumnRenamed("component_id", "label")
-    rest = _multiply(rows, united, F.expr("own.label != other.label"), similarity)
-    release(rows)
-    return _with_components(members, stack([first, rest])).select("doc_id", "n_shingles", "component_id")
+    homes, links = _homes(rows, _neighbourhoods(rows)), []
+    crowded = homes.where("home.lanes > 1").withColumn("met", F.array("home"))
+    if not crowded.isEmpty():
+        links.append(_multiply(rows, crowded, F.expr("own.lane = 0 OR other.lane = 0"), similarity))
+        homes = _homes(rows, _large_components_apart(homes, links[0]))
+    is_open = F.expr("own.label != other.label OR NOT own.label.is_united")
+    links.append(_multiply(rows, _visits(rows, homes), is_open, similarity))
+    release(rows, homes)
+    return _with_components(members, stack(links)).select("doc_id", "n_shingles", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -135,7 +140,7 @@ def _matrix(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     numerator, denominator = similarity.ratio
     prefix = F.expr(f"size(columns) - ({numerator} * n_shingles + {denominator - 1}) div {denominator} + 1")
     rows = rows.join(members.where("doc_id = row"), "doc_id").withColumn("prefix", prefix.cast("int"))
-    rows = checkpoint(rows.where("prefix > 0").drop("doc_id"))
+    rows = checkpoint(rows.where("prefix > 0").withColumn("prefix", F.slice("columns", 1, "prefix")).drop("doc_id"))
     release(shared)
     return members, rows
 
@@ -186,31 +191,43 @@ def _rows_of_stripe(stripe: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_ids, "columns": as_lists(columns[by_rarity][ranks], run_offsets(rows))})
 
 
-def _prefix_entries(rows: DataFrame, *carried: str | Column) -> DataFrame:
-    return rows.select(*carried, F.explode(F.slice("columns", 1, F.col("prefix"))).alias("column"))
+def _label(name: Column, is_united: bool) -> Column:
+    return F.struct(name.alias("name"), F.lit(is_united).alias("is_united"))
 
 
 def _neighbourhoods(rows: DataFrame) -> DataFrame:
     """Label each row with the smallest row that its prefix meets, which puts near copies in the same blocks."""
-    entries = _prefix_entries(rows, "row")
-    smallest = entries.groupBy("column").agg(F.min("row").alias("label"))
-    return lookup(entries, smallest, "column", how="inner").groupBy("row").agg(F.min("label").alias("label"))
+    entries = rows.select("row", F.explode("prefix").alias("column"))
+    met = lookup(entries, entries.groupBy("column").agg(F.min("row").alias("smallest")), "column", how="inner")
+    return met.groupBy("row").agg(_label(F.min("smallest"), False).alias("label"))
 
 
-def _multiply(rows: DataFrame, labels: DataFrame, wanted: Column, similarity: Similarity) -> DataFrame:
-    """``row``, ``root`` and ``links`` from those tiles whose blocks ``own`` and ``other`` are ``wanted``.
+def _large_components_apart(homes: DataFrame, links: DataFrame) -> DataFrame:
+    """Give each component of more than a block a label of its own. Smaller ones would only splinter the blocks."""
+    placed = _with_components(homes, links)
+    sized = lookup(placed, placed.groupBy("component_id").count(), "component_id")
+    label = F.when(F.col("count") > BLOCK_ROWS, _label(F.col("component_id"), True)).otherwise(F.col("home.label"))
+    return sized.select("row", label.alias("label"))
 
-    The rows of a label are dealt into as many lanes as keep each block, a label and a lane, within its bounds.
-    """
-    labels = checkpoint(labels.join(rows.select("row", F.size("columns").alias("entries")), "row"))
+
+def _homes(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each row's label, with as many lanes as keep each block, a label and a lane, within its bounds."""
+    labels = labels.join(rows.select("row", F.size("columns").alias("entries")), "row")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("entries") / BLOCK_ENTRIES))
     sizes = labels.groupBy("label").agg(blocks.alias("lanes"), F.count("*").alias("members"))
-    homes = lookup(labels, sizes, "label").select("row", F.struct("label", "lanes", "members").alias("home"))
-    entries = _prefix_entries(rows.join(homes, "row"), "row", "home")
+    return checkpoint(lookup(labels, sizes, "label").select("row", F.struct("label", "lanes", "members").alias("home")))
+
+
+def _visits(rows: DataFrame, homes: DataFrame) -> DataFrame:
+    """Each row with its ``home`` and the homes of all rows that its prefix has ``met``."""
+    entries = rows.join(homes, "row").select("row", "home", F.explode("prefix").alias("column"))
     meetings = entries.groupBy("column").agg(F.sort_array(F.collect_set("home")).alias("met"))
     met = F.array_distinct(F.flatten(F.collect_set("met")))
-    visits = lookup(entries, meetings, "column", how="inner").groupBy("row", "home").agg(met.alias("met"))
+    return lookup(entries, meetings, "column", how="inner").groupBy("row", "home").agg(met.alias("met"))
+
 
+def _multiply(rows: DataFrame, visits: DataFrame, wanted: Column, similarity: Similarity) -> DataFrame:
+    """``row``, ``root`` and ``links`` from those tiles whose blocks ``own`` and ``other`` are ``wanted``."""
     own = F.struct("home.label", F.pmod(F.xxhash64("row"), "home.lanes").alias("lane"))
     placed = (
         rows.join(visits, "row")
@@ -228,9 +245,7 @@ def _multiply(rows: DataFrame, labels: DataFrame, wanted: Column, similarity: Si
     )
     task = partial(_multiply_tiles, similarity.ratio)
     in_order = tiles.repartition("tile").sortWithinPartitions("tile")
-    links = checkpoint(map_batches(in_order, task, "row long, root long, links long"))
-    release(labels)
-    return links
+    return checkpoint(map_batches(in_order, task, "row long, root long, links long"))
 
 
 def _multiply_tiles(ratio: tuple[int, int], batches):

@@ -59,6 +59,19 @@ def test_groups_split_over_many_blocks_and_batches_lose_no_link(spark, configure
     assert_rows(near_duplicate_groups(frame(spark, rows, partitions=3)), [row[:3] for row in expected])
 
 
+def test_documents_that_share_much_but_do_not_link_are_sent_to_one_tile_each(spark, monkeypatch):
+    passage, map_batches, sent = prose(1, 84), jaccard.map_batches, []
+
+    def count_and_map(rows, *task):
+        sent.append(rows.count())
+        return map_batches(rows, *task)
+
+    monkeypatch.setattr(jaccard, "map_batches", count_and_map)
+    docs = frame(spark, [(number, f"{passage} own{number} {prose(100 + number, 19)}") for number in range(200)])
+    assert near_duplicate_groups(docs).where("doc_id = component_id").count() == 200
+    assert sent == [200]
+
+
 def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
     rows = [(1, "a b c d e f g"), (2, "A b c d e f g h"), (3, "p q r s t u"), (4, "p q r s t u v")]
     assert_rows(jaccard_join(frame(spark, rows)), [(1, 3, 1, 1), (2, 4, 1, 1), (3, 2, 3, 0), (4, 3, 4, 0)])
