@@ -15,6 +15,7 @@ from stayflow.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, PACKING_TOKENI
 from stayflow.llm.substring_dedup import remove_repeats
 from stayflow.llm.tokenization import tokenizer_file
 from stayflow.llm.toxicity import drop_toxic, fit_toxicity
+from stayflow.scratch import release
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +63,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each stage's result is written as Parquet and read again by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir))
+        earlier, docs = docs, checkpoint(stage(spark, docs, sf_dir))
+        release(earlier)
     return docs

@@ -19,6 +19,7 @@ from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, from_binaries, mix, o
 from stayflow.llm.frames import PORTION_BYTES, Batches, bucket_of, checkpoint, map_batches
 from stayflow.llm.ngrams import Ngrams, count_ngrams, is_unigram
 from stayflow.llm.texts import Texts
+from stayflow.scratch import release
 
 # A member sets this many bits, all in one 64-bit cell, so that a probe reads memory once.
 BITS_SET = 4
@@ -65,7 +66,8 @@ def score_texts(docs: DataFrame, model: BloomLanguageModel, prior: float = 500.0
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.lit(b"").alias("levels"))
     for part in earlier:
         shared = _broadcast_part(model, n_cells * (parts == part))
-        rows = checkpoint(map_batches(rows, partial(_carry_levels, shared, model.order), rows.schema))
+        passed, rows = rows, checkpoint(map_batches(rows, partial(_carry_levels, shared, model.order), rows.schema))
+        release(passed)
         shared.destroy()
     n_tokens, n_distinct = (int(sizes[name].to_numpy().sum()) for name in ("n_tokens", "n_distinct"))
     task = partial(_score, _broadcast_part(model, n_cells * (parts == last)), model.order, n_tokens, n_distinct, prior)

@@ -74,7 +74,8 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: BM25 = BM25(
     terms = checkpoint(map_documents(named, _query_terms, "query_id long, terms array<long>"))
     n_docs, n_words = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
     corpus = Corpus(n_docs or 0, n_words / n_docs if n_words else 1.0, bm25)
-    return stack(_search_block(index, block, corpus, k) for block in hash_blocks(terms, F.size("terms") + 1, block_terms))
+    blocks = hash_blocks(terms, F.size("terms") + 1, block_terms)
+    return stack(_search_block(index, block, corpus, k) for block in blocks)
 
 
 @dataclass(frozen=True)

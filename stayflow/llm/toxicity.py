@@ -89,8 +89,8 @@ def fit_toxicity(
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     signature = text_function(docs.sparkSession, _least_shingles, "long")("text")
-    distinct = examples.withColumn("signature", signature).groupBy("signature", "label").agg(F.max("text").alias("text"))
-    examples = checkpoint(distinct.drop("signature"))
+    copies = examples.withColumn("signature", signature).groupBy("signature", "label")
+    examples = checkpoint(copies.agg(F.max("text").alias("text")).drop("signature"))
     model = log_count_ratios(examples, min_evidence, min_log_ratio)
     if len(model.ngrams):
         vectors = _feature_vectors(examples, model)

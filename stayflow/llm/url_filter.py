@@ -12,7 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayflow.llm.arrays import look_up, offsets_of, ranges, run_offsets, run_sums, sigmoid
@@ -104,7 +104,8 @@ def with_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     the first given wins.
     """
     host, path = (F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", part), F.lit("")) for part in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed = pages.withColumns({"host": host, "path": path})
     dotted = F.concat(F.lit("."), "host")
     fitting = [
         F.when(dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path), F.lit([rule.name, rule.verdict]))
@@ -124,8 +125,7 @@ def fit_url_model(labelled: DataFrame, order: int = 5, min_share: float = 5e-6)
     """
     if not 0 <= order < 63 // SYMBOL_BITS or min_share <= 0:
         raise ValueError("need 0 <= order <= 6 and min_share > 0")
-    labelled = labelled.where(F.col("rejected").isNotNull()).select(F.coalesce("url", F.lit("")).alias("url"), "rejected")
-    labelled = checkpoint(labelled)
+    labelled = checkpoint(labelled.select("url", "rejected").fillna({"url": ""}).dropna())
     calibrates = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_ONE_IN)) == 0
     training = labelled.where(~calibrates)
     sizes = dict(training.groupBy("rejected").agg(F.sum(F.octet_length("url") + 2)).collect())

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stayflow.llm.arrays import find
-from stayflow.llm.frames import Batches, checkpoint, distinct_rows, map_batches
+from stayflow.llm.frames import Batches, beside_texts, checkpoint, distinct_rows, map_batches
 from stayflow.operators.combine import lookup, stack
 from stayflow.scratch import new_folder
 from stayflow.storage import Storage, join
@@ -75,10 +75,11 @@ def write_warc(
         F.coalesce(url, F.lit("about:blank")).alias("url"),
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
-    large = pages.where(F.length("payload") >= revisit_bytes).select("page_id", "url", F.sha1("payload").alias("digest"))
+    large = pages.where(F.length("payload") >= revisit_bytes).withColumn("digest", F.sha1("payload"))
     originals = large.groupBy("digest").agg(F.max(F.struct("page_id", "url")).alias("original"))
     revisits = lookup(large, originals, "digest").where("page_id != original.page_id").select("page_id", "original")
-    records = pages.join(checkpoint(revisits), "page_id", "left").select(_record(folder, date).alias("record"))
+    revisits = beside_texts(checkpoint(revisits), 96 + F.octet_length("original.url"))
+    records = pages.join(revisits, "page_id", "left").select(_record(folder, date).alias("record"))
 
     staging = new_folder(spark, "_staging", folder)
     written = map_batches(records, partial(_write_file, TaskStorage.of(spark), staging, gzip_level), "file string")

@@ -100,10 +100,12 @@ def test_odd_rows_give_the_same_with_one_block_or_several(spark, block_bytes):
 
 
 def test_an_empty_benchmark_leaves_all_documents(spark):
-    assert drop_contaminated(frame(spark, enumerate(ODD_TEXTS)), frame(spark, [], "benchmark")).count() == len(ODD_TEXTS)
+    kept = drop_contaminated(frame(spark, enumerate(ODD_TEXTS)), frame(spark, [], "benchmark"))
+    assert_rows(kept, enumerate(ODD_TEXTS))
 
 
 def test_the_query_finds_every_verbatim_item(spark, any_corpus):
     docs, items = stored_rows(any_corpus, "documents"), stored_rows(any_corpus, "benchmark")
-    verbatim = {(d["doc_id"], i["item_id"]) for d in docs for i in items if i["text"] and i["text"] in (d["text"] or "")}
+    worded = [(doc, item) for doc in docs for item in items if doc["text"] and item["text"]]
+    verbatim = {(doc["doc_id"], item["item_id"]) for doc, item in worded if item["text"] in doc["text"]}
     assert_rows(benchmark_leaks(spark, any_corpus).where("edits = 0").select("doc_id", "item_id"), verbatim)

@@ -21,7 +21,7 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
         *[(1008, None), (1009, ""), (1010, ""), (None, prose(7009, 20))],
     ]
     folder = write_corpus(tmp_path, labels=labels, benchmark=[(1, item)])
-    extras = {"n_chars": F.length("text").cast("long"), "score": F.lit(None).cast("int"), "removed_spans": F.lit("mine")}
+    extras = {"n_chars": F.length("text"), "score": F.lit(None).cast("int"), "removed_spans": F.lit("mine")}
     docs = frame(spark, background + planted).withColumns(extras)
     columns, dropped = docs.dtypes, {}
     for name, stage in STAGES[:-1]:

@@ -58,7 +58,8 @@ def test_truncation_finds_the_longest_prefix_although_shorter_ones_need_more_tok
     answers = counted.select(
         "doc_id", truncated_text(2), truncated_text(9), characters_within(0), token_count(F.lit(2)), token_count()
     )
-    assert_rows(answers, [(1, "an unbelievable ", text, 0, 1, 3)] * 2 + [(None, None, None, 0, 0, 0), (3, "", "", 0, 0, 0)])
+    wordless = [(None, None, None, 0, 0, 0), (3, "", "", 0, 0, 0)]
+    assert_rows(answers, [(1, "an unbelievable ", text, 0, 1, 3)] * 2 + wordless)
 
 
 def test_a_full_word_cache_starts_afresh_and_gives_the_same(monkeypatch):

@@ -60,7 +60,7 @@ def test_held_out_labels_do_not_move_any_score(spark, tmp_path_factory):
     flipped = [(doc_id, 1 - toxic if doc_id in held_out else toxic) for doc_id, toxic in labels]
     again = toxicity_scores(spark, write_corpus(tmp_path_factory.mktemp("b"), documents=docs, labels=flipped))
     assert held_out
-    assert {row.doc_id: row.score for row in again.collect()} == pytest.approx({row.doc_id: row.score for row in scores})
+    assert dict(again.select("doc_id", "score").collect()) == pytest.approx({row.doc_id: row.score for row in scores})
 
 
 def test_most_held_out_toxic_texts_are_caught_and_hardly_a_clean_one(spark, data_root):
