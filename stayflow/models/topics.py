@@ -28,6 +28,9 @@ TERMS_PER_TOPIC = 8
 STEPS_PER_REVIEW = 12
 TOPIC_PRIOR, TERM_PRIOR = 0.1, 0.01
 
+EXPECTED_COUNTS = "slot long, counts array<double>"
+MIXES = "listing_id string, mix array<double>"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -57,10 +60,10 @@ def review_topics(
     counts = np.random.default_rng(seed).gamma(1.0, size=(len(slots), topic_count))
     sums = [F.sum(F.col("counts")[topic]) for topic in range(topic_count)]
     for _ in range(passes):
-        expected = reviews.select("slots").mapInArrow(with_model(_expected_counts, counts), "slot long, counts array<double>")
+        expected = reviews.select("slots").mapInArrow(with_model(_expected_counts, counts), EXPECTED_COUNTS)
         counts = np.column_stack(_arrays(expected.groupBy("slot").agg(*sums))[1:])
 
-    mixes = reviews.select("listing_id", "slots").mapInArrow(with_model(_mixes, counts), "listing_id string, mix array<double>")
+    mixes = reviews.select("listing_id", "slots").mapInArrow(with_model(_mixes, counts), MIXES)
     return (
         mixes.select("listing_id", F.posexplode("mix").alias("topic_no", "share"))
         .groupBy("listing_id", "topic_no")

@@ -21,7 +21,7 @@ ARCHIVED_DAYS = columns(feed=STRING, feed_date=DATE, action=STRING, archive_byte
 
 
 def all_facts(spark: SparkSession, targets: Targets, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """The rows of the feeds' fact tables after the name of their ``fact_table``; columns that a table lacks are null."""
+    """All facts of the feeds, each after the name of its ``fact_table``; columns that a table lacks are null."""
     return stack(
         FactTable(spark, targets, feed).declared().select(F.lit(feed.fact.table).alias("fact_table"), "*")
         for feed in feeds

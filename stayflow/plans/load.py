@@ -30,7 +30,8 @@ DestinationOf = Callable[[SparkSession, Targets, Feed], Destination]
 
 def feed_table(spark: SparkSession, targets: Targets, feed: Feed) -> Destination:
     """The feed's own table, with its derived columns."""
-    return Destination(FeedTable(spark, targets.warehouse, feed), feed.rules, Quarantine(spark, targets.quarantine, feed))
+    quarantine = Quarantine(spark, targets.quarantine, feed)
+    return Destination(FeedTable(spark, targets.warehouse, feed), feed.rules, quarantine)
 
 
 def fact_table(spark: SparkSession, targets: Targets, feed: Feed) -> Destination:

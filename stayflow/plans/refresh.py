@@ -50,7 +50,8 @@ def extend_history(spark: SparkSession, feed: Feed, archive: str, data_dir: str)
     ledger = Ledger(spark, join(folder, "_ledger"))
     due = ledger.outdated(marks)
     # A packed row takes more than a byte, so the sizes of the files can stand in for a count of their rows.
-    replace_days(read_feed_files(spark, feed, [files[day] for day in due]), {day: files[day].size for day in due}, folder)
+    sizes = {day: files[day].size for day in due}
+    replace_days(read_feed_files(spark, feed, [files[day] for day in due]), sizes, folder)
     if due:
         ledger.finish({day: marks[day] for day in due})
     return due

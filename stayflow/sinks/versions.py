@@ -49,7 +49,8 @@ class Versions:
         storage, path = Storage(self.spark), join(self.folder, f"{number:010d}-{new_run_id()}")
         rows = rows.select(*self.schema.names)
         if self.partition_by:
-            rows.withColumn(PART, F.col(self.partition_by)).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+            gathered = rows.withColumn(PART, F.col(self.partition_by)).hint("rebalance", PART)
+            gathered.write.partitionBy(PART).parquet(path)
         else:
             rows.write.parquet(path)
         for name in {f"{PART}={value}" for value in replaces} - set(storage.names(path)):

@@ -54,7 +54,8 @@ class FeedTable:
 
     def read(self) -> DataFrame:
         Storage(self.spark).make_folder(self.folder)
-        return self.spark.read.schema(self.prepare(no_rows(self.spark, self.feed.row_schema)).schema).parquet(self.folder)
+        schema = self.prepare(no_rows(self.spark, self.feed.row_schema)).schema
+        return self.spark.read.schema(schema).parquet(self.folder)
 
 
 class FactTable:
@@ -80,7 +81,7 @@ class FactTable:
         self.spark.catalog.refreshTable(self.name)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows that belong to no delivery, all or none of them. Loading a day again leaves them alone."""
+        """Add rows that belong to no delivery. Loading a day again leaves them alone."""
         facts = self.prepare(rows).withColumn("feed_date", F.lit(None).cast(DATE))
         if self._connector:
             self._forward(facts)

@@ -43,7 +43,9 @@ def read_numbered_rows(spark: SparkSession, dimension: Dimension, folder: str) -
     return counted.select((F.col("rows_before") + 1).alias("row_no"), *dimension.schema.names)
 
 
-def declare_dimension_tables(spark: SparkSession, targets: Targets, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
+def declare_dimension_tables(
+    spark: SparkSession, targets: Targets, dimensions: Sequence[Dimension] = DIMENSIONS
+) -> None:
     """Declare an external table over each dimension's folder, beside the facts and named as they are.
 
     The data stays in its files. Spark reads such a table with one task per file, so this library's own queries go
@@ -62,8 +64,11 @@ def read_dimension_tables(
     spark: SparkSession, targets: Targets, dimensions: Sequence[Dimension] = DIMENSIONS
 ) -> dict[str, DataFrame]:
     """The rows of the warehouse's dimension folders, by dimension name."""
-    tables = side_by_side(spark, lambda d: read_dimension_folder(spark, d, join(targets.dimensions, d.name)), dimensions)
-    return {dimension.name: table for dimension, table in zip(dimensions, tables)}
+
+    def read(dimension: Dimension) -> tuple[str, DataFrame]:
+        return dimension.name, read_dimension_folder(spark, dimension, join(targets.dimensions, dimension.name))
+
+    return dict(side_by_side(spark, read, dimensions))
 
 
 def _read(spark: SparkSession, dimension: Dimension, files: dict[str, tuple[Entry, ...]]) -> DataFrame:

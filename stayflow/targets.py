@@ -26,7 +26,9 @@ class Connector:
             raise ValueError("one of the connector's options must name the table with {table} or {feed}")
 
     def options_for(self, feed: str, table: str) -> dict[str, str]:
-        return {key: str(value).replace("{feed}", feed).replace("{table}", table) for key, value in self.options.items()}
+        return {
+            key: str(value).replace("{feed}", feed).replace("{table}", table) for key, value in self.options.items()
+        }
 
 
 @dataclass(frozen=True)

@@ -30,7 +30,8 @@ def test_stored_guest_summaries_follow_changes_and_leave_other_days_alone(spark,
     def update(bookings, country):
         folder = data_dir(bookings=bookings, listings=[listing(), listing("L2", country_id=country)])
         tables = Tables(spark, folder)
-        due = sketches.update_guest_sketches(tables.delivered(BOOKINGS), tables.dimension(LISTINGS, "country_id"), targets)
+        countries = tables.dimension(LISTINGS, "country_id")
+        due = sketches.update_guest_sketches(tables.delivered(BOOKINGS), countries, targets)
         estimates = sketches.approx_distinct_guests(spark, folder, targets)
         assert_rows(estimates, sketches.approx_distinct_guests(spark, folder))
         return due, {row.country_id: row.month_guests for row in estimates.collect()}

@@ -89,7 +89,8 @@ def test_ingesting_one_feed_leaves_the_others_for_later(spark, landing, targets)
 def test_a_folder_delivery_is_loaded_only_once_it_is_complete(spark, landing, targets):
     delivery = landing / daily_name(PAYMENTS, day(1))
     delivery.mkdir()
-    for name, content, loaded in (("part-0", "header\nP1,B1,5,a\n", 0), ("part-1", "P2,B1,5,a\n", 0), ("_SUCCESS", "", 2)):
+    arrivals = [("part-0", "header\nP1,B1,5,a\n", 0), ("part-1", "P2,B1,5,a\n", 0), ("_SUCCESS", "", 2)]
+    for name, content, loaded in arrivals:
         (delivery / name).write_text(content)
         ingest_landing(spark, str(landing), targets, [PAYMENTS])
         assert loaded_records(spark, targets, [PAYMENTS]).count() == loaded
@@ -220,7 +221,8 @@ def test_a_ratings_batch_reads_and_rewrites_only_what_its_reviews_concern(spark,
     rows = [review(f"R{number}", listing_id=f"L{number}", feed_date=day(number)) for number in range(1, 60)]
     source = deliver(tmp_path / "reviews", "reviews", rows)
     update_listing_ratings(spark, source, targets)
-    deliver(tmp_path / "reviews", "reviews", [review(name, listing_id="L40", feed_date=day(70)) for name in ("R40", "new")])
+    later = [review(name, listing_id="L40", feed_date=day(70)) for name in ("R40", "new")]
+    deliver(tmp_path / "reviews", "reviews", later)
     with executed_plans() as plans:
         ratings = update_listing_ratings(spark, source, targets)
 

@@ -6,7 +6,7 @@ from stayflow.quality import deliveries, keys, landing, quarantine
 from stayflow.quality.bookings import booking_price_outliers, late_booking_report
 from stayflow.quality.consistency import duplicate_guest_accounts, listing_country_conflicts
 from stayflow.quality.drift import feed_column_profile
-from tests.builders import INFINITY, NAN, at, booking, day, listing, payment, review, stay
+from tests.builders import INFINITY, NAN, booking, day, listing, payment, review, stay
 from tests.compare import assert_rows
 
 PAYMENT_HEADER = "payment_id,booking_id,amount,payment_method"

@@ -152,7 +152,8 @@ def test_a_review_is_tied_to_the_last_stay_that_had_ended(spark, business):
 
 
 def test_a_term_needs_five_rated_reviews_and_counts_each_once(spark, data_dir):
-    texts = [("Loud, LOUD bed", 1.0), ("loud2bed", 2.0), ("loud bed", 2.5), ("loud bed", 4.5), ("loud", 5.0), ("bed", None)]
+    texts = [("Loud, LOUD bed", 1.0), ("loud2bed", 2.0), ("loud bed", 2.5), ("loud bed", 4.5)]
+    texts += [("loud", 5.0), ("bed", None)]
     rows = [review(f"R{n}", review_text=text, rating=rating) for n, (text, rating) in enumerate(texts)]
     assert_rows(reviews.review_term_ratings(spark, data_dir(reviews=rows)), [("loud", 5, 6, 3.0, 0.4)])
 
@@ -161,7 +162,8 @@ def test_methods_merge_by_case_but_not_by_spaces(spark, data_dir):
     methods = [("Card", 10.0), ("CARD", 20.0), (" card", 10.0), ("cash", NAN)]
     rows = [payment(f"P{n}", payment_method=method, amount=amount) for n, (method, amount) in enumerate(methods)]
     assert_rows(
-        payment_method_mix(spark, data_dir(payments=rows)), [(MARCH, "card", 2, 30.0, 0.75), (MARCH, " card", 1, 10.0, 0.25)]
+        payment_method_mix(spark, data_dir(payments=rows)),
+        [(MARCH, "card", 2, 30.0, 0.75), (MARCH, " card", 1, 10.0, 0.25)],
     )
 
 
