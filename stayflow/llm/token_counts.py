@@ -40,7 +40,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     Counts are those of the ``tokenizers`` library for a byte-level BPE ``tokenizer.json``, with or without word
     ends. No tokens are added, and a special token's string in a text is one token. Every row is counted on its
-    own, whatever its id and however often it is repeated. A null or empty text gives ``[0]``.
+    own, whatever its id and however often it is repeated. A null or empty text gives ``[0]``. The work is linear in
+    a text's length, except within one unbroken run of letters whose accents are separate characters.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
     steps_by_word = WordCache(lambda words: list(map(_counter(definition.value).steps, words)))

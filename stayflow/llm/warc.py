@@ -11,7 +11,6 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from itertools import islice
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -28,7 +27,8 @@ from stayflow.scratch import new_folder
 from stayflow.storage import Storage, join
 from stayflow.tasks import TaskStorage
 
-WARC_MAGIC, GZIP_MAGIC = b"WARC/1.", b"\x1f\x8b\x08"
+WARC_MAGIC, GZIP_MAGIC = re.compile(rb"WARC/1\.\d\r\n"), re.compile(rb"\x1f\x8b\x08")
+LONGEST_MAGIC = 10
 BLANK_LINE = b"\r\n\r\n"
 CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -162,8 +162,8 @@ def _candidates(storage: TaskStorage, range_bytes: int, batches: Batches) -> Bat
         magic, measure = (GZIP_MAGIC, _member_end) if is_packed else (WARC_MAGIC, _record_end)
         with storage.open(span["file"]) as source:
             source.seek(span["start"])
-            content = source.read(range_bytes + len(magic) - 1)
-            seen = [span["start"] + match.start() for match in re.finditer(re.escape(magic), content)]
+            content = source.read(range_bytes + LONGEST_MAGIC)
+            seen = [span["start"] + match.start() for match in magic.finditer(content) if match.start() < range_bytes]
             ends = {offset: end for offset in seen if (end := measure(source, offset))}
         offsets, successors = np.array(list(ends), np.int64), np.array(list(ends.values()), np.int64)
         while len((jumps := find(offsets, successors))[0]):
@@ -194,7 +194,7 @@ def _record_end(source: BinaryIO, offset: int) -> int | None:
         if blank or len(header) < size or size >= MAX_HEADER_BYTES:
             break
         size *= 8
-    length = blank and header.startswith(WARC_MAGIC) and CONTENT_LENGTH.search(header + blank)
+    length = blank and WARC_MAGIC.match(header) and CONTENT_LENGTH.search(header + blank)
     return offset + len(header) + int(length[1]) + 2 * len(BLANK_LINE) if length else None
 
 
@@ -246,10 +246,10 @@ def _records_between(source: BinaryIO, file: str, offset: int, stop: int) -> Ite
 def _parse(record: bytes) -> dict | None:
     header, _, block = record.partition(BLANK_LINE)
     unfolded = header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    lines = (line.partition(":") for line in islice(unfolded.split("\r\n"), 1, None))
+    lines = (line.partition(":") for line in unfolded.split("\r\n")[1:])
     headers = {name.lower(): value.strip(" \t") for name, _, value in lines}
     length = headers.get("content-length", "")
-    if not (header.startswith(WARC_MAGIC) and length.isdecimal() and block[int(length) :] == BLANK_LINE):
+    if not (WARC_MAGIC.match(header) and length.isdecimal() and block[int(length) :] == BLANK_LINE):
         return None
     http_header, payload = b"", block[: int(length)]
     if headers.get("content-type", "").startswith("application/http"):
