@@ -11,7 +11,7 @@ from stayflow.llm.decontamination import drop_contaminated
 from stayflow.llm.frames import checkpoint, unused_name
 from stayflow.llm.jaccard import drop_near_duplicates
 from stayflow.llm.packing import bucket_sequences, decompose
-from stayflow.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, PACKING_TOKENIZER, read_table
+from stayflow.llm.queries import CONTEXT_TOKENS, END_OF_DOCUMENT, PACKING_TOKENIZER, read_documents, read_table
 from stayflow.llm.substring_dedup import remove_repeats
 from stayflow.llm.tokenization import tokenizer_file
 from stayflow.llm.toxicity import drop_toxic, fit_toxicity
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each stage's result is written as Parquet and read again by the next."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         earlier, docs = docs, checkpoint(stage(spark, docs, sf_dir))
         release(earlier)

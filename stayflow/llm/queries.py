@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.llm.decontamination import find_leaks
-from stayflow.llm.frames import checkpoint, distinct_rows
+from stayflow.llm.frames import PORTION_BYTES, checkpoint, distinct_rows
 from stayflow.llm.jaccard import jaccard_join
 from stayflow.llm.language_model import fit_language_model, score_texts
 from stayflow.llm.ngrams import unigram_scores
@@ -22,8 +22,9 @@ from stayflow.llm.url_filter import UrlRule, judge_urls
 from stayflow.llm.warc import read_warc, write_warc
 from stayflow.operators.combine import lookup
 from stayflow.scratch import new_folder
+from stayflow.sources.landing import split_bytes
 from stayflow.sources.tables import stored_name
-from stayflow.storage import join
+from stayflow.storage import Storage, join
 
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
@@ -43,6 +44,14 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join(sf_dir, stored_name(name)))
 
 
+def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """A table that is one small file would be a single task however costly its texts, so it is dealt to all cores."""
+    docs, stored = read_table(spark, sf_dir, "documents"), Storage(spark).entry(join(sf_dir, stored_name("documents")))
+    is_one_split = not stored.is_folder and stored.size <= split_bytes(spark)
+    tasks = min(stored.size // PORTION_BYTES, spark.sparkContext.defaultParallelism)
+    return docs.repartition(tasks, "doc_id") if is_one_split and tasks > 1 else docs
+
+
 def in_fold(fold: int) -> Column:
     """Whether ``doc_id`` lies in this one of five folds."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == fold
@@ -50,12 +59,12 @@ def in_fold(fold: int) -> Column:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, whole or lightly edited: a row per document and item."""
-    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return find_leaks(read_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's bytes and tokens, whether it overflows the context, and how many characters would fit."""
-    counted = with_prefix_counts(read_table(spark, sf_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER))
+    counted = with_prefix_counts(read_documents(spark, sf_dir), tokenizer_file(COUNTING_TOKENIZER))
     return counted.select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
@@ -67,7 +76,7 @@ def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier document holds, and what was cut."""
-    cut = remove_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeats(read_documents(spark, sf_dir).select("doc_id", "text"))
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span.stop - span.start)
     return cut.withColumn("removed_bytes", removed)
 
@@ -93,7 +102,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, from a model that has not seen the labels of the ``held_out`` fold."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     model = fit_toxicity(docs, read_table(spark, sf_dir, "labels").where(~in_fold(0)))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return with_toxicity(docs, model).select("doc_id", in_fold(0).alias("held_out"), "score", predicted)
@@ -101,14 +110,14 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which piece of which document each training sequence holds, with a checksum in place of its token ids."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     pieces = decompose(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT, CONTEXT_TOKENS)
     return bucket_sequences(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram and a unigram model of all but the ``held_out`` fold."""
-    docs = distinct_rows(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    docs = distinct_rows(read_documents(spark, sf_dir).select("doc_id", "text"))
     training = docs.where(~in_fold(1))
     scores = checkpoint(score_texts(docs, fit_language_model(training)))
     both = scores.join(unigram_scores(docs, training), "doc_id").withColumn("held_out", in_fold(1))
@@ -117,14 +126,14 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth document, the ten of all documents that best match its whole text, itself included."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     queries = docs.where(F.col("doc_id") % 100 == 0).select(F.col("doc_id").alias("query_id"), "text")
     return search(build_index(docs), queries, k=10)
 
 
 def near_duplicate_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's group of near duplicates and number of links, at five words and a similarity of 0.75."""
-    return jaccard_join(read_table(spark, sf_dir, "documents"))
+    return jaccard_join(read_documents(spark, sf_dir))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
