@@ -7,7 +7,7 @@ cast only if it has one of the agreed formats and is null otherwise.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -51,9 +51,25 @@ def parse_cell(text: Column, data_type: DataType) -> Column:
     raise TypeError(f"feeds have no cell format for {data_type.simpleString()}")
 
 
-def split_cells(record: Column, names: Sequence[str]) -> Column:
-    """A struct of a record's unquoted cells, bound by position. Empty and missing cells are null."""
-    return F.from_csv(record, ", ".join(f"`{name}` STRING" for name in names), QUOTING)
+def without_line_end(record: Column) -> Column:
+    """A carriage return that ends a record belongs to the line end, not to the last cell."""
+    return F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+
+def with_cells(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the unquoted cells of ``record_text`` under ``names``, by position. Empty and missing cells are null."""
+    text = F.col("record_text")
+    around_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_WHOLE_CELL}),"), 1)
+    cells = F.when(text.contains('"'), around_quotes).otherwise(F.split(text, ","))
+    # As a generator the split runs once per record. As a plain column it would be copied into every filter.
+    split = records.withColumn("raw_cells", F.explode(F.array(cells)))
+    named = [_unquoted(F.get("raw_cells", position)).alias(name) for position, name in enumerate(names)]
+    return split.select(*records.columns, *named)
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
+    return F.when(cell.isin("", '""'), None).when(cell.startswith('"') & cell.endswith('"'), inner).otherwise(cell)
 
 
 def cell_count(record: Column) -> Column:

@@ -1,14 +1,14 @@
 """Checks on landed files before they are loaded.
 
 The checks work on raw records: ``record_no``, ``file_name`` and ``record_text``. These come from the stored
-``landing_records`` table, or from the files themselves through ``stayflow.sources.lines.read_folder_records``.
+``landing_records`` table, or from the files themselves through ``stayflow.sources.records.read_folder_records``.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.feeds import FEEDS, Feed
-from stayflow.functions.cells import cell_count, parse_cell, split_cells
+from stayflow.functions.cells import cell_count, parse_cell, with_cells, without_line_end
 from stayflow.functions.dates import days_between
 from stayflow.functions.text import lower_case
 from stayflow.operators.combine import stack
@@ -111,11 +111,11 @@ def malformed_records(records: DataFrame) -> DataFrame:
     headers = records.groupBy("file_name").agg(F.min("record_no").alias("header_no"))
     files = materialize(headers.withColumn("feed", named_feed("file_name"))).where(F.col("feed").isNotNull())
     text = F.col("record_text")
+    records = records.withColumn("record_text", without_line_end(text))
     data = records.join(files, "file_name").where((F.col("record_no") > F.col("header_no")) & (text != ""))
 
     positions = [f"cell_{position}" for position in range(max(len(feed.schema) for feed in FEEDS))]
-    # A generator makes Spark split each record once; a plain column would be recomputed in the filter below.
-    cells = data.select("*", F.inline(F.array(split_cells(text, positions))))
+    cells = with_cells(data, positions)
     finding = F.struct(
         cell_count(text).alias("cell_count"),
         F.concat_ws(",", *(name for feed in FEEDS for name in _unparsable(feed, positions))).alias(

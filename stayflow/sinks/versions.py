@@ -24,12 +24,14 @@ class Versions:
     """Numbered folders that are written once. A folder counts from the moment its marker exists.
 
     With ``partition_by``, a version has a subfolder for each value of that column, and a reader can ask for some.
+    Its files are in the order of ``sort_by``, so that a filter on those columns skips row groups.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     partition_by: str | None = None
+    sort_by: tuple[str, ...] = ()
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The path of each version, optionally only below ``before``, in ascending order."""
@@ -50,7 +52,7 @@ class Versions:
         rows = rows.select(*self.schema.names)
         if self.partition_by:
             gathered = rows.withColumn(PART, F.col(self.partition_by)).hint("rebalance", PART)
-            gathered.write.partitionBy(PART).parquet(path)
+            gathered.sortWithinPartitions(PART, *self.sort_by).write.partitionBy(PART).parquet(path)
         else:
             rows.write.parquet(path)
         for name in {f"{PART}={value}" for value in replaces} - set(storage.names(path)):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stayflow.feeds import Feed
-from stayflow.functions.cells import parse_cell, split_cells
+from stayflow.functions.cells import parse_cell, with_cells
 from stayflow.functions.dates import date_literal
 from stayflow.sources.landing import DailyFile
 from stayflow.sources.records import read_records
@@ -28,7 +28,5 @@ def read_typed_rows(spark: SparkSession, files: Mapping[str, Sequence[str]], sch
     Empty, missing and unparsable cells are null, and surplus ones are dropped.
     """
     records = read_records(spark, files).where((F.col("record_no") > 1) & (F.col("record_text") != ""))
-    # As a generator the split runs once per record. As a plain column it would be copied into every filter.
-    cells = records.select(F.inline(F.array(split_cells(F.col("record_text"), schema.names))), "file_name", "record_no")
     typed = [parse_cell(F.col(field.name), field.dataType).alias(field.name) for field in schema]
-    return cells.select(*typed, "file_name", "record_no")
+    return with_cells(records, schema.names).select(*typed, "file_name", "record_no")

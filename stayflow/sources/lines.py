@@ -1,5 +1,6 @@
 """The numbered lines of text files, with every file spread over many tasks and no shuffle of text."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -43,7 +44,8 @@ def read_lines(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> tuple
     if not names:
         return no_rows(spark, LINES), []
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    scan = spark.read.text(list(names), lineSep="\n").select(
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", given) for given in names]
+    scan = spark.read.text(literal_paths, lineSep="\n").select(
         F.xxhash64(path, start).alias("piece"),
         path.alias("path"),
         start.alias("start"),

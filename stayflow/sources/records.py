@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stayflow.functions.cells import without_line_end
 from stayflow.operators.combine import stack
 from stayflow.schemas import BIGINT, BOOLEAN, RAW_RECORDS, STRING, columns
 from stayflow.sources.landing import parts_of
@@ -60,22 +61,31 @@ def read_records(spark: SparkSession, files: Mapping[str, Sequence[str]]) -> Dat
     """
     lines, pieces = read_lines(spark, files)
     needs_joining = F.col("file_name").isin(sorted({piece.file_name for piece in pieces if piece.has_open_quote}))
-    frames = [lines.where(~needs_joining).select("line_no", "file_name", "line_text").toDF(*RAW_RECORDS.names)]
+    frames = [_as_records(lines.where(~needs_joining))]
     if any(piece.has_open_quote for piece in pieces):
         others = [] if all(piece.has_open_quote for piece in pieces) else frames
         frames = [_join_lines(lines.where(needs_joining), pieces), *others]
-    text = F.col("record_text")
-    without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return stack(frames).select("record_no", "file_name", without_return.alias("record_text"))
+    return stack(frames).withColumn("record_text", without_line_end(F.col("record_text")))
 
 
 def read_folder_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of every file in a landing folder, whatever its name."""
+    """The records of every file in a landing folder, whatever its name.
+
+    This is for looking at files, not for loading them, so one with an unclosed quote is given line by line.
+    """
     storage = Storage(spark)
     if not storage.exists(folder):
         raise FileNotFoundError(folder)
     files = {entry.name: [part.path for part in parts_of(storage, entry)] for entry in storage.children(folder)}
-    return read_records(spark, files)
+    try:
+        return read_records(spark, files)
+    except UnclosedQuote as error:
+        lines, _ = read_lines(spark, {name: files.pop(name) for name in error.file_names})
+        return read_records(spark, files).union(_as_records(lines))
+
+
+def _as_records(lines: DataFrame) -> DataFrame:
+    return lines.select("line_no", "file_name", "line_text").toDF(*RAW_RECORDS.names)
 
 
 def _join_lines(lines: DataFrame, pieces: Sequence[Piece]) -> DataFrame:

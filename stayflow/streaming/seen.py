@@ -21,7 +21,8 @@ class SeenRows:
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
         self._columns = schema.names
-        self._versions = Versions(spark, folder, StructType([*schema, StructField("month", DATE)]), "month")
+        stored = StructType([*schema, StructField("month", DATE)])
+        self._versions = Versions(spark, folder, stored, "month", sort_by=("feed_date",))
 
     def add(self, batch: DataFrame, number: int) -> DataFrame:
         """Store and return those rows of batch ``number`` that no earlier batch had."""

@@ -237,6 +237,28 @@ def test_an_unclosed_quote_fails_its_file_and_only_that(spark, landing, any_spli
     with pytest.raises(UnclosedQuote) as failure:
         read(spark, PAYMENTS, landing)
     assert failure.value.file_names == [broken.name]
+    assert_rows(read_folder_records(spark, str(landing)).groupBy("file_name").count().select("count"), [(21,), (2,)])
+
+
+def test_file_names_are_taken_literally(spark, landing):
+    names = ["export [1].csv", "export 1.csv", "{a,b}*.csv", "100%41+é.csv"]
+    for name in names:
+        (landing / name).write_text(f"{name}\n", "utf-8")
+    assert_rows(read_folder_records(spark, str(landing)), [(1, name, name) for name in names])
+
+
+@pytest.mark.parametrize("split", ["128m", "41"])
+def test_random_files_give_the_cells_that_were_written(spark, landing, targets, configure, split):
+    configure({SPLIT: split, "spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    generator, expected = random.Random(8), []
+    pieces = ['"', ",", "\n", "\r", "\r\n", " ", "a", "\\", "\0", "\t", "\x85", "\u2028", "\uffff", "#", "é"]
+    for number in (1, 2, 3):
+        rows = [["".join(generator.choices(pieces, k=generator.randrange(4))) for _ in range(4)] for _ in range(40)]
+        land(landing, REVIEWS, number, *(csv_record([*row, "5"]) + generator.choice(["", "\r"]) for row in rows))
+        expected += [(*(cell or None for cell in row), 5.0, day(number)) for row in rows]
+    assert_rows(read(spark, REVIEWS, landing), expected)
+    archive_landing(spark, str(landing), targets)
+    assert_rows(count_raw_records(spark, find_archives(spark, REVIEWS, targets.archive)).select("records"), [(40,)] * 3)
 
 
 @pytest.mark.parametrize("split", ["128m", "3m"])

@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from stayflow.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from stayflow.scratch import SHARED_FOLDER_SETTING, materialize, materialized, release, shared_folder
 from stayflow.sinks.ledger import Ledger
 from stayflow.storage import REPLACED_FOLDER, Storage, join
 from stayflow.targets import Targets
+from stayflow.tasks import TaskStorage
 from tests.builders import day, names_in
 
 
@@ -78,3 +79,22 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 def test_a_trial_retires_landed_files_outside_its_scratch_folder(spark):
     trial = Targets.trial(spark)
     assert not Path(trial.retired).is_relative_to(Path(trial.warehouse).parent)
+
+
+def test_only_materialized_rows_are_removed_when_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    with materialized(given) as rows:
+        (path, *_) = rows.inputFiles()
+        assert Storage(spark).exists(path)
+    release(given)
+    assert not Storage(spark).exists(path) and given.count() == 3
+
+
+def test_tasks_reach_s3_with_the_sessions_settings(spark, configure):
+    # The keys are made up for this test.
+    configure({"fs.s3a.access.key": "no-key", "fs.s3a.secret.key": "no-secret", "fs.s3a.endpoint.region": "eu-west-1"})
+    storage = TaskStorage.of(spark)
+    file_system, path = storage.resolve("s3a://bucket/landing zone/a.csv")
+    assert (file_system.region, path) == ("eu-west-1", "bucket/landing zone/a.csv")
+    assert "no-secret" not in repr(storage)

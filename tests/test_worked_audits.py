@@ -60,6 +60,7 @@ def test_headers_are_compared_by_their_plain_names(spark, data_dir):
 
 def test_malformed_records_are_short_long_or_unparsable(spark, data_dir):
     landed = records("payments-2026-03-01.csv", "h", 'P,B,5,"a,b"', "P,B", "P,B,5,a,", 'P,B,"4,50",a', "P,B,,a", "")
+    landed += records("reviews-2026-03-01.csv", "h", "R,L,G,windows,5\r", "\r")
     report = landing.malformed_record_report(spark, data_dir(landing_records=landed))
     assert_rows(report.select("cell_count", "unparsable_columns"), [(2, ""), (5, ""), (4, "amount")])
 
