@@ -112,24 +112,34 @@ def map_documents(
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), over_documents, schema)
 
 
-def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], pa.RecordBatch], schema: str):
-    """The rows that ``compute`` makes of each group. The caller sees to it that groups are of bounded size."""
+def map_parcels(rows: DataFrame, compute: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
+    """The rows that ``compute`` makes of all rows with one ``address``, which the caller keeps of bounded size.
+
+    Bucket numbers, which are of type int, are dealt to the partitions in turn. Hashing so few keys would give some
+    partitions several times their share.
+    """
     ship_package(rows.sparkSession)
 
     def over_group(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([compute(group)])
 
-    return rows.groupBy(*keys).applyInArrow(over_group, schema)
+    if dict(rows.dtypes)["address"] == "int":
+        rows = rows.repartitionById(_shuffle_partitions(rows.sparkSession), "address")
+    return rows.groupBy("address").applyInArrow(over_group, schema)
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def bucket_count(spark: SparkSession, entries: int) -> int:
     """Enough hash buckets to keep each in a task's memory and every shuffle partition busy."""
-    return max(-(-entries // ENTRIES_PER_BUCKET), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(-(-entries // ENTRIES_PER_BUCKET), _shuffle_partitions(spark))
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Buckets are equal ranges of hashes, so sorted hashes are sorted by bucket too."""
-    return ((hashes >> 32) * np.uint64(buckets) >> 32).view(np.int64)
+    return ((hashes >> 32) * np.uint64(buckets) >> 32).astype(np.int32)
 
 
 def parcels(addresses: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:

@@ -40,7 +40,7 @@ from stayflow.llm.frames import (
     distinct_rows,
     map_batches,
     map_documents,
-    map_groups,
+    map_parcels,
     parcels,
     total,
 )
@@ -53,7 +53,7 @@ STRIPE_BYTES = 4 << 20
 BLOCK_ROWS = 1024
 BLOCK_ENTRIES = 1 << 19
 PRODUCTS_AT_ONCE = 1 << 20
-ENTRIES = "address long, columns binary, docs binary, holders binary"
+ENTRIES = "columns binary, docs binary, holders binary"
 
 
 @dataclass(frozen=True)
@@ -132,11 +132,11 @@ def _matrix(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     entries = map_documents(
         docs.sortWithinPartitions("doc_id"),
         partial(_entries_by_column, words, buckets),
-        f"{ENTRIES}, stripe long",
+        f"address int, {ENTRIES}, stripe long",
         STRIPE_BYTES,
     )
-    shared = checkpoint(map_groups(entries, ["address"], _keep_shared, ENTRIES))
-    rows = map_groups(shared, ["address"], _rows_of_stripe, "doc_id long, columns array<long>")
+    shared = checkpoint(map_parcels(entries, _keep_shared, f"address long, {ENTRIES}"))
+    rows = map_parcels(shared, _rows_of_stripe, "doc_id long, columns array<long>")
     numerator, denominator = similarity.ratio
     prefix = F.expr(f"size(columns) - ({numerator} * n_shingles + {denominator - 1}) div {denominator} + 1")
     rows = rows.join(members.where("doc_id = row"), "doc_id").withColumn("prefix", prefix.cast("int"))

@@ -19,7 +19,7 @@ from stayflow.llm.frames import (
     distinct_rows,
     map_batches,
     map_documents,
-    map_groups,
+    map_parcels,
     parcels,
     total,
 )
@@ -75,8 +75,8 @@ def count_ngrams(
         return finish(bucket["address"][0].as_py(), ngrams[in_order[runs[:-1]]], counts)
 
     task = partial(_partial_counts, order, buckets)
-    partial_counts = map_batches(docs.select("text"), task, "address long, ngrams binary, counts binary")
-    return map_groups(partial_counts, ["address"], add_up, schema), buckets
+    partial_counts = map_batches(docs.select("text"), task, "address int, ngrams binary, counts binary")
+    return map_parcels(partial_counts, add_up, schema), buckets
 
 
 def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int = 1 << 22) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StructType
 
 from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, sigmoid
-from stayflow.llm.frames import Batches, checkpoint, map_batches, map_groups, text_function
+from stayflow.llm.frames import Batches, checkpoint, map_batches, map_parcels, text_function
 from stayflow.llm.texts import Texts, shingle_sets
 from stayflow.scratch import release
 
@@ -130,9 +130,9 @@ def _least_shingles(texts: Texts) -> pa.Array:
 def log_count_ratios(examples: DataFrame, min_evidence: float, min_log_ratio: float) -> ToxicityModel:
     """The naive Bayes model of those n-grams of ``text`` that tell something about ``label``."""
     clean, toxic = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    counts = map_batches(examples.where(F.lit(clean > 0 and toxic > 0)), _count_holders, "first long, holders binary")
+    counts = map_batches(examples.where(F.lit(clean > 0 and toxic > 0)), _count_holders, "address int, holders binary")
     select = partial(_telling_ngrams, clean, toxic, min_evidence, min_log_ratio)
-    table = map_groups(counts, ["first"], select, "ngram long, ratio double").toArrow().sort_by("ngram")
+    table = map_parcels(counts, select, "ngram long, ratio double").toArrow().sort_by("ngram")
     return ToxicityModel(table["ngram"].to_numpy(), table["ratio"].to_numpy(), np.log((toxic + 1) / (clean + 2)))
 
 
@@ -142,8 +142,9 @@ def _count_holders(batches: Batches) -> Batches:
     for batch in batches:
         for label, text in zip(batch["label"].to_pylist(), Texts.of(batch["text"])):
             holders[:, label][ngram_hashes(text)] += 1
-    edges = np.arange(0, len(holders) + 1, HASHES_PER_SLICE)
-    yield from pa.table({"first": edges[:-1], "holders": as_binaries(holders.ravel(), 2 * edges)}).to_batches(16)
+    edges = np.arange(len(holders) // HASHES_PER_SLICE + 1, dtype=np.int32)
+    slices = as_binaries(holders.ravel(), 2 * HASHES_PER_SLICE * edges)
+    yield from pa.table({"address": edges[:-1], "holders": slices}).to_batches(16)
 
 
 def _telling_ngrams(clean: int, toxic: int, min_evidence: float, min_log_ratio: float, slices: pa.Table):
@@ -152,7 +153,8 @@ def _telling_ngrams(clean: int, toxic: int, min_evidence: float, min_log_ratio:
     apart = _log_likelihood(in_clean, in_toxic) + _log_likelihood(clean - in_clean, toxic - in_toxic)
     is_telling = (2 * (apart - _log_likelihood(clean, toxic)) >= min_evidence) & (np.abs(ratios) >= min_log_ratio)
     telling = np.flatnonzero(is_telling & (in_clean + in_toxic > 0))
-    return pa.record_batch({"ngram": slices["first"][0].as_py() + telling, "ratio": ratios[telling]})
+    first = slices["address"][0].as_py() * HASHES_PER_SLICE
+    return pa.record_batch({"ngram": first + telling, "ratio": ratios[telling]})
 
 
 def _log_likelihood(first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray:

@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from stayflow.llm.frames import distinct_rows, hash_blocks
+from stayflow.llm.frames import distinct_rows, hash_blocks, map_parcels
 from stayflow.llm.texts import Texts
 from tests.compare import assert_rows
 from tests.llm.corpus import ODD_TEXTS, frame, prose, words_of
@@ -35,3 +35,11 @@ def test_blocks_cover_all_rows(spark):
     blocks = hash_blocks(docs, F.length("text"), 100)
     assert len(blocks) == 3
     assert sorted(row.doc_id for block in blocks for row in block.collect()) == list(range(30))
+
+
+def test_buckets_are_dealt_evenly_in_one_shuffle(spark, capsys):
+    rows = spark.range(90).select((F.col("id") % 9).cast("int").alias("address"))
+    sizes = map_parcels(rows, lambda bucket: pa.record_batch({"size": [len(bucket)]}), "size long")
+    sizes.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert_rows(sizes.groupBy(F.spark_partition_id()).sum("size"), [(0, 30), (1, 30), (2, 30)])
