@@ -10,6 +10,7 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -17,29 +18,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StructType
 
-from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, sigmoid
+from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, find, run_offsets, sigmoid
 from stayflow.llm.frames import Batches, checkpoint, map_batches, map_parcels, text_function
 from stayflow.llm.texts import Texts, shingle_sets
+from stayflow.operators.latest import greatest_row
 from stayflow.scratch import release
 
 NGRAM_SIZES = (3, 5, 7, 9)
-HASH_BITS = 22
-HASHES_PER_SLICE = 1 << 15
+SLOT_BITS = 22
+SLOTS_PER_SLICE = 1 << 15
 SIGNATURE_WORDS = 5
+TELLING = "key long, ratio double, evidence double"
 EXAMPLES = StructType().add("label", IntegerType()).add("features", VectorUDT())
 
 
 def ngram_hashes(text: str) -> np.ndarray:
-    """The hash of every n-gram of the lower-cased text, with a space added at either end."""
+    """The 64-bit hash of every n-gram of the lower-cased text, with a space added at either end."""
     characters = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), np.uint32).astype(np.uint64)
     rolling, hashes = characters * GOLDEN_RATIO, []
     for size in range(2, max(NGRAM_SIZES) + 1):
         rolling = (rolling[:-1] + characters[size - 1 :]) * GOLDEN_RATIO
         if size in NGRAM_SIZES:
-            hashes.append(rolling >> (64 - HASH_BITS))
+            hashes.append(rolling)
     return np.concatenate(hashes).view(np.int64)
 
 
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes.view(np.uint64) >> (64 - SLOT_BITS)).view(np.int64)
+
+
+def _slot_table(slots: np.ndarray) -> np.ndarray:
+    table = np.zeros(1 << SLOT_BITS, bool)
+    table[slots] = True
+    return table
+
+
+def _ngrams_in(slot_table: np.ndarray, text: str) -> np.ndarray:
+    """The text's distinct n-grams that fall into the marked slots, sorted."""
+    hashes = ngram_hashes(text)
+    held = np.sort(hashes[slot_table.take(_slots(hashes))])
+    return held[run_offsets(held)[:-1]]
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A text's logit is ``bias`` plus the ``weights`` of those ``ngrams`` (sorted hashes) that it holds."""
@@ -49,16 +69,12 @@ class ToxicityModel:
     bias: float
 
     @cached_property
-    def _is_feature(self) -> np.ndarray:
-        table = np.zeros(1 << HASH_BITS, bool)
-        table[self.ngrams] = True
-        return table
+    def _used_slots(self) -> np.ndarray:
+        return _slot_table(_slots(self.ngrams))
 
     def features(self, text: str) -> np.ndarray:
         """The places in ``ngrams`` of those that the text holds, ascending."""
-        hashes = ngram_hashes(text)
-        held = np.sort(hashes[self._is_feature.take(hashes)])
-        return np.searchsorted(self.ngrams, held[np.diff(held, prepend=-1) > 0])
+        return find(self.ngrams, _ngrams_in(self._used_slots, text))[1]
 
     def scores(self, texts: Texts) -> np.ndarray:
         return sigmoid(np.array([self.weights[self.features(text)].sum() for text in texts]) + self.bias)
@@ -116,7 +132,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
-    """The broadcast holds at most one weight per hash, whatever the size of the corpus."""
+    """The broadcast holds at most one weight per slot, whatever the size of the corpus."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return text_function(docs.sparkSession, lambda texts: pa.array(shared.value.scores(texts)), "double")("text")
 
@@ -128,33 +144,58 @@ def _least_shingles(texts: Texts) -> pa.Array:
 
 
 def log_count_ratios(examples: DataFrame, min_evidence: float, min_log_ratio: float) -> ToxicityModel:
-    """The naive Bayes model of those n-grams of ``text`` that tell something about ``label``."""
+    """The naive Bayes model of those n-grams of ``text`` that tell something about ``label``.
+
+    A first pass counts in a table of fixed size, in whose slots n-grams collide. A second counts exactly within the
+    telling slots, or a very long text would hit features by chance.
+    """
     clean, toxic = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first()
-    counts = map_batches(examples.where(F.lit(clean > 0 and toxic > 0)), _count_holders, "address int, holders binary")
-    select = partial(_telling_ngrams, clean, toxic, min_evidence, min_log_ratio)
-    table = map_parcels(counts, select, "ngram long, ratio double").toArrow().sort_by("ngram")
-    return ToxicityModel(table["ngram"].to_numpy(), table["ratio"].to_numpy(), np.log((toxic + 1) / (clean + 2)))
+    telling = partial(_telling, clean, toxic, min_evidence, min_log_ratio)
+    examples = examples.where(F.lit(clean > 0 and toxic > 0))
+
+    def telling_slots(slices: pa.Table) -> pa.RecordBatch:
+        holders = sum(np.frombuffer(cell.as_buffer(), np.int32) for cell in slices["holders"]).reshape(-1, 2)
+        return telling(slices["address"][0].as_py() * SLOTS_PER_SLICE + np.arange(SLOTS_PER_SLICE), *holders.T)
+
+    def telling_ngrams(batches: Batches) -> Batches:
+        return (telling(*(column.to_numpy() for column in batch.columns)) for batch in batches)
+
+    by_slot = map_parcels(map_batches(examples, _count_slots, "address int, holders binary"), telling_slots, TELLING)
+    slots = examples.sparkSession.sparkContext.broadcast(by_slot.toArrow()["key"].to_numpy())
+    counts = map_batches(examples, partial(_count_ngrams, slots), "key long, label int, holders long").groupBy("key")
+    counts = counts.agg(*(F.sum(F.when(F.col("label") == label, F.col("holders")).otherwise(0)) for label in (0, 1)))
+    kept = map_batches(counts, telling_ngrams, TELLING).withColumn("slot", F.shiftrightunsigned("key", 64 - SLOT_BITS))
+    table = greatest_row(kept, ["slot"], ["evidence", "key", "ratio"]).toArrow().sort_by("key")
+    return ToxicityModel(table["key"].to_numpy(), table["ratio"].to_numpy(), np.log((toxic + 1) / (clean + 2)))
 
 
-def _count_holders(batches: Batches) -> Batches:
-    """How many of a task's clean and toxic texts hold each n-gram, in slices of consecutive hashes."""
-    holders = np.zeros((1 << HASH_BITS, 2), np.int32)
+def _count_slots(batches: Batches) -> Batches:
+    """How many of a task's clean and toxic texts have an n-gram in each slot, in slices of consecutive slots."""
+    holders = np.zeros((1 << SLOT_BITS, 2), np.int32)
     for batch in batches:
         for label, text in zip(batch["label"].to_pylist(), Texts.of(batch["text"])):
-            holders[:, label][ngram_hashes(text)] += 1
-    edges = np.arange(len(holders) // HASHES_PER_SLICE + 1, dtype=np.int32)
-    slices = as_binaries(holders.ravel(), 2 * HASHES_PER_SLICE * edges)
+            holders[:, label][_slots(ngram_hashes(text))] += 1
+    edges = np.arange(len(holders) // SLOTS_PER_SLICE + 1, dtype=np.int32)
+    slices = as_binaries(holders.ravel(), 2 * SLOTS_PER_SLICE * edges)
     yield from pa.table({"address": edges[:-1], "holders": slices}).to_batches(16)
 
 
-def _telling_ngrams(clean: int, toxic: int, min_evidence: float, min_log_ratio: float, slices: pa.Table):
-    in_clean, in_toxic = sum(np.frombuffer(cell.as_buffer(), np.int32) for cell in slices["holders"]).reshape(-1, 2).T
+def _count_ngrams(slots: Broadcast, batches: Batches) -> Batches:
+    table = _slot_table(slots.value)
+    for batch in batches:
+        labels = batch["label"].to_numpy()
+        for label in np.unique(labels):
+            held = [_ngrams_in(table, text) for text in Texts.of(batch["text"].filter(labels == label))]
+            ngrams, holders = np.unique(np.concatenate(held), return_counts=True)
+            yield pa.record_batch({"key": ngrams, "label": np.full(len(ngrams), label, np.int32), "holders": holders})
+
+
+def _telling(clean: int, toxic: int, min_evidence: float, min_log_ratio: float, keys, in_clean, in_toxic):
     ratios = np.log((in_toxic + 1) / (toxic + 2)) - np.log((in_clean + 1) / (clean + 2))
     apart = _log_likelihood(in_clean, in_toxic) + _log_likelihood(clean - in_clean, toxic - in_toxic)
-    is_telling = (2 * (apart - _log_likelihood(clean, toxic)) >= min_evidence) & (np.abs(ratios) >= min_log_ratio)
-    telling = np.flatnonzero(is_telling & (in_clean + in_toxic > 0))
-    first = slices["address"][0].as_py() * HASHES_PER_SLICE
-    return pa.record_batch({"ngram": first + telling, "ratio": ratios[telling]})
+    evidence = 2 * (apart - _log_likelihood(clean, toxic))
+    kept = (evidence >= min_evidence) & (np.abs(ratios) >= min_log_ratio) & (in_clean + in_toxic > 0)
+    return pa.record_batch({"key": keys[kept], "ratio": ratios[kept], "evidence": evidence[kept]})
 
 
 def _log_likelihood(first: np.ndarray | int, second: np.ndarray | int) -> np.ndarray:

@@ -28,7 +28,8 @@ def test_features_are_scaled_by_the_log_ratio_of_the_shares_of_texts_that_hold_t
     rows = [(1, "xyz xyz"), (1, "XYZ"), (1, None), (0, "xyz"), *[(0, "abc")] * 6]
     bayes = log_count_ratios(frame(spark, rows).withColumnRenamed("doc_id", "label"), 0.0, 0.0)
     assert len(bayes.ngrams) == len({*ngram_hashes("xyz xyz"), *ngram_hashes("abc")})
-    assert bayes.weights[bayes.features("xyz")] == pytest.approx([math.log((3 / 5) / (2 / 9))] * 6)
+    ratio = math.log((3 / 5) / (2 / 9))
+    assert bayes.weights[bayes.features("xyz")] == pytest.approx([ratio] * len(ngram_hashes("xyz")))
 
 
 def test_insults_are_caught_in_any_case_and_at_the_end_of_a_very_long_text(spark, model):
