@@ -9,6 +9,7 @@ Top-k Document Retrieval Using Block-Max Indexes" (SIGIR 2011), to arrays of doc
 3. Only for those that stay are the long lists read, the most promising first, and the threshold rises as it goes.
 """
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -32,14 +33,8 @@ SCOUT_ONE_IN = 8
 # A term's score is a multiple of this, so sums are exact and equal documents tie in whichever shards they lie.
 SCORE_UNIT = 2.0**-30
 
-SHARD_ARRAYS = {
-    "doc_ids": np.int64,
-    "doc_lengths": np.int64,
-    "terms": np.int64,
-    "list_lengths": np.int32,
-    "postings": np.int32,
-    "frequencies": np.int32,
-}
+# Each is stored in NumPy's own format, with the narrowest type that holds it.
+SHARD_ARRAYS = ("doc_ids", "terms", "doc_lengths", "list_lengths", "postings", "frequencies")
 SHARDS = "shard long, n_docs long, n_words long, " + ", ".join(f"{name} binary" for name in SHARD_ARRAYS)
 
 
@@ -108,7 +103,7 @@ class Shard:
         self._starts = offsets_of(self._lengths)
         stored = ranges(offsets_of(arrays["list_lengths"])[lists], self._lengths[present])
         self._docs, frequencies = arrays["postings"][stored].astype(np.int64), arrays["frequencies"][stored]
-        damping = k1 * (1 - b + b * arrays["doc_lengths"] / corpus.mean_length)
+        damping = k1 * (1 - b + b * (arrays["doc_lengths"] / corpus.mean_length))
         scores = np.repeat(idf, self._lengths) * frequencies * (k1 + 1) / (frequencies + damping[self._docs])
         self._scores = np.ceil(scores / SCORE_UNIT) * SCORE_UNIT
 
@@ -156,11 +151,18 @@ def _invert(doc_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
     pairs.sort()
     runs = run_offsets(pairs)
     lists, postings = np.divmod(pairs[runs[:-1]], len(doc_ids))
-    arrays = (doc_ids[by_length], words.counts[by_length], terms, np.bincount(lists), postings, np.diff(runs))
-    cells = {name: [values.astype(kind).tobytes()] for (name, kind), values in zip(SHARD_ARRAYS.items(), arrays)}
+    counts = (words.counts[by_length], np.bincount(lists), postings, np.diff(runs))
+    narrow = [values.astype(np.min_scalar_type(values.max(initial=0))) for values in counts]
+    cells = {name: [_saved(values)] for name, values in zip(SHARD_ARRAYS, (doc_ids[by_length], terms, *narrow))}
     return pa.record_batch({"shard": doc_ids[:1], "n_docs": [len(doc_ids)], "n_words": [len(pairs)], **cells})
 
 
+def _saved(values: np.ndarray) -> bytes:
+    content = io.BytesIO()
+    np.save(content, values)
+    return content.getvalue()
+
+
 def _query_terms(query_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
     words = texts.words()
     terms = [np.unique(hashes) for hashes in np.split(words.hashes.view(np.int64), words.offsets[1:-1])]
@@ -170,9 +172,9 @@ def _query_terms(query_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
 
 def _stored_shards(batches: Batches) -> Iterator[dict[str, np.ndarray]]:
     for batch in batches:
-        names = SHARD_ARRAYS.keys() & batch.schema.names
+        names = set(SHARD_ARRAYS) & set(batch.schema.names)
         for row in range(len(batch)):
-            yield {name: np.frombuffer(batch[name][row].as_py(), SHARD_ARRAYS[name]) for name in names}
+            yield {name: np.load(io.BytesIO(batch[name][row].as_py())) for name in names}
 
 
 def _search_block(index: DataFrame, block: DataFrame, corpus: Corpus, k: int) -> DataFrame:

@@ -1,3 +1,4 @@
+import io
 import math
 from collections import Counter
 
@@ -50,7 +51,7 @@ def test_results_are_exact_for_any_shards_and_blocks(spark, k, shard_bytes, bloc
 def test_block_maxima_spare_most_documents_the_full_scoring(spark):
     texts = [prose(seed, 60) for seed in range(3000)]
     (stored,) = build_index(frame(spark, enumerate(texts), partitions=1)).collect()
-    arrays = {name: np.frombuffer(stored[name], kind) for name, kind in SHARD_ARRAYS.items()}
+    arrays = {name: np.load(io.BytesIO(stored[name])) for name in SHARD_ARRAYS}
     idf = np.log1p((3000.5 - arrays["list_lengths"]) / (arrays["list_lengths"] + 0.5))
     shard = Shard(arrays, arrays["terms"], idf, Corpus(3000, 60.0, BM25()))
     terms = np.searchsorted(arrays["terms"], np.unique(Texts.of(texts[7:8]).words().hashes.view(np.int64)))
