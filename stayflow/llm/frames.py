@@ -17,11 +17,7 @@ PORTION_BYTES = 1 << 20
 ENTRIES_PER_BUCKET = 1 << 20
 BROADCAST_BYTES = 32 << 20
 
-# Used for each stored step unless the session says otherwise.
-STEP_DEFAULTS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-}
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -47,7 +43,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and give back the disk that their shuffles took at once."""
-    with default_settings(rows.sparkSession, STEP_DEFAULTS):
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(rows)
 
 
@@ -64,31 +60,60 @@ def beside_texts(decisions: DataFrame, row_bytes: Column) -> DataFrame:
     return decisions.hint("broadcast" if total(decisions, row_bytes) <= BROADCAST_BYTES else "shuffle_hash")
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code and, unless the session's owner has chosen a size, make the batches to Python small.
+
+    An executor's JVM allocates them outside its heap, and keeps what its largest ones took.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, PORTION_BYTES * 15 // 16)
+
+
 def text_function(spark: SparkSession, compute: Callable[[Texts], pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function that gives one value per text. ``compute`` gets about a megabyte of texts at a time."""
-    ship_package(spark)
+    _prepare(spark)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for strings in batches:
             for _, texts in Texts.of(strings).portions(PORTION_BYTES):
                 yield compute(texts)
-            _return_free_memory()
+        _return_free_memory()
 
     # Otherwise the optimizer copies the call into every filter on its result.
     return F.arrow_udf(over_texts, result_type).asNondeterministic()
 
 
 def map_batches(rows: DataFrame, task: Callable[[Batches], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def over_batches(batches: Batches) -> Batches:
         _return_free_memory()
-        yield from task(batches)
+        for result in task(batches):
+            step = max(1, len(result) * PORTION_BYTES // max(result.nbytes, 1))
+            yield from (result[start : start + step] for start in range(0, len(result), step))
         _return_free_memory()
 
     return rows.mapInArrow(over_batches, schema)
 
 
+def text_portions(batches: Batches, max_bytes: int) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """A task's rows and their ``text`` in portions of about ``max_bytes``, however large its batches are."""
+
+    def cut(gathered: list[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+        rows = pa.concat_batches(gathered)
+        gathered.clear()
+        return ((rows[part], texts) for part, texts in Texts.of(rows["text"]).portions(max_bytes))
+
+    gathered = []
+    for batch in batches:
+        if gathered and sum(rows["text"].nbytes for rows in (*gathered, batch)) > max_bytes:
+            yield from cut(gathered)
+        gathered.append(batch)
+    if gathered:
+        yield from cut(gathered)
+
+
 def _return_free_memory() -> None:
     """Workers are reused, and their allocators would keep one step's peak on top of the next one's."""
     pa.default_memory_pool().release_unused()
@@ -104,10 +129,7 @@ def map_documents(
     """The rows that ``compute`` makes of the ids and texts of each portion of documents. No id may be null."""
 
     def over_documents(batches: Batches) -> Batches:
-        for batch in batches:
-            ids = batch["doc_id"].to_numpy()
-            for rows, texts in Texts.of(batch["text"]).portions(portion_bytes):
-                yield compute(ids[rows], texts)
+        return (compute(rows["doc_id"].to_numpy(), texts) for rows, texts in text_portions(batches, portion_bytes))
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), over_documents, schema)
 
@@ -118,7 +140,7 @@ def map_parcels(rows: DataFrame, compute: Callable[[pa.Table], pa.RecordBatch],
     Bucket numbers, which are of type int, are dealt to the partitions in turn. Hashing so few keys would give some
     partitions several times their share.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def over_group(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([compute(group)])

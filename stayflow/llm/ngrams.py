@@ -21,6 +21,7 @@ from stayflow.llm.frames import (
     map_documents,
     map_parcels,
     parcels,
+    text_portions,
     total,
 )
 from stayflow.llm.texts import Texts, extend
@@ -111,14 +112,13 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int =
 
 def _partial_counts(order: int, buckets: int, batches: Batches) -> Batches:
     """N-grams seen once, which are most, travel apart from the others, so that their counts compress to nothing."""
-    for batch in batches:
-        for _, texts in Texts.of(batch["text"]).portions(COUNTING_BYTES):
-            ngrams = Ngrams.of(texts, order)
-            for context, hashes in enumerate(ngrams.hashes):
-                hashes, counts = np.unique(hashes[ngrams.earlier >= context], return_counts=True)
-                for part in (counts == 1, counts > 1):
-                    addresses = bucket_of(hashes[part], buckets)
-                    yield parcels(addresses, ngrams=hashes[part], counts=counts[part].astype(np.uint32))
+    for _, texts in text_portions(batches, COUNTING_BYTES):
+        ngrams = Ngrams.of(texts, order)
+        for context, hashes in enumerate(ngrams.hashes):
+            hashes, counts = np.unique(hashes[ngrams.earlier >= context], return_counts=True)
+            for part in (counts == 1, counts > 1):
+                addresses = bucket_of(hashes[part], buckets)
+                yield parcels(addresses, ngrams=hashes[part], counts=counts[part].astype(np.uint32))
 
 
 def _word_rows(_bucket: int, words: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegerType, StructType
 
 from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, find, run_offsets, sigmoid
-from stayflow.llm.frames import Batches, checkpoint, map_batches, map_parcels, text_function
+from stayflow.llm.frames import Batches, checkpoint, map_batches, map_parcels, text_function, text_portions
 from stayflow.llm.texts import Texts, shingle_sets
 from stayflow.operators.latest import greatest_row
 from stayflow.scratch import release
@@ -28,6 +28,7 @@ NGRAM_SIZES = (3, 5, 7, 9)
 SLOT_BITS = 22
 SLOTS_PER_SLICE = 1 << 15
 SIGNATURE_WORDS = 5
+COUNTING_BYTES = 8 << 20
 TELLING = "key long, ratio double, evidence double"
 EXAMPLES = StructType().add("label", IntegerType()).add("features", VectorUDT())
 
@@ -182,10 +183,10 @@ def _count_slots(batches: Batches) -> Batches:
 
 def _count_ngrams(slots: Broadcast, batches: Batches) -> Batches:
     table = _slot_table(slots.value)
-    for batch in batches:
-        labels = batch["label"].to_numpy()
+    for rows, _ in text_portions(batches, COUNTING_BYTES):
+        labels = rows["label"].to_numpy()
         for label in np.unique(labels):
-            held = [_ngrams_in(table, text) for text in Texts.of(batch["text"].filter(labels == label))]
+            held = [_ngrams_in(table, text) for text in Texts.of(rows["text"].filter(labels == label))]
             ngrams, holders = np.unique(np.concatenate(held), return_counts=True)
             yield pa.record_batch({"key": ngrams, "label": np.full(len(ngrams), label, np.int32), "holders": holders})
 
