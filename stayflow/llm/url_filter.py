@@ -23,6 +23,8 @@ from stayflow.llm.texts import Texts
 BEGIN, END = 257, 258
 SYMBOL_BITS = 9
 CALIBRATION_ONE_IN = 5
+# Every context passes on this many further counts, so that ids and other random parts of a URL decide nothing.
+PRIOR_COUNT = 20
 
 
 @dataclass(frozen=True)
@@ -55,7 +57,8 @@ class MarkovModel:
         contexts = self._ngrams[predicted] >> SYMBOL_BITS
         runs = run_offsets(contexts)
         self._contexts, kept = contexts[runs[:-1]], run_sums(self._counts[predicted], runs)
-        self._weights = np.maximum(look_up(self._ngrams, self._counts, self._contexts), kept) + np.diff(runs)
+        seen = np.maximum(look_up(self._ngrams, self._counts, self._contexts), kept)
+        self._weights = seen + np.diff(runs) + PRIOR_COUNT
         self._escapes = self._weights - kept
 
     def probabilities(self, texts: Texts) -> np.ndarray:
