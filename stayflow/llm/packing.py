@@ -19,6 +19,7 @@ from stayflow.llm.frames import checkpoint, distinct_rows, map_documents
 from stayflow.llm.texts import Texts
 from stayflow.llm.tokenization import LATIN_WORD, WordCache, broadcast_tokenizer, latin_symbols, load_tokenizer
 
+REMEMBERED_BYTES = 32 << 20
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
@@ -31,7 +32,8 @@ def decompose(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    ids_by_word = WordCache(partial(_encode, broadcast_tokenizer(docs.sparkSession, tokenizer_path)))
+    definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
+    ids_by_word = WordCache(partial(_encode, definition), REMEMBERED_BYTES)
     powers = max_length >> np.arange(max_length.bit_length())
 
     def pieces(doc_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:

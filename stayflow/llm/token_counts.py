@@ -29,6 +29,7 @@ from stayflow.llm.frames import text_function
 from stayflow.llm.texts import Texts
 from stayflow.llm.tokenization import LATIN_WORD, WordCache, broadcast_tokenizer, latin_symbols, load_tokenizer
 
+REMEMBERED_BYTES = 128 << 20
 REMEMBERED_PAIRS = 1 << 20
 
 # The stretches that normalisation treats apart: white space, or a character with its marks or Hangul jamo.
@@ -44,7 +45,7 @@ def with_prefix_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     a text's length, except within one unbroken run of letters whose accents are separate characters.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
-    steps_by_word = WordCache(lambda words: list(map(_counter(definition.value).steps, words)))
+    steps_by_word = WordCache(lambda words: list(map(_counter(definition.value).steps, words)), REMEMBERED_BYTES)
 
     def tables(texts: Texts) -> pa.Array:
         steps, offsets = steps_by_word.apply(texts)

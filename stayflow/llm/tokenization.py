@@ -16,7 +16,6 @@ from stayflow.llm.arrays import as_binaries, offsets_of, ranges
 from stayflow.llm.texts import SPACE, WHITE_SPACE, Texts
 from stayflow.storage import Storage
 
-REMEMBERED_BYTES = 128 << 20
 BYTES_PER_ENTRY = 120
 
 # A word of these letters is normalised letter by letter and is a single piece, a stretch that BPE merges within.
@@ -67,9 +66,9 @@ class WordCache:
     it is full.
     """
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
+    def __init__(self, compute: Callable[[list[str]], list[bytes]], max_bytes: int):
         """``compute`` gives, for each of some words, the bytes of an array of 32-bit integers."""
-        self._compute = compute
+        self._compute, self._max_bytes = compute, max_bytes
         self._known: dict[bytes, bytes] = {}
         self._size = 0
 
@@ -84,7 +83,7 @@ class WordCache:
         return values, offsets_of(sizes[words])[np.searchsorted(edges, texts.offsets)]
 
     def _results(self, words: list[bytes]) -> list[bytes]:
-        if self._size > REMEMBERED_BYTES:
+        if self._size > self._max_bytes:
             self._known, self._size = {}, 0
         new = [word for word in words if word not in self._known]
         results = self._compute([word.decode(errors="replace") for word in new])

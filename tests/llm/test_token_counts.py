@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stayflow.llm import tokenization
 from stayflow.llm.queries import COUNTING_TOKENIZER, PACKING_TOKENIZER, document_token_counts
 from stayflow.llm.texts import Texts
 from stayflow.llm.token_counts import characters_within, token_count, truncated_text, with_prefix_counts
@@ -62,9 +61,8 @@ def test_truncation_finds_the_longest_prefix_although_shorter_ones_need_more_tok
     assert_rows(answers, [(1, "an unbelievable ", text, 0, 1, 3)] * 2 + wordless)
 
 
-def test_a_full_word_cache_starts_afresh_and_gives_the_same(monkeypatch):
-    monkeypatch.setattr(tokenization, "REMEMBERED_BYTES", 1)
-    cache = WordCache(lambda words: [len(word).to_bytes(4, "little") for word in words])
+def test_a_full_word_cache_starts_afresh_and_gives_the_same():
+    cache = WordCache(lambda words: [len(word).to_bytes(4, "little") for word in words], max_bytes=1)
     for _ in range(2):
         lengths, offsets = cache.apply(Texts.of(["one  three, two", None, "one"]))
         assert (lengths.tolist(), offsets.tolist()) == ([3, 7, 1, 4, 3], [0, 4, 4, 5])
