@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.llm.arrays import as_binaries, run_offsets
@@ -135,19 +135,35 @@ def map_documents(
 
 
 def map_parcels(rows: DataFrame, compute: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """The rows that ``compute`` makes of all rows with one ``address``, which the caller keeps of bounded size.
-
-    Bucket numbers, which are of type int, are dealt to the partitions in turn. Hashing so few keys would give some
-    partitions several times their share.
-    """
+    """The rows that ``compute`` makes of all rows with one ``address``, which the caller keeps of bounded size."""
     _prepare(rows.sparkSession)
 
     def over_group(group: pa.Table) -> pa.Table:
         return pa.Table.from_batches([compute(group)])
 
+    return _by_address(rows).applyInArrow(over_group, schema)
+
+
+def map_parcel_pairs(
+    left: DataFrame, right: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """``map_parcels`` for two frames at once. One of the two tables of an ``address`` may be empty."""
+    _prepare(left.sparkSession)
+
+    def over_groups(left_group: pa.Table, right_group: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([compute(left_group, right_group)])
+
+    return _by_address(left).cogroup(_by_address(right)).applyInArrow(over_groups, schema)
+
+
+def _by_address(rows: DataFrame) -> GroupedData:
+    """Bucket numbers, which are of type int, are dealt to the partitions in turn.
+
+    Hashing so few keys would give some partitions several times their share.
+    """
     if dict(rows.dtypes)["address"] == "int":
         rows = rows.repartitionById(_shuffle_partitions(rows.sparkSession), "address")
-    return rows.groupBy("address").applyInArrow(over_group, schema)
+    return rows.groupBy("address")
 
 
 def _shuffle_partitions(spark: SparkSession) -> int:

@@ -4,6 +4,8 @@ The method is from Talbot and Osborne, "Smoothed Bloom Filter Language Models" (
 its level, ``1 + floor(log2(count))``, and the n-gram is put in the filter once for every level up to its own. Probing
 levels 1, 2, 3, ... until one is missing reads the count back. Most n-grams are rare, so one takes little more than a
 byte. A level is never read too low, and too high with a chance that falls geometrically.
+
+The filter is broadcast to the texts. One that is too large for that stays in its slices, and the probes go to them.
 """
 
 from dataclasses import dataclass
@@ -11,18 +13,31 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, from_binaries, mix, offsets_of, ranges, run_sums
-from stayflow.llm.frames import PORTION_BYTES, Batches, bucket_of, checkpoint, map_batches
+from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, from_binaries, mix, offsets_of, ranges, run_offsets, run_sums
+from stayflow.llm.frames import (
+    PORTION_BYTES,
+    Batches,
+    bucket_of,
+    checkpoint,
+    distinct_rows,
+    map_batches,
+    map_parcel_pairs,
+    map_parcels,
+    parcels,
+    total,
+)
 from stayflow.llm.ngrams import Ngrams, count_ngrams, is_unigram
 from stayflow.llm.texts import Texts
-from stayflow.scratch import release
+from stayflow.operators.combine import lookup
 
 # A member sets this many bits, all in one 64-bit cell, so that a probe reads memory once.
 BITS_SET = 4
+STRIPE_BYTES = 4 << 20
 SLICES = "bucket long, n_cells long, n_tokens long, n_distinct long, cells binary"
 
 
@@ -47,31 +62,22 @@ def fit_language_model(docs: DataFrame, order: int = 3, bits_per_member: int = 8
     return BloomLanguageModel(checkpoint(slices), buckets, order)
 
 
-def score_texts(docs: DataFrame, model: BloomLanguageModel, prior: float = 500.0, part_bytes: int = 256 << 20):
+def score_texts(
+    docs: DataFrame, model: BloomLanguageModel, prior: float = 500.0, broadcast_bytes: int = 256 << 20
+) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``score``, the log10 probability of the whole text, for every row.
 
     Each order is smoothed towards the one below: ``P(w | h) = (c(h w) + prior * P(w | shorter h)) / (c(h) + prior)``,
     down to unigrams with half a count added. A null or empty text is its end token alone. Null and repeated ids are
     passed on. A model that has seen nothing scores every text 0.
 
-    The filter is broadcast in parts of about ``part_bytes``. If it has several, the texts pass them one by one and
-    carry the levels read so far, which gives the same scores.
+    A filter of at most ``broadcast_bytes`` is broadcast, and nothing is shuffled. A larger one is probed through
+    shuffles, which gives the same scores at a cost in proportion to the texts plus the filter.
     """
-    sizes = model.slices.drop("cells").toArrow()
-    n_cells = np.zeros(model.buckets, np.int64)
-    n_cells[sizes["bucket"].to_numpy()] = sizes["n_cells"].to_numpy()
-    parts = offsets_of(n_cells)[:-1] * 8 // part_bytes
-    *earlier, last = np.unique(parts)
-
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.lit(b"").alias("levels"))
-    for part in earlier:
-        shared = _broadcast_part(model, n_cells * (parts == part))
-        passed, rows = rows, checkpoint(map_batches(rows, partial(_carry_levels, shared, model.order), rows.schema))
-        release(passed)
-        shared.destroy()
-    n_tokens, n_distinct = (int(sizes[name].to_numpy().sum()) for name in ("n_tokens", "n_distinct"))
-    task = partial(_score, _broadcast_part(model, n_cells * (parts == last)), model.order, n_tokens, n_distinct, prior)
-    return map_batches(rows, task, "doc_id long, n_tokens long, score double")
+    sums = model.slices.agg(F.sum("n_cells") * 8, F.sum("n_tokens"), F.sum("n_distinct")).first()
+    filter_bytes, n_tokens, n_distinct = (amount or 0 for amount in sums)
+    score = _score_by_broadcast if filter_bytes <= broadcast_bytes else _score_by_shuffle
+    return score(docs.select(F.col("doc_id").cast("long"), "text"), model, _Smoothing(n_tokens, n_distinct, prior))
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -126,44 +132,91 @@ def _filter_slice(bits_per_member: int, bucket: int, ngrams: np.ndarray, counts:
     return pa.record_batch({**sizes, "cells": [cells.tobytes()]})
 
 
-def _broadcast_part(model: BloomLanguageModel, n_cells: np.ndarray) -> Broadcast:
-    """The filter of those consecutive buckets that have cells in ``n_cells``."""
-    part = LogFrequencyFilter(np.zeros(n_cells.sum(), np.uint64), offsets_of(n_cells))
-    buckets = np.flatnonzero(n_cells).tolist() or [-1]
-    slices = model.slices.where(F.col("bucket").between(buckets[0], buckets[-1]))
-    for bucket, cells in slices.select("bucket", "cells").toLocalIterator():
-        part.cells[part.offsets[bucket] : part.offsets[bucket + 1]] = np.frombuffer(cells, np.uint64)
-    return model.slices.sparkSession.sparkContext.broadcast(part)
+@dataclass(frozen=True)
+class _Smoothing:
+    n_tokens: int
+    n_distinct: int
+    prior: float
+
+    def scores(self, ngrams: Ngrams, levels: list[np.ndarray]) -> dict[str, np.ndarray]:
+        """Every text's ``n_tokens`` and ``score``, given the level of each of ``ngrams.hashes``."""
+        counts = LEVEL_COUNTS[levels[0]]
+        probabilities = (np.minimum(counts, self.n_tokens) + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1))
+        for context in range(1, len(levels)):
+            context_counts = np.where(ngrams.earlier >= context, np.roll(counts, 1), 0)
+            # No n-gram is commoner than its beginning or its end, which undoes most false positives.
+            counts = np.minimum(LEVEL_COUNTS[levels[context]], np.minimum(counts, context_counts))
+            probabilities = (counts + self.prior * probabilities) / (context_counts + self.prior)
+        return {"n_tokens": np.diff(ngrams.offsets), "score": run_sums(np.log10(probabilities), ngrams.offsets)}
+
+
+def _score_by_broadcast(rows: DataFrame, model: BloomLanguageModel, smoothing: _Smoothing) -> DataFrame:
+    sizes, n_cells = model.slices.select("bucket", "n_cells").toArrow(), np.zeros(model.buckets, np.int64)
+    n_cells[sizes["bucket"].to_numpy()] = sizes["n_cells"].to_numpy()
+    whole = LogFrequencyFilter(np.zeros(n_cells.sum(), np.uint64), offsets_of(n_cells))
+    for bucket, cells in model.slices.select("bucket", "cells").toLocalIterator():
+        whole.cells[whole.offsets[bucket] : whole.offsets[bucket + 1]] = np.frombuffer(cells, np.uint64)
+    task = partial(_probe_and_score, rows.sparkSession.sparkContext.broadcast(whole), model.order, smoothing)
+    return map_batches(rows, task, "doc_id long, n_tokens long, score double")
 
 
-def _probe(shared: Broadcast, order: int, batches: Batches):
-    """Each portion's rows and n-grams, and the levels of these by token and order."""
+def _probe_and_score(shared: Broadcast, order: int, smoothing: _Smoothing, batches: Batches) -> Batches:
     for batch in batches:
         for rows, texts in Texts.of(batch["text"]).portions(PORTION_BYTES):
             ngrams = Ngrams.of(texts, order)
-            levels = np.zeros((ngrams.offsets[-1], order), np.uint8)
             words = pa.array(ngrams.hashes[0]).dictionary_encode()
-            levels[:, 0] = shared.value.levels(words.dictionary.to_numpy())[words.indices.to_numpy()]
-            for context in range(1, order):
-                levels[:, context] = shared.value.levels(ngrams.hashes[context])
-            carried = from_binaries(batch["levels"][rows], np.uint8)
-            levels.ravel()[: len(carried)] |= carried
-            yield batch[rows], ngrams, levels
-
+            word_levels = shared.value.levels(words.dictionary.to_numpy())[words.indices.to_numpy()]
+            levels = [word_levels, *map(shared.value.levels, ngrams.hashes[1:])]
+            yield pa.record_batch({"doc_id": batch["doc_id"][rows], **smoothing.scores(ngrams, levels)})
 
-def _carry_levels(shared: Broadcast, order: int, batches: Batches) -> Batches:
-    for rows, ngrams, levels in _probe(shared, order, batches):
-        yield rows.drop_columns("levels").append_column("levels", as_binaries(levels.ravel(), ngrams.offsets * order))
 
+def _score_by_shuffle(rows: DataFrame, model: BloomLanguageModel, smoothing: _Smoothing) -> DataFrame:
+    """Deal the texts into stripes of a few megabytes, each of which asks the slices about its distinct n-grams.
 
-def _score(shared: Broadcast, order: int, n_tokens: int, n_distinct: int, prior: float, batches: Batches) -> Batches:
-    for rows, ngrams, levels in _probe(shared, order, batches):
-        counts = LEVEL_COUNTS[levels[:, 0]]
-        probabilities = (np.minimum(counts, n_tokens) + 0.5) / (n_tokens + 0.5 * (n_distinct + 1))
-        for context in range(1, order):
-            context_counts = np.where(ngrams.earlier >= context, np.roll(counts, 1), 0)
-            # No n-gram is commoner than its beginning or its end, which undoes most false positives.
-            counts = np.minimum(LEVEL_COUNTS[levels[:, context]], np.minimum(counts, context_counts))
-            probabilities = (counts + prior * probabilities) / (context_counts + prior)
-        scores = run_sums(np.log10(probabilities), ngrams.offsets)
-        yield pa.record_batch({"doc_id": rows["doc_id"], "n_tokens": np.diff(ngrams.offsets), "score": scores})
+    A stripe asks once for an n-gram and a repeated row is scored once, so nothing frequent makes a task large.
+    Stripes and their questions depend on the rows alone, so the answers fit a task that is run again.
+    """
+    rows = rows.select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
+    texts = distinct_rows(rows, "key")
+    n_stripes = total(texts, F.coalesce(F.octet_length("text"), F.lit(0)) + 16) // STRIPE_BYTES + 1
+    stripes = texts.withColumn("address", F.pmod(F.xxhash64("key"), F.lit(n_stripes)).cast("int"))
+    slices = model.slices.select(F.col("bucket").cast("int").alias("address"), "cells")
+
+    ask = partial(_ask, model.order, model.buckets)
+    questions = map_parcels(stripes, ask, "address int, ngrams binary, stripe int")
+    answers = checkpoint(map_parcel_pairs(questions, slices, _answer, "address int, bucket int, levels binary"))
+    schema = "key struct<doc_id: long, digest: long>, n_tokens long, score double"
+    scores = map_parcel_pairs(stripes, answers, partial(_score_stripe, model.order, smoothing), schema)
+    return lookup(rows.select("key"), scores, "key").select("key.doc_id", "n_tokens", "score")
+
+
+def _within_texts(ngrams: Ngrams) -> np.ndarray:
+    """The hashes of all orders end to end, with 0 for those that reach back into the text before."""
+    return np.concatenate([hashes * (ngrams.earlier >= context) for context, hashes in enumerate(ngrams.hashes)])
+
+
+def _ask(order: int, buckets: int, stripe: pa.Table) -> pa.RecordBatch:
+    hashes = np.sort(_within_texts(Ngrams.of(Texts.of(stripe["text"].combine_chunks()), order)))
+    hashes = hashes[run_offsets(hashes)[:-1]]
+    questions = parcels(bucket_of(hashes, buckets), ngrams=hashes)
+    return questions.append_column("stripe", pa.repeat(stripe["address"][0], len(questions)))
+
+
+def _answer(questions: pa.Table, slices: pa.Table) -> pa.RecordBatch:
+    """One byte for each n-gram, in the order asked. A bucket in which training saw nothing has no slice."""
+    cells = from_binaries(slices["cells"], np.uint64)
+    levels = LogFrequencyFilter(cells, np.array([0, len(cells)])).levels(from_binaries(questions["ngrams"], np.uint64))
+    offsets = offsets_of(pc.binary_length(questions["ngrams"]).to_numpy() // 8)
+    stripes, buckets = questions["stripe"].to_numpy(), questions["address"].to_numpy()
+    return pa.record_batch({"address": stripes, "bucket": buckets, "levels": as_binaries(levels, offsets)})
+
+
+def _score_stripe(order: int, smoothing: _Smoothing, stripe: pa.Table, answers: pa.Table) -> pa.RecordBatch:
+    """Taken by bucket, the answers are those for the stripe's distinct n-grams in ascending order."""
+    ngrams = Ngrams.of(Texts.of(stripe["text"].combine_chunks()), order)
+    hashes = _within_texts(ngrams)
+    in_order, levels = np.argsort(hashes), np.empty(len(hashes), np.uint8)
+    answered = from_binaries(answers.sort_by("bucket")["levels"], np.uint8)
+    levels[in_order] = np.repeat(answered, np.diff(run_offsets(hashes[in_order])))
+    keys = stripe["key"].combine_chunks().cast(pa.struct({"doc_id": pa.int64(), "digest": pa.int64()}))
+    return pa.record_batch({"key": keys, **smoothing.scores(ngrams, np.split(levels, order))})

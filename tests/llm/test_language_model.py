@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stayflow.llm import language_model
 from stayflow.llm.language_model import LEVEL_COUNTS, LogFrequencyFilter, fit_language_model, quantise, score_texts
 from stayflow.llm.ngrams import unigram_scores
 from stayflow.llm.queries import language_model_scores
@@ -54,12 +55,33 @@ def test_a_roomy_filter_scores_as_a_dictionary_of_quantised_counts(spark, order)
     assert_rows(score_texts(frame(spark, SCORED), model, prior=5.0), expected)
 
 
-def test_a_filter_broadcast_in_parts_gives_the_same_scores(spark):
-    model = fit_language_model(frame(spark, TRAINING))
-    docs = frame(spark, [*SCORED, SCORED[-1], (None, prose(7, 200_000))]).withColumn("levels", F.lit("stale"))
+@pytest.mark.parametrize("order", [1, 3])
+def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatch, order):
+    monkeypatch.setattr(language_model, "STRIPE_BYTES", 200_000)
+    model = fit_language_model(frame(spark, TRAINING), order)
+    odd = [SCORED[-1], (101, "same id"), (None, prose(7, 200_000)), (None, None), (None, None), (None, "")]
+    docs = frame(spark, [*SCORED, *odd]).withColumns({"levels": F.lit("stale"), "key": F.lit(1), "address": F.lit(2)})
     whole = score_texts(docs, model).collect()
-    assert len(whole) == len(SCORED) + 2
-    assert_rows(score_texts(docs, model, part_bytes=1000), whole)
+    assert len(whole) == len(SCORED) + len(odd)
+    assert_rows(score_texts(docs, model, broadcast_bytes=100), whole)
+
+
+def test_the_steps_of_scoring_do_not_multiply_as_the_filter_outgrows_the_broadcast(spark, configure, executed_plans):
+    steps = []
+    for slices in (2, 12):
+        configure({"spark.sql.shuffle.partitions": str(slices)})
+        model = fit_language_model(frame(spark, TRAINING))
+        with executed_plans() as plans:
+            score_texts(frame(spark, SCORED), model, broadcast_bytes=100).collect()
+        steps.append(len(plans))
+    assert steps[0] == steps[1]
+
+
+def test_probes_of_buckets_without_a_slice_find_nothing_and_no_texts_ask_nothing(spark):
+    model, docs = fit_language_model(frame(spark, [(1, "")])), frame(spark, SCORED)
+    assert model.slices.count() < model.buckets
+    assert_rows(score_texts(docs, model, broadcast_bytes=0), score_texts(docs, model).collect())
+    assert_rows(score_texts(frame(spark, []), model, broadcast_bytes=0), [])
 
 
 def test_held_out_sentences_score_higher_than_their_words_shuffled(spark):
