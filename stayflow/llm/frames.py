@@ -1,9 +1,11 @@
 """How the operators put array code to work on DataFrames: in portions of bounded size, and through shuffles."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,6 +62,19 @@ def beside_texts(decisions: DataFrame, row_bytes: Column) -> DataFrame:
     return decisions.hint("broadcast" if total(decisions, row_bytes) <= BROADCAST_BYTES else "shuffle_hash")
 
 
+@contextmanager
+def temporary_broadcasts(spark: SparkSession) -> Iterator[Callable[[object], Broadcast]]:
+    """A function that broadcasts values for the length of a block. What is made with them must be stored in it."""
+    with ExitStack() as at_exit:
+
+        def broadcast(value: object) -> Broadcast:
+            shared = spark.sparkContext.broadcast(value)
+            at_exit.callback(shared.destroy)
+            return shared
+
+        yield broadcast
+
+
 def _prepare(spark: SparkSession) -> None:
     """Ship the code and, unless the session's owner has chosen a size, make the batches to Python small.
 

@@ -10,7 +10,7 @@ Top-k Document Retrieval Using Block-Max Indexes" (SIGIR 2011), to arrays of doc
 """
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,9 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayflow.llm.arrays import as_lists, factorize, find, look_up, offsets_of, owners, ranges, run_offsets
-from stayflow.llm.frames import Batches, checkpoint, distinct_rows, hash_blocks, map_batches, map_documents
+from stayflow.llm.frames import (
+    Batches,
+    checkpoint,
+    distinct_rows,
+    hash_blocks,
+    map_batches,
+    map_documents,
+    temporary_broadcasts,
+)
 from stayflow.llm.texts import Texts
 from stayflow.operators.combine import stack
+from stayflow.scratch import new_folder, release
 
 BLOCK_DOCS = 8
 # A posting list is long if it holds one in so many of its shard's documents.
@@ -61,7 +70,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: BM25 = BM25(
 
     ``queries`` has ``query_id`` and ``text``; each distinct term of the whole text counts once. Equal scores rank
     by ``doc_id``. A document that has none of the terms is no result, so a null or empty query has none. Query ids
-    are treated as document ids are. Queries are broadcast in blocks of about ``block_terms`` terms.
+    are treated as document ids are. Queries are broadcast in blocks of about ``block_terms`` terms, one at a time.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -69,8 +78,12 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: BM25 = BM25(
     terms = checkpoint(map_documents(named, _query_terms, "query_id long, terms array<long>"))
     n_docs, n_words = index.agg(F.sum("n_docs"), F.sum("n_words")).first()
     corpus = Corpus(n_docs or 0, n_words / n_docs if n_words else 1.0, bm25)
-    blocks = hash_blocks(terms, F.size("terms") + 1, block_terms)
-    return stack(_search_block(index, block, corpus, k) for block in blocks)
+    folder = new_folder(index.sparkSession, "stayflow-hits")
+    for block in hash_blocks(terms, F.size("terms") + 1, block_terms):
+        with temporary_broadcasts(index.sparkSession) as broadcast:
+            _search_block(index, block, corpus, k, broadcast).write.mode("append").parquet(folder)
+    release(terms)
+    return index.sparkSession.read.schema("query_id long, rank int, doc_id long, score double").parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -177,9 +190,9 @@ def _stored_shards(batches: Batches) -> Iterator[dict[str, np.ndarray]]:
             yield {name: np.load(io.BytesIO(batch[name][row].as_py())) for name in names}
 
 
-def _search_block(index: DataFrame, block: DataFrame, corpus: Corpus, k: int) -> DataFrame:
+def _search_block(index: DataFrame, block: DataFrame, corpus: Corpus, k: int, broadcast: Callable) -> DataFrame:
     """Only what is bounded by the block reaches this process: its terms, their statistics and one threshold a query."""
-    broadcast, table = index.sparkSession.sparkContext.broadcast, block.toArrow()
+    table = block.toArrow()
     lists = table["terms"].combine_chunks()
     vocabulary, terms = factorize(lists.flatten().to_numpy())
     counted = map_batches(

@@ -48,6 +48,20 @@ def test_results_are_exact_for_any_shards_and_blocks(spark, k, shard_bytes, bloc
     assert len(found) == len({row[:2] for row in found})
 
 
+def test_a_block_of_queries_is_withdrawn_before_the_next_is_broadcast(spark, monkeypatch):
+    docs = [(number, prose(number, 40)) for number in range(12)]
+    index, broadcast, made, alive = build_index(frame(spark, docs)), spark.sparkContext.broadcast, [], []
+
+    def count_and_broadcast(value):
+        made.append(broadcast(value))
+        alive.append(sum(shared._jbroadcast.isValid() for shared in made))
+        return made[-1]
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", count_and_broadcast)
+    assert search(index, as_queries(spark, docs), k=1, block_terms=150).count() == len(docs)
+    assert len(made) >= 3 * max(alive)
+
+
 def test_block_maxima_spare_most_documents_the_full_scoring(spark):
     texts = [prose(seed, 60) for seed in range(3000)]
     (stored,) = build_index(frame(spark, enumerate(texts), partitions=1)).collect()
