@@ -7,7 +7,9 @@ With ``A`` the incidence matrix, ``A @ A.T`` holds the overlap of every two docu
    fewer shared columns, and any partner must meet it within its rarest columns beyond that number, its prefix.
 3. Rows are grouped into blocks of bounded size. A tile is the product of two blocks, over just those of their rows
    whose prefixes meet the other block.
-4. Each tile accumulates its overlaps in one task and keeps the pairs that reach the bound for their sizes. It hands
+4. A crowd, such as near copies or the pages of one template, fills many blocks. Sizes show that some of its rows all
+   link with each other and that some never do, and the tiles within either part are skipped.
+5. Each tile accumulates its overlaps in one task and keeps the pairs that reach the bound for their sizes. It hands
    on only every row's number of links and a spanning forest, never the pairs.
 """
 
@@ -54,6 +56,10 @@ BLOCK_ROWS = 1024
 BLOCK_ENTRIES = 1 << 19
 PRODUCTS_AT_ONCE = 1 << 20
 ENTRIES = "columns binary, docs binary, holders binary"
+IS_CROWDED = "home.lanes > 1"
+
+# What a label says of its rows: nothing, that they are connected, or that no two rows of this kind link.
+OPEN, UNITED, APART = range(3)
 
 
 @dataclass(frozen=True)
@@ -81,15 +87,20 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other documents that it
     links with directly. A pair exactly at the threshold links. Null and wordless texts have no shingles and no
     links. Rows without an id are left out, and rows that share one are one document with the greatest of their
-    texts. Counting links takes all tiles of a group of near copies; ``near_duplicate_groups`` does not.
+    texts. Near copies so far apart that sizes do not settle their links are multiplied with their whole group to
+    count these; ``near_duplicate_groups`` spares them that.
     """
     members, rows = _matrix(docs, similarity)
-    homes = _homes(rows, _neighbourhoods(rows))
-    links = _multiply(rows, _visits(rows, homes), F.lit(True), similarity)
+    homes, links = _homes(rows, _neighbourhoods(rows)), []
+    if not homes.where(IS_CROWDED).isEmpty():
+        links.append(_core_links(rows.join(homes.where(IS_CROWDED), "row"), similarity))
+        cores = links[0].select("row", "root")
+        homes = _homes(rows, _crowds_divided(rows, homes, cores, similarity))
+    links.append(_multiply(rows, _visits(rows, homes), F.lit(True), similarity))
     release(rows, homes)
-    counts = links.groupBy("row").agg(F.sum("links").alias("links"))
+    counts = stack(links).groupBy("row").agg(F.sum("links").alias("links"))
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    grouped = lookup(_with_components(members, links), counts, "row")
+    grouped = lookup(_with_components(members, stack(links)), counts, "row")
     return grouped.select("doc_id", "n_shingles", "component_id", n_links.alias("n_links"))
 
 
@@ -101,12 +112,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     """
     members, rows = _matrix(docs, similarity)
     homes, links = _homes(rows, _neighbourhoods(rows)), []
-    crowded = homes.where("home.lanes > 1").withColumn("met", F.array("home"))
+    crowded = homes.where(IS_CROWDED).withColumn("met", F.array("home"))
     if not crowded.isEmpty():
         links.append(_multiply(rows, crowded, F.expr("own.lane = 0 OR other.lane = 0"), similarity))
-        homes = _homes(rows, _large_components_apart(homes, links[0]))
-    is_open = F.expr("own.label != other.label OR NOT own.label.is_united")
-    links.append(_multiply(rows, _visits(rows, homes), is_open, similarity))
+        homes = _homes(rows, _crowds_divided(rows, homes, _large_components(homes, links[0]), similarity))
+    links.append(_multiply(rows, _visits(rows, homes), F.lit(True), similarity))
     release(rows, homes)
     return _with_components(members, stack(links)).select("doc_id", "n_shingles", "component_id")
 
@@ -191,23 +201,58 @@ def _rows_of_stripe(stripe: pa.Table) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_ids, "columns": as_lists(columns[by_rarity][ranks], run_offsets(rows))})
 
 
-def _label(name: Column, is_united: bool) -> Column:
-    return F.struct(name.alias("name"), F.lit(is_united).alias("is_united"))
+def _label(name: Column, kind: int) -> Column:
+    return F.struct(name.alias("name"), F.lit(kind).alias("kind"))
 
 
 def _neighbourhoods(rows: DataFrame) -> DataFrame:
     """Label each row with the smallest row that its prefix meets, which puts near copies in the same blocks."""
     entries = rows.select("row", F.explode("prefix").alias("column"))
     met = lookup(entries, entries.groupBy("column").agg(F.min("row").alias("smallest")), "column", how="inner")
-    return met.groupBy("row").agg(_label(F.min("smallest"), False).alias("label"))
+    return met.groupBy("row").agg(_label(F.min("smallest"), OPEN).alias("label"))
+
+
+def _core_links(crowds: DataFrame, similarity: Similarity) -> DataFrame:
+    """``row``, ``root`` and ``links`` within the core of each crowd, the rows that are sure to link with each other.
+
+    A column is typical if most of the crowd has it. Rows that hold ``a`` and ``b`` of the ``c`` typical columns
+    overlap in at least ``a + b - c``. If that is enough for each of them with a row like itself, it is for the two.
+    """
+    entries = crowds.select("home", "row", "n_shingles", "copies", F.explode("columns").alias("column"))
+    typical = checkpoint(entries.groupBy("home", "column").count().where("2 * count > home.members").drop("count"))
+    held = lookup(entries, typical, "home", "column", how="inner").groupBy("home", "row", "n_shingles", "copies")
+    sized = lookup(held.count(), typical.groupBy("home").agg(F.count("*").alias("typical")), "home")
+    core = checkpoint(sized.where(_links_with_its_like(F.expr("2 * count - typical"), similarity)))
+    sums = core.groupBy("home").agg(F.min("row").alias("root"), F.sum("copies").alias("documents"))
+    release(typical)
+    return lookup(core, sums, "home").select("row", "root", F.expr("documents - copies AS links"))
+
+
+def _links_with_its_like(overlap: Column, similarity: Similarity) -> Column:
+    """Whether this overlap links two rows of ``n_shingles`` each."""
+    numerator, denominator = similarity.ratio
+    return overlap.cast("long") * (numerator + denominator) >= 2 * numerator * F.col("n_shingles")
 
 
-def _large_components_apart(homes: DataFrame, links: DataFrame) -> DataFrame:
-    """Give each component of more than a block a label of its own. Smaller ones would only splinter the blocks."""
-    placed = _with_components(homes, links)
-    sized = lookup(placed, placed.groupBy("component_id").count(), "component_id")
-    label = F.when(F.col("count") > BLOCK_ROWS, _label(F.col("component_id"), True)).otherwise(F.col("home.label"))
-    return sized.select("row", label.alias("label"))
+def _large_components(homes: DataFrame, links: DataFrame) -> DataFrame:
+    """``row`` and ``root`` for the components of more than a block. Smaller ones would only splinter the blocks."""
+    placed = _with_components(homes, links).select("row", F.col("component_id").alias("root"))
+    return lookup(placed, placed.groupBy("root").count(), "root").where(F.col("count") > BLOCK_ROWS).drop("count")
+
+
+def _crowds_divided(rows: DataFrame, homes: DataFrame, united: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give labels of their own to the ``united`` rows of each ``root``, and to the rows of a crowd that stay apart.
+
+    These have too few shared columns to link with a row of their own size or more, and of any two one would have to.
+    """
+    sizes = rows.select("row", "n_shingles", F.size("columns").alias("shared"))
+    stays_apart = F.expr(IS_CROWDED) & ~_links_with_its_like(F.col("shared"), similarity)
+    label = (
+        F.when(F.col("root").isNotNull(), _label(F.col("root"), UNITED))
+        .when(stays_apart, _label(F.col("home.label.name"), APART))
+        .otherwise(F.col("home.label"))
+    )
+    return sizes.join(homes, "row").join(united, "row", "left").select("row", label.alias("label"))
 
 
 def _homes(rows: DataFrame, labels: DataFrame) -> DataFrame:
@@ -219,11 +264,16 @@ def _homes(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _visits(rows: DataFrame, homes: DataFrame) -> DataFrame:
-    """Each row with its ``home`` and the homes of all rows that its prefix has ``met``."""
+    """Each row with its ``home`` and the homes that its prefix has ``met``, but for those that the labels settle."""
     entries = rows.join(homes, "row").select("row", "home", F.explode("prefix").alias("column"))
     meetings = entries.groupBy("column").agg(F.sort_array(F.collect_set("home")).alias("met"))
     met = F.array_distinct(F.flatten(F.collect_set("met")))
-    return lookup(entries, meetings, "column", how="inner").groupBy("row", "home").agg(met.alias("met"))
+    visits = lookup(entries, meetings, "column", how="inner").groupBy("row", "home").agg(met.alias("met"))
+    return visits.withColumn("met", F.filter("met", lambda host: ~_is_settled(F.col("home.label"), host["label"])))
+
+
+def _is_settled(own: Column, other: Column) -> Column:
+    return ((own == other) & (own["kind"] == UNITED)) | ((own["kind"] == APART) & (other["kind"] == APART))
 
 
 def _multiply(rows: DataFrame, visits: DataFrame, wanted: Column, similarity: Similarity) -> DataFrame:

@@ -45,6 +45,19 @@ def tiny_blocks(monkeypatch):
     monkeypatch.setattr(jaccard, "STRIPE_BYTES", 9000)
 
 
+@pytest.fixture
+def sent_to_tiles(monkeypatch):
+    """How many rows each multiplication has sent to its tiles."""
+    map_batches, sent = jaccard.map_batches, []
+
+    def count_and_map(rows, *task):
+        sent.append(rows.count())
+        return map_batches(rows, *task)
+
+    monkeypatch.setattr(jaccard, "map_batches", count_and_map)
+    return sent
+
+
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 0.9)])
 def test_the_join_equals_all_pairs(spark, similarity):
     rows = tangled_corpus()
@@ -59,17 +72,36 @@ def test_groups_split_over_many_blocks_and_batches_lose_no_link(spark, configure
     assert_rows(near_duplicate_groups(frame(spark, rows, partitions=3)), [row[:3] for row in expected])
 
 
-def test_documents_that_share_much_but_do_not_link_are_sent_to_one_tile_each(spark, monkeypatch):
-    passage, map_batches, sent = prose(1, 84), jaccard.map_batches, []
-
-    def count_and_map(rows, *task):
-        sent.append(rows.count())
-        return map_batches(rows, *task)
-
-    monkeypatch.setattr(jaccard, "map_batches", count_and_map)
+def test_documents_that_share_much_but_do_not_link_are_sent_to_one_tile_each(spark, sent_to_tiles):
+    passage = prose(1, 84)
     docs = frame(spark, [(number, f"{passage} own{number} {prose(100 + number, 19)}") for number in range(200)])
     assert near_duplicate_groups(docs).where("doc_id = component_id").count() == 200
-    assert sent == [200]
+    assert sent_to_tiles == [200]
+
+
+def test_the_links_of_close_copies_are_counted_without_multiplying_their_blocks(spark, tiny_blocks, sent_to_tiles):
+    base = prose(1, 200)
+    close, distant = [edited(base, 2, seed % 180) for seed in range(200)], [edited(base, 5, -seed) for seed in range(6)]
+    rows = list(enumerate(close + distant))
+    assert_rows(jaccard_join(frame(spark, rows)), by_all_pairs(rows))
+    assert sum(sent_to_tiles) < 3 * len(rows)
+
+
+@pytest.mark.parametrize("join", [jaccard_join, near_duplicate_groups])
+def test_pages_of_a_template_are_multiplied_with_it_but_not_with_each_other(spark, tiny_blocks, sent_to_tiles, join):
+    template = prose(1, 84)
+    rows = [(number, f"{template} own{number} {prose(100 + number, 19)}") for number in range(200)] + [(200, template)]
+    joined = join(frame(spark, rows))
+    assert_rows(joined, [row[: len(joined.columns)] for row in by_all_pairs(rows)])
+    assert sum(sent_to_tiles) < 8 * len(rows)
+
+
+def test_crowds_at_and_around_the_size_bounds_lose_no_link_and_gain_none(spark, tiny_blocks):
+    """Sixty shared shingles and ten of its own are the most with which a text links with its like."""
+    template = prose(1, 64)
+    tails = [" ".join(f"own{number}-{place}" for place in range(8 + number % 5)) for number in range(60)]
+    rows = [(number, f"{template} {tail}") for number, tail in enumerate(tails)]
+    assert_rows(jaccard_join(frame(spark, rows)), by_all_pairs(rows))
 
 
 def test_a_pair_exactly_at_the_threshold_links_and_one_below_does_not(spark):
