@@ -99,9 +99,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     links.append(_multiply(rows, _visits(rows, homes), F.lit(True), similarity))
     release(rows, homes)
     counts = stack(links).groupBy("row").agg(F.sum("links").alias("links"))
-    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
-    grouped = lookup(_with_components(members, stack(links)), counts, "row")
-    return grouped.select("doc_id", "n_shingles", "component_id", n_links.alias("n_links"))
+    # All copies of a text have one row. Spark splits such a hot key in one join, but not in two that follow each other.
+    grouped = lookup(members, checkpoint(_with_components(counts, stack(links))), "row")
+    component_id, n_links = F.coalesce("component_id", "row"), F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    return grouped.select("doc_id", "n_shingles", component_id.alias("component_id"), n_links.alias("n_links"))
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
