@@ -3,9 +3,10 @@
 1. The CGK embedding (Chakraborty, Goldenberg and Koucky, STOC 2016) walks along a word sequence. At every step it
    writes down the word it stands on and then stays or moves on, by a coin that depends on the step and the word.
    Walks over similar sequences fall back into step after an edit, so few edits give a small Hamming distance.
-2. Bit sampling keys an embedding by what it holds at a few random steps. Each table has its own coins and steps,
-   and tables are added until the target share of trial copies of the items, edited up to the limit, is found.
-3. Every item-sized window of a document whose key equals an item's is checked by exact edit distance.
+2. Bit sampling keys an embedding by what it holds at a few random steps. An item is keyed by the walks from all
+   its words, so a copy needs no particular part of it. Each table has its own coins and steps, and tables are added
+   until the target share of trial copies of the items, edited up to the limit, is found for every layout of edits.
+3. Wherever a walk in a document has one of an item's keys, the words around it are checked by exact edit distance.
 
 The benchmark is broadcast in blocks of bounded size, and the documents are never shuffled.
 """
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stayflow.llm.arrays import GOLDEN_RATIO, offsets_of, ranges
+from stayflow.llm.arrays import GOLDEN_RATIO, offsets_of, ranges, run_offsets
 from stayflow.llm.frames import checkpoint, hash_blocks, text_function
 from stayflow.llm.texts import SPACE, Texts, Words
 from stayflow.operators.combine import stack
@@ -27,6 +28,16 @@ TRIALS = 1000
 LEAK = pa.struct({"item_id": pa.int64(), "item_words": pa.int32(), "edits": pa.int32(), "end_word": pa.int64()})
 LEAKS = "array<struct<item_id: long, item_words: int, edits: int, end_word: long>>"
 
+# The words that a replacement, an insertion and a deletion take out and put in.
+EDIT_KINDS = ((1, 1), (0, 1), (1, 0))
+
+# Where a trial's edits lie, and their kinds. Evenly spread ones leave the shortest stretches whole, so each kind is
+# tried alone there.
+EDIT_PLANS = (
+    *((layout, EDIT_KINDS) for layout in ("scattered", "start", "middle", "end", "both ends")),
+    *(("even", (kind,)) for kind in EDIT_KINDS),
+)
+
 # A translation table that turns all ASCII but letters and digits into spaces.
 LETTERS_AND_DIGITS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else SPACE for byte in range(256))
 
@@ -110,28 +121,33 @@ class _Table:
 
     def __init__(self, words: Words, items: np.ndarray, samples: int, random: np.random.Generator):
         starts, ends = words.offsets[items], words.offsets[items + 1]
-        # Steps are sampled from before the first item ends, so that no key depends on a window's exact size.
+        # Steps are sampled from before the first item ends, so that every item has room for at least one key.
         coins, positions = [], starts
         while (positions < ends).all():
             coins.append(random.integers(1 << 64, dtype=np.uint64) | np.uint64(1))
             positions = walk(words.hashes, positions, coins[-1:])
         steps = np.unique(((np.arange(samples) + random.random(samples)) * len(coins) / samples).astype(int))
-        lead_in, *self._legs, _ = np.split(np.array(coins), steps)
+        _, *self._legs, _ = np.split(np.array(coins), steps)
 
-        self._shift = 64 - max(14, (16 * len(items)).bit_length())
-        self._is_key_prefix = np.zeros(1 << (64 - self._shift), bool)
-        anchors = positions = walk(words.hashes, starts, lead_in)
-        keys = words.hashes[anchors]
+        # A walk is resumed from every word, and gives a key if its last sample still lies in the item.
+        positions, holders = ranges(starts, ends - starts), np.repeat(items.astype(np.int32), ends - starts)
+        prefixes = [words.hashes[positions]]
         for leg in self._legs:
-            self._is_key_prefix[keys >> self._shift] = True
             positions = walk(words.hashes, positions, leg)
-            keys = keys * GOLDEN_RATIO + words.hashes[positions]
-        self._is_key_prefix[keys >> self._shift] = True
-        order = np.argsort(keys)
-        self._keys, self._items, self._anchors = keys[order], items[order], (anchors - starts)[order]
+            prefixes.append(prefixes[-1] * GOLDEN_RATIO + words.hashes.take(positions, mode="clip"))
+        inside = np.flatnonzero(positions < words.offsets[holders + 1])
+        order = inside[np.argsort(prefixes[-1][inside], kind="stable")]
+        distinct = order[run_offsets(prefixes[-1][order], holders[order])[:-1]]
+        self._keys, self._items = prefixes[-1][distinct], holders[distinct]
+
+        self._shift = 64 - max(14, (16 * len(distinct)).bit_length())
+        is_key_prefix = np.zeros(1 << (64 - self._shift), bool)
+        for keys in prefixes:
+            is_key_prefix[keys[distinct] >> self._shift] = True
+        self._prefix_bits = np.packbits(is_key_prefix, bitorder="little")
 
-    def probe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every collision: the item, the first sampled word, and where the item would start.
+    def probe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For every collision: the item and the first sampled word.
 
         At the first sampled step every window's walk stands on some word, and walks that stand on the same word
         stay together. So one walk resumed from each word covers all windows. A walk is given up as soon as its
@@ -146,11 +162,11 @@ class _Table:
             anchors, positions, keys = anchors[alive], positions[alive], keys[alive]
         first = np.searchsorted(self._keys, keys)
         matches = np.searchsorted(self._keys, keys, side="right") - first
-        entries, anchors = ranges(first, matches), np.repeat(anchors, matches)
-        return self._items[entries], anchors, anchors - self._anchors[entries]
+        return self._items[ranges(first, matches)], np.repeat(anchors, matches)
 
     def _promising(self, keys: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(self._is_key_prefix.take((keys >> self._shift).view(np.int64)))
+        slots = (keys >> self._shift).view(np.int64)
+        return np.flatnonzero((self._prefix_bits.take(slots >> 3) >> (slots.astype(np.uint8) & 7) & 1).view(bool))
 
 
 class ItemIndex:
@@ -183,14 +199,14 @@ class ItemIndex:
         """``[text, item, start, stop]`` around all collisions, with room for edits; those that overlap are one."""
         collisions = set()
         for table in self.tables:
-            items, anchors, starts = table.probe(words.hashes)
+            items, anchors = table.probe(words.hashes)
             owners = np.searchsorted(words.offsets, anchors, side="right") - 1
-            collisions.update(zip(owners.tolist(), items.tolist(), starts.tolist()))
+            collisions.update(zip(owners.tolist(), items.tolist(), anchors.tolist()))
         passages, offsets = [], words.offsets.tolist()
-        for text, item, start in sorted(collisions):
+        for text, item, anchor in sorted(collisions):
             size = len(self._item(item))
-            room = 2 * self._search.max_edits(size)
-            start, stop = max(start - room, offsets[text]), min(start + size + room, offsets[text + 1])
+            reach = size + self._search.max_edits(size)
+            start, stop = max(anchor - reach, offsets[text]), min(anchor + reach, offsets[text + 1])
             if passages and passages[-1][:2] == [text, item] and start <= passages[-1][3]:
                 passages[-1][3] = stop
             else:
@@ -198,23 +214,32 @@ class ItemIndex:
         return passages
 
     def _add_tables(self, items: np.ndarray, random: np.random.Generator) -> None:
-        """Add tables until the trials' recall is two standard errors above the target."""
-        originals = random.choice(items, TRIALS)
-        copies = [self._edited(self._item(item), random) for item in originals]
+        """Add tables until the trials' recall is two standard errors above the target for every plan of edits."""
+        plans = [plan for plan in EDIT_PLANS for _ in range(TRIALS)]
+        originals = random.choice(items, len(plans))
+        copies = [self._edited(self._item(item), *plan, random) for item, plan in zip(originals, plans)]
         symbols, offsets = np.concatenate(copies), offsets_of([len(copy) for copy in copies])
-        target, found = self._search.target_recall, np.zeros(TRIALS, bool)
-        while found.mean() < min(target + 2 * np.sqrt(target * (1 - target) / TRIALS), 1):
+        target, found = self._search.target_recall, np.zeros(len(copies), bool)
+        needed = min(target + 2 * np.sqrt(target * (1 - target) / TRIALS), 1)
+        while found.reshape(-1, TRIALS).mean(axis=1).min() < needed:
             self.tables.append(_Table(self._words, items, self._search.samples, random))
-            matched, anchors, _ = self.tables[-1].probe(symbols)
+            matched, anchors = self.tables[-1].probe(symbols)
             trials = np.searchsorted(offsets, anchors, side="right") - 1
             found[trials[originals[trials] == matched]] = True
 
-    def _edited(self, item: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        words = item.tolist()
-        for place, kind, word in random.integers(1 << 63, size=(self._search.max_edits(len(item)), 3)).tolist():
-            removed, added = ((1, [word]), (0, [word]), (1, []))[kind % 3]
-            place %= len(words)
-            words[place : place + removed] = added
+    def _edited(self, item: np.ndarray, layout: str, kinds: tuple, random: np.random.Generator) -> np.ndarray:
+        words, size, edits = item.tolist(), len(item), self._search.max_edits(len(item))
+        if layout == "scattered":
+            places = random.choice(size, edits, replace=False).tolist()
+        elif layout == "even":
+            places = [(edit + 1) * size // (edits + 1) for edit in range(edits)]
+        else:
+            first = {"start": 0, "middle": (size - edits) // 2, "end": -edits, "both ends": -edits // 2}[layout]
+            places = [(first + edit) % size for edit in range(edits)]
+        draws = random.integers(1 << 63, size=(edits, 2)).tolist()
+        for place, (kind, word) in zip(sorted(places, reverse=True), draws):
+            removed, added = kinds[kind % len(kinds)]
+            words[place : place + removed] = [word] * added
         return np.array(words, np.uint64)
 
     def _item(self, item: int) -> np.ndarray:

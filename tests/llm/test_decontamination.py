@@ -68,6 +68,30 @@ def test_passages_with_the_most_edits_allowed_reach_the_target_recall(target):
             assert (leak["edits"], leak["end_word"]) == least_distance(ITEMS[item].split(), text.split())
 
 
+@pytest.mark.parametrize("replacement", [[], ["reworded"]])
+@pytest.mark.parametrize("layout", ["start", "end", "both ends", "even"])
+def test_the_target_recall_holds_wherever_the_edits_lie(layout, replacement):
+    search, items, texts = LeakSearch(), [prose(2000 + number, 30 + number % 30) for number in range(300)], []
+    for seed, item in enumerate(items):
+        words = item.split()
+        size, edits = len(words), search.max_edits(len(words))
+        places = {
+            "start": range(edits),
+            "end": range(size - edits, size),
+            "both ends": [*range(edits - 1), size - 1],
+            "even": range(3, size, 6)[:edits],
+        }[layout]
+        for place in reversed(places):
+            words[place : place + 1] = replacement
+        texts.append(" ".join([prose(seed, seed % 20), *words, prose(5000 + seed, seed % 7)]))
+    found = ItemIndex(range(len(items)), items, search).leaks(Texts.of(texts)).to_pylist()
+    hits = [[leak["item_id"] for leak in leaks] == [item] for item, leaks in enumerate(found)]
+    assert np.mean(hits) >= search.target_recall
+    for item, text, leaks in list(zip(items, texts, found))[:30]:
+        for leak in leaks:
+            assert (leak["edits"], leak["end_word"]) == least_distance(item.split(), text.split())
+
+
 def test_a_higher_target_takes_more_tables():
     low, high = (ItemIndex(range(len(ITEMS)), ITEMS, LeakSearch(target_recall=target)) for target in (0.5, 0.99))
     assert len(low.tables) < len(high.tables)
