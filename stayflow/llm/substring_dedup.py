@@ -50,7 +50,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 
     A chunk was seen before if a document with a smaller id holds it, so each passage stays in its first document,
     and repeats within one document do not count. Runs under ``min_bytes`` are common phrases and are left alone.
-    Every repeat of ``min_bytes + EDGE_BYTES`` is found, unless it is one short pattern over and over. Rows
+    Every repeat of ``min_bytes + EDGE_BYTES`` is found; one short pattern over and over may need more. Rows
     without an id are ignored, and rows that share one are one document with the greatest of their texts.
     """
     return _repeated_spans(distinct_rows(docs.select("doc_id", "text")), min_bytes)
@@ -65,9 +65,13 @@ def chunk_edges(texts: Texts) -> np.ndarray:
     lowest = _slide(np.minimum, ranks, CUT_WINDOW)
     inner = ranks[CUT_WINDOW - 1 : 1 - CUT_WINDOW]
     cuts = np.flatnonzero((_slide(np.maximum, lowest, CUT_WINDOW) == inner) & (inner > 0)) + CUT_WINDOW - 1
-    # In a short pattern that repeats, every period ties for the lowest. Only the first is cut.
+    # In a short pattern that repeats, every period ties for the lowest. One is cut per window.
     ties = (np.diff(cuts) < CUT_WINDOW) & (ranks[cuts[1:]] == ranks[cuts[:-1]])
-    cuts = np.delete(cuts, np.flatnonzero(ties) + 1)
+    kept, last_kept = np.ones(len(cuts), bool), 0
+    for tie in (np.flatnonzero(ties) + 1).tolist():
+        last_kept = cuts[tie - 1] if kept[tie - 1] else last_kept
+        kept[tie] = cuts[tie] - last_kept >= CUT_WINDOW
+    cuts = cuts[kept]
     gaps_before = np.searchsorted(texts.offsets + CUT_WINDOW * np.arange(len(texts.offsets)), cuts, side="right")
     return np.union1d(cuts - CUT_WINDOW * gaps_before, texts.offsets)
 
