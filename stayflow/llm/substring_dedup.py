@@ -4,6 +4,10 @@ A gear hash rolls over each text. Wherever it is the lowest of some 48 neighbour
 looks at nearby bytes only, so a passage is cut into the same chunks wherever it stands and whatever is inserted
 before it. Unlike a test of the hash against a mask, it also bounds the distance between cuts, and with it how much
 of a repeat can go unseen. Chunks are then compared by digest.
+
+Runs of chunks that several documents share show where a repeat can lie. Around them, all passages that are just long
+enough to count are compared by digest in turn. Together, those that an earlier document holds are the repeats, to
+their exact ends.
 """
 
 import numpy as np
@@ -11,32 +15,44 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayflow.llm.arrays import GOLDEN_RATIO, as_binaries, mix
-from stayflow.llm.frames import beside_texts, checkpoint, distinct_rows, map_documents
+from stayflow.llm.arrays import GOLDEN_RATIO, mix, ranges, run_offsets
+from stayflow.llm.frames import (
+    PORTION_BYTES,
+    Batches,
+    beside_texts,
+    checkpoint,
+    distinct_rows,
+    map_batches,
+    map_documents,
+    text_portions,
+)
 from stayflow.llm.texts import SPACE, Texts
 from stayflow.operators.combine import lookup
+from stayflow.scratch import release
 
 GEAR_BYTES = 16
-GEAR = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_RATIO).astype(np.uint16)
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN_RATIO)
+GEAR = BYTE_HASHES.astype(np.uint16)
 CUT_WINDOW = 48
 MIN_BYTES = 150
+MIN_WORDS = 51
 
 # At most this much of a repeated passage lies in the chunks that reach over its two ends.
 EDGE_BYTES = GEAR_BYTES + 2 * CUT_WINDOW
 
 SPANS = "array<struct<start: int, stop: int>>"
+DIGESTS = "doc_id long, start int, length int, digest long"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, spans_column: str = "removed_spans") -> DataFrame:
     """Cut from ``text`` what ``repeated_spans`` finds, and add the array of those spans as ``spans_column``.
 
-    Cuts fall at the start of a word where there is one nearby, and never inside a character. A whole copy of an
+    Cuts fall at the edge of a word, unless it is a very long one, and never inside a character. A whole copy of an
     earlier document becomes empty. Null, empty and short texts, and rows without an id, stay as they are. Of rows
     that share an id, one with the greatest text is returned.
     """
     named = distinct_rows(docs)
-    spans = _repeated_spans(named, min_bytes).groupBy("doc_id")
-    spans = checkpoint(spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(spans_column)))
+    spans = _repeated_spans(named, min_bytes).withColumnRenamed("spans", spans_column)
     nothing = F.array().cast(SPANS)
     marked = named.drop(spans_column).join(beside_texts(spans, 64 + 32 * F.size(spans_column)), "doc_id", "left")
     unnamed = docs.where(F.col("doc_id").isNull()).withColumn(spans_column, nothing)
@@ -46,14 +62,16 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, spans_column: st
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """``doc_id``, ``start`` and ``stop`` (UTF-8 offsets from 0) of every long run of chunks seen before.
-
-    A chunk was seen before if a document with a smaller id holds it, so each passage stays in its first document,
-    and repeats within one document do not count. Runs under ``min_bytes`` are common phrases and are left alone.
-    Every repeat of ``min_bytes + EDGE_BYTES`` is found; one short pattern over and over may need more. Rows
-    without an id are ignored, and rows that share one are one document with the greatest of their texts.
+    """``doc_id``, ``start`` and ``stop`` (UTF-8 offsets from 0) of the long passages that were seen before.
+
+    A passage is long if it has ``min_bytes`` or ``MIN_WORDS``; shorter ones are common phrases and are left alone.
+    It begins after and ends before white space or an end of the text, or anywhere in a word of ``CUT_WINDOW`` bytes
+    or more, as in scripts without spaces. It was seen before if a document with a smaller id has the same passage,
+    so each stays in its first document, and repeats within one document do not count. Passages that overlap or
+    touch give one span. Rows without an id are ignored, and rows that share one are one document with the greatest
+    of their texts.
     """
-    return _repeated_spans(distinct_rows(docs.select("doc_id", "text")), min_bytes)
+    return _repeated_spans(distinct_rows(docs.select("doc_id", "text")), min_bytes).select("doc_id", F.inline("spans"))
 
 
 def chunk_edges(texts: Texts) -> np.ndarray:
@@ -64,14 +82,8 @@ def chunk_edges(texts: Texts) -> np.ndarray:
     ranks[gaps + np.arange(len(gaps))] = 0
     lowest = _slide(np.minimum, ranks, CUT_WINDOW)
     inner = ranks[CUT_WINDOW - 1 : 1 - CUT_WINDOW]
+    # In a short pattern that repeats, every period ties for the lowest. All are cut, wherever the pattern began.
     cuts = np.flatnonzero((_slide(np.maximum, lowest, CUT_WINDOW) == inner) & (inner > 0)) + CUT_WINDOW - 1
-    # In a short pattern that repeats, every period ties for the lowest. One is cut per window.
-    ties = (np.diff(cuts) < CUT_WINDOW) & (ranks[cuts[1:]] == ranks[cuts[:-1]])
-    kept, last_kept = np.ones(len(cuts), bool), 0
-    for tie in (np.flatnonzero(ties) + 1).tolist():
-        last_kept = cuts[tie - 1] if kept[tie - 1] else last_kept
-        kept[tie] = cuts[tie] - last_kept >= CUT_WINDOW
-    cuts = cuts[kept]
     gaps_before = np.searchsorted(texts.offsets + CUT_WINDOW * np.arange(len(texts.offsets)), cuts, side="right")
     return np.union1d(cuts - CUT_WINDOW * gaps_before, texts.offsets)
 
@@ -99,24 +111,95 @@ def _slide(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 def _chunks(doc_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
     edges = chunk_edges(texts)
-    owner = np.searchsorted(texts.offsets, edges[:-1], side="right") - 1
-    starts = (edges[:-1] - texts.offsets[owner]).astype(np.int32)
-    return pa.record_batch({"doc_id": doc_ids[owner], "start": starts, "chunk": as_binaries(texts.data, edges)})
+    return _digests(doc_ids, texts, edges[:-1], edges[1:])
+
+
+def _shortest_passages(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and stops, in order, of the shortest long passage from every possible start and to every stop."""
+    blank = texts.data <= SPACE
+    may_start, may_stop = np.append(True, blank), np.append(blank, True)
+    may_start[texts.offsets] = may_stop[texts.offsets] = True
+    word_starts, word_stops = np.flatnonzero(may_start[:-1] & ~blank), np.flatnonzero(may_stop[1:] & ~blank) + 1
+    long = np.flatnonzero(word_stops - word_starts >= CUT_WINDOW)
+    inner = ranges(word_starts[long], word_stops[long] - word_starts[long])
+    inner = inner[texts.data[inner] & 0xC0 != 0x80]
+    may_start[inner] = may_stop[inner] = True
+    starts, stops = np.flatnonzero(may_start), np.flatnonzero(may_stop)
+
+    last_words = np.searchsorted(word_stops, starts, side="right") + MIN_WORDS - 1
+    enough = np.minimum(starts + min_bytes, np.append(word_stops, len(may_stop)).take(last_words, mode="clip"))
+    # A start takes its first stop that is far enough, and further ones until the next start takes over.
+    nearest = np.searchsorted(stops, enough)
+    counts = np.maximum(np.diff(nearest, append=len(stops)), nearest < len(stops))
+    starts, stops = np.repeat(starts, counts), stops[ranges(nearest, counts)]
+    in_one_text = stops <= texts.offsets[np.searchsorted(texts.offsets, starts, side="right")]
+    return starts[in_one_text], stops[in_one_text]
+
+
+def _candidates(rows: pa.RecordBatch, texts: Texts, min_bytes: int) -> pa.RecordBatch:
+    """The shortest long passages that another document may hold too, going by the shared runs in ``spans``."""
+    runs, offsets = rows["spans"].flatten(), np.repeat(texts.offsets[:-1], rows["spans"].value_lengths().fill_null(0))
+    run_starts = offsets + runs.field("start").to_numpy() - GEAR_BYTES - CUT_WINDOW
+    run_stops = offsets + runs.field("stop").to_numpy() + CUT_WINDOW
+    starts, stops = _shortest_passages(texts, min_bytes)
+    around_run = stops <= np.append(0, run_stops)[np.searchsorted(run_starts, starts, side="right")]
+    # A passage of few bytes need not hold a whole chunk, so it is compared wherever it lies.
+    wanted = around_run | (stops - starts < MIN_BYTES)
+    return _digests(rows["doc_id"].to_numpy(), texts, starts[wanted], stops[wanted])
+
+
+def _digests(doc_ids: np.ndarray, texts: Texts, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+    """A row per stretch of the texts. Equal neighbours without a gap share one, so a repeating pattern costs little."""
+    digests = _polynomial_hashes(texts.data, starts, stops).view(np.int64)
+    owner = np.searchsorted(texts.offsets, starts, side="right") - 1
+    runs = run_offsets(owner, digests, np.cumsum(starts > np.roll(stops, 1)))
+    owner, digests, starts, stops = owner[runs[:-1]], digests[runs[:-1]], starts[runs[:-1]], stops[runs[1:] - 1]
+    places = {"start": (starts - texts.offsets[owner]).astype(np.int32), "length": (stops - starts).astype(np.int32)}
+    return pa.record_batch({"doc_id": doc_ids[owner], **places, "digest": digests})
+
+
+def _polynomial_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of every stretch. It comes from running sums, so overlapping stretches cost no more than others."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumprod(np.broadcast_to(GOLDEN_RATIO, len(data)), out=sums[1:])
+    sums[1:] *= BYTE_HASHES.take(data)
+    np.cumsum(sums, out=sums)
+    inverse_powers = np.cumprod(np.broadcast_to(np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64)), len(data)))
+    return (sums[stops] - sums[starts]) * inverse_powers[starts]
 
 
 def _repeated_spans(named: DataFrame, min_bytes: int) -> DataFrame:
-    """Only digests are shuffled. A chunk in very many documents is summed up per task, and its join is split."""
-    chunks = map_documents(named, _chunks, "doc_id long, start int, chunk binary").select(
-        F.xxhash64("chunk").alias("digest"), "doc_id", "start", F.length("chunk").alias("length")
-    )
-    holders = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    shared = holders.where("copies > 1").select("digest", "first_id")
-    seen = lookup(chunks, shared, "digest", how="inner").where("doc_id > first_id")
-    # Chunks of one run have the same number of new bytes before them.
-    new_bytes = F.col("start") + F.col("length") - F.sum("length").over(Window.partitionBy("doc_id").orderBy("start"))
-    runs = seen.withColumn("run", new_bytes).groupBy("doc_id", "run")
-    spans = runs.agg(F.min("start").alias("start"), F.max(F.col("start") + F.col("length")).alias("stop"))
-    return spans.where(F.col("stop") - F.col("start") >= min_bytes).drop("run")
+    """``doc_id`` and ``spans`` of the documents that have repeats, stored."""
+    docs = named.select(F.col("doc_id").cast("long"), "text")
+    runs = _stored_spans(_shared(map_documents(docs, _chunks, DIGESTS)), MIN_BYTES - EDGE_BYTES)
+
+    def candidates(batches: Batches) -> Batches:
+        return (_candidates(rows, texts, min_bytes) for rows, texts in text_portions(batches, PORTION_BYTES))
+
+    marked = docs.join(beside_texts(runs, 64 + 32 * F.size("spans")), "doc_id", "left")
+    spans = _stored_spans(_shared(map_batches(marked, candidates, DIGESTS)).where("doc_id > first_id"))
+    release(runs)
+    return spans
+
+
+def _shared(stretches: DataFrame) -> DataFrame:
+    """The stretches that several documents hold, with the ``first_id`` of those.
+
+    Only digests are shuffled. One in very many documents is summed up per task, and its join is split.
+    """
+    holders = stretches.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    return lookup(stretches, holders.where("first_id < last_id").drop("last_id"), "digest", how="inner")
+
+
+def _stored_spans(stretches: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """Per document, the sorted ``spans`` of at least ``min_bytes`` that its stretches cover without a gap."""
+    in_order, stop = Window.partitionBy("doc_id").orderBy("start", "length"), F.col("start") + F.col("length")
+    reached = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    gaps = F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    runs = stretches.withColumn("after_gap", F.col("start") > reached).withColumn("run", gaps).groupBy("doc_id", "run")
+    spans = runs.agg(F.min("start").alias("start"), F.max(stop).alias("stop"))
+    spans = spans.where(F.col("stop") - F.col("start") >= min_bytes).groupBy("doc_id")
+    return checkpoint(spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
 
 
 def _without(text: Column, spans: Column) -> Column:
