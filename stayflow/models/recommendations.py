@@ -34,6 +34,12 @@ LOYALTY = 0.9
 PRIOR_VISITS = 5
 TIE_BUCKETS = 256
 
+# About how many candidate listings one task makes or sifts: more guests mean more tasks, not larger ones.
+OFFERS_PER_TASK = 500_000
+# A copy of a chart's page yields at most this part of a task's offers, so that hashing fills the tasks evenly.
+COPY_SHARE = 1 / 16
+FIRST_PAGE_BITS = 4
+
 
 def listing_recommendations(
     spark: SparkSession,
@@ -108,34 +114,39 @@ def count_moves(visits: DataFrame, span_seconds: int = SPAN_SECONDS) -> DataFram
     return steps.select(both_ways).groupBy("listing_id", "voter").agg(F.count("*").alias("moves"))
 
 
-def recommend(visits: DataFrame, circles: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
+def recommend(
+    visits: DataFrame, circles: DataFrame, count: int = RECOMMENDATIONS, offers_per_task: int = OFFERS_PER_TASK
+) -> DataFrame:
     """Each guest's exact top ``count`` among all the listings that they have not visited.
 
     A listing scores its guests times (``PRIOR_VISITS`` / all visits + the guest's visits to its circle / all
     visits to that circle). Within a circle that is the order of popularity, so a guest with n visits there
     needs only its first n + ``count`` listings. The same holds for the list of all listings, the null circle.
+    The result is the same for any ``offers_per_task``.
     """
     own_and_all = F.explode(F.array("circle", F.lit(None)))
     bucket = F.pmod(F.xxhash64("listing_id"), F.lit(TIE_BUCKETS))
     entries = circles.withColumn("circle", own_and_all).withColumn("places", F.lit(1))
     charts = running_totals(entries, ["circle"], F.struct(-F.col("guests"), bucket), "listing_id", ["places", "guests"])
-    charts = charts.withColumn("page", _page(F.col("places_before")))
 
-    interests = (
+    interests = materialize(
         lookup(visits, circles, "listing_id")
         .select("guest_id", own_and_all.alias("circle"))
         .groupBy("guest_id", "circle")
         .agg(F.count("*").alias("visits"))
+        .withColumn("depth", F.col("visits") + count)
     )
-    depth = F.col("visits") + count
-    pages = interests.withColumn("page", F.explode(F.sequence(F.lit(0), _page(depth - 1))))
+    most_offers = interests.agg(F.zeroifnull(F.sum("depth"))).first()[0]
+    tasks = max(most_offers // offers_per_task + 1, visits.sparkSession.sparkContext.defaultParallelism)
     affinity = F.when(F.isnull("circle"), 0.0).otherwise(F.col("visits") / F.col("guests_total"))
     score = F.col("guests") * (PRIOR_VISITS / max(visits.count(), 1) + affinity)
-    offers = lookup(pages, charts, "circle", "page", how="inner").where(F.col("places_before") < depth)
+    offers = read_charts(interests, charts, tasks, offers_per_task)
 
+    # A pair's rows hardly ever share a task, so grouping them before the shuffle would only fill memory.
     pair = ["guest_id", "listing_id"]
     unseen = (
         stack([offers.select(*pair, score.alias("score")), visits.select(*pair)])
+        .repartition(tasks, *pair)
         .groupBy(*pair)
         .agg(F.max("score").alias("score"), F.bool_and(F.isnotnull("score")).alias("is_new"))
         .where("is_new")
@@ -144,6 +155,29 @@ def recommend(visits: DataFrame, circles: DataFrame, count: int = RECOMMENDATION
     return best.select("guest_id", "rank_no", "listing_id")
 
 
+def read_charts(interests: DataFrame, charts: DataFrame, tasks: int, offers_per_task: int) -> DataFrame:
+    """Each interest with the first ``depth`` listings of its circle's chart, spread evenly over ``tasks``.
+
+    Spark sizes and splits a join by the bytes that go in, but this one multiplies its rows, and all guests read
+    the same first page. So a crowded page is copied in proportion to what it yields, and each guest reads one copy.
+    """
+    page = ["circle", "page"]
+    readers = interests.withColumn("page", F.explode(F.sequence(F.lit(0), _page(F.col("depth") - 1))))
+    yielded = F.count("*") * F.pow(2, F.col("page") + FIRST_PAGE_BITS)
+    needed = F.least(F.ceil(yielded / (offers_per_task * COPY_SHARE)), F.count("*"))
+    crowded = materialize(readers.groupBy(*page).agg(needed.alias("copies")).where(F.col("copies") > 1))
+
+    def deal(rows: DataFrame, copy: Column) -> DataFrame:
+        numbered = lookup(rows, crowded, *page).withColumn("copy", copy)
+        # Within a struct, the null circle equals itself.
+        return numbered.withColumn("copy", F.struct(*page, "copy")).repartition(tasks, "copy").drop(*page, "copies")
+
+    copies = F.coalesce("copies", F.lit(1))
+    pages = deal(charts.withColumn("page", _page(F.col("places_before"))), F.explode(F.sequence(F.lit(0), copies - 1)))
+    offers = deal(readers, F.pmod(F.xxhash64("guest_id"), copies)).join(pages, "copy")
+    return offers.where(F.col("places_before") < F.col("depth")).select("copy.circle", "*").drop("copy")
+
+
 def _page(place: Column) -> Column:
     """Charts are joined in pages that double in length, so even a very deep look takes few of them."""
-    return F.length(F.bin(F.shiftright(place, 4) + 1)) - 1
+    return F.length(F.bin(F.shiftright(place, FIRST_PAGE_BITS) + 1)) - 1

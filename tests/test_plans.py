@@ -1,12 +1,14 @@
 """The properties of the physical plans on which the jobs' behaviour at scale rests."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS, PAYMENTS
 from stayflow.functions.dates import delivered_on
+from stayflow.models.recommendations import read_charts, recommend
 from stayflow.operators.combine import lookup
 from stayflow.operators.gate import accepted
 from stayflow.operators.hot_groups import hot_keys
@@ -90,6 +92,45 @@ def test_a_lookup_splits_a_hot_key_even_between_two_groupings(spark, configure,
     assert "skew=true" in plan_of(totals)
 
 
+def visits_and_circles(spark, guests):
+    """Guests with one visit each and an agency with very many, among 100 listings in three circles."""
+    visits = spark.range(guests).selectExpr("string(id) AS guest_id", "string(id % 100) AS listing_id")
+    visits = visits.union(spark.range(95).selectExpr("'agency'", "string(id)"))
+    listings = visits.groupBy("listing_id").agg(F.count("*").alias("guests"))
+    return visits, listings.withColumn("circle", F.col("listing_id").cast("long") % 3)
+
+
+def test_offers_are_grouped_only_after_a_shuffle_that_widens_with_the_guests(spark, plan_of):
+    def tasks(guests):
+        plan = plan_of(recommend(*visits_and_circles(spark, guests), count=1000))
+        shuffle = re.search(r"Exchange hashpartitioning\(guest_id#\d+, listing_id#\d+, (\d+)\).*\n.*Union", plan)
+        assert shuffle
+        return int(shuffle[1])
+
+    guests = 1000 * spark.sparkContext.defaultParallelism
+    assert tasks(10 * guests) >= 8 * tasks(guests)
+
+
+@pytest.mark.parametrize("broadcast_threshold", ["-1", "10m"])
+@pytest.mark.parametrize("circle", [None, 7])
+def test_a_chart_that_all_guests_read_is_spread_over_the_tasks(spark, configure, circle, broadcast_threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    circles = spark.createDataFrame([(circle,)], "circle BIGINT")
+    interests = circles.selectExpr("circle", "explode(sequence(1, 4000)) AS guest_id", "20 AS depth")
+    charts = circles.selectExpr("circle", "explode(sequence(0, 99)) AS places_before")
+    offers = read_charts(interests, charts, tasks=16, offers_per_task=5000)
+    rows = offers.select("guest_id", "places_before", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(guest, place) for guest in range(1, 4001) for place in range(20)]
+    assert max(Counter(row[2] for row in rows).values()) < 2 * 5000
+
+
+def test_recommendations_are_the_same_however_the_offers_are_spread(spark):
+    visits, circles = visits_and_circles(spark, 300)
+    whole = recommend(visits, circles).collect()
+    assert len(whole) == 300 * 10 + 5
+    assert_rows(recommend(visits, circles, offers_per_task=400), whole)
+
+
 @pytest.mark.parametrize("query", [double_bookings, booking_price_outliers])
 def test_hot_listings_get_the_same_answers_as_the_others(spark, odd_dir, query):
     bookings = Tables(spark, odd_dir).delivered(BOOKINGS)
