substring_dedup: settle repeats by chunk and hash the texts once per pass

Symptom: Cutting repeated passages took 635 CPU seconds per GB (JVM 421, Python 208, GC 5) and shuffled six times its input.
Evidence: On 0.51 GB both Python passes ran twice, once for each side of a join, and 32.8 million chunks and 37.5 million passages were shuffled and sorted.
Fix: File each passage under one content-defined chunk, settle equal chunks as a whole, compare single passages only where copies differ, and store the digests of each pass instead of computing them again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1023 -> 559 s, shuffle 4.48 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.97 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 310 -> 206 MB; at 6 GB of input CPU 7146 -> 3493 s, shuffle 53.72 -> 33.58 GB, spill 0.00 -> 0.00 GB, read 24.41 -> 30.12 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 638 -> 738 MB; with hot keys, at 0.6 GB of input CPU 476 -> 366 s, shuffle 1.19 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 340 -> 110 MB.

@@ -5,17 +5,21 @@ looks at nearby bytes only, so a passage is cut into the same chunks wherever it
 before it. Unlike a test of the hash against a mask, it also bounds the distance between cuts, and with it how much
 of a repeat can go unseen. Chunks are then compared by digest.
 
-Runs of chunks that several documents share show where a repeat can lie. Around them, all passages that are just long
-enough to count are compared by digest in turn. Together, those that an earlier document holds are the repeats, to
-their exact ends.
+The repeats consist of passages that are just long enough to count. Each of these is filed under a chunk in its
+middle, the same one wherever the passage stands. If a chunk has the same passages in all its documents, as inside a
+long repeat, they are repeats in all but the first. Only where they differ, as towards the ends of a repeat, are they
+compared by digest one by one. So repeats are found to their exact ends.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayflow.llm.arrays import GOLDEN_RATIO, mix, ranges, run_offsets
+from stayflow.llm.arrays import GOLDEN_RATIO, mix, ranges, run_offsets, run_sums
 from stayflow.llm.frames import (
     PORTION_BYTES,
     Batches,
@@ -27,7 +31,7 @@ from stayflow.llm.frames import (
     text_portions,
 )
 from stayflow.llm.texts import SPACE, Texts
-from stayflow.operators.combine import lookup
+from stayflow.operators.combine import lookup, stack
 from stayflow.scratch import release
 
 GEAR_BYTES = 16
@@ -40,8 +44,17 @@ MIN_WORDS = 51
 # At most this much of a repeated passage lies in the chunks that reach over its two ends.
 EDGE_BYTES = GEAR_BYTES + 2 * CUT_WINDOW
 
+# The chunks that reach into this core of a passage of MIN_BYTES do not depend on what stands around the passage.
+CORE_START = GEAR_BYTES + CUT_WINDOW
+CORE_BYTES = MIN_BYTES - EDGE_BYTES
+
+# Hashing keeps several numbers for each byte of text, so it takes smaller portions than other operators do.
+HASHED_BYTES = PORTION_BYTES // 4
+
+PLACE = ("doc_id", "start", "length")
 SPANS = "array<struct<start: int, stop: int>>"
 DIGESTS = "doc_id long, start int, length int, digest long"
+CHUNKS = f"{DIGESTS}, passages long"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, spans_column: str = "removed_spans") -> DataFrame:
@@ -109,9 +122,32 @@ def _slide(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _chunks(doc_ids: np.ndarray, texts: Texts) -> pa.RecordBatch:
+def _chunks(doc_ids: np.ndarray, texts: Texts, min_bytes: int) -> pa.RecordBatch:
+    """A row per chunk that has passages filed under it: where those lie, and one digest of all as ``passages``."""
+    starts, stops = _shortest_passages(texts, min_bytes)
+    digest_of = _polynomial_hashes(texts.data)
+    passages = digest_of(starts, stops)
+    # A passage of few bytes need not hold a whole chunk, so it stands for itself.
+    few = stops - starts < MIN_BYTES
+    alone = _digests(doc_ids, texts, starts[few], stops[few], digest=passages[few], passages=passages[few])
+    starts, stops, passages = starts[~few], stops[~few], passages[~few]
+
     edges = chunk_edges(texts)
-    return _digests(doc_ids, texts, edges[:-1], edges[1:])
+    filed_under = _longest_chunks(edges, starts + CORE_START)
+    groups = run_offsets(filed_under)
+    chunks, starts, stops = filed_under[groups[:-1]], starts[groups[:-1]], stops[groups[1:] - 1]
+    # Every passage whose core a chunk reaches also holds these bytes around it. They tell common phrases apart.
+    digests = digest_of(edges[chunks + 1] - CORE_START, edges[chunks] + CUT_WINDOW)
+    filed = _digests(doc_ids, texts, starts, stops, digest=digests, passages=run_sums(mix(passages), groups))
+    return pa.concat_batches([alone, filed])
+
+
+def _longest_chunks(edges: np.ndarray, cores: np.ndarray) -> np.ndarray:
+    """For each start of a core, the number of the longest chunk that reaches into it; of equal ones, the last."""
+    lengths = np.diff(edges)
+    by_length = lengths * len(edges) + np.arange(len(lengths))
+    by_length = by_length.astype(np.min_scalar_type(by_length.max(initial=0)))
+    return _slide(np.maximum, np.repeat(by_length, lengths), CORE_BYTES)[cores] % len(edges)
 
 
 def _shortest_passages(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,68 +173,79 @@ def _shortest_passages(texts: Texts, min_bytes: int) -> tuple[np.ndarray, np.nda
 
 
 def _candidates(rows: pa.RecordBatch, texts: Texts, min_bytes: int) -> pa.RecordBatch:
-    """The shortest long passages that another document may hold too, going by the shared runs in ``spans``."""
-    runs, offsets = rows["spans"].flatten(), np.repeat(texts.offsets[:-1], rows["spans"].value_lengths().fill_null(0))
-    run_starts = offsets + runs.field("start").to_numpy() - GEAR_BYTES - CUT_WINDOW
-    run_stops = offsets + runs.field("stop").to_numpy() + CUT_WINDOW
+    """The shortest long passages that lie within the rows' ``spans``."""
+    runs, offsets = rows["spans"].flatten(), np.repeat(texts.offsets[:-1], rows["spans"].value_lengths())
+    run_starts, run_stops = offsets + runs.field("start").to_numpy(), offsets + runs.field("stop").to_numpy()
     starts, stops = _shortest_passages(texts, min_bytes)
-    around_run = stops <= np.append(0, run_stops)[np.searchsorted(run_starts, starts, side="right")]
-    # A passage of few bytes need not hold a whole chunk, so it is compared wherever it lies.
-    wanted = around_run | (stops - starts < MIN_BYTES)
-    return _digests(rows["doc_id"].to_numpy(), texts, starts[wanted], stops[wanted])
+    wanted = stops <= np.append(0, run_stops)[np.searchsorted(run_starts, starts, side="right")]
+    starts, stops, digest_of = starts[wanted], stops[wanted], _polynomial_hashes(texts.data)
+    return _digests(rows["doc_id"].to_numpy(), texts, starts, stops, digest=digest_of(starts, stops))
 
 
-def _digests(doc_ids: np.ndarray, texts: Texts, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
+def _digests(
+    doc_ids: np.ndarray, texts: Texts, starts: np.ndarray, stops: np.ndarray, **digests: np.ndarray
+) -> pa.RecordBatch:
     """A row per stretch of the texts. Equal neighbours without a gap share one, so a repeating pattern costs little."""
-    digests = _polynomial_hashes(texts.data, starts, stops).view(np.int64)
     owner = np.searchsorted(texts.offsets, starts, side="right") - 1
-    runs = run_offsets(owner, digests, np.cumsum(starts > np.roll(stops, 1)))
-    owner, digests, starts, stops = owner[runs[:-1]], digests[runs[:-1]], starts[runs[:-1]], stops[runs[1:] - 1]
+    runs = run_offsets(owner, *digests.values(), np.cumsum(starts > np.roll(stops, 1)))
+    owner, starts, stops = owner[runs[:-1]], starts[runs[:-1]], stops[runs[1:] - 1]
     places = {"start": (starts - texts.offsets[owner]).astype(np.int32), "length": (stops - starts).astype(np.int32)}
-    return pa.record_batch({"doc_id": doc_ids[owner], **places, "digest": digests})
+    digests = {name: values[runs[:-1]].view(np.int64) for name, values in digests.items()}
+    return pa.record_batch({"doc_id": doc_ids[owner], **places, **digests})
 
 
-def _polynomial_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every stretch. It comes from running sums, so overlapping stretches cost no more than others."""
+def _polynomial_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and stops to 64-bit hashes. With running sums, overlapping stretches cost no more."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumprod(np.broadcast_to(GOLDEN_RATIO, len(data)), out=sums[1:])
     sums[1:] *= BYTE_HASHES.take(data)
     np.cumsum(sums, out=sums)
     inverse_powers = np.cumprod(np.broadcast_to(np.uint64(pow(int(GOLDEN_RATIO), -1, 1 << 64)), len(data)))
-    return (sums[stops] - sums[starts]) * inverse_powers[starts]
+    return lambda starts, stops: (sums[stops] - sums[starts]) * inverse_powers[starts]
 
 
 def _repeated_spans(named: DataFrame, min_bytes: int) -> DataFrame:
     """``doc_id`` and ``spans`` of the documents that have repeats, stored."""
-    docs = named.select(F.col("doc_id").cast("long"), "text")
-    runs = _stored_spans(_shared(map_documents(docs, _chunks, DIGESTS)), MIN_BYTES - EDGE_BYTES)
+    docs, is_later = named.select(F.col("doc_id").cast("long"), "text"), F.col("doc_id") > F.col("first_id")
+    chunks = checkpoint(map_documents(docs, partial(_chunks, min_bytes=min_bytes), CHUNKS, HASHED_BYTES))
+    shared = _shared(chunks, (F.min("passages") < F.max("passages")).alias("varies"))
+    shared = checkpoint(shared.where(is_later | F.col("varies")).select(*PLACE, "passages", "varies"))
+    release(chunks)
+
+    # Of the documents in which a chunk has the same passages, the first stands for all.
+    varied = shared.where("varies")
+    firsts = varied.groupBy("passages").agg(F.min("doc_id").alias("first_id"))
+    varied = checkpoint(lookup(varied, firsts, "passages", how="inner").select(*PLACE, "first_id"))
+    runs = _stored_spans(varied.where(~is_later))
 
     def candidates(batches: Batches) -> Batches:
-        return (_candidates(rows, texts, min_bytes) for rows, texts in text_portions(batches, PORTION_BYTES))
+        return (_candidates(rows, texts, min_bytes) for rows, texts in text_portions(batches, HASHED_BYTES))
 
-    marked = docs.join(beside_texts(runs, 64 + 32 * F.size("spans")), "doc_id", "left")
-    spans = _stored_spans(_shared(map_batches(marked, candidates, DIGESTS)).where("doc_id > first_id"))
-    release(runs)
+    marked = docs.join(beside_texts(runs, 64 + 32 * F.size("spans")), "doc_id")
+    passages = checkpoint(map_batches(marked, candidates, DIGESTS))
+    repeats = shared.where("NOT varies"), varied.where(is_later), _shared(passages).where(is_later)
+    spans = _stored_spans(stack(rows.select(*PLACE) for rows in repeats))
+    release(shared, varied, runs, passages)
     return spans
 
 
-def _shared(stretches: DataFrame) -> DataFrame:
-    """The stretches that several documents hold, with the ``first_id`` of those.
+def _shared(stretches: DataFrame, *summaries: Column) -> DataFrame:
+    """The stored stretches that several documents hold, with the ``first_id`` of those and further ``summaries``.
 
     Only digests are shuffled. One in very many documents is summed up per task, and its join is split.
     """
-    holders = stretches.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+    ids = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    holders = stretches.groupBy("digest").agg(*ids, *summaries)
     return lookup(stretches, holders.where("first_id < last_id").drop("last_id"), "digest", how="inner")
 
 
-def _stored_spans(stretches: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Per document, the sorted ``spans`` of at least ``min_bytes`` that its stretches cover without a gap."""
+def _stored_spans(stretches: DataFrame) -> DataFrame:
+    """Per document, the sorted ``spans`` that its stretches cover without a gap."""
     in_order, stop = Window.partitionBy("doc_id").orderBy("start", "length"), F.col("start") + F.col("length")
     reached = F.max(stop).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     gaps = F.count_if("after_gap").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     runs = stretches.withColumn("after_gap", F.col("start") > reached).withColumn("run", gaps).groupBy("doc_id", "run")
-    spans = runs.agg(F.min("start").alias("start"), F.max(stop).alias("stop"))
-    spans = spans.where(F.col("stop") - F.col("start") >= min_bytes).groupBy("doc_id")
+    spans = runs.agg(F.min("start").alias("start"), F.max(stop).alias("stop")).groupBy("doc_id")
     return checkpoint(spans.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans")))
 
 
