@@ -7,7 +7,7 @@ import json
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,7 +31,7 @@ class Versions:
     folder: str
     schema: StructType
     partition_by: str | None = None
-    sort_by: tuple[str, ...] = ()
+    sort_by: tuple[Column | str, ...] = ()
 
     def committed(self, before: int | None = None) -> dict[int, str]:
         """The path of each version, optionally only below ``before``, in ascending order."""

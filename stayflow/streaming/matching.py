@@ -8,7 +8,7 @@ good, and would drop whatever comes after its watermark.
 from collections.abc import Iterable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stayflow.feeds import BOOKINGS, PAYMENTS
@@ -43,7 +43,7 @@ class PaymentMatcher:
         self._spark = spark
         self._targets = targets
         self._wait = PAID_DAYS_AFTER + grace_days
-        self._events = SeenRows(spark, join(targets.state, "booking_payment_events"), EVENTS)
+        self._events = SeenRows(spark, join(targets.state, "booking_payment_events"), EVENTS, _is_booking())
         output = join(targets.warehouse, "booking_payments")
         self._settled = Versions(spark, join(output, "settled"), MATCHES)
         self._withdrawn = Versions(spark, join(output, "withdrawn"), MATCHES[:2])
@@ -74,9 +74,7 @@ class PaymentMatcher:
 
     def _match(self, batch: DataFrame, number: int) -> None:
         """Write the pairs that the batch completes and the waits that it ends. Days are handled as ordinals."""
-        new = self._events.add(batch, number)
-        days = new.select(_is_booking(), "feed_date").distinct().collect()
-        booked, paid = ({day.toordinal() for is_booking, day in days if is_booking == kind} for kind in (True, False))
+        new, booked, paid = self._remember(batch, number)
         progress = self._settled.note(before=number)
         was_due_before, was_waiting = progress.get("due_before", 0), set(progress.get("waiting", ()))
         due_before = max(was_due_before, max(paid, default=0) - self._wait)
@@ -96,6 +94,17 @@ class PaymentMatcher:
         note = {"due_before": due_before, "waiting": sorted(waiting)}
         self._settled.commit(number, pairs.union(_unpaid(events, is_due)), note)
 
+    def _remember(self, batch: DataFrame, number: int) -> tuple[DataFrame, set[int], set[int]]:
+        """Store the batch's new events. Return them, the days of their bookings and the days of their payments."""
+        days, ordinal = Observation(), F.unix_date("feed_date") + date(1970, 1, 1).toordinal()
+        booked = F.collect_set(F.when(_is_booking(), ordinal)).alias("booked")
+        paid = F.collect_set(F.when(~_is_booking(), ordinal)).alias("paid")
+        new = self._events.add(batch, number, lambda rows: rows.observe(days, booked, paid))
+        # Spark may drop the observation from a plan that turns out to have no rows.
+        if not new.inputFiles():
+            return new, set(), set()
+        return new, set(days.get["booked"]), set(days.get["paid"])
+
 
 def _dates(ordinals: Iterable[int]) -> list[date]:
     return sorted(map(date.fromordinal, ordinals))

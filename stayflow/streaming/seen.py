@@ -1,13 +1,14 @@
 """A stream's memory as a table, which needs no watermark and so never turns a late delivery away."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from stayflow.functions.dates import delivered_on, month_start
 from stayflow.operators.combine import distinct_values, lookup
+from stayflow.operators.transforms import unchanged
 from stayflow.schemas import DATE
 from stayflow.sinks.versions import Versions
 
@@ -16,21 +17,25 @@ class SeenRows:
     """The distinct rows, each with a ``feed_date``, that a stream's batches have brought.
 
     They are kept by batch and month, and within those by day. Asking for some days lists only their months and skips
-    the other days' row groups, so a batch costs what its own days cost.
+    the other days' row groups, so a batch costs what its own days cost. Rows that differ in ``kinds`` lie apart in
+    a month's files, so that a filter on those skips the other kinds too.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, *kinds: Column):
         self._columns = schema.names
         stored = StructType([*schema, StructField("month", DATE)])
-        self._versions = Versions(spark, folder, stored, "month", sort_by=("feed_date",))
+        self._versions = Versions(spark, folder, stored, "month", sort_by=(*kinds, "feed_date"))
 
-    def add(self, batch: DataFrame, number: int) -> DataFrame:
-        """Store and return those rows of batch ``number`` that no earlier batch had."""
+    def add(self, batch: DataFrame, number: int, observe: Callable[[DataFrame], DataFrame] = unchanged) -> DataFrame:
+        """Store and return those rows of batch ``number`` that no earlier batch had.
+
+        With ``observe``, the caller can have figures taken from them as they are written.
+        """
         rows = batch.select(*self._columns).distinct()
         if number:
             earlier = self.before(number, distinct_values(batch, "feed_date"))
             rows = lookup(rows, earlier, *self._columns, how="left_anti")
-        return self._versions.store(number, rows.withColumn("month", month_start("feed_date"))).drop("month")
+        return self._versions.store(number, observe(rows).withColumn("month", month_start("feed_date"))).drop("month")
 
     def before(self, number: int, days: Collection[date]) -> DataFrame:
         """The rows of these days from the batches before ``number``."""

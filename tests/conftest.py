@@ -61,6 +61,25 @@ def executed_plans(spark, configure):
     return gather
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Runs a job and tells how many rows its tasks have read from files."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark.sparkContext._jvm
+
+    def by_stage():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
+        return jvm.scala.jdk.javaapi.CollectionConverters.asJava(stages)
+
+    def count(job):
+        last = max((stage.stageId() for stage in by_stage()), default=-1)
+        job()
+        return sum(stage.inputRecords() for stage in by_stage() if stage.stageId() > last)
+
+    return count
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

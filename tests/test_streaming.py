@@ -4,6 +4,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from stayflow.feeds import PAYMENTS, REVIEWS
 from stayflow.plans.daily import FeedsFailed
@@ -195,6 +196,31 @@ def test_bookings_are_matched_as_the_streams_advance(spark, tmp_path, targets, c
     assert_rows(written(), [*paid, ("late and unpaid", None)])
 
 
+def test_a_matching_batch_reads_back_only_the_kind_of_events_that_a_step_needs(spark, tmp_path, targets, rows_read):
+    ids = [f"B{number}" for number in range(20_000)]
+    bookings = deliver(tmp_path / "b", "bookings", [booking(name, feed_date=day(1)) for name in ids])
+    paid = [payment(name, booking_id=name, feed_date=day(2 + 20 * (number % 2))) for number, name in enumerate(ids)]
+    payments, matcher = deliver(tmp_path / "p", "payments", paid), PaymentMatcher(spark, targets)
+
+    # An event is read as it arrives, for the pairs and for the unpaid bookings.
+    assert 0 < rows_read(lambda: matcher.update(bookings, payments)) <= 3 * (len(ids) + len(paid))
+    assert_rows(matcher.read().agg(F.count("*"), F.count("payment_id")), [(len(ids), len(ids) // 2)])
+
+
+def test_matching_batches_of_only_invalid_or_known_rows_change_nothing(spark, tmp_path, targets):
+    matcher = PaymentMatcher(spark, targets)
+
+    def after(bookings, payments):
+        matcher.update(deliver(tmp_path / "b", "bookings", bookings), deliver(tmp_path / "p", "payments", payments))
+        return matcher.read().select("booking_id", "payment_id")
+
+    invalid = [booking(None)], [payment(None, feed_date=day(28)), payment(booking_id=None, feed_date=day(28))]
+    valid = [booking(name, feed_date=day(1)) for name in ("B1", "B1", "waiting")], [payment("P1", feed_date=day(1))] * 2
+    assert_rows(after(*invalid), [])
+    for rows in (valid, valid, invalid):
+        assert_rows(after(*rows), [("B1", "P1")])
+
+
 def test_a_corrected_review_takes_its_old_rating_back(spark, tmp_path, targets, crash_after_writing):
     folder = tmp_path / "reviews"
     first = [review(), review("R2", rating=1.1, feed_date=day(5)), review("R3", listing_id="L3", feed_date=day(2))]
