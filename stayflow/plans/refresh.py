@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stayflow.feeds import FEEDS, Feed
 from stayflow.operators.combine import stack
 from stayflow.schemas import BIGINT, DIMENSIONS, STRING, Dimension
+from stayflow.scratch import temporary_caches
 from stayflow.session import side_by_side
 from stayflow.sinks.archive import find_archives
 from stayflow.sinks.by_day import replace_days
@@ -64,7 +65,8 @@ def rebuild_dimension(spark: SparkSession, dimension: Dimension, root: str, data
     marker = join(data_dir, name, f"_built-from-{_identity(parts)}")
     if storage.exists(marker):
         return False
-    replace_table(read_numbered_rows(spark, dimension, folder), data_dir, name)
+    with temporary_caches() as cache:
+        replace_table(read_numbered_rows(spark, dimension, folder, cache), data_dir, name)
     storage.make_marker(marker)
     return True
 

@@ -1,13 +1,14 @@
 """Dimensions as folders of CSV files: one folder per dimension and one header row per file."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stayflow.catalog import create_database, create_table
 from stayflow.functions.cells import QUOTING
 from stayflow.operators.running import running_totals
+from stayflow.operators.transforms import unchanged
 from stayflow.schemas import BIGINT, DIMENSIONS, STRING, Dimension, columns
 from stayflow.session import side_by_side
 from stayflow.sources.feed_files import read_typed_rows
@@ -18,6 +19,7 @@ from stayflow.targets import Targets
 
 FOLDER_FORMAT = {**QUOTING, "header": "true", "multiLine": "true", "pathGlobFilter": "*.csv"}
 LINES_PER_BLOCK = 100_000
+BLOCK = ["file_no", "block_no"]
 
 
 def dimension_files(spark: SparkSession, folder: str) -> dict[str, tuple[Entry, ...]]:
@@ -33,14 +35,20 @@ def read_dimension_folder(spark: SparkSession, dimension: Dimension, folder: str
     return _read(spark, dimension, dimension_files(spark, folder)).select(*dimension.schema.names)
 
 
-def read_numbered_rows(spark: SparkSession, dimension: Dimension, folder: str) -> DataFrame:
-    """The folder's rows after ``row_no``, which counts them from 1 through each file and from older files to newer."""
+def read_numbered_rows(
+    spark: SparkSession, dimension: Dimension, folder: str, cache: Callable[[DataFrame], DataFrame] = unchanged
+) -> DataFrame:
+    """The folder's rows after ``row_no``, which counts them from 1 through each file and from older files to newer.
+
+    The rows are counted per block of lines and then numbered within it. With a ``cache``, they are parsed only once.
+    """
     files = dimension_files(spark, folder)
     numbers = literal_rows(spark, enumerate(files), columns(file_no=BIGINT, file_name=STRING))
-    rows = _read(spark, dimension, files).join(numbers, "file_name").withColumn("rows", F.lit(1))
-    block = F.struct("file_no", F.floor(F.col("record_no") / LINES_PER_BLOCK))
-    counted = running_totals(rows, [], block, "record_no", ["rows"])
-    return counted.select((F.col("rows_before") + 1).alias("row_no"), *dimension.schema.names)
+    rows = _read(spark, dimension, files).join(numbers, "file_name").drop("file_name")
+    rows = cache(rows).withColumn("block_no", F.floor(F.col("record_no") / LINES_PER_BLOCK))
+    place = F.row_number().over(Window.partitionBy(*BLOCK).orderBy("record_no"))
+    placed = rows.join(F.broadcast(_block_offsets(rows)), BLOCK)
+    return placed.select((F.col("rows_before") + place).alias("row_no"), *dimension.schema.names)
 
 
 def declare_dimension_tables(
@@ -73,3 +81,10 @@ def read_dimension_tables(
 
 def _read(spark: SparkSession, dimension: Dimension, files: dict[str, tuple[Entry, ...]]) -> DataFrame:
     return read_typed_rows(spark, {name: [p.path for p in parts] for name, parts in files.items()}, dimension.schema)
+
+
+def _block_offsets(rows: DataFrame) -> DataFrame:
+    """The ``rows_before`` each block. Blocks are about as few as splits, so their counts are taken once, here."""
+    counts = rows.groupBy(*BLOCK).agg(F.count("*").alias("rows"))
+    sizes = literal_rows(rows.sparkSession, counts.collect(), counts.schema).coalesce(1)
+    return running_totals(sizes, [], F.col("file_no"), "block_no", ["rows"]).select(*BLOCK, "rows_before")

@@ -14,7 +14,7 @@ from stayflow.plans.refresh import extend_history, rebuild_dimension
 from stayflow.plans.release import release_quarantine
 from stayflow.schemas import CITIES
 from stayflow.sinks.warehouse import FactTable
-from stayflow.sources import feed_files
+from stayflow.sources import dimensions, feed_files
 from stayflow.sources.dimensions import read_dimension_folder, read_numbered_rows
 from stayflow.sources.landing import find_daily_files
 from stayflow.sources.tables import Tables
@@ -136,3 +136,31 @@ def test_a_dimension_is_rebuilt_only_when_its_files_have_changed(spark, tmp_path
         file.write_text(f"id,name\nC1,{name}\n")
         assert [rebuild_dimension(spark, CITIES, str(tmp_path), tables) for _ in range(2)] == [True, False]
         assert_rows(Tables(spark, tables).dimension_rows(CITIES), [(1, "C1", name)])
+
+
+def test_a_rebuild_parses_its_files_once_and_leaves_nothing_cached(spark, tmp_path, rows_read):
+    (tmp_path / "cities").mkdir()
+    (tmp_path / "cities" / "all.csv").write_text("id,name\n" + "".join(f"C{n},x\n" for n in range(1000)))
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    # One scan counts the lines and one parses them.
+    assert 0 < rows_read(lambda: rebuild_dimension(spark, CITIES, str(tmp_path), str(tmp_path / "tables"))) < 2100
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_odd_dimension_rows_are_numbered_across_blocks_and_empty_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dimensions, "LINES_PER_BLOCK", 2)
+    folder, tables = tmp_path / "cities", str(tmp_path / "tables")
+    folder.mkdir()
+    rebuild_dimension(spark, CITIES, str(tmp_path), tables)
+    assert_rows(Tables(spark, tables).dimension_rows(CITIES), [])
+
+    contents = ['id,name\nC1,a\nC1,a\n\n\n\n,"b\n\n\nc"\n,\n', "", "id,name\n", "id,name\r\n\r\nC2\r\nC1,d,surplus"]
+    for number, content in enumerate(contents):
+        (folder / f"{number}.csv").write_bytes(content.encode())
+        os.utime(folder / f"{number}.csv", (0, 1_000_000))
+    rebuild_dimension(spark, CITIES, str(tmp_path), tables)
+    assert_rows(
+        Tables(spark, tables).dimension_rows(CITIES),
+        [(1, "C1", "a"), (2, "C1", "a"), (3, None, "b\n\n\nc"), (4, None, None), (5, "C2", None), (6, "C1", "d")],
+    )
